@@ -9,36 +9,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.functions.columns import with_computed
+
 # The parser stops after the first value and ignores what follows. Parsing "[<text>,<mark>]" and
 # finding the mark in second place shows that the text was one whole value.
 _END_MARK = "end-of-text"
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def with_json(rows: DataFrame, source: Column) -> DataFrame:
+    """Add ``json``, which is ``source`` parsed as a variant; null where it is not strict JSON.
 
-    The optimizer copies a plain column's expression into every filter that uses it, but it does
-    not push filters through a generator.
+    The accessors below read the value that was parsed last.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def with_json(rows: DataFrame, source: Column | str, name: str = "json") -> DataFrame:
-    """Add ``source`` parsed as a variant; null where it is not strict JSON."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    return with_computed(rows.withColumn(name, wrapped), name, value)
+    wrapped = F.expr(f"""try_parse_json(concat('[', json_source, ',"{_END_MARK}"]'))""")
+    value = F.expr(
+        f"IF(try_variant_get(json, '$[1]', 'string') = '{_END_MARK}', "
+        "try_variant_get(json, '$[0]'), NULL)"
+    )
+    parsed = rows.withColumn("json_source", source).withColumn("json", wrapped)
+    return with_computed(parsed, "json", value)
 
 
-def with_object(rows: DataFrame, source: str, name: str = "json") -> DataFrame:
-    """Add ``source`` parsed as a variant; null where it is not a strict JSON object."""
-    return with_json(rows, F.when(opens_object(source), F.col(source)), name)
+def with_object(rows: DataFrame, source: str) -> DataFrame:
+    """As `with_json`, but ``json`` is null for anything other than an object."""
+    return with_json(rows, F.when(opens_object(source), F.col(source)))
 
 
-def with_members(rows: DataFrame, json: str = "json") -> DataFrame:
-    """One row per top-level member of a parsed object, with its ``key`` and variant ``value``."""
-    members = rows.sparkSession.tvf.variant_explode(F.col(json).outer())
+def with_members(rows: DataFrame) -> DataFrame:
+    """One row per top-level member of the object, with its ``key`` and variant ``value``."""
+    members = rows.sparkSession.tvf.variant_explode(F.col("json").outer())
     return rows.lateralJoin(members).drop("pos")
 
 
@@ -46,31 +45,65 @@ def opens_object(source: str) -> Column:
     return F.col(source).rlike(r"\A[ \t\r\n]*\{")
 
 
-def field(key: str, json: Column | str = "json") -> Column:
-    """The value under ``key`` as a variant: SQL null if missing, a variant null if null."""
-    return F.try_variant_get(json, f"$.{key}", "variant")
+def _get(key: str, as_type: str = "variant") -> str:
+    if not all(name.isidentifier() for name in key.split(".")):
+        raise ValueError(f"{key!r} is not a dotted path of plain names")
+    return f"try_variant_get(json, '$.{key}', '{as_type}')"
+
+
+def _type(key: str) -> str:
+    return f"schema_of_variant({_get(key)})"
+
+
+def has(key: str) -> Column:
+    """Whether the key is there, even if it holds null."""
+    return F.expr(f"{_get(key)} IS NOT NULL")
+
+
+def is_filled(key: str) -> Column:
+    """Whether the key holds anything but null or the empty string."""
+    return F.expr(f"coalesce({_get(key, 'string')} != '', false)")
 
 
-def text(key: str, json: Column | str = "json") -> Column:
-    """A string's content, else the value's compact JSON with sorted keys; null if absent."""
-    return F.try_variant_get(json, f"$.{key}", "string")
+def is_nested(key: str) -> Column:
+    return F.expr(f"{_type(key)} RLIKE '^(OBJECT|ARRAY)'")
 
 
-def string(key: str, json: Column | str = "json") -> Column:
+def text(key: str) -> Column:
+    """A string's content, else the value's compact JSON; null if missing or null.
+
+    A variant sorts keys and drops trailing zeros, so the rare values that this would alter are
+    taken from the source text.
+    """
+    return F.expr(
+        f"IF({_type(key)} NOT IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID'), "
+        f"get_json_object(json_source, '$.{key}'), {_get(key, 'string')})"
+    )
+
+
+def string(key: str) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field(key, json)) == "STRING", text(key, json))
+    return F.expr(f"IF({_type(key)} = 'STRING', {_get(key, 'string')}, NULL)")
 
 
-def integer(key: str, json: Column | str = "json") -> Column:
+def boolean(key: str) -> Column:
+    """The value if it is true or false, else null."""
+    return F.expr(f"IF({_type(key)} = 'BOOLEAN', {_get(key, 'boolean')}, NULL)")
+
+
+def integer(key: str) -> Column:
     """The value if it is a JSON integer within 64 bits, else null."""
-    is_integer = F.schema_of_variant(field(key, json)) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(json, f"$.{key}", "bigint"))
+    return F.expr(f"IF({_type(key)} = 'BIGINT', {_get(key, 'bigint')}, NULL)")
 
 
-def number(key: str, json: Column | str = "json") -> Column:
+def number(key: str) -> Column:
     """The value as a double if it is a JSON number, else null."""
-    is_number = F.schema_of_variant(field(key, json)).rlike("^(BIGINT|DOUBLE|DECIMAL)")
-    return F.when(is_number, F.try_variant_get(json, f"$.{key}", "double"))
+    return F.expr(f"IF({_type(key)} RLIKE '^(BIGINT|DOUBLE|DECIMAL)', {_get(key, 'double')}, NULL)")
+
+
+def members(value_type: str) -> Column:
+    """The object as a map. As strings, nested objects are compact JSON with sorted keys."""
+    return F.try_variant_get("json", "$", f"map<string,{value_type}>")
 
 
 def type_name(value: Column | str) -> Column:

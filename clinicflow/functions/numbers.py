@@ -67,4 +67,4 @@ def dollars_and_cents(amount: str) -> Column:
 
 def fixed_point(value: Column | str, digits: int) -> Column:
     """A double with exactly ``digits`` decimals, halves going up, without separators."""
-    return F.format_string(f"%.{digits}f", value)
+    return F.format_string(f"%.{digits}f", F.round(value, digits))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators.joins import lookup
@@ -17,66 +17,78 @@ def pairs_within_one_edit(records: DataFrame, tile_records: int = _TILE_RECORDS)
 
     Distinct texts are matched first and only then expanded to their records.
     """
-    records = stage(records.select("id", F.struct("block", "text").alias("spelling")))
-    spellings = records.groupBy("spelling").agg(F.count("*").alias("records"))
-    spellings = spellings.withColumn("tiles", F.ceil(F.col("records") / tile_records))
-    side = F.struct("spelling", "tiles")
-    repeated = spellings.where("records > 1").select(
-        side.alias("a"), side.alias("b"), F.lit(0).alias("edits")
+    records = stage(records.select("id", "block", "text"))
+    spellings = records.groupBy("block", "text").agg(
+        (F.count("*") > 1).alias("is_shared"), F.ceil(F.count("*") / tile_records).alias("tiles")
     )
-    matches = repeated.unionByName(_one_edit_apart(spellings).withColumn("edits", F.lit(1)))
-    for name in ("a", "b"):
-        tile = F.explode(F.sequence(F.lit(0), F.col(f"{name}.tiles") - 1))
-        matches = matches.withColumn(f"tile_{name}", tile)
-
-    tiled = _tiled(records, spellings)
-    for name in ("a", "b"):
-        members = tiled.toDF(f"id_{name}", f"spelling_{name}", f"tile_{name}")
-        matches = matches.withColumn(f"spelling_{name}", F.col(f"{name}.spelling")).join(
-            members, [f"spelling_{name}", f"tile_{name}"]
-        )
+    same = spellings.where("is_shared").select("block", "text", "tiles", "text", "tiles", F.lit(0))
+    matches = _one_edit_apart(spellings).withColumn("edits", F.lit(1)).union(same)
+    for side in "ab":
+        tile = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))
+        matches = matches.withColumn(f"tile_{side}", tile)
+
+    tiled = lookup(records, spellings.where("tiles > 1"), ["text", "block"], spread_by=["id"])
+    tile = F.pmod(F.xxhash64("id"), F.coalesce("tiles", F.lit(1)))
+    for side in "ab":
+        members = tiled.select("id", "text", "block", tile)
+        on = [f"text_{side}", "block", f"tile_{side}"]
+        matches = matches.join(members.toDF(f"id_{side}", *on), on)
     return matches.where("edits = 1 OR id_a < id_b").select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "edits"
     )
 
 
-def _tiled(records: DataFrame, spellings: DataFrame) -> DataFrame:
-    large = spellings.where("tiles > 1").select("spelling", "tiles")
-    tile = F.pmod(F.xxhash64("id"), F.coalesce("tiles", F.lit(1)))
-    return lookup(records, large, ["spelling"], spread_by=["id"]).select("id", "spelling", tile)
-
-
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
-    """Each pair of distinct spellings, ``a`` and ``b``, exactly once.
+    """Each pair of distinct spellings exactly once.
 
     A pattern is a text with a hole, either in place of a character or between two. Texts are one
     edit apart exactly when they share a pattern, so every joined pair is a true match, and a
     pattern has no more texts than the alphabet has characters.
     """
-    text, at, width = F.col("spelling.text"), F.col("at"), F.col("width")
-    holes = (
-        spellings.withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(at + width <= F.length(text))
-    )
+    text, at, width = F.col("text"), F.col("at"), F.col("width")
+    holes = _promising_holes(spellings).withColumn("at", F.explode(F.sequence("first", "last")))
     head, tail = F.left(text, at), F.substr(text, at + width + 1)
     patterns = holes.select(
-        F.struct("spelling.block", head.alias("head"), tail.alias("tail")).alias("pattern"),
+        F.xxhash64("block", at, head, tail).alias("pattern"),
         F.substr(text, at + 1, width).alias("filler"),
+        "block",
+        "text",
+        "at",
         "tiles",
     )
-    pairs = patterns.alias("a").join(patterns.alias("b"), "pattern").where("a.filler < b.filler")
-    # A character inserted beside its twin fits several holes; only the first one counts.
-    pairs = pairs.where("a.filler != '' OR NOT endswith(pattern.head, b.filler)")
-    return pairs.select(
-        *[
-            F.struct(
-                F.struct(
-                    "pattern.block",
-                    F.concat("pattern.head", f"{name}.filler", "pattern.tail").alias("text"),
-                ).alias("spelling"),
-                f"{name}.tiles",
-            ).alias(name)
-            for name in ("a", "b")
-        ]
+    return (
+        patterns.alias("a")
+        .join(patterns.alias("b").hint("merge"), "pattern")
+        .where("a.filler < b.filler")
+        # Rule out patterns whose hashes merely collide.
+        .where("a.block = b.block AND a.at = b.at")
+        .where("overlay(a.text, b.filler, a.at + 1, length(a.filler)) = b.text")
+        # A character inserted beside its twin fits several holes; only the first one counts.
+        .where("a.filler != '' OR NOT endswith(left(b.text, b.at), b.filler)")
+        .select("a.block", "a.text", "a.tiles", "b.text", "b.tiles")
+        .toDF("block", "text_a", "tiles_a", "text_b", "tiles_b")
+    )
+
+
+def _promising_holes(spellings: DataFrame) -> DataFrame:
+    """The ranges of holes worth trying in each text.
+
+    Texts that share a pattern also share the half of it that has no hole. So a half that no other
+    text has rules out all holes in the opposite half, which for most texts is all of them.
+    """
+    sized = spellings.withColumn("width", F.explode(F.lit([0, 1]))).withColumn(
+        "size", F.length("text") + 1 - F.col("width")
+    )
+    size, middle = F.col("size"), F.shiftright("size", 1)
+
+    def option(half: Column, first: Column, last: Column) -> Column:
+        key = F.xxhash64("block", size, first, half)
+        return F.struct(key.alias("half"), first.alias("first"), last.alias("last"))
+
+    options = F.array(
+        option(F.left("text", middle), middle, size - 1),
+        option(F.right("text", size - middle), F.lit(0), middle - 1),
     )
+    halves = sized.select("*", F.inline(options)).where("first <= last")
+    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    return stage(lookup(halves, shared, ["half"], spread_by=["text"], how="left_semi"))

@@ -8,15 +8,15 @@ summary of at most two rows per cut. The cuts affect only the balance, never the
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clinicflow.functions.columns import with_computed
 from clinicflow.functions.numbers import or_zero
 from clinicflow.session import shuffle_partitions
 
@@ -25,8 +25,11 @@ BLOCK = "_block"
 _MIN_BLOCKS = 16
 _MAX_BLOCKS = 32_768
 _MIN_BLOCK_ROWS = 2_048
-# Random cuts make uneven blocks; many of them per task even out.
-_BLOCKS_PER_TASK = 32
+_SAMPLES_PER_BLOCK = 8
+# Blocks are hashed to tasks, and it takes many per task for the loads to even out.
+_BLOCKS_PER_TASK = 16
+# A key that spans fewer cuts is a small part of one task's load, and stays whole.
+_MIN_CUTS_PER_KEY = 3
 
 
 @dataclass(frozen=True)
@@ -111,72 +114,85 @@ def _neighbour(column: str, shift: Callable, at_edge: Callable) -> Measure:
 class Ordering:
     """The ascending ``order`` (nulls first) of the rows of each ``keys`` group, cut into blocks.
 
-    ``like`` is counted and sampled to place the cuts. It need only resemble the rows scanned
-    later, so pass the cheapest frame that has the key and order columns.
+    ``like`` is counted and sampled to place the cuts, and only large keys are cut. It need only
+    resemble the rows scanned later, so pass the cheapest frame with the key and order columns.
     """
 
     def __init__(self, like: DataFrame, order: Sequence[str], keys: Sequence[str] = ()):
         self.order, self.keys = list(order), list(keys)
+        self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         places = like.select(*keys, *order)
+        self._place_type = places.schema
         self.row_count = places.count()
+
         most = min(_MAX_BLOCKS, _BLOCKS_PER_TASK * shuffle_partitions(like.sparkSession))
         blocks = max(_MIN_BLOCKS, min(most, self.row_count // _MIN_BLOCK_ROWS))
-        sample = places.sample(min(1.0, blocks / max(self.row_count, 1)), seed=0)
-        drawn = [place for (place,) in sample.select(F.to_json(F.struct("*"))).collect()]
-        cuts = set(drawn)
-        # No cut can part rows that tie. A place drawn twice may hold more than a block of them.
-        self.has_large_ties = len(cuts) < len(drawn)
-        as_json = F.lit(f"[{','.join(sorted(cuts))}]")
-        self._cuts = F.sort_array(F.from_json(as_json, ArrayType(places.schema)))
-        self._strides = [1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))]
-
-    def with_block(self, rows: DataFrame) -> DataFrame:
-        """Add `BLOCK`, the number of cuts at or before the row, by binary search."""
-        place = F.struct(*self.keys, *self.order)
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(self._cuts, further - 1) <= place, further).otherwise(passed)
+        wanted = blocks * _SAMPLES_PER_BLOCK
+        sample = (
+            places.sample(min(1.0, wanted / max(self.row_count, 1)), seed=0)
+            .orderBy(*keys, *order)
+            .limit(2 * wanted)
+            .select(self._key_hash, F.to_json(F.struct("*")))
+            .collect()
+        )
+        evenly_spaced = sample[:: max(1, len(sample) // blocks)]
+        cuts_per_key = Counter(key for key, _ in evenly_spaced)
+        self._split_keys = {key for key, cuts in cuts_per_key.items() if cuts >= _MIN_CUTS_PER_KEY}
+        self._cuts = [place for key, place in evenly_spaced if key in self._split_keys]
+        # No cut can part rows that tie, and a place that is cut twice holds a block of them.
+        self.has_large_ties = len(set(self._cuts)) < len(self._cuts)
 
-        return rows.withColumn(BLOCK, F.aggregate(F.lit(self._strides), F.lit(0), advance))
+    @property
+    def has_cuts(self) -> bool:
+        return bool(self._cuts)
 
     def is_split(self) -> Column:
-        """Whether a row's key may continue in another block, because a cut beside it has it."""
-        if not self.keys:
-            return F.lit(True)
-        cuts = (F.get(self._cuts, F.col(BLOCK) - 1), F.get(self._cuts, F.col(BLOCK)))
-        lower, upper = (
-            reduce(and_, [cut[key].eqNullSafe(F.col(key)) for key in self.keys])
-            for cut in cuts
-        )
-        return lower | upper
+        """Whether a row's key is spread over several blocks."""
+        return self._key_hash.isin(sorted(self._split_keys))
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add `BLOCK`: for a split key the number of cuts at or before the row, otherwise 0.
+
+        This is a binary search, unrolled into one projection per level so that it is compiled.
+        """
+        place = F.when(self.is_split(), F.struct(*self.keys, *self.order))
+        searching = rows.withColumns({"_place": place, BLOCK: F.lit(0)})
+        for level in reversed(range(len(self._cuts).bit_length())):
+            probes = self._cuts[(1 << level) - 1 :: 2 << level]
+            level_cuts = F.from_json(F.lit(f"[{','.join(probes)}]"), ArrayType(self._place_type))
+            is_past = F.when(F.get(level_cuts, BLOCK) <= F.col("_place"), 1).otherwise(0)
+            searching = searching.withColumn(BLOCK, F.col(BLOCK) * 2 + is_past)
+        return with_computed(searching.drop("_place"), BLOCK, F.col(BLOCK))
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. The order must have no ties within a key."""
         blocked = self.with_block(rows)
-        group = [*self.keys, BLOCK]
+        in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+        local = blocked.withColumns({f"_in_{n}": m.within(in_block) for n, m in measures.items()})
+        carries = {name: F.lit(None) for name in measures}
+        if self.has_cuts:
+            # At most two rows per cut, and the cuts are capped, so the broadcast is bounded.
+            summary = F.broadcast(self._carries(blocked, measures))
+            local = local.join(summary, F.struct(*self.keys, BLOCK) == F.col("_group"), "left")
+            carries = {name: F.col(f"_carry_{name}") for name in measures}
+        return local.select(
+            *rows.columns,
+            *[m.combine(F.col(f"_in_{n}"), carries[n]).alias(n) for n, m in measures.items()],
+        )
+
+    def _carries(self, blocked: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """For each block of a split key, what the key's other blocks contribute to it."""
         order = F.struct(*self.order)
         summaries = (
             blocked.where(self.is_split())
-            .groupBy(*group)
+            .groupBy(*self.keys, BLOCK)
             .agg(*[measure.summary(order).alias(name) for name, measure in measures.items()])
         )
         by_block = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        carries = summaries.select(
-            F.struct(*group).alias("_group"),
+        return summaries.select(
+            F.struct(*self.keys, BLOCK).alias("_group"),
             *[m.across(name, by_block).alias(f"_carry_{name}") for name, m in measures.items()],
         )
-        in_block = Window.partitionBy(BLOCK, *self.keys).orderBy(*self.order)
-        local = blocked.withColumns({f"_in_{n}": m.within(in_block) for n, m in measures.items()})
-        # At most two carries per cut, and the cuts are capped, so the broadcast is bounded.
-        joined = local.join(F.broadcast(carries), F.struct(*group) == F.col("_group"), "left")
-        return joined.select(
-            *rows.columns,
-            *[
-                measure.combine(F.col(f"_in_{name}"), F.col(f"_carry_{name}")).alias(name)
-                for name, measure in measures.items()
-            ],
-        )
 
 
 def scan(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json_fields
-from clinicflow.functions.text import all_labels, is_given
+from clinicflow.functions.text import all_labels
 from clinicflow.scratch import cached
 from clinicflow.sources import schemas
 from clinicflow.sources.tables import Table
@@ -29,7 +29,7 @@ def validate(requests: DataFrame) -> DataFrame:
     lacking_by_route = [
         F.when(
             F.col("route") == route,
-            all_labels({key: ~is_given(json_fields.text(key)) for key in keys}),
+            all_labels({key: ~json_fields.is_filled(key) for key in keys}),
         )
         for route, keys in REQUIRED_FIELDS.items()
     ]

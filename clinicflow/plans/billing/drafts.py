@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import times
-from clinicflow.functions.json_fields import with_computed
+from clinicflow.functions.columns import with_computed
 from clinicflow.functions.numbers import MONEY, leading_integer
 from clinicflow.functions.text import first_label
 from clinicflow.plans.bookings import events

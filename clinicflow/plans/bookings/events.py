@@ -31,6 +31,9 @@ _PLAIN_LAYOUT = (
     rf'\A\{{"event":{_PLAIN_STRING},"appointmentId":[1-9][0-9]{{0,17}},'
     rf'"patientId":{_PLAIN_STRING},"doctorId":{_PLAIN_STRING},"time":{_PLAIN_STRING}\}}\z'
 )
+_PLAIN_CREATED = f'{{"event":"{CREATED}"'
+# Where the five values are once such a message is split at its quotes.
+_PLAIN_TEXTS = ("_quoted[3]", "btrim(_quoted[6], ':,')", "_quoted[9]", "_quoted[13]", "_quoted[17]")
 
 
 def booking_payload(appointment_id: str, time: Column) -> Column:
@@ -52,8 +55,9 @@ def decoded(messages: DataFrame) -> DataFrame:
     plain = F.col("_is_plain")
     flagged = messages.withColumn("_is_plain", F.col("payload").rlike(_PLAIN_LAYOUT))
     parsed = json_fields.with_json(flagged, F.when(~plain, F.col("payload")))
+    parsed = parsed.withColumn("_quoted", F.when(plain, F.split("payload", '"')))
 
-    absent = {key: json_fields.field(key).isNull() for key in EVENT_KEYS}
+    absent = {key: ~json_fields.has(key) for key in EVENT_KEYS}
     shapes = {
         "empty": ~is_given("payload"),
         "malformed": F.col("json").isNull(),
@@ -61,8 +65,8 @@ def decoded(messages: DataFrame) -> DataFrame:
     }
     shape = F.when(plain, "object").otherwise(first_label(shapes, "object"))
     texts = {
-        column: F.when(plain, from_layout).otherwise(json_fields.text(key))
-        for column, key, from_layout in zip(_TEXT_COLUMNS, EVENT_KEYS, _plain_texts())
+        column: F.when(plain, F.expr(from_layout)).otherwise(json_fields.text(key))
+        for column, key, from_layout in zip(_TEXT_COLUMNS, EVENT_KEYS, _PLAIN_TEXTS)
     }
     return parsed.withColumns(
         {
@@ -70,19 +74,13 @@ def decoded(messages: DataFrame) -> DataFrame:
             "shape": shape,
             "missing_keys": F.when(plain, "").when(shape == "object", all_labels(absent)),
             "counted": F.when(plain, True).otherwise(~reduce(or_, absent.values())),
-            "priced": texts["event_name"].eqNullSafe(CREATED),
+            "priced": F.when(plain, F.col("payload").startswith(_PLAIN_CREATED)).otherwise(
+                json_fields.string("event").eqNullSafe(CREATED)
+            ),
         }
     )
 
 
-def _plain_texts() -> list[Column]:
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index("payload", '"', number), '"', -1)
-
-    appointment_id = F.btrim(before_quote(7), F.lit(":,"))
-    return [before_quote(4), appointment_id, before_quote(10), before_quote(14), before_quote(18)]
-
-
 def valid_messages(messages: DataFrame) -> DataFrame:
     """The `decoded` messages that analytics counts."""
     return decoded(messages).where("counted")
@@ -107,8 +105,8 @@ def invalid_reason() -> Column:
 def lenient_text(key: str) -> Column:
     """A `decoded` field as analytics reads it: null is ``null``, an object or array is empty."""
     column = _TEXT_COLUMNS[EVENT_KEYS.index(key)]
-    is_nested = F.schema_of_variant(json_fields.field(key)).rlike("^(OBJECT|ARRAY)")
-    return F.when(is_nested, "").otherwise(F.coalesce(column, F.lit("null"))).alias(column)
+    scalar = F.coalesce(column, F.lit("null"))
+    return F.when(json_fields.is_nested(key), "").otherwise(scalar).alias(column)
 
 
 def _lenient_appointment_id() -> Column:
@@ -116,11 +114,10 @@ def _lenient_appointment_id() -> Column:
     text = F.col("appointment_id")
     whole_part = F.regexp_extract(text, r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z", 1)
     has_exponent = text.rlike(r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+\s*\z")
-    is_true = F.to_json(json_fields.field("appointmentId")) == "true"
     value = (
         F.when(whole_part != "", whole_part.try_cast("bigint"))
         .when(has_exponent, text.try_cast("double").try_cast("bigint"))
-        .when(is_true, 1)
+        .when(json_fields.boolean("appointmentId"), 1)
     )
     return F.coalesce(value, F.lit(0)).alias("appointment_id")
 

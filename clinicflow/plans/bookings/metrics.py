@@ -95,12 +95,12 @@ def metric_messages(metrics: DataFrame) -> DataFrame:
 def read_metrics(messages: DataFrame) -> DataFrame:
     """The metrics on a results topic. Other messages are skipped; a mistyped field is null."""
     metrics = json_fields.with_object(messages, "payload").where(
-        json_fields.text("metricType") == METRIC_TYPE
+        json_fields.string("metricType") == METRIC_TYPE
     )
     return metrics.select(
         "msg_offset",
         "arrival_ts",
-        json_fields.text("metricType").alias("metric_type"),
+        json_fields.string("metricType").alias("metric_type"),
         json_fields.integer("totalEventsCreated").alias("total_events"),
         json_fields.number("avgAppointmentsPerHour").alias("avg_per_hour"),
         json_fields.integer("windowStartTime").alias("window_start_ms"),

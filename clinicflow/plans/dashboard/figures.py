@@ -48,7 +48,7 @@ def latest_updates(messages: DataFrame) -> DataFrame:
     """One row with the last usable value of each update field. Zero and empty erase nothing."""
     updates = (
         json_fields.with_object(messages, "payload")
-        .where(json_fields.text("type") == UPDATE_TYPE)
+        .where(json_fields.string("type") == UPDATE_TYPE)
         .select(
             "msg_offset",
             F.nullif(json_fields.integer("totalAppointments"), F.lit(0)).alias("live_total"),

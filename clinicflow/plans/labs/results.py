@@ -95,6 +95,5 @@ def record_results(uploads: DataFrame, patients: Table, results: Table) -> None:
 
 
 def _with_member(key: str, value: Column) -> Column:
-    members = F.try_variant_get("json", "$", "map<string,variant>")
-    others = F.map_filter(members, lambda name, _: name != key)
+    others = F.map_filter(json_fields.members("variant"), lambda name, _: name != key)
     return F.to_json(F.map_concat(others, F.create_map(F.lit(key), value)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json_fields, times
+from clinicflow.functions.columns import with_computed
 from clinicflow.functions.text import first_label
 from clinicflow.operators.joins import lookup
 from clinicflow.operators.ordered import BLOCK, Ordering
@@ -43,7 +44,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     raw = F.col("raw_line")
     stamp = F.when(raw.rlike(_RUNTIME_HEADER), times.parse_instant(F.substring_index(raw, " ", 1)))
     header = F.when(F.col("_stamp").isNotNull(), F.substring_index(raw, " ", 3))
-    headed = json_fields.with_computed(lines, "_stamp", stamp).withColumn("_header", header)
+    headed = with_computed(lines, "_stamp", stamp).withColumn("_header", header)
     return headed.select(
         *CONTAINER,
         "line_no",
@@ -65,7 +66,7 @@ def join_pieces(lines: DataFrame, like: DataFrame) -> DataFrame:
     if ordering.has_large_ties:
         # Some line is repeated so often that its copies must be dropped before they are gathered.
         lines = lines.distinct()
-    stream = [BLOCK, *CONTAINER, "log_stream"]
+    stream = [*CONTAINER, BLOCK, "log_stream"]
     finishing_line = F.when(~F.col("is_partial"), F.col("line_no"))
     backwards = Window.partitionBy(*stream).orderBy(F.desc("line_no"))
     next_finish = F.min(finishing_line).over(
@@ -95,6 +96,8 @@ def join_pieces(lines: DataFrame, like: DataFrame) -> DataFrame:
 def _in_block_of_finish(lines: DataFrame, ordering: Ordering) -> DataFrame:
     """Add `BLOCK`, moving pieces that a cut parted from their finishing line over to it."""
     blocked = ordering.with_block(lines)
+    if not ordering.has_cuts:
+        return blocked
     stream = [*CONTAINER, "log_stream"]
     finishing_line = F.when(~F.col("is_partial"), F.col("line_no"))
     later_blocks = (
@@ -121,7 +124,8 @@ def open_wrappers(entries: DataFrame) -> DataFrame:
         "message": F.coalesce(json_fields.string("log"), "message"),
         "log_stream": F.coalesce(json_fields.string("stream"), "log_stream"),
     }
-    return json_fields.with_object(entries, "message").withColumns(unwrapped).drop("json")
+    parsed = json_fields.with_object(entries, "message")
+    return parsed.withColumns(unwrapped).select(*entries.columns)
 
 
 def finished_entries(joined: DataFrame) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json_fields
 from clinicflow.functions.numbers import or_zero
-from clinicflow.functions.text import is_given
 from clinicflow.scratch import scope, stage
 
 _OLDEST_PLAUSIBLE_AGE = 120
@@ -23,8 +22,8 @@ def patient_traits(patients: DataFrame) -> DataFrame:
     return json_fields.with_object(patients, "doc").select(
         F.col("id").alias("patient_id"),
         F.when(age.between(0, _OLDEST_PLAUSIBLE_AGE), F.floor(age)).alias("age"),
-        json_fields.text("insured").alias("insured"),
-        is_given(json_fields.text("condition")).alias("has_condition"),
+        json_fields.boolean("insured").alias("insured"),
+        json_fields.is_filled("condition").alias("has_condition"),
     )
 
 
@@ -32,14 +31,14 @@ def trait_features() -> list[Column]:
     return [
         F.col("age").isNotNull(),
         (F.col("age") - 45) / 25,
-        F.col("insured") == "true",
-        F.col("insured") == "false",
+        F.col("insured"),
+        ~F.col("insured"),
         F.col("has_condition"),
     ]
 
 
-def _vector(features: list[Column]) -> Column:
-    return F.array(*[or_zero(feature.cast("double")) for feature in features])
+def _as_numbers(features: list[Column]) -> list[Column]:
+    return [or_zero(value.cast("double")).alias(f"x{i}") for i, value in enumerate(features)]
 
 
 def train(examples: DataFrame, features: list[Column], label: str, model_folder: str) -> str:
@@ -48,9 +47,12 @@ def train(examples: DataFrame, features: list[Column], label: str, model_folder:
     The features take few values, so equal examples are merged into weights first. The optimizer
     then iterates over those cells instead of over the whole table.
     """
-    cells = examples.groupBy(
-        _vector(features).alias("features"), F.col(label).cast("double").alias("label")
-    ).agg(F.count("*").alias("weight"))
+    counts = examples.groupBy(*_as_numbers(features), label).count()
+    cells = counts.select(
+        F.array(*counts.columns[: len(features)]).alias("features"),
+        F.col(label).cast("double").alias("label"),
+        F.col("count").alias("weight"),
+    )
     # A prior of one neutral example per class keeps the fit defined when a class is missing.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(1)
@@ -64,7 +66,11 @@ def train(examples: DataFrame, features: list[Column], label: str, model_folder:
 
 
 def score(rows: DataFrame, features: list[Column], model_path: str, name: str) -> DataFrame:
-    """Add the probability that the saved model gives each row."""
+    """Add the probability that the saved model gives each row.
+
+    As a plain expression this compiles with the scan, while ``transform`` boxes a vector per row.
+    """
     model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(rows.withColumn("features", array_to_vector(_vector(features))))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    terms = zip(_as_numbers(features), model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((value * weight for value, weight in terms), F.lit(model.intercept))
+    return rows.withColumn(name, 1 / (1 + F.exp(-log_odds)))

@@ -74,7 +74,7 @@ def demographics(patients: DataFrame, appointments: DataFrame, invoices: DataFra
     people = json_fields.with_object(patients, "doc").select(
         F.col("id").alias("patient_id"),
         json_fields.number("age").alias("age"),
-        json_fields.text("gender").alias("gender"),
+        json_fields.string("gender").alias("gender"),
     )
     gender = F.when(F.col("gender").isin(*GENDERS), F.col("gender")).otherwise("unknown")
     cells = (

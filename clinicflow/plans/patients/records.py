@@ -44,7 +44,7 @@ def check_writes(requests: DataFrame) -> DataFrame:
     one that is yet to be told its id.
     """
     parsed = json_fields.with_object(_write_requests(requests), "request_body")
-    names_its_id = json_fields.field("id").isNotNull()
+    names_its_id = json_fields.has("id")
     is_new = ~names_its_id & (F.col("route") == schemas.CREATE_PATIENT_ROUTE)
     target = (
         F.when(is_new, _fresh_id())
@@ -143,20 +143,23 @@ def read_history(history: Table) -> DataFrame:
 def lost_fields(patients: DataFrame, requests: DataFrame) -> DataFrame:
     """Each field that had a value until a write omitted it or set it to null."""
     new = _new_versions(requests)
-    versions = json_fields.with_object(_after_current(_first_versions(patients), new), "doc")
-    values = F.try_variant_get("json", "$", "map<string,string>")
-    compared = ordered.Ordering(new, ["from_seq"], ["id"]).scan(
-        versions.select("id", "from_seq", values.alias("values")),
-        earlier=ordered.previous("values"),
+    versions = ordered.Ordering(new, ["from_seq"], ["id"]).scan(
+        _after_current(_first_versions(patients), new), earlier=ordered.previous("doc")
     )
+    replacing = json_fields.with_object(versions.where("earlier IS NOT NULL"), "doc")
+    kept = replacing.withColumn("kept", json_fields.members("string"))
+    # Objects are shown with sorted keys, so that equal ones look equal; all else as it was written.
+    as_written = F.try_element_at(F.from_json("earlier", "map<string,string>"), "field_name")
+    lost_value = F.when(F.col("value").rlike(r"\A[-0-9]"), as_written).otherwise(F.col("value"))
     return (
-        compared.select("*", F.explode("earlier").alias("field_name", "lost_value"))
-        .where("field_name != 'id' AND lost_value IS NOT NULL")
-        .where(F.try_element_at("values", "field_name").isNull())
+        json_fields.with_object(kept, "earlier")
+        .select("*", F.explode(json_fields.members("string")).alias("field_name", "value"))
+        .where("field_name != 'id' AND value IS NOT NULL")
+        .where(F.try_element_at("kept", "field_name").isNull())
         .select(
             F.col("from_seq").alias("seq"),
             "field_name",
             F.col("id").alias("patient_id"),
-            "lost_value",
+            lost_value.alias("lost_value"),
         )
     )

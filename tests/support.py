@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.java_gateway import ensure_callback_server_started
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clinicflow.sources import schemas
 
 
+def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``run`` for each selected case of a test module; small jobs leave most cores idle."""
+    ensure_callback_server_started(request.getfixturevalue("spark").sparkContext._gateway)
+    names = list(inspect.signature(run).parameters)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [tuple(params[name] for name in names) for params in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def supplied(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def arrow_table(table: str, rows: Sequence[tuple]) -> pa.Table:
-    """Rows in a declared layout. Times without a zone are UTC."""
-    schema = to_arrow_schema(schemas.as_struct(schemas.BY_TABLE[table]))
+def arrow_table(rows: Sequence[tuple], columns: str) -> pa.Table:
+    """Rows with the given columns, or those of the named table. Times without a zone are UTC."""
+    schema = to_arrow_schema(schemas.as_struct(schemas.BY_TABLE.get(columns, columns)))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, columns), schemas.BY_TABLE.get(columns, columns))
+
+
 def write_tables(folder: Path, **rows_by_table: Sequence[tuple]) -> str:
     """Write a full folder of exports; the tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in schemas.BY_TABLE:
-        rows = arrow_table(table, rows_by_table.get(table, []))
+        rows = arrow_table(rows_by_table.get(table, []), table)
         pq.write_table(rows, folder / f"{table}.parquet")
     return str(folder)
 
