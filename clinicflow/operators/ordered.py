@@ -53,7 +53,7 @@ def _before(window: WindowSpec) -> WindowSpec:
 def position(after: int = 0) -> Measure:
     """Consecutive numbers that start at ``after + 1``."""
     return Measure(
-        within=lambda window: F.row_number().over(window),
+        within=lambda window: F.row_number().over(window).cast("bigint"),
         summary=lambda order: F.count("*"),
         across=lambda size, window: F.sum(size).over(_before(window)),
         combine=lambda here, earlier: or_zero(earlier) + here + after,

@@ -98,6 +98,7 @@ class Table:
         return rows if done is None else rows.where(F.col(position) > done)
 
     def read(self) -> DataFrame:
+        """The table's rows. Later changes do not affect the frame."""
         return self._read(self.schema)
 
     def adopt(self, parquet_path: str) -> Table:

@@ -64,3 +64,10 @@ class BookingFlow:
             seq, "total_events", "window_start_ms", "avg_per_hour"
         )
         return booked.join(billed, "seq", "left").join(counted, "seq", "left")
+
+
+def run_flow(requests: DataFrame, folder: str, base_url: str) -> DataFrame:
+    """Book, bill and count the new requests under ``folder``; returns the trace of all so far."""
+    flow = BookingFlow(requests.sparkSession, folder, base_url)
+    flow.run(requests)
+    return flow.trace()

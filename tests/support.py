@@ -66,9 +66,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, in which floats, which may differ slightly, decide last."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
 
     def order(row: tuple) -> list[tuple]:
         values = sorted(zip(is_float, range(len(row)), row))
@@ -79,8 +83,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns and, in any order, the same rows."""
+    """The same columns and types and, in any order, the same rows."""
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types, f"{actual.schema}\nis not\n{expected.schema}"
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_agree, got, wanted)), f"{got} should be {wanted}"

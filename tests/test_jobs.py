@@ -330,7 +330,12 @@ def test_each_patient_lists_only_the_reports_now_attached(spark, table, awkward_
     paths = [table(name).path for name in ("patients", "reports", "attachments")]
     patients.start_lab_ingest(uploads, *paths, job).awaitTermination()
     listed = patients.attached_reports(table("attachments"))["patient_id", "file_name"]
-    assert rows_of(listed) == [("p1", "a.pdf"), ("p1", "résumé #.png"), ("p2", "tie.pdf")]
+    assert rows_of(listed) == [
+        ("p1", "a.pdf"),
+        ("p1", "résumé #.png"),
+        ("p2", "copy.pdf"),
+        ("p2", "tie.pdf"),
+    ]
 
 
 def test_lab_results_go_into_the_patients_document_once(read, table):
@@ -340,12 +345,16 @@ def test_lab_results_go_into_the_patients_document_once(read, table):
         ("p1", "blood", "iron", 9.0, "umol/L"),
         ("p1", "blood", "marker A", -2.5, None),
         ("p1", "blood", "marker A", 7.5, None),
+        ("p2", "blood", "iron", 9.0, "umol/L"),
+        ("p2", "blood", "marker A", 7.5, None),
     ]
     before, after = dict(awkward_rows.PATIENTS), dict(rows_of(table("patients").read()))
-    document = json.loads(after.pop("p1"))
-    latest = [(entry["marker"], entry["value"]) for entry in document.pop(results.RESULTS_FIELD)]
-    assert latest == [("iron", 9), ("marker A", -2.5)]
-    assert document == json.loads(before.pop("p1")) and after == before
+    for patient, marker_a in [("p1", -2.5), ("p2", 7.5)]:
+        document = json.loads(after.pop(patient))
+        latest = [(item["marker"], item["value"]) for item in document.pop(results.RESULTS_FIELD)]
+        assert latest == [("iron", 9), ("marker A", marker_a)]
+        assert document == json.loads(before.pop(patient))
+    assert after == before
 
 
 def test_every_marker_in_the_supplied_reports_is_found(spark):
