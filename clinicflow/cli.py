@@ -1,8 +1,9 @@
 """Run a job against your own tables and topics, or a named query over a folder of exports.
 
 A TOPIC is a folder or kafka://<servers>/<name>; a Kafka login is taken from the variables
-CLINICFLOW_KAFKA_USERNAME and CLINICFLOW_KAFKA_PASSWORD. ROWS are Parquet files or a TABLE, which
-is a folder that these jobs keep. A FEED is a folder in which Parquet files keep appearing.
+CLINICFLOW_KAFKA_USERNAME and CLINICFLOW_KAFKA_PASSWORD. A TABLE is a folder that these jobs keep.
+ROWS are a TABLE, Parquet files or, for patients, *.jsonl files. A FEED is a folder in which Parquet
+files keep appearing.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from clinicflow.plans.warehouse.export import export_tables
 from clinicflow.session import build_session
 from clinicflow.sources import schemas
 from clinicflow.sources.documents import DocumentStore
-from clinicflow.sources.exports import Database, ExportFolder, stream_parquet
+from clinicflow.sources.drop_folders import stream_uploaded_files
+from clinicflow.sources.exports import Database, ExportFolder, read_patient_lines, stream_parquet
 from clinicflow.sources.tables import Table
 from clinicflow.sources.topics import Credentials, FileTopic, KafkaTopic, Topic
 from clinicflow.streaming import analytics, billing, dashboard, flow, logs, patients, renderer
@@ -54,10 +56,18 @@ def _topic(spark: SparkSession, _: argparse.Namespace, text: str) -> Topic:
 
 
 def _rows(spark: SparkSession, _: argparse.Namespace, path: str) -> DataFrame:
+    if path.endswith(".jsonl"):
+        return read_patient_lines(spark, path)
     table = Table(spark, path)
     return table.read() if table.exists else spark.read.parquet(path)
 
 
+def _uploads(spark: SparkSession, _: argparse.Namespace, text: str) -> DataFrame:
+    if text.startswith("raw:"):
+        return stream_uploaded_files(spark, text.removeprefix("raw:"))
+    return stream_parquet(spark, text, schemas.LAB_UPLOADS)
+
+
 def _source(spark: SparkSession, _: argparse.Namespace, text: str) -> Database | ExportFolder:
     if not text.startswith("jdbc:"):
         return ExportFolder(spark, text)
@@ -161,7 +171,7 @@ JOBS = {
     ),
     "ingest-labs": _job(
         patients.start_lab_ingest,
-        uploads=_feed(schemas.LAB_UPLOADS),
+        uploads=Option("FEED|raw:FOLDER", _uploads),
         patients_path=TABLE_PATH,
         reports_path=TABLE_PATH,
         attachments_path=TABLE_PATH,

@@ -12,4 +12,4 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies a plain column's expression into every filter that uses it, but it does
     not push filters through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

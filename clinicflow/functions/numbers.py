@@ -22,11 +22,10 @@ def leading_integer(text: Column | str) -> Column:
     decimal_digits = F.regexp_extract(text, _LEADING_DECIMAL, 1)
     hex_digits = F.regexp_extract(text, _LEADING_HEX, 2)
     hex_sign = F.when(F.regexp_extract(text, _LEADING_HEX, 1) == "-", -1).otherwise(1)
-    return (
-        F.when(decimal_digits != "", decimal_digits.try_cast("double"))
-        .when(F.length(hex_digits) > _HEX_DIGITS_IN_64_BITS, hex_sign * float("inf"))
-        .when(hex_digits != "", hex_sign * F.conv(hex_digits, 16, 10).cast("double"))
+    hex_size = F.when(F.length(hex_digits) > _HEX_DIGITS_IN_64_BITS, float("inf")).when(
+        hex_digits != "", F.conv(hex_digits, 16, 10).cast("double")
     )
+    return F.coalesce(decimal_digits.try_cast("double"), hex_size * hex_sign)
 
 
 def exact_id(text: str) -> Column:

@@ -81,7 +81,8 @@ def expand(
 
     ``like`` is a cheaper frame with exactly the children's keys.
     """
-    hot = [] if fits_broadcast(children) else hot_keys(children if like is None else like, on)
+    keyed = (children if like is None else like).dropna(subset=list(on))
+    hot = [] if fits_broadcast(children) else hot_keys(keyed, on)
     marked = children.withColumn("_is_child", F.lit(True))
     joined = salted_join(marked, parents, on, spread_by, "right", hot)
     # A hot parent certainly has children, so its copies that met none are not childless parents.

@@ -32,4 +32,5 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required fields that each request lacks, from the accepted and the refused table."""
     accepted, refused = new_table(spark, "accepted"), new_table(spark, "refused")
     validation.sort_requests(read_export(spark, data_dir, "api_requests"), accepted, refused)
-    return accepted.read().unionByName(refused.read())
+    verdict = ("seq", "route", "readable", "lacking", "accepted")
+    return accepted.read().select(*verdict).union(refused.read().select(*verdict))

@@ -21,21 +21,16 @@ REQUIRED_FIELDS = {
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """The fields that each request is ``lacking``: missing, null or the empty string.
-
-    Bodies are left out, since some hold password hashes; ``seq`` leads back to them.
-    """
+    """Add the fields that each request is ``lacking``: missing, null or the empty string."""
     checked = requests.where(F.col("route").isin(*REQUIRED_FIELDS))
     lacking_by_route = [
         F.when(
-            F.col("route") == route,
-            all_labels({key: ~json_fields.is_filled(key) for key in keys}),
+            F.col("route") == route, all_labels({key: ~json_fields.is_filled(key) for key in keys})
         )
         for route, keys in REQUIRED_FIELDS.items()
     ]
     findings = json_fields.with_object(checked, "request_body").select(
-        "seq",
-        "route",
+        *requests.columns,
         F.col("json").isNotNull().alias("readable"),
         F.coalesce(*lacking_by_route).alias("lacking"),
     )
@@ -43,7 +38,10 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def sort_requests(requests: DataFrame, accepted: Table, refused: Table) -> None:
-    """Store the verdicts of `validate` in two tables."""
+    """Store the complete requests, for the other jobs to consume, apart from the incomplete ones.
+
+    Refused requests are stored without their bodies, since some hold password hashes.
+    """
     with cached(validate(requests)) as verdicts:
         accepted.replace(verdicts.where("accepted"))
-        refused.replace(verdicts.where("NOT accepted"))
+        refused.replace(verdicts.where("NOT accepted").drop("request_body"))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans.billing import audits, documents, drafts, reports, upkeep
+from clinicflow.plans.billing import audits, documents, drafts, replies, reports, upkeep
 from clinicflow.plans.workbench import new_document_store, table_from_export
 from clinicflow.sources.exports import read_export, read_exports
 
@@ -27,7 +27,12 @@ def invoice_documents_render(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document link that the renderer returned for each created event, if any."""
     tables = read_exports(spark, data_dir, "booking_messages", "render_replies")
-    return documents.attach_replies(*tables)
+    return replies.attach_links(*tables)
+
+
+def renderer_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the renderer's replies each day held a link, and how the others failed."""
+    return replies.daily_outcomes(read_export(spark, data_dir, "render_replies"))
 
 
 def missing_document_backfill(

@@ -1,13 +1,6 @@
-WITH latest AS (
-    SELECT msg_offset, reply_id, CASE WHEN json_valid(reply) THEN reply::JSON END AS obj
-    FROM render_replies
-    QUALIFY reply_id = max(reply_id) OVER (PARTITION BY msg_offset)
-), urls AS (
-    SELECT *, [CASE WHEN json_type(obj, k) = 'VARCHAR' THEN nullif(obj ->> k, '') END
-               FOR k IN ['$.pdfUrl', '$.body.pdfUrl']] AS url
-    FROM latest
-)
 SELECT msg_offset, reply_id, coalesce(url[1], url[2]) AS pdf_url,
        CASE WHEN reply_id IS NULL THEN 'no_reply' WHEN url[1] IS NOT NULL THEN 'top'
             WHEN url[2] IS NOT NULL THEN 'body' ELSE 'none' END AS url_source
-FROM @created_messages LEFT JOIN urls USING (msg_offset)
+FROM @created_messages
+LEFT JOIN (SELECT * FROM @reply_objects
+           QUALIFY reply_id = max(reply_id) OVER (PARTITION BY msg_offset)) USING (msg_offset)

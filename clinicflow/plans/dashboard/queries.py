@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicflow.plans.bookings.metrics import read_metrics
 from clinicflow.plans.dashboard import figures, readings
 from clinicflow.sources.exports import read_export, read_exports
 
@@ -20,6 +21,16 @@ def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.activity_feed(*read_exports(spark, data_dir, *tables))
 
 
+def metric_messages_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics on the results topic as typed rows, without the foreign and broken messages."""
+    return read_metrics(read_export(spark, data_dir, "metric_messages")).drop("metric_type")
+
+
+def metric_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the results topic repeated or lost metrics messages."""
+    return readings.delivery_faults(read_export(spark, data_dir, "metric_messages"))
+
+
 def metrics_hourly_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published metrics reduced to an unbroken hourly series."""
     return readings.hourly_points(read_export(spark, data_dir, "metric_messages"))

@@ -38,21 +38,41 @@ def hourly_points(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_neighbours(messages: DataFrame, by_offset: ordered.Ordering) -> DataFrame:
+    """Each reading with the totals ``before`` and ``after`` it."""
+    readings = stage(_readings(messages).select("msg_offset", "arrival_ts", "total_events"))
+    return by_offset.scan(
+        readings, before=ordered.previous("total_events"), after=ordered.following("total_events")
+    )
+
+
+def delivery_faults(messages: DataFrame) -> DataFrame:
+    """The readings that were delivered twice, or before which some were lost.
+
+    Each booking raises the total by one, so within a run any other step is a fault of delivery.
+    """
+    step = F.try_subtract("total_events", "before")
+    compared = _with_neighbours(messages, ordered.Ordering(messages, ["msg_offset"]))
+    return compared.where((step == 0) | (step > 1)).select(
+        "msg_offset",
+        "arrival_ts",
+        "total_events",
+        F.when(step == 0, "repeated").otherwise("gap").alias("fault"),
+        F.greatest(step - 1, F.lit(0)).alias("readings_lost"),
+    )
+
+
 def runs(messages: DataFrame) -> DataFrame:
     """Split the readings wherever the total falls, which is where the producer lost its state.
 
     ``lifetime_total`` adds up the runs' final totals to what an unbroken count would have reached.
     """
-    readings = stage(_readings(messages).select("msg_offset", "arrival_ts", "total_events"))
-    by_offset = ordered.Ordering(readings, ["msg_offset"])
-    compared = by_offset.scan(
-        readings, before=ordered.previous("total_events"), after=ordered.following("total_events")
-    )
+    by_offset = ordered.Ordering(messages, ["msg_offset"])
     total = F.col("total_events")
     opens = F.coalesce(total < F.col("before"), F.lit(True))
     closes = F.coalesce(F.col("after") < total, F.lit(True))
     numbered = by_offset.scan(
-        stage(compared),
+        stage(_with_neighbours(messages, by_offset)),
         run_no=ordered.total(opens.cast("bigint")),
         lifetime=ordered.total(F.when(closes, total)),
     )

@@ -2,7 +2,7 @@ WITH busy AS (
     SELECT date_trunc('hour', arrival_ts) AS busy_hour, count(*) AS n, max(avg_per_hour) AS peak,
            arg_max(total_events, msg_offset) AS last_total,
            arg_max_null(avg_per_hour, msg_offset) AS last_rate
-    FROM @typed_metrics
+    FROM @metric_messages_parse
     WHERE total_events IS NOT NULL
     GROUP BY 1
 )

@@ -1,6 +1,6 @@
 WITH flagged AS (
     SELECT *, coalesce(total_events < lag(total_events) OVER (ORDER BY msg_offset), true) AS opens
-    FROM @typed_metrics
+    FROM @metric_messages_parse
     WHERE total_events IS NOT NULL
 )
 SELECT run_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS readings,

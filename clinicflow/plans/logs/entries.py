@@ -84,13 +84,12 @@ def join_pieces(lines: DataFrame, like: DataFrame) -> DataFrame:
         .orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return (
-        assigned.where("NOT _is_repeat")
-        .withColumn("_pieces", F.collect_list("message").over(entry))
-        .where("line_no = _entry")
-        .withColumn("message", F.array_join("_pieces", ""))
-        .select(*lines.columns, F.size("_pieces").cast("bigint").alias("pieces"))
-    )
+    whole = {
+        "message": F.array_join(F.collect_list("message").over(entry), ""),
+        "pieces": F.count("*").over(entry),
+    }
+    joined = assigned.where("NOT _is_repeat").withColumns(whole)
+    return joined.where("line_no = _entry").select(*lines.columns, "pieces")
 
 
 def _in_block_of_finish(lines: DataFrame, ordering: Ordering) -> DataFrame:

@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs the same few hundred generated classes each time; keep and share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

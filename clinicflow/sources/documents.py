@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -19,6 +20,7 @@ from clinicflow.sources.locations import Location
 ship_with_tasks(__name__)
 
 _MAX_NAME_BYTES = 255
+_REQUESTS_IN_FLIGHT = 16
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,14 @@ class DocumentStore:
         root = Location(self.spark, self.path).uri
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _open(root)
-            sections = set()
+            folder = _Folder(root)
+
+            def write_one(key: str, lines: list[str]) -> None:
+                placed = [(text, *place) for text, place in zip(lines, layout, strict=True)]
+                folder.put(key, text_page(key, placed))
+
             for batch in batches:
-                for key, lines in zip(*batch.to_pydict().values()):
-                    section, name = file_place(key)
-                    if section not in sections:
-                        files.create_dir(f"{folder}/{section}")
-                        sections.add(section)
-                    placed = [(text, *place) for text, place in zip(lines, layout, strict=True)]
-                    with files.open_output_stream(f"{folder}/{section}/{name}", None) as file:
-                        file.write(text_page(key, placed))
+                folder.for_each(write_one, *batch.to_pydict().values())
                 yield pa.record_batch({"written": [batch.num_rows]})
 
         written = pages.select("object_key", "lines").mapInArrow(write_files, "written bigint")
@@ -65,16 +64,10 @@ class DocumentStore:
         found_schema = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64()})
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _open(root)
+            folder = _Folder(root)
             for batch in batches:
-                found = []
-                for key in batch["object_key"].to_pylist():
-                    try:
-                        with files.open_input_file("/".join((folder, *file_place(key)))) as file:
-                            content = file.read()
-                    except FileNotFoundError:
-                        continue
-                    found.append({"object_key": page_title(content), "size_bytes": len(content)})
+                contents = filter(None, folder.for_each(folder.get, batch[0].to_pylist()))
+                found = [{"object_key": page_title(c), "size_bytes": len(c)} for c in contents]
                 yield pa.RecordBatch.from_pylist(found, found_schema)
 
         columns = "object_key string, size_bytes bigint"
@@ -95,8 +88,37 @@ def _safe_name(text: str) -> str:
     return f"+{hashlib.sha256(text.encode()).hexdigest()}.pdf"
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+class _Folder:
+    """One task's access to the store."""
+
+    def __init__(self, root: str):
+        scheme, _, rest = root.partition(":")
+        self._is_local = scheme == "file"
+        if self._is_local:
+            self._files, self._path = fs.LocalFileSystem(), rest
+        else:
+            uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
+            self._files, self._path = fs.FileSystem.from_uri(uri)
+        self._sections: set[str] = set()
+
+    def for_each(self, action: Callable, *columns: list) -> list:
+        """A remote file costs a network request, so many of those are kept in flight."""
+        if self._is_local:
+            return list(map(action, *columns))
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            return list(pool.map(action, *columns))
+
+    def put(self, key: str, content: bytes) -> None:
+        section, name = file_place(key)
+        if section not in self._sections:
+            self._files.create_dir(f"{self._path}/{section}")
+            self._sections.add(section)
+        with self._files.open_output_stream(f"{self._path}/{section}/{name}", None) as file:
+            file.write(content)
+
+    def get(self, key: str) -> bytes | None:
+        try:
+            with self._files.open_input_file("/".join((self._path, *file_place(key)))) as file:
+                return file.read()
+        except FileNotFoundError:
+            return None

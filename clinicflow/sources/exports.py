@@ -12,6 +12,12 @@ from clinicflow.functions import json_fields
 from clinicflow.sources import schemas
 from clinicflow.sources.locations import Location
 
+# What to read from the services' database where its names differ from those of the exports.
+SERVICE_RELATIONS = {
+    "appointments": "(SELECT id, patient_id, doctor_id, time AS slot_time FROM appointments) a",
+    "user_accounts": "users",
+}
+
 
 def export_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -75,14 +81,13 @@ class Database:
     """The services' relational database, read over parallel connections by ranges of ``id``.
 
     ``options`` are Spark JDBC options such as ``user`` and ``password``. ``relations`` names the
-    table or subquery to read where the database differs from the exports, for example
-    ``{"user_accounts": "users"}``.
+    table or subquery to read in place of a table.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    relations: Mapping[str, str] = field(default_factory=dict)
+    relations: Mapping[str, str] = field(default_factory=SERVICE_RELATIONS.copy)
     connections: int = 16
 
     def read(self, table: str) -> DataFrame:

@@ -104,6 +104,8 @@ class Table:
     def adopt(self, parquet_path: str) -> Table:
         """Start a new table from existing Parquet files, which are neither copied nor changed."""
         if not self.exists:
+            if self._version.key or self._version.partition_by:
+                raise ValueError("Only a table without key or partitions can adopt files")
             source = Location(self.spark, parquet_path).uri
             schema = self._widened(self.spark.read.parquet(source).schema)
             self._commit(schema=schema, adopted=[source])
@@ -171,21 +173,30 @@ class Table:
 
     def _read(self, schema: StructType) -> DataFrame:
         version = self._version
-        parts = []
+        if version.key and len(self._writes()) > 1:
+            return self._read_newest(schema)
+        parts = [self._scan(schema, version.folders)] if version.folders else []
         if version.adopted:
-            adopted = self.spark.read.schema(schema).parquet(*version.adopted)
-            parts.append(adopted.withColumn(_WRITE_COLUMN, F.lit("")))
-        if version.folders:
-            reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string"))
-            folders = [f"{self.path}/{folder}" for folder in version.folders]
-            parts.append(reader.option("basePath", self.path).parquet(*folders))
-        if not parts:
-            return no_rows(self.spark, schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if version.key and len(version.adopted) + len(self._writes()) > 1:
-            newest_first = Window.partitionBy(*version.key).orderBy(F.desc(_WRITE_COLUMN))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*schema.names)
+            parts.append(self.spark.read.schema(schema).parquet(*version.adopted))
+        parts = [part.select(*schema.names) for part in parts]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema)
+
+    def _read_newest(self, schema: StructType) -> DataFrame:
+        """Only the changes are ranked, so the large first write need not be shuffled."""
+        key, first = list(self._version.key), min(self._writes())
+        rows = self._scan(schema, self._version.folders)
+        is_change = F.col(_WRITE_COLUMN) != first
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE_COLUMN)))
+        changes = rows.where(is_change).withColumn("_age", age).where("_age = 1").drop("_age")
+        changed = rows.where(is_change).select(F.struct(*key).alias("_key"))
+        same_key = [F.col(name).eqNullSafe(F.col("_key")[name]) for name in key]
+        unchanged = rows.where(~is_change).join(changed, same_key, "left_anti")
+        return unchanged.union(changes).select(*schema.names)
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string"))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path).parquet(*paths)
 
     def _writes(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self._version.folders}

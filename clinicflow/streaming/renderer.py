@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinicflow.functions.numbers import floor_div
-from clinicflow.functions.times import SECOND_MICROS
 from clinicflow.operators.joins import lookup
+from clinicflow.plans.billing.replies import pair_replies
 from clinicflow.plans.bookings.events import created_messages
 from clinicflow.scratch import cached
 from clinicflow.sources.tables import Step, Table
@@ -18,24 +17,6 @@ from clinicflow.streaming.job import Job
 _SEEN = "msg_offset bigint, arrival_ts timestamp, reply_id bigint, replied_at timestamp"
 
 
-def pair_replies(calls: DataFrame, replies: DataFrame, timeout_seconds: int = 60) -> DataFrame:
-    """Each call with its first reply within the timeout, or ``timed_out``."""
-    wait = F.unix_micros("replied_at") - F.unix_micros("arrival_ts")
-    timely = (
-        lookup(replies, calls, ["msg_offset"], spread_by=["reply_id"], how="inner")
-        .where(wait.between(0, timeout_seconds * SECOND_MICROS))
-        .groupBy("msg_offset")
-        .agg(F.min(F.struct(wait.alias("micros"), "reply_id")).alias("first"))
-    )
-    return calls.join(timely, "msg_offset", "left").select(
-        "msg_offset",
-        "arrival_ts",
-        "first.reply_id",
-        floor_div(F.col("first.micros"), 1_000).alias("latency_ms"),
-        F.col("first").isNull().alias("timed_out"),
-    )
-
-
 def start_timeout_watch(
     bookings: Topic, replies: DataFrame, table_path: str, job: Job, timeout_seconds: int = 60
 ) -> StreamingQuery:

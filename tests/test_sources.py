@@ -136,7 +136,7 @@ def test_a_database_is_read_in_parallel_ranges_of_id(spark, monkeypatch):
         return answers.pop(0)
 
     monkeypatch.setattr(exports.Database, "_load", load)
-    database = exports.Database(spark, "jdbc:none", relations={"user_accounts": "users"})
+    database = exports.Database(spark, "jdbc:none")
     assert database.read("user_accounts").count() == len(USER_ACCOUNTS)
     wanted = {"dbtable": "users", "partitionColumn": "id", "lowerBound": 1, "upperBound": 11}
     assert wanted.items() <= asked[1].items()
