@@ -46,13 +46,13 @@ class Option:
     convert: Callable[[SparkSession, argparse.Namespace, str], object]
 
 
-def _topic(spark: SparkSession, _: argparse.Namespace, text: str) -> Topic:
+def _topic(spark: SparkSession, given: argparse.Namespace, text: str) -> Topic:
     if not text.startswith("kafka://"):
         return FileTopic(spark, text)
     servers, _, name = text.removeprefix("kafka://").partition("/")
     username = os.environ.get("CLINICFLOW_KAFKA_USERNAME")
     login = Credentials(username, os.environ["CLINICFLOW_KAFKA_PASSWORD"]) if username else None
-    return KafkaTopic(spark, servers, name, login)
+    return KafkaTopic(spark, servers, name, login, getattr(given, "batch_size", None))
 
 
 def _rows(spark: SparkSession, _: argparse.Namespace, path: str) -> DataFrame:
@@ -218,6 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
             )
         if "job" in options:
             command.add_argument("--interval", help="keep running, with a batch every '10 seconds'")
+        if "job" in options and TOPIC in options.values():
+            command.add_argument("--batch-size", type=int, help="most Kafka messages per batch")
         if "store" in options:
             command.add_argument("--base-url", required=True, help="where the store is served")
     return parser

@@ -74,8 +74,7 @@ def anchored_windows(
         (F.col("event_ms") + length_ms).alias("_reach"),
         (F.col("total_events") - F.col("_in_window")).alias("_events_before"),
     )
-    chain = _Chain(keys, length_ms)
-    openers = chain.links(record_highs, _FAN_IN * length_ms, most_per_key=ordering.row_count + 1)
+    openers = _Chain(keys, length_ms).links(record_highs, most_per_key=ordering.row_count + 1)
 
     # A window overlaps two periods of its own length, which makes the range join an equi-join.
     period = floor_div(F.col("_start"), length_ms)
@@ -122,8 +121,11 @@ class _Chain:
         self.keys, self.length_ms = keys, length_ms
         self.chunk_capacity = _FAN_IN * length_ms
 
-    def links(self, items: DataFrame, span: int, most_per_key: int) -> DataFrame:
+    def links(self, items: DataFrame, most_per_key: int, finer_span: int = 0) -> DataFrame:
         """The picked items, each with ``_covered``, the reach of the pick before it."""
+        # Where no key could overfill a chunk, wider chunks leave less for the last, serial walk.
+        widening = _FAN_IN if most_per_key > self.chunk_capacity else _FAN_IN**2
+        span = (finer_span or self.length_ms) * widening
         chunk = floor_div(F.col("_start"), span)
         chunked = items.withColumn("_chunk", chunk)
         by_chunk = ["_chunk", *self.keys]
@@ -135,7 +137,7 @@ class _Chain:
             sizes = summaries.groupBy(*self.keys).count()
             most_per_key = sizes.agg(F.max("count")).first()[0] or 0
         if most_per_key > self.chunk_capacity:
-            entered = self.links(summaries, span * _FAN_IN, most_per_key)
+            entered = self.links(summaries, most_per_key, span)
         else:
             entered = self._follow(summaries, self.keys, only_entered=False)
 

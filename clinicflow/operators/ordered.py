@@ -30,6 +30,11 @@ _SAMPLES_PER_BLOCK = 8
 _BLOCKS_PER_TASK = 16
 # A key that spans fewer cuts is a small part of one task's load, and stays whole.
 _MIN_CUTS_PER_KEY = 3
+# Cuts travel as JSON, which by default would drop the microseconds of a time.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -122,7 +127,7 @@ class Ordering:
         self.order, self.keys = list(order), list(keys)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         places = like.select(*keys, *order)
-        self._place_type = places.schema
+        self._cuts_type = ArrayType(places.schema)
         self.row_count = places.count()
 
         most = min(_MAX_BLOCKS, _BLOCKS_PER_TASK * shuffle_partitions(like.sparkSession))
@@ -132,7 +137,7 @@ class Ordering:
             places.sample(min(1.0, wanted / max(self.row_count, 1)), seed=0)
             .orderBy(*keys, *order)
             .limit(2 * wanted)
-            .select(self._key_hash, F.to_json(F.struct("*")))
+            .select(self._key_hash, F.to_json(F.struct("*"), _EXACT_TIMES))
             .collect()
         )
         evenly_spaced = sample[:: max(1, len(sample) // blocks)]
@@ -154,12 +159,13 @@ class Ordering:
         """Add `BLOCK`: for a split key the number of cuts at or before the row, otherwise 0.
 
         This is a binary search, unrolled into one projection per level so that it is compiled.
+        Whatever the cuts are, a later row never gets an earlier block.
         """
         place = F.when(self.is_split(), F.struct(*self.keys, *self.order))
         searching = rows.withColumns({"_place": place, BLOCK: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
-            probes = self._cuts[(1 << level) - 1 :: 2 << level]
-            level_cuts = F.from_json(F.lit(f"[{','.join(probes)}]"), ArrayType(self._place_type))
+            probes = ",".join(self._cuts[(1 << level) - 1 :: 2 << level])
+            level_cuts = F.from_json(F.lit(f"[{probes}]"), self._cuts_type, _EXACT_TIMES)
             is_past = F.when(F.get(level_cuts, BLOCK) <= F.col("_place"), 1).otherwise(0)
             searching = searching.withColumn(BLOCK, F.col(BLOCK) * 2 + is_past)
         return with_computed(searching.drop("_place"), BLOCK, F.col(BLOCK))

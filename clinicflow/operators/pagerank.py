@@ -58,30 +58,19 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float, node_count:
     scores keep their proportions. The pool is the state whose ``node`` is null. Every state also
     has an edge to itself, through which a step sees the score before it.
     """
-    node_type = nodes.schema["node"].dataType
-    pool = F.lit(None).cast(node_type)
-
-    def transition(source, target, share):
-        states = [F.struct(end.alias("node")) for end in (source, target)]
-        return F.struct(states[0].alias("source"), states[1].alias("target"), share.alias("share"))
-
+    node, pool = F.col("node"), F.lit(None)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    followed = transition(
-        F.col("source"), F.col("target"), damping * F.col("weight") / F.col("outgoing")
-    )
-    along_edges = lookup(edges, outgoing, ["source"], spread_by=["target"])
-
-    node = F.col("node")
+    weighted = lookup(edges, outgoing, ["source"], spread_by=["target"])
+    with_outgoing = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
     jumping = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
-    per_node = F.array(
-        transition(node, pool, jumping),
-        transition(pool, node, F.lit(damping / node_count)),
-        transition(node, node, F.lit(0.0)),
-    )
-    at_nodes = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
-    staying = transition(pool, pool, F.lit(1 - damping))
-    return (
-        along_edges.select(F.inline(F.array(followed)))
-        .unionByName(at_nodes.select(F.inline(per_node)))
-        .unionByName(nodes.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(staying))))
+    transitions = (
+        weighted.select("source", "target", damping * F.col("weight") / F.col("outgoing"))
+        .union(with_outgoing.select(node, pool, jumping))
+        .union(nodes.select(pool, node, F.lit(damping / node_count)))
+        .union(nodes.limit(1).select(pool, pool, F.lit(1 - damping)))
+        .union(nodes.select(node, node, F.lit(0.0)))
+        .toDF("source", "target", "share")
     )
+    # Inside a struct, the pool's null is a join key like any other.
+    states = [F.struct(F.col(end).alias("node")).alias(end) for end in ("source", "target")]
+    return transitions.select(*states, "share")

@@ -39,40 +39,36 @@ def register(accounts: Table, requests: DataFrame, refused: Table) -> DataFrame:
     Handles the requests after the last one handled, and returns their outcomes.
     """
     accounts.ensure(schemas.USER_ACCOUNTS)
-    longest = F.greatest(F.length("email"), F.length("password_hash"))
-    flaws = {**_incomplete(), "too_long": longest > schemas.MAX_TEXT_LENGTH}
-    pending = _submitted(accounts.unseen(requests, _WRITER, "seq"), schemas.REGISTER_ROUTE)
+    pending = accounts.unseen(requests, _WRITER, "seq")
     is_registered = F.col("outcome") == "registered"
-
-    with cached(pending.withColumn("flaw", first_label(flaws))) as checked:
-        winners = (
-            checked.where("flaw IS NULL")
-            .groupBy("email")
-            .agg(F.min("seq").alias("seq"))
-            .join(accounts.read().select("email").distinct(), "email", "left_anti")
-            .select("seq", F.lit("registered").alias("success"))
-        )
-        outcome = F.coalesce("flaw", "success", F.lit("email_taken")).alias("outcome")
-        judged = checked.join(winners, "seq", "left").select(
-            "seq", "email", "password_hash", outcome
-        )
-        with cached(judged):
-            decided = serials.with_serials(
-                judged, "user_id", "seq", serials.last_id(accounts), is_registered
-            )
-            outcomes = stage(decided.drop("password_hash"))
-
-        last_seq = outcomes.agg(F.max("seq")).first()[0]
-        if last_seq is not None:
-            step = Step(_WRITER, last_seq)
-            turned_down = refused.unseen(outcomes, _WRITER, "seq").where(~is_registered)
-            refused.append(turned_down.drop("user_id"), step)
-            hashes = checked.select("seq", "password_hash")
-            new = outcomes.where(is_registered).join(hashes, "seq")
-            accounts.append(new.select(F.col("user_id").alias("id"), "email", "password_hash"), step)
+    with cached(_with_outcome(pending, accounts.read())) as judged:
+        last_id = serials.last_id(accounts)
+        with cached(serials.with_serials(judged, "id", "seq", last_id, is_registered)) as decided:
+            outcomes = stage(decided.selectExpr("seq", "email", "outcome", "id AS user_id"))
+            last_seq = outcomes.agg(F.max("seq")).first()[0]
+            if last_seq is not None:
+                step = Step(_WRITER, last_seq)
+                turned_down = refused.unseen(outcomes, _WRITER, "seq").where(~is_registered)
+                refused.append(turned_down.drop("user_id"), step)
+                accounts.append(decided.where(is_registered).drop("seq", "outcome"), step)
     return outcomes
 
 
+def _with_outcome(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    longest = F.greatest(F.length("email"), F.length("password_hash"))
+    flaws = {**_incomplete(), "too_long": longest > schemas.MAX_TEXT_LENGTH}
+    checked = _submitted(requests, schemas.REGISTER_ROUTE).withColumn("flaw", first_label(flaws))
+    winners = (
+        checked.where("flaw IS NULL")
+        .groupBy("email")
+        .agg(F.min("seq").alias("seq"))
+        .join(accounts.select("email").distinct(), "email", "left_anti")
+        .select("seq", F.lit("registered").alias("success"))
+    )
+    outcome = F.coalesce("flaw", "success", F.lit("email_taken")).alias("outcome")
+    return checked.join(winners, "seq", "left").select("seq", "email", "password_hash", outcome)
+
+
 def match_logins(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The account that each login request names. Passwords are not checked here."""
     logins = _submitted(requests, schemas.LOGIN_ROUTE).select(

@@ -138,9 +138,12 @@ def parse_entries(lines: DataFrame) -> DataFrame:
 
 
 def with_labels(
-    entries: DataFrame, pods: DataFrame, like: DataFrame, max_age: timedelta = MAX_AGE
+    joined: DataFrame, pods: DataFrame, like: DataFrame, max_age: timedelta = MAX_AGE
 ) -> DataFrame:
-    """Add the container's labels and the entry's ``fate``: sandbox, unknown, too_old or stored."""
+    """Add the container's labels and the entry's ``fate``: sandbox, unknown, too_old or stored.
+
+    Doing so before wrappers are opened spares parsing the entries that are then dropped.
+    """
     known = pods.select(*CONTAINER, *POD_LABELS, F.lit(True).alias("_is_known")).distinct()
     age_micros = F.unix_micros("ingested_at") - F.unix_micros("logged_at")
     drops = {
@@ -148,7 +151,7 @@ def with_labels(
         "unknown": F.col("_is_known").isNull(),
         "too_old": age_micros > max_age // timedelta(microseconds=1),
     }
-    labelled = lookup(entries, known, CONTAINER, spread_by=["line_no"], like=like)
+    labelled = lookup(joined, known, CONTAINER, spread_by=["line_no"], like=like)
     return labelled.withColumn("fate", first_label(drops, "stored")).drop("_is_known")
 
 
@@ -169,7 +172,8 @@ def as_stored(labelled: DataFrame) -> DataFrame:
 def stored_entries(lines: DataFrame, pods: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:
     """What the log store holds after ingesting an archive of raw lines."""
     lines = lines.where(F.col("container") != SANDBOX_CONTAINER)
-    return as_stored(with_labels(parse_entries(lines), pods, lines, max_age))
+    joined = join_pieces(split_lines(lines), like=lines)
+    return as_stored(finished_entries(with_labels(joined, pods, lines, max_age)))
 
 
 def account_for_lines(lines: DataFrame, pods: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:

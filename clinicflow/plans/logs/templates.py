@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.functions import json_fields, times
 from clinicflow.operators.joins import lookup
 from clinicflow.plans.logs.reports import is_error
 from clinicflow.scratch import stage
@@ -17,6 +18,7 @@ WILDCARD = "<*>"
 
 # The values masked by their form, most specific first. Long prose is a payload, not a template.
 _MASKS = {
+    "<time>": times.RFC_3339,
     "<id>": r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
     "<ip>": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
     "<n>": r"\d+(?:\.\d+)?",
@@ -24,12 +26,13 @@ _MASKS = {
 }
 
 
-def masked(message: str) -> Column:
-    """A message with single spaces and with the recognisable values replaced by their kind."""
-    text = F.trim(F.regexp_replace(message, r"\s+", " "))
+def masked(message: Column) -> Column:
+    """A message with single spaces, and without the values of ``name=value`` or of known forms."""
+    text = F.regexp_replace(message, r'\b=[^\s",]*', f"={WILDCARD}")
+    text = F.trim(F.regexp_replace(text, r"\s{2,}|[^\S ]", " "))
     for kind, pattern in _MASKS.items():
         text = F.regexp_replace(text, pattern, kind)
-    return F.regexp_replace(text, r'(?<=\w=)[^ ",]*', WILDCARD)
+    return text
 
 
 def mine_templates(
@@ -37,21 +40,11 @@ def mine_templates(
 ) -> DataFrame:
     """One row per app and template, with its use, an example and whether it is ``rare``.
 
-    A word becomes `WILDCARD` where at least ``min_variants`` messages differ only in it. A
-    template is rare if it was seen once, or in less than ``rare_share`` of the app's entries.
+    Of a structured entry only the ``msg`` or ``message`` field counts. A word becomes `WILDCARD`
+    where at least ``min_variants`` messages differ only in it. A template is rare if it was seen
+    once, or in less than ``rare_share`` of the app's entries.
     """
-    sighting = F.struct("logged_at", "pod_uid", "container", "line_no", "message")
-    shapes = stage(
-        entries.groupBy(
-            F.coalesce("app", F.lit("")).alias("app"), masked("message").alias("shape")
-        ).agg(
-            F.count("*").alias("entries"),
-            F.count_if(is_error()).alias("error_entries"),
-            F.min(sighting).alias("first"),
-            F.max("logged_at").alias("last_at"),
-        )
-    ).withColumns({"shape_id": F.md5(F.to_json(F.array("app", "shape"))), "words": _words()})
-
+    shapes = _shapes(entries)
     words = F.transform(
         "words", lambda word, at: F.when(at == F.col("parameter_at"), WILDCARD).otherwise(word)
     )
@@ -80,8 +73,23 @@ def mine_templates(
     )
 
 
-def _words() -> Column:
-    return F.split("shape", " ")
+def _shapes(entries: DataFrame) -> DataFrame:
+    """The distinct masked messages of each app. All further work is on these, not on entries."""
+    text = F.coalesce(json_fields.string("msg"), json_fields.string("message"), "message")
+    sighting = F.struct("logged_at", "pod_uid", "container", "line_no", "message")
+    shapes = (
+        json_fields.with_object(entries, "message")
+        .groupBy(F.coalesce("app", F.lit("")).alias("app"), masked(text).alias("shape"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(is_error()).alias("error_entries"),
+            F.min(sighting).alias("first"),
+            F.max("logged_at").alias("last_at"),
+        )
+    )
+    return stage(shapes).withColumns(
+        {"shape_id": F.md5(F.to_json(F.array("app", "shape"))), "words": F.split("shape", " ")}
+    )
 
 
 def _parameters(shapes: DataFrame, min_variants: int) -> DataFrame:

@@ -59,7 +59,8 @@ class BookingFlow:
         booked = events.decoded(self.topic("bookings").read()).select(
             seq, F.col("appointment_id").cast("bigint")
         )
-        billed = self.table("invoices").read().select(seq, F.col("id").alias("invoice_id"), "amount")
+        invoices = self.table("invoices").read()
+        billed = invoices.select(seq, F.col("id").alias("invoice_id"), "amount")
         counted = metrics.read_metrics(self.topic("results").read()).select(
             seq, "total_events", "window_start_ms", "avg_per_hour"
         )

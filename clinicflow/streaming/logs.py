@@ -98,7 +98,7 @@ def _follow_entries(
                 .drop("_last_read")
             )
             joined = stage(entries.join_pieces(fresh.unionByName(waiting), like=batch))
-        deliver(entries.with_labels(entries.finished_entries(joined), pods, joined, max_age), step)
+        deliver(entries.finished_entries(entries.with_labels(joined, pods, joined, max_age)), step)
 
         read = joined.select(*markers.columns).union(markers)
         new_markers = read.groupBy(*CONTAINER).agg(F.max("line_no").alias("line_no"))

@@ -85,8 +85,9 @@ METRIC_MESSAGES = [
         [
             *[_metric(5), _metric(5, 9), _metric(1, kind="QueueDepth"), _metric(6, "7")],
             *[_metric(2, None), _metric("1"), _metric(1.5), _metric(1), _metric(0), _metric(8)],
-            *[_update(4, "d4"), _update(-6, 7), _update(0, " "), _update("9", ""), _update(2**63, None)],
-            *[_metric(1_234_567, 1234.25), _update(2.5, ABSENT), None, "", " ", "{}", _metric(9)[:-1]],
+            *[_update(4, "d4"), _update(-6, 7), _update(0, " "), _update("9", "")],
+            *[_update(2**63, None), _metric(1_234_567, 1234.25), _update(2.5, ABSENT)],
+            *[None, "", " ", "{}", _metric(9)[:-1]],
         ]
     )
 ]

@@ -66,6 +66,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    """What ``explain()`` prints."""
+    return result._jdf.queryExecution().simpleString()
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
@@ -86,7 +91,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     """The same columns and types and, in any order, the same rows."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types, f"{actual.schema}\nis not\n{expected.schema}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types}"
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_agree, got, wanted)), f"{got} should be {wanted}"

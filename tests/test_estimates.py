@@ -42,7 +42,8 @@ def test_late_payment_risk_ranks_and_is_calibrated_on_later_invoices(spark, scal
 
 
 def test_late_payment_risk_ignores_statuses_and_held_out_payments(spark, awkward_dir, tmp_path):
-    invoices, payments, patients = read_exports(spark, awkward_dir, "invoices", "payments", "patients")
+    tables = ("invoices", "payments", "patients")
+    invoices, payments, patients = read_exports(spark, awkward_dir, *tables)
     blinded = invoices.withColumn("status", F.lit("?")), payments.where("invoice_id NOT IN (2, 3)")
     risks = [
         late_payment.late_payment_risk(*given, patients, date(2024, 4, 1), str(tmp_path))

@@ -1,3 +1,5 @@
+"""Column expressions and the PDF page. The malformed JSON and PDF fragments here are made up."""
+
 from __future__ import annotations
 
 import re

@@ -1,4 +1,7 @@
-"""What the jobs leave behind besides their result: tables, messages, files and quarantines."""
+"""What the jobs leave behind besides their result: tables, messages, files and quarantines.
+
+The hashes, names, addresses, log lines and broken messages here are made up.
+"""
 
 from __future__ import annotations
 
@@ -133,16 +136,18 @@ def test_invalid_messages_are_kept_with_their_payload_and_a_reason(read, table):
     events.store_typed_events(messages, table("events"), table("invalid"))
     invalid = table("invalid").read()
     assert_same(invalid.drop("reason"), messages.join(table("events").read(), "msg_offset", "anti"))
-    assert {"empty", "malformed", "not_object", "missing_keys:time"} < set(counts(invalid, "reason"))
+    reasons = set(counts(invalid, "reason"))
+    assert {"empty", "malformed", "not_object", "missing_keys:time"} < reasons
 
 
 def test_a_second_backfill_replaces_the_first(spark, read, table):
-    metrics.backfill_metrics(read("booking_messages"), table("history"))
-    metrics.backfill_metrics(frame(spark, [(1, at(0), event())], "booking_messages"), table("history"))
+    one_message = frame(spark, [(1, at(0), event())], "booking_messages")
+    for archive in (read("booking_messages"), one_message):
+        metrics.backfill_metrics(archive, table("history"))
     assert table("history").read().count() == 1
 
 
-def test_metrics_from_the_latest_offset_are_published_in_the_agreed_form(spark, topic, job, tmp_path):
+def test_metrics_from_the_latest_offset_are_published_as_json(spark, topic, job, tmp_path):
     published = FileTopic(spark, f"{tmp_path}/results")
     for position in range(2):
         new = [(2 * position, at(0), event()), (2 * position + 1, at(0), "{")]
@@ -192,7 +197,8 @@ def test_rendering_twice_leaves_one_safe_file_per_key(read, store, tmp_path):
         rendered = documents.render_documents(read("booking_messages"), store).collect()
     files = stored_documents(tmp_path)
     assert len(list(tmp_path.rglob("*.*"))) == len(rendered)
-    assert {row.object_key: row.size_bytes for row in rendered} == {k: len(v) for k, v in files.items()}
+    sizes = {key: len(content) for key, content in files.items()}
+    assert {row.object_key: row.size_bytes for row in rendered} == sizes
     page = (tmp_path / "documents/invoices/invoice_113.pdf").read_bytes()
     assert list(shown_lines(page)) == [
         *("INVOICE", "Invoice ID: 113", "Date: 2024-05-02", "Patient ID: p1"),
@@ -203,14 +209,15 @@ def test_rendering_twice_leaves_one_safe_file_per_key(read, store, tmp_path):
 
 def test_document_backfill_links_every_invoice_and_then_has_nothing_to_do(table, store, tmp_path):
     linked = documents.backfill_documents(table("invoices"), store, date(2024, 5, 1))
-    urls = {row[0]: row[4] for row in awkward_rows.INVOICES} | dict(rows_of(linked["id", "pdf_url"]))
+    urls = {row[0]: row[4] for row in awkward_rows.INVOICES}
+    urls.update(rows_of(linked["id", "pdf_url"]))
     assert dict(rows_of(table("invoices").read()["id", "pdf_url"])) == urls
     stored_urls = {f"https://files.example/{key}" for key in stored_documents(tmp_path)}
     assert stored_urls == set(counts(linked, "pdf_url"))
     assert documents.backfill_documents(table("invoices"), store, date(2024, 5, 1)).isEmpty()
 
 
-def test_billing_migrates_an_old_table_and_keeps_its_rows(read, table, bookings, store, job, tmp_path):
+def test_billing_migrates_and_keeps_an_old_table(read, table, bookings, store, job, tmp_path):
     old = read("invoices").drop("pdf_url", "patient_id")
     table("old").append(old)
     billing.start_invoicing(bookings, table("old").path, store, job).awaitTermination()
@@ -268,7 +275,7 @@ def test_constraints_split_rows_and_default_the_date(spark):
     assert set(counts(rejected, "reason")) == {"no_appointment_id", "amount_overflow", "no_status"}
 
 
-def test_a_second_export_replaces_the_copy_and_neither_has_hashes(spark, read, awkward_dir, tmp_path):
+def test_a_second_export_replaces_the_copy_without_hashes(spark, read, awkward_dir, tmp_path):
     for data_dir in (supplied("sf0.001"), awkward_dir):
         export_tables(ExportFolder(spark, data_dir), str(tmp_path))
     for name in ("appointments", "invoices", "user_accounts"):
@@ -286,7 +293,8 @@ def test_the_log_store_is_queried_by_label_and_day(spark, read, awkward_dir, job
     day, labels = date(2024, 4, 22), {"node": "node-1", "log_stream": "stderr"}
     selected = reports.select_entries(Table(spark, path).read(), labels, day, day)
     assert selected.count() == 2
-    assert_same(selected, reports.select_from_archive(read("log_lines"), read("pods"), labels, day, day))
+    from_archive = reports.select_from_archive(read("log_lines"), read("pods"), labels, day, day)
+    assert_same(selected, from_archive)
     selected.explain("formatted")
     assert re.search(r"PartitionFilters: .*log_date#\d+ >= 2024-04-22", capsys.readouterr().out)
     with pytest.raises(ValueError):
@@ -311,7 +319,8 @@ def test_rebuilding_days_of_the_index_leaves_the_others(read, tmp_path):
 def test_templates_mask_values_learn_word_parameters_and_flag_rare_lines(spark):
     messages = [f"sent {n} bytes to 192.0.2.{n} for {uuid.uuid4()}\n" for n in range(30)]
     messages += [f"user {name} signed in" for name in "ann bo cy di ed flo".split()]
-    messages += ["cache warm", "cache warm", "cache cold", "cache cold", "disk on fire", "", ""]
+    messages += ["cache warm", '{"level":"info","msg":"cache warm"}', "cache cold", "cache \t cold"]
+    messages += ["disk on fire", "", ""]
     columns = "line_no int, message string, logged_at timestamp, app string, log_stream string"
     rows = frame(spark, [(n, m, at(n), None, None) for n, m in enumerate(messages)], columns)
     mined = templates.mine_templates(rows.selectExpr("*", "'u' AS pod_uid", "'c' AS container"))

@@ -16,7 +16,7 @@ from clinicflow.operators.anchored import anchored_windows, closing_state
 from clinicflow.operators.components import connected_components
 from clinicflow.operators.near_matches import pairs_within_one_edit
 from clinicflow.operators.pagerank import pagerank
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, frame, plan_of, rows_of
 
 KEYS = ["hot"] * 6 + [None] * 4 + ["", "a", "é", "😀"]
 
@@ -105,10 +105,18 @@ def test_anchored_windows_continue_from_a_closing_state(harsh_spark):
     rows = frame(harsh_spark, events, _EVENTS)
     ordering = ordered.Ordering(rows, ["offset"], ["key"])
     first = anchored_windows(rows.where("offset < 1200"), ordering, 700)
-    rest = anchored_windows(rows.where("offset >= 1200"), ordering, 700, closing_state(first, ["key"]))
+    carried = closing_state(first, ["key"])
+    rest = anchored_windows(rows.where("offset >= 1200"), ordering, 700, carried)
     assert rows_of(first.union(rest).select(*_COUNTERS)) == _windows_one_by_one(events, 700)
 
 
+def test_anchored_windows_with_half_the_events_in_one_millisecond(harsh_spark):
+    events = [("only", offset, min(offset, 30_000)) for offset in range(60_000)]
+    rows = frame(harsh_spark, events, _EVENTS)
+    windowed = anchored_windows(rows, ordered.Ordering(rows, ["event_ms", "offset"]), 20_000)
+    assert rows_of(windowed.select(*_COUNTERS)) == _windows_one_by_one(events, 20_000)
+
+
 @pytest.fixture(scope="module")
 def skewed_pair(harsh_spark):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END")
@@ -118,11 +126,10 @@ def skewed_pair(harsh_spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_salts_hot_keys_and_equals_a_plain_join(skewed_pair, how, capsys):
+def test_lookup_salts_hot_keys_and_equals_a_plain_join(skewed_pair, how):
     many, few = skewed_pair
     joined = joins.lookup(many, few, ["key"], spread_by=["id"], how=how)
-    joined.explain()
-    assert "_salt" in capsys.readouterr().out
+    assert "_salt" in plan_of(joined)
     assert_same(joined, many.join(few, "key", how))
 
 
@@ -133,8 +140,8 @@ def test_expand_keeps_childless_parents_once(skewed_pair):
 
 
 def test_fill_gaps_spans_long_stretches(spark):
-    filled = calendar.fill_gaps(frame(spark, [(-3, 1), (-2, 2), (9_000, 3)], "day int, n int"), "day")
     given = {-3: 1, -2: 2, 9_000: 3}
+    filled = calendar.fill_gaps(frame(spark, list(given.items()), "day int, n int"), "day")
     assert rows_of(filled) == [(day, given.get(day)) for day in range(-3, 9_001)]
 
 

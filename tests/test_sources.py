@@ -1,3 +1,5 @@
+"""Tables, topics and readers. The logins, patients and broken bytes here are made up."""
+
 from __future__ import annotations
 
 import gzip
@@ -118,17 +120,20 @@ def test_kafka_settings_come_from_the_caller_and_hide_the_password(spark):
 
 def test_kafka_records_convert_both_ways(spark):
     columns = "partition int, offset bigint, timestamp timestamp, value binary"
-    records = frame(spark, [(0, 6, at(0), None), (0, 5, at(0), b"a\xff"), (1, 0, at(0), b"")], columns)
+    received = [(0, 6, at(0), None), (0, 5, at(0), b"a\xff"), (1, 0, at(0), b"")]
+    records = frame(spark, received, columns)
     messages = topics.from_kafka_records(records.where("partition = 0"))
     assert messages.dtypes == schemas.no_rows(spark, schemas.MESSAGES).dtypes
     sent = topics.to_kafka_records(messages, Step("job", 0)).collect()
-    assert [(row.value, dict(row.headers)["sequence"]) for row in sent] == [("a�", b"5"), (None, b"6")]
+    assert [row.value for row in sent] == ["a\N{REPLACEMENT CHARACTER}", None]
+    assert [dict(row.headers)["sequence"] for row in sent] == [b"5", b"6"]
     with pytest.raises(PySparkException, match="single partition"):
         topics.from_kafka_records(records).collect()
 
 
 def test_a_database_is_read_in_parallel_ranges_of_id(spark, monkeypatch):
-    answers = [frame(spark, [(1, 10)], "low int, high int"), frame(spark, USER_ACCOUNTS, "user_accounts")]
+    id_range = frame(spark, [(1, 10)], "low int, high int")
+    answers = [id_range, frame(spark, USER_ACCOUNTS, "user_accounts")]
     asked = []
 
     def load(self, **options):
@@ -143,7 +148,8 @@ def test_a_database_is_read_in_parallel_ranges_of_id(spark, monkeypatch):
 
 
 def test_an_export_with_the_wrong_columns_is_refused(spark, tmp_path):
-    frame(spark, [("1", "a")], "id string, email string").write.parquet(f"{tmp_path}/user_accounts.parquet")
+    accounts = frame(spark, [("1", "a")], "id string, email string")
+    accounts.write.parquet(f"{tmp_path}/user_accounts.parquet")
     with pytest.raises(schemas.SchemaMismatch, match="id is string.*password_hash is missing"):
         exports.ExportFolder(spark, str(tmp_path)).read("user_accounts")
 
