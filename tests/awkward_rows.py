@@ -34,9 +34,9 @@ def event(appointment: object = 1, **changes: object) -> str:
 
 
 DOCTOR_IDS = [
-    *("7", "007", "7 ", "d1", "0", "-0", "", " 3", " 8", " 9", "3.9", "+4", "12abc"),
+    *("7", "007", "7 ", "d1", "0", "-0", "", " 3", "\xa08", "\u20039", "3.9", "+4", "12abc"),
     *("-9", "1e3", "0x1A", "-0X1a", "0x", "0xg", "0x" + "f" * 20, "0x" + "0" * 30 + "2", "٣"),
-    *("9999994", "9999995", "9" * 45, "ALL", "null", "￮", "😀", None),
+    *("9999994", "9999995", "9" * 45, "ALL", "null", "\uffee", "😀", None),
 ]
 
 _PAYLOADS = [

@@ -33,7 +33,7 @@ def test_scan_equals_window_functions(spark, keys):
     window = Window.partitionBy(*keys).orderBy("place", "id")
     expected = rows.withColumns(
         {
-            "position": F.row_number().over(window) + 10,
+            "position": F.row_number().over(window).cast("bigint") + 10,
             "total": F.coalesce(F.sum("value").over(window), F.lit(0)),
             "lowest": F.min("value").over(window),
             "highest": F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1)),
