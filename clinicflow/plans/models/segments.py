@@ -38,7 +38,8 @@ def segment_patients(use: DataFrame, segments: int = 5) -> DataFrame:
     point = array_to_vector(_standardised(use))
     with scope():
         points = stage(use.groupBy(*_MEASURES).count()).withColumn("features", point)
-        k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=0)
+        # Unlike the default solver, this one copes with fewer distinct points than segments.
+        k_means = KMeans(k=segments, weightCol="count", solver="row", maxIter=100, tol=1e-3, seed=0)
         model = k_means.setPredictionCol("segment").fit(points)
     return model.transform(use.withColumn("features", point)).drop("features")
 

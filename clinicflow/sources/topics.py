@@ -16,6 +16,7 @@ from clinicflow.sources.locations import Location
 from clinicflow.sources.tables import Step
 
 Start = Literal["earliest", "latest"]
+KAFKA_CONNECTOR = "kafka"
 
 
 class Topic(Protocol):
@@ -119,15 +120,15 @@ class KafkaTopic:
         return {**self.connection_options(), **options}
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.reader_options())
-        return from_kafka_records(reader.load())
+        reader = self.spark.read.format(KAFKA_CONNECTOR)
+        return from_kafka_records(reader.options(**self.reader_options()).load())
 
     def stream(self, job_folder: str, start: Start = "earliest") -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
-        return from_kafka_records(reader.load())
+        reader = self.spark.readStream.format(KAFKA_CONNECTOR)
+        return from_kafka_records(reader.options(**self.reader_options(start)).load())
 
     def publish(self, messages: DataFrame, step: Step) -> None:
-        writer = to_kafka_records(messages, step).write.format("kafka").mode("append")
+        writer = to_kafka_records(messages, step).write.format(KAFKA_CONNECTOR).mode("append")
         writer.options(**self.connection_options(), topic=self.name).save()
 
 

@@ -64,9 +64,14 @@ def start_live_totals(
 ) -> StreamingQuery:
     """Keep the count and sum of ``invoices`` per status class while a stream pays them.
 
-    Each batch only moves the invoices that it newly settles, instead of adding all up again.
+    The job keeps the invoices as they were at its first start, so that a restart cannot move an
+    invoice that was never counted. Each batch moves only those that it newly settles.
     """
-    classed = invoices.select("id", drafts.status_class().alias("status_class"), "amount")
+    opening = job.table("opening")
+    if not opening.exists:
+        status_class = drafts.status_class().alias("status_class")
+        opening.replace(invoices.select("id", status_class, "amount"))
+    classed = opening.read()
     totals = Table(job.spark, totals_path)
     if not totals.exists:
         classes = F.lit([drafts.PAID, drafts.PENDING, drafts.OVERDUE, drafts.OTHER])

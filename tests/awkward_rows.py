@@ -187,7 +187,7 @@ USER_ACCOUNTS = [
     (10, "é@x.example", "fake$10"),
 ]
 
-_SLOTS = [
+SLOTS = [
     *("2024-07-04T09:30", "2024-07-04 09:30:15", "2024-03-10T02:30:00.123456789Z", "2024-07-04"),
     *("2024-07-04T09:30-05:00", "2024-09-31T09:00", "2024-02-29T24:00", "2024-07-04T09:30\n"),
     *(" 2024-07-04T09:30", "2024-7-4T9:30", "2024-07-04T09:30:60", "soon", " ", "", None, 5),
@@ -203,9 +203,9 @@ _LOGINS = [
     *_UNREADABLE,
 ]
 _REQUESTS = [
-    *[("POST /appointments", None, body(patientId="p1", doctorId="7", time=t)) for t in _SLOTS],
+    *[("POST /appointments", None, body(patientId="p1", doctorId="7", time=t)) for t in SLOTS],
     *[
-        ("POST /appointments", None, body(patientId=patient, doctorId=doctor, time=_SLOTS[0]))
+        ("POST /appointments", None, body(patientId=patient, doctorId=doctor, time=SLOTS[0]))
         for patient, doctor in [(0, False), ("😀" * 255, "9" * 45), ("p", "d" * 256), (ABSENT, "1")]
     ],
     *[("POST /appointments", None, text) for text in _UNREADABLE],

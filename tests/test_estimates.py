@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicflow.plans.billing.queries import payment_delay_quantiles_approx
-from clinicflow.plans.models import demand, late_payment, queries, return_visits
+from clinicflow.plans.models import demand, late_payment, queries, return_visits, segments
 from clinicflow.plans.schedule.queries import distinct_patients_approx, doctor_referral_rank
 from clinicflow.sources.exports import read_export, read_exports
 from clinicflow.sources.tables import Table
@@ -20,7 +20,7 @@ from clinicflow.sources.topics import FileTopic
 from clinicflow.sql_text import statement
 from clinicflow.streaming.dashboard import busiest_doctors, start_busiest_doctors
 from clinicflow.streaming.job import Job
-from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, supplied
+from tests.support import assert_matches_sql, assert_same, frame, rows_of, run_sql, supplied
 from tests.test_operators import solve_pagerank
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -110,6 +110,13 @@ def test_segments_are_tight_and_settled(spark, scale):
     assert own.sum() <= 0.3 * (points**2).to_numpy().sum()
 
 
+def test_fewer_distinct_patients_than_segments(spark):
+    use = [("a", 0, 0, 0), ("b", 0, 0, -40), ("c", 3, 1, 120)]
+    columns = "id string, visits int, doctor_count int, billed int"
+    a, b, c = (row[-1] for row in rows_of(segments.segment_patients(frame(spark, use, columns))))
+    assert a == b != c
+
+
 def test_distinct_patient_estimates_are_within_their_error(spark):
     estimates = rows_of(distinct_patients_approx(spark, supplied("sf0.1")))
     exact = rows_of(run_sql(statement("distinct_patients_exact"), supplied("sf0.1")))

@@ -301,6 +301,18 @@ def test_the_log_store_is_queried_by_label_and_day(spark, read, awkward_dir, job
         reports.select_entries(selected, {"message": "x"})
 
 
+def test_an_entry_is_joined_across_two_rotated_files(spark, read, job, tmp_path):
+    container = tmp_path / "pods" / "default_billing-1_u1" / "billing"
+    container.mkdir(parents=True)
+    now, store = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", f"{tmp_path}/store"
+    for number, text in enumerate([f"{now} stdout F one\n{now} stdout P t", f"{now} stdout F wo"]):
+        (container / f"{number}.log").write_text(text)
+        ingest = logs.start_log_ingest(f"{tmp_path}/pods", read("pods"), store, job, raw_files=True)
+        ingest.awaitTermination()
+    stored = Table(spark, store).read()["message", "app"]
+    assert rows_of(stored) == [("one", "billing-service"), ("two", "billing-service")]
+
+
 def test_a_line_repeated_very_often_counts_once(spark):
     lines = [("u", "c", 1, at(0), "2024-05-01T00:00:00Z stdout P a")] * 500
     lines.append(("u", "c", 2, at(0), "2024-05-01T00:00:00Z stdout F b"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from clinicflow import scratch
 from clinicflow.sources import drop_folders, exports, schemas, topics
@@ -131,6 +138,42 @@ def test_kafka_records_convert_both_ways(spark):
         topics.from_kafka_records(records).collect()
 
 
+def test_a_kafka_topic_is_read_and_written_through_the_connector(spark, tmp_path, monkeypatch):
+    """A stand-in with the same record layout replaces the connector and the broker."""
+
+    class Reader(DataSourceReader):
+        def __init__(self, options):
+            self.options = options
+
+        def read(self, partition):
+            yield 0, 7, datetime(2024, 5, 1, tzinfo=UTC), self.options["subscribe"].encode()
+
+    class Writer(DataSourceWriter):
+        def __init__(self, options):
+            self.file = tmp_path / options["topic"]
+
+        def write(self, records):
+            self.file.write_text("".join(record.value for record in records))
+            return WriterCommitMessage()
+
+    class Connector(DataSource):
+        def schema(self):
+            return "partition int, offset bigint, timestamp timestamp, value binary"
+
+        def reader(self, schema):
+            return Reader(self.options)
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
+    session = spark.newSession()
+    session.dataSource.register(Connector)
+    monkeypatch.setattr(topics, "KAFKA_CONNECTOR", Connector.name())
+    messages = topics.KafkaTopic(session, "host:1", "bookings").read()
+    topics.KafkaTopic(session, "host:1", "results").publish(messages, Step("job", 0))
+    assert (tmp_path / "results").read_text() == "bookings"
+
+
 def test_a_database_is_read_in_parallel_ranges_of_id(spark, monkeypatch):
     id_range = frame(spark, [(1, 10)], "low int, high int")
     answers = [id_range, frame(spark, USER_ACCOUNTS, "user_accounts")]
