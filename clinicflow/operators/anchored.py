@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.numbers import floor_div
@@ -50,24 +50,68 @@ def anchored_windows(
     """
     if length_ms < 1:
         raise ValueError("A window must last at least a millisecond")
-    keys = ordering.keys
-    rows = events.withColumns({"_events": F.lit(1), "_in_window": F.lit(1)})
+    rows = events.withColumns(
+        {"_events": F.lit(1), "_in_window": F.lit(1), "_is_carried": F.lit(False)}
+    )
     if carried is not None:
         # All earlier events act as one that opens the carried window; its null order sorts first.
         earlier = carried.select(
-            *keys,
+            *ordering.keys,
             F.col("window_start_ms").alias("event_ms"),
             F.col("total_events").alias("_events"),
             F.col("window_count").alias("_in_window"),
             F.lit(True).alias("_is_carried"),
         )
         rows = rows.unionByName(earlier, allowMissingColumns=True)
+    if carried is None or carried.isEmpty() or _opens_a_window(rows, ordering.keys, length_ms):
+        counted = _count_across_windows(rows, ordering, length_ms)
+    else:
+        counted = _count_in_open_windows(rows, ordering)
+    counters = ("total_events", "window_start_ms", "window_count")
+    return counted.where("NOT _is_carried").select(*events.columns, *counters)
+
+
+def closing_state(windowed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each key's counters after its last event."""
+    events_before_window = F.col("total_events") - F.col("window_count")
+    return (
+        windowed.groupBy(*keys)
+        .agg(
+            F.max("total_events").alias("total_events"),
+            F.max("window_start_ms").alias("window_start_ms"),
+            (F.max("total_events") - F.max(events_before_window)).alias("window_count"),
+        )
+        .where("total_events IS NOT NULL")
+    )
+
+
+def _carried_start() -> Column:
+    return F.when(F.col("_is_carried"), F.col("event_ms"))
+
+
+def _opens_a_window(rows: DataFrame, keys: Sequence[str], length_ms: int) -> bool:
+    elapsed = rows.groupBy(*keys).agg((F.max("event_ms") - F.max(_carried_start())).alias("ms"))
+    return not elapsed.where(F.col("ms").isNull() | (F.col("ms") > length_ms)).isEmpty()
+
+
+def _count_in_open_windows(rows: DataFrame, ordering: ordered.Ordering) -> DataFrame:
+    """Nearly every batch of a live stream opens no window, and then only has to count on."""
+    counted = ordering.scan(
+        rows,
+        total_events=ordered.total("_events"),
+        window_start_ms=ordered.lowest(_carried_start()),
+        window_count=ordered.total("_in_window"),
+    )
+    return stage(counted)
+
+
+def _count_across_windows(rows: DataFrame, ordering: ordered.Ordering, length_ms: int) -> DataFrame:
+    keys = ordering.keys
     scanned = stage(
         ordering.scan(
             rows, total_events=ordered.total("_events"), _newest=ordered.highest_before("event_ms")
         )
     )
-
     record_highs = scanned.where("_newest IS NULL OR event_ms > _newest").select(
         *keys,
         F.col("event_ms").alias("_start"),
@@ -77,40 +121,18 @@ def anchored_windows(
     openers = _Chain(keys, length_ms).links(record_highs, most_per_key=ordering.row_count + 1)
 
     # A window overlaps two periods of its own length, which makes the range join an equi-join.
-    period = floor_div(F.col("_start"), length_ms)
-    periods = [F.struct(*keys, (period + shift).alias("_period")) for shift in (0, 1)]
-    windows = stage(
-        openers.select(F.explode(F.array(*periods)).alias("_place"), "_start", "_events_before")
-    )
+    def place(time: Column) -> Column:
+        return F.struct(*keys, floor_div(time, length_ms).alias("_period"))
+
+    places = F.explode(F.array(place(F.col("_start")), place(F.col("_reach"))))
+    windows = stage(openers.select(places.alias("_place"), "_start", "_events_before"))
     clock = F.greatest("event_ms", "_newest")
-    placed = scanned.withColumn(
-        "_place", F.struct(*keys, floor_div(clock, length_ms).alias("_period"))
-    )
-    if carried is not None:
-        placed = placed.where("_is_carried IS NULL")
+    placed = scanned.withColumn("_place", place(clock))
     return (
         lookup(placed, windows, ["_place"], spread_by=["total_events"], how="inner")
         .where((clock - F.col("_start")).between(0, length_ms))
-        .select(
-            *events.columns,
-            "total_events",
-            F.col("_start").alias("window_start_ms"),
-            (F.col("total_events") - F.col("_events_before")).alias("window_count"),
-        )
-    )
-
-
-def closing_state(windowed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each key's counters after its last event."""
-    events_before_window = F.col("total_events") - F.col("window_count")
-    return (
-        windowed.groupBy(*keys)
-        .agg(
-            F.max("total_events").alias("total_events"),
-            F.max("window_start_ms").alias("window_start_ms"),
-            (F.max("total_events") - F.max(events_before_window)).alias("window_count"),
-        )
-        .where("total_events IS NOT NULL")
+        .withColumnRenamed("_start", "window_start_ms")
+        .withColumn("window_count", F.col("total_events") - F.col("_events_before"))
     )
 
 

@@ -152,10 +152,10 @@ class Table:
         kept = [f for f in self._version.folders if f.partition("/")[2] not in replaced]
         self._commit(schema=schema, folders=kept + written)
 
-    def mark(self, step: Step, **notes: object) -> None:
+    def mark(self, step: Step) -> None:
         """Record a completed step without adding rows."""
         if not self.has(step):
-            self._commit(step, notes, schema=self._widened(StructType()))
+            self._commit(step, schema=self.schema.jsonValue())
 
     def compact(self) -> None:
         """Rewrite the many small files of a long-running writer as few large ones."""
@@ -202,6 +202,9 @@ class Table:
         return {folder.partition("/")[0] for folder in self._version.folders}
 
     def _widened(self, columns: StructType) -> dict:
+        """The schema with any new ``columns`` added. Every change starts here."""
+        if not self.exists and self._holds_other_data():
+            raise FileExistsError(f"{self.path} is not a table; adopt it into one at another path")
         schema = self.schema if self.exists else StructType()
         for column in columns.toNullable():
             if column.name not in schema.names:
@@ -211,6 +214,10 @@ class Table:
                 raise SchemaMismatch(f"{self.path} holds {stored}, not {column.simpleString()}")
         return schema.jsonValue()
 
+    def _holds_other_data(self) -> bool:
+        names = self._root.names() if self._root.exists() else []
+        return any(not name.startswith(("_", ".", _WRITE_COLUMN)) for name in names)
+
     def _put(self, rows: DataFrame) -> list[str]:
         name = f"{_WRITE_COLUMN}={self._version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         target, partition = self._root / name, self._version.partition_by

@@ -100,14 +100,15 @@ def test_anchored_windows_equal_a_sequential_fold(spark, length, keys):
     assert rows_of(windowed.select(*_COUNTERS)) == _windows_one_by_one(events, length)
 
 
-def test_anchored_windows_continue_from_a_closing_state(harsh_spark):
+@pytest.mark.parametrize("length", [700, 10**7], ids=["opening windows", "inside open windows"])
+def test_anchored_windows_continue_from_a_closing_state(harsh_spark, length):
     events = _random_events(5, KEYS)
     rows = frame(harsh_spark, events, _EVENTS)
     ordering = ordered.Ordering(rows, ["offset"], ["key"])
-    first = anchored_windows(rows.where("offset < 1200"), ordering, 700)
+    first = anchored_windows(rows.where("offset < 1200"), ordering, length)
     carried = closing_state(first, ["key"])
-    rest = anchored_windows(rows.where("offset >= 1200"), ordering, 700, carried)
-    assert rows_of(first.union(rest).select(*_COUNTERS)) == _windows_one_by_one(events, 700)
+    rest = anchored_windows(rows.where("offset >= 1200"), ordering, length, carried)
+    assert rows_of(first.union(rest).select(*_COUNTERS)) == _windows_one_by_one(events, length)
 
 
 def test_anchored_windows_with_half_the_events_in_one_millisecond(harsh_spark):

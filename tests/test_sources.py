@@ -90,6 +90,13 @@ def test_reading_a_missing_table_is_an_error(spark, tmp_path):
         Table(spark, tmp_path / "typo").read()
 
 
+def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, tmp_path):
+    frame(spark, [("a", 1)], PAIRS).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(FileExistsError, match="adopt"):
+        Table(spark, tmp_path / "plain").ensure(PAIRS)
+    assert rows_of(Table(spark, tmp_path / "table").adopt(f"{tmp_path}/plain").read()) == [("a", 1)]
+
+
 def test_a_scope_removes_only_what_was_made_in_it(spark):
     lasting = scratch.stage(spark.range(3))
     with scratch.scope():
@@ -166,11 +173,10 @@ def test_a_kafka_topic_is_read_and_written_through_the_connector(spark, tmp_path
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
-    session = spark.newSession()
-    session.dataSource.register(Connector)
+    spark.dataSource.register(Connector)
     monkeypatch.setattr(topics, "KAFKA_CONNECTOR", Connector.name())
-    messages = topics.KafkaTopic(session, "host:1", "bookings").read()
-    topics.KafkaTopic(session, "host:1", "results").publish(messages, Step("job", 0))
+    messages = topics.KafkaTopic(spark, "host:1", "bookings").read()
+    topics.KafkaTopic(spark, "host:1", "results").publish(messages, Step("job", 0))
     assert (tmp_path / "results").read_text() == "bookings"
 
 
