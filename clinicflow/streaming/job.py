@@ -9,13 +9,17 @@ batch that is run again sees the same state and skips the writes that it has alr
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clinicflow.scratch import scope
+from clinicflow.sources.locations import Location
 from clinicflow.sources.tables import ConcurrentChange, Step, Table
 
 _ATTEMPTS_PER_BATCH = 5
@@ -48,15 +52,24 @@ class Job:
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, Step], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` on each micro-batch, and again if another job got to a table first."""
+        """Call ``handle`` on each micro-batch, and again if another job got to a table first.
+
+        Rows with a ``reason`` against them are counted in the query's progress reports.
+        """
+        if "reason" in stream.columns:
+            stream = stream.observe("input", F.count("reason").alias("rejected"))
+
+        @cache
+        def query_id() -> str:
+            """It lives in the checkpoint, so it lasts exactly as long as the batch ids do."""
+            metadata = Location(self.spark, f"{self.folder}/checkpoint/metadata")
+            return json.loads(metadata.read_text())["id"]
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            # The query id lives in the checkpoint: it survives restarts, and so do the batch ids.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             for attempts_left in reversed(range(_ATTEMPTS_PER_BATCH)):
                 try:
                     with scope():
-                        return handle(batch, Step(query_id, batch_id))
+                        return handle(batch, Step(query_id(), batch_id))
                 except ConcurrentChange:
                     if not attempts_left:
                         raise

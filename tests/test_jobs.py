@@ -152,7 +152,9 @@ def test_metrics_from_the_latest_offset_are_published_as_json(spark, topic, job,
     for position in range(2):
         new = [(2 * position, at(0), event()), (2 * position + 1, at(0), "{")]
         topic.publish(frame(spark, new, "booking_messages"), Step("test", position))
-        analytics.start_booking_metrics(topic, published, job, "latest").awaitTermination()
+        query = analytics.start_booking_metrics(topic, published, job, "latest")
+        query.awaitTermination()
+    assert query.lastProgress.observedMetrics["input"].rejected == 1
     assert [payload for *_, payload in rows_of(published.read())] == [
         '{"metricType":"AppointmentAnalytics","totalEventsCreated":1,'
         '"avgAppointmentsPerHour":1000.0,"windowStartTime":1714604400000,'
