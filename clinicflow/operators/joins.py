@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from clinicflow.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
-_HOT_KEY_ROWS = 20_000
+# A key is hot from this part of one task's fair load, if seen often enough not to be chance.
+_HOT_SHARE_OF_TASK = 0.25
+_MIN_SIGHTINGS = 5
 # Any key beyond the thousand largest holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
@@ -28,9 +30,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that a sample shows to be large. They steer the balance only."""
-    sizes = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    large = sizes.groupBy("key").count().where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLE_FRACTION)
-    return [row.key for row in large.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+    sample = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
+    sightings = dict(largest.collect())
+    task_load = sightings.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    enough = max(_MIN_SIGHTINGS, _HOT_SHARE_OF_TASK * task_load)
+    return [key for key, count in sightings.items() if count >= enough]
 
 
 def salted_join(
@@ -71,19 +76,11 @@ def lookup(
 
 
 def expand(
-    parents: DataFrame,
-    children: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    like: DataFrame | None = None,
+    parents: DataFrame, children: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join ``parents`` to their ``children``, of which one parent may have very many.
-
-    ``like`` is a cheaper frame with exactly the children's keys.
-    """
-    keyed = (children if like is None else like).dropna(subset=list(on))
-    hot = [] if fits_broadcast(children) else hot_keys(keyed, on)
-    marked = children.withColumn("_is_child", F.lit(True))
-    joined = salted_join(marked, parents, on, spread_by, "right", hot)
+    """Left-join ``parents`` to their ``children``, of which one parent may have very many."""
+    children = children.dropna(subset=list(on)).withColumn("_is_child", F.lit(True))
+    hot = [] if fits_broadcast(children) else hot_keys(children, on)
+    joined = salted_join(children, parents, on, spread_by, "right", hot)
     # A hot parent certainly has children, so its copies that met none are not childless parents.
     return joined.where(F.col("_is_child") | ~F.xxhash64(*on).isin(hot)).drop("_is_child")

@@ -47,10 +47,12 @@ def history(patients: DataFrame, appointments: DataFrame, invoices: DataFrame) -
         "amount",
         "status",
     )
-    billed_visits = expand(visits, bills, ["appointment_id"], spread_by=["invoice_id"])
     people = names(patients).withColumnRenamed("id", "patient_id")
-    spread_by = ["appointment_id", "invoice_id"]
-    return expand(people, billed_visits, ["patient_id"], spread_by, like=booked).select(
+    named = lookup(visits, people, ["patient_id"], ["appointment_id"], how="inner", like=booked)
+    # Invoices are joined last, so that an appointment with very many is not gathered again.
+    billed = expand(named, bills, ["appointment_id"], spread_by=["invoice_id"])
+    never_booked = people.join(booked.select("patient_id").distinct(), "patient_id", "left_anti")
+    return billed.unionByName(never_booked, allowMissingColumns=True).select(
         "patient_id",
         "name",
         "appointment_id",

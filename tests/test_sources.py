@@ -59,14 +59,16 @@ def test_a_change_based_on_an_old_version_is_refused(spark, tmp_path):
     assert rows_of(Table(spark, tmp_path).read()) == [("a", 1)]
 
 
-def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
+def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clinicflow.sources.tables._MAX_UNMERGED_WRITES", 3)
     table = Table(spark, tmp_path, key=["key"])
     table.append(frame(spark, [("a", 9), ("b", 1), (None, 1)], PAIRS), Step("w", 4))
     table.append(frame(spark, [("a", 2), (None, 2)], PAIRS))
-    expected = [(None, 2), ("a", 2), ("b", 1)]
-    assert rows_of(Table(spark, tmp_path).read()) == expected
-    table.compact()
-    assert rows_of(Table(spark, tmp_path).read()) == expected
+    table.append(frame(spark, [("a", 3)], PAIRS))
+    assert rows_of(Table(spark, tmp_path).read()) == [(None, 2), ("a", 3), ("b", 1)]
+    table.append(frame(spark, [("b", 0)], PAIRS))
+    assert len(table.unused_folders()) == 4
+    assert rows_of(Table(spark, tmp_path).read()) == [(None, 2), ("a", 3), ("b", 0)]
     assert table.has(Step("w", 4))
 
 
