@@ -169,11 +169,13 @@ def as_stored(labelled: DataFrame) -> DataFrame:
     )
 
 
-def stored_entries(lines: DataFrame, pods: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:
-    """What the log store holds after ingesting an archive of raw lines."""
-    lines = lines.where(F.col("container") != SANDBOX_CONTAINER)
-    joined = join_pieces(split_lines(lines), like=lines)
-    return as_stored(finished_entries(with_labels(joined, pods, lines, max_age)))
+def stored_entries(
+    lines: DataFrame, pods: DataFrame, max_age: timedelta = MAX_AGE, like: DataFrame | None = None
+) -> DataFrame:
+    """What the log store holds after ingesting raw ``lines``, picked from the archive ``like``."""
+    like = lines if like is None else like
+    joined = join_pieces(split_lines(lines.where(F.col("container") != SANDBOX_CONTAINER)), like)
+    return as_stored(finished_entries(with_labels(joined, pods, like, max_age)))
 
 
 def account_for_lines(lines: DataFrame, pods: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:

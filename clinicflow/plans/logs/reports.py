@@ -50,8 +50,8 @@ def select_from_archive(
     """`select_entries` on raw lines, assembling only those of the containers that can match."""
     pods = select_entries(pods, {name: labels[name] for name in labels if name in pods.columns})
     containers = pods.select(*CONTAINER).distinct()
-    lines = lookup(lines, containers, CONTAINER, spread_by=["line_no"], how="left_semi")
-    return select_entries(stored_entries(lines, pods), labels, first_day, last_day)
+    wanted = lookup(lines, containers, CONTAINER, spread_by=["line_no"], how="left_semi")
+    return select_entries(stored_entries(wanted, pods, like=lines), labels, first_day, last_day)
 
 
 def rebuild_index(entries: DataFrame, index_path: str, days: Sequence[date] | None = None) -> Table:

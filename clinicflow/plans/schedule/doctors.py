@@ -50,24 +50,23 @@ def most_booked(appointments: DataFrame, places: int = 5) -> DataFrame:
 def active(appointments: DataFrame) -> DataFrame:
     """How many doctors had appointments each month and in ``all``, and how many were new."""
     first_ever = F.min("first_slot").over(Window.partitionBy("doctor_id"))
-    counts = _bookings_per_month(appointments).withColumn(
-        "is_first", F.col("first_slot").eqNullSafe(first_ever)
+    doctor_months = (
+        _bookings_per_month(appointments)
+        .withColumn("is_first", F.col("first_slot").eqNullSafe(first_ever))
+        .select(_month_and_all().alias("period"), "bookings", "is_first")
     )
-    monthly = (
-        counts.where("month IS NOT NULL")
-        .groupBy(F.col("month").alias("period"))
+    even_if_empty = appointments.sparkSession.sql("SELECT 'all', 0, false")
+    # Over all months, each doctor counts once: in their first.
+    is_month, newcomers = F.col("period") != "all", F.count_if("is_first")
+    return (
+        doctor_months.union(even_if_empty)
+        .groupBy("period")
         .agg(
-            F.count("*").alias("active_doctors"),
+            F.when(is_month, F.count("*")).otherwise(newcomers).alias("active_doctors"),
             F.sum("bookings").alias("appointment_count"),
-            F.count_if("is_first").alias("new_doctors"),
+            F.when(is_month, newcomers).alias("new_doctors"),
         )
     )
-    overall = counts.agg(
-        F.lit("all").alias("period"),
-        F.count_if("is_first").alias("active_doctors"),
-        or_zero(F.sum("bookings")).alias("appointment_count"),
-    )
-    return monthly.unionByName(overall, allowMissingColumns=True)
 
 
 def patient_sketches(appointments: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -20,12 +20,18 @@ from clinicflow.sources.topics import FileTopic
 from clinicflow.sql_text import statement
 from clinicflow.streaming.dashboard import busiest_doctors, start_busiest_doctors
 from clinicflow.streaming.job import Job
+from tests.awkward_rows import event
 from tests.support import assert_matches_sql, assert_same, frame, rows_of, run_sql, supplied
 from tests.test_operators import solve_pagerank
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 
 
+@pytest.fixture(params=["supplied", "awkward"])
+def data_dir(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else supplied("sf0.1")
+
+
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     rank_sum = scores.rank()[outcomes].sum()
@@ -50,6 +56,7 @@ def test_late_payment_risk_ignores_statuses_and_held_out_payments(spark, awkward
         for given in [(invoices, payments), blinded]
     ]
     assert_same(*[scored.select("id", "risk") for scored in risks])
+    assert_matches_sql(risks[0].drop("risk"), statement("late_payment_labels"), awkward_dir)
     assert all(0 <= risk <= 1 for (risk,) in rows_of(risks[0].select("risk")))
 
 
@@ -69,6 +76,7 @@ def test_return_chance_ignores_later_slots(spark, awkward_dir, tmp_path):
         for visits in (appointments, appointments.where("slot_time < '2024-06-01'"))
     ]
     assert_same(*[scored.select("id", "chance") for scored in chances])
+    assert_matches_sql(chances[0].drop("chance"), statement("return_visit_labels"), awkward_dir)
 
 
 @SCALES
@@ -83,6 +91,17 @@ def test_forecast_beats_the_flat_average(spark, scale):
     assert ((forecast.actual - forecast.forecast) ** 2).mean() <= 0.7 * baseline_error
 
 
+def test_forecast_continues_a_weekly_pattern_despite_a_rush_and_junk(spark):
+    cut_off = datetime(2024, 6, 17, tzinfo=UTC)
+    hours = [cut_off + timedelta(hours=hour) for hour in range(-6 * 168, 336)]
+    arrivals = [hour for hour in hours if hour.weekday() < 5 and 8 <= hour.hour < 17] * 4
+    arrivals += [cut_off - timedelta(days=3, hours=14)] * 100
+    sent = [(hour, event()) for hour in arrivals] + [(hour, None) for hour in hours]
+    messages = frame(spark, [(i, *message) for i, message in enumerate(sent)], "booking_messages")
+    for _, actual, forecast in rows_of(demand.forecast_demand(messages, cut_off)):
+        assert forecast == pytest.approx(actual, rel=0.35)
+
+
 def test_forecast_ignores_later_messages_and_is_zero_without_earlier_ones(spark):
     messages = read_export(spark, supplied("sf0.01"), "booking_messages")
     cut_off = datetime(2024, 6, 17, tzinfo=UTC)
@@ -117,24 +136,25 @@ def test_fewer_distinct_patients_than_segments(spark):
     assert a == b != c
 
 
-def test_distinct_patient_estimates_are_within_their_error(spark):
-    estimates = rows_of(distinct_patients_approx(spark, supplied("sf0.1")))
-    exact = rows_of(run_sql(statement("distinct_patients_exact"), supplied("sf0.1")))
+def test_distinct_patient_estimates_are_within_their_error(spark, data_dir):
+    estimates = rows_of(distinct_patients_approx(spark, data_dir))
+    exact = rows_of(run_sql(statement("distinct_patients_exact"), data_dir))
     assert [row[:-1] for row in estimates] == [row[:-1] for row in exact]
     for (*_, estimate), (*_, truth) in zip(estimates, exact):
         assert estimate >= 1 and abs(estimate - truth) <= max(0.05 * truth, 2)
 
 
-def test_payment_delay_quantiles_are_within_their_rank_error(spark):
-    paid = run_sql(statement("first_payments"), supplied("sf0.1")).to_pandas()
+def test_payment_delay_quantiles_are_within_their_rank_error(spark, data_dir):
+    paid = run_sql(statement("first_payments"), data_dir).to_pandas()
     delays = dict(list(paid.delay_hours.groupby(paid.created_at.dt.strftime("%Y-%m"))))
     delays["all"] = paid.delay_hours
-    estimates = rows_of(payment_delay_quantiles_approx(spark, supplied("sf0.1")))
+    estimates = rows_of(payment_delay_quantiles_approx(spark, data_dir))
     assert {row[0]: row[1] for row in estimates} == {p: len(hours) for p, hours in delays.items()}
     for period, n, *quantiles in estimates:
         ascending = sorted(delays[period])
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            low, high = math.floor((q - 0.005) * n), min(n, math.ceil((q + 0.005) * n) + 1)
+            low = max(1, math.floor((q - 0.005) * n))
+            high = min(n, math.ceil((q + 0.005) * n) + 1)
             assert ascending[low - 1] <= estimate <= ascending[high - 1]
 
 
@@ -156,9 +176,7 @@ def test_busiest_doctors_stay_within_bounds_when_the_summary_overflows(spark, tm
             assert count < 0.08 * total
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward"])
-def test_referral_rank_equals_the_solved_system(spark, awkward_dir, tables):
-    data_dir = awkward_dir if tables == "awkward" else supplied("sf0.01")
+def test_referral_rank_equals_the_solved_system(spark, data_dir):
     in_order = """
         SELECT patient_id, doctor_id FROM appointments
         WHERE doctor_id <> '' AND slot_time IS NOT NULL AND patient_id IN (SELECT id FROM patients)
