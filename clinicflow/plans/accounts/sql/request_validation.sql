@@ -1,8 +1,13 @@
+WITH rules(route, required) AS (
+    VALUES ('POST /appointments', ['patientId', 'doctorId', 'time']),
+           ('POST /patients', ['name', 'age']),
+           ('POST /register', ['email', 'passwordHash']),
+           ('POST /login', ['email', 'passwordHash'])
+), checked AS (
+    SELECT *, [k FOR k IN required IF coalesce(obj ->> k, '') = ''] AS unfilled
+    FROM @request_objects JOIN rules USING (route)
+)
 SELECT seq, route, obj IS NOT NULL AS readable,
-       coalesce(list_aggregate([k FOR k IN required IF coalesce(obj ->> k, '') = ''], 'string_agg', ','),
-                '') AS lacking,
+       coalesce(list_aggregate(unfilled, 'string_agg', ','), '') AS lacking,
        lacking = '' AS accepted
-FROM @request_objects
-JOIN (VALUES ('POST /appointments', ['patientId', 'doctorId', 'time']), ('POST /patients', ['name', 'age']),
-             ('POST /register', ['email', 'passwordHash']), ('POST /login', ['email', 'passwordHash'])
-     ) rules(route, required) USING (route)
+FROM checked

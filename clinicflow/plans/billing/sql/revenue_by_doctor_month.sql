@@ -1,5 +1,6 @@
 SELECT ['doctor_month', 'doctor', 'month', 'total'][grouping(d, m) + 1] AS grain,
-       coalesce(d, 'ALL') AS doctor_id, coalesce(m, 'ALL') AS invoice_month, count(*) AS invoice_count,
+       coalesce(d, 'ALL') AS doctor_id, coalesce(m, 'ALL') AS invoice_month,
+       count(*) AS invoice_count,
        sum(amount)::DECIMAL(20, 2) AS billed,
        coalesce(sum(amount) FILTER (status = 'PAID'), 0)::DECIMAL(20, 2) AS paid,
        coalesce(sum(amount) FILTER (status = 'PENDING'), 0)::DECIMAL(20, 2) AS pending,

@@ -7,14 +7,16 @@ WITH fields AS (
     WHERE route = 'POST /appointments'
 ), judged AS (
     SELECT *, CASE WHEN obj IS NULL THEN 'bad_body'
-                   WHEN '' IN (coalesce(p, ''), coalesce(d, ''), coalesce(t, '')) THEN 'missing_field'
+                   WHEN '' IN (coalesce(p, ''), coalesce(d, ''), coalesce(t, ''))
+                   THEN 'missing_field'
                    WHEN length(p) > 255 OR length(d) > 255 THEN 'too_long'
                    WHEN slot IS NULL THEN 'bad_time'
                    ELSE 'booked' END AS outcome
     FROM fields
 )
 SELECT seq, outcome,
-       (SELECT coalesce(max(id), 0) FROM appointments) + row_number() OVER (ORDER BY seq) AS appointment_id,
+       (SELECT coalesce(max(id), 0) FROM appointments) + row_number() OVER (ORDER BY seq)
+           AS appointment_id,
        p AS patient_id, d AS doctor_id, slot AS slot_time, t AS event_time
 FROM judged WHERE outcome = 'booked'
 UNION ALL

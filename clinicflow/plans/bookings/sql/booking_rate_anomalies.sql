@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT date_trunc('hour', arrival_ts) AS hour_start, count(*) AS n FROM @valid_messages GROUP BY 1
+    SELECT date_trunc('hour', arrival_ts) AS hour_start, count(*) AS n
+    FROM @valid_messages GROUP BY 1
 ), hourly AS (
     SELECT hour_start, coalesce(n, 0) AS bookings, strftime(hour_start, '%w %H') AS peers
     FROM (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))

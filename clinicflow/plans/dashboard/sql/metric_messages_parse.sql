@@ -6,7 +6,8 @@ SELECT msg_offset, arrival_ts, whole[1] AS total_events,
 FROM (
     SELECT *, [CASE WHEN json_type(obj -> k) IN ('BIGINT', 'UBIGINT')
                     THEN TRY_CAST(obj ->> k AS BIGINT) END
-               FOR k IN ['totalEventsCreated', 'windowStartTime', 'windowEndTime', 'timestamp']] AS whole
+               FOR k IN ['totalEventsCreated', 'windowStartTime', 'windowEndTime', 'timestamp']]
+                   AS whole
     FROM @result_objects
     WHERE (obj ->> 'metricType') = 'AppointmentAnalytics'
 )

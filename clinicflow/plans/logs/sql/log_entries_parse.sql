@@ -7,10 +7,13 @@ WITH joined AS (
     GROUP BY ALL
 ), parsed AS (
     SELECT *, CASE WHEN json_valid(whole) THEN whole::JSON END AS lenient,
-           CASE WHEN len(json_keys(lenient)) = list_unique(json_keys(lenient)) THEN lenient END AS obj
+           CASE WHEN len(json_keys(lenient)) = list_unique(json_keys(lenient)) THEN lenient END
+               AS obj
     FROM joined
 )
 SELECT pod_uid, container, entry_line AS line_no, logged_at, ingested_at,
-       CASE WHEN json_type(obj, 'stream') = 'VARCHAR' THEN obj ->> 'stream' ELSE log_stream END AS log_stream,
-       CASE WHEN json_type(obj, 'log') = 'VARCHAR' THEN obj ->> 'log' ELSE whole END AS message, pieces
+       CASE WHEN json_type(obj, 'stream') = 'VARCHAR' THEN obj ->> 'stream' ELSE log_stream END
+           AS log_stream,
+       CASE WHEN json_type(obj, 'log') = 'VARCHAR' THEN obj ->> 'log' ELSE whole END AS message,
+       pieces
 FROM parsed

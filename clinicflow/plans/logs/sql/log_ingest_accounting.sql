@@ -2,9 +2,11 @@ WITH fates AS (
     SELECT pod_uid, container,
            CASE WHEN line_no <> entry_line THEN 'piece' WHEN entry_line IS NULL THEN 'unfinished'
                 WHEN container = 'POD' THEN 'sandbox'
-                WHEN NOT EXISTS (FROM pods p WHERE p.pod_uid = l.pod_uid AND p.container = l.container)
+                WHEN NOT EXISTS (FROM pods p WHERE p.pod_uid = l.pod_uid
+                                     AND p.container = l.container)
                 THEN 'unknown'
-                WHEN logged_at < ingested_at - INTERVAL 168 HOUR THEN 'too_old' ELSE 'stored' END AS fate
+                WHEN logged_at < ingested_at - INTERVAL 168 HOUR THEN 'too_old' ELSE 'stored' END
+                    AS fate
     FROM @log_pieces l
 )
 SELECT pod_uid, container, raw_rows, raw_rows - count(*) AS repeated_rows,

@@ -1,6 +1,7 @@
 -- Each distinct line with its fields and `entry_line`, the line that finishes its entry.
 WITH fields AS (
-    SELECT *, regexp_extract(raw_line, '(?s)^(\d{4}-\d\d-\d\d[Tt](?:[01]\d|2[0-3]):\d\d:\d\d)(\.\d+)?'
+    SELECT *, regexp_extract(raw_line,
+                             '(?s)^(\d{4}-\d\d-\d\d[Tt](?:[01]\d|2[0-3]):\d\d:\d\d)(\.\d+)?'
                                        || '([Zz]|[+-]\d\d:\d\d) (stdout|stderr) ([PF]) (.*)$',
                              ['clock', 'fraction', 'zone', 'stream', 'flag', 'content']) AS m
     FROM (SELECT DISTINCT * FROM log_lines)

@@ -14,8 +14,8 @@ from clinicflow.plans.bookings.trends import bookings_per_hour
 
 # A trend is fitted only to this much history or more; on less it would chase the weekly cycle.
 _MIN_HOURS_FOR_TREND = 4 * times.WEEK_HOURS
-# Hours further than this many standard deviations above a first fit are rushes, and are capped.
-_RUSH_DEVIATIONS = 4
+# An hour is a rush beyond this multiple of its usual count, plus this many standard deviations.
+_RUSH_FACTOR, _RUSH_DEVIATIONS = 1.5, 4
 
 
 def forecast_demand(messages: DataFrame, cut_off: datetime, hours: int = 336) -> DataFrame:
@@ -32,9 +32,11 @@ def forecast_demand(messages: DataFrame, cut_off: datetime, hours: int = 336) ->
     series = calendar.fill_gaps(counts.join(ahead, "hour", "full"), "hour").fillna(0)
 
     is_history = F.col("hour") < first_hour
-    first_fit = _fit(series.withColumn("seen", F.when(is_history, F.col("bookings"))))
-    ceiling = F.col("forecast") + _RUSH_DEVIATIONS * F.sqrt(F.col("forecast") + 1)
-    calmed = first_fit.withColumn("seen", F.when(is_history, F.least("bookings", ceiling)))
+    # Rushes do not recur, so they are capped by the median of the same hour of the other weeks.
+    peers = Window.partitionBy(F.pmod("hour", F.lit(times.WEEK_HOURS)))
+    usual = F.median(F.when(is_history, F.col("bookings"))).over(peers)
+    ceiling = _RUSH_FACTOR * usual + _RUSH_DEVIATIONS * F.sqrt(usual + 1)
+    calmed = series.withColumn("seen", F.when(is_history, F.least("bookings", ceiling)))
     return (
         _fit(calmed)
         .where(~is_history)

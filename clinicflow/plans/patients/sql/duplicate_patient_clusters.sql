@@ -3,7 +3,8 @@ WITH RECURSIVE contacts AS MATERIALIZED (
     FROM (SELECT *, unnest(['phone', 'email']) AS kind FROM @patient_objects)
     WHERE json_type(obj -> kind) = 'VARCHAR' AND contact <> ''
 ), links AS MATERIALIZED (
-    SELECT DISTINCT a.id AS here, b.id AS there FROM contacts a JOIN contacts b USING (kind, contact)
+    SELECT DISTINCT a.id AS here, b.id AS there FROM contacts a
+           JOIN contacts b USING (kind, contact)
 ), reached(id, other) AS (
     SELECT id, id FROM patients
     UNION

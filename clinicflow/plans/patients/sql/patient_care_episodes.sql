@@ -8,6 +8,7 @@ WITH visits AS (
 SELECT patient_id, episode_no, min(slot_time) AS first_slot, max(slot_time) AS last_slot,
        count(*) AS visits, count(DISTINCT nullif(doctor_id, '')) AS doctor_count,
        coalesce(sum(amount), 0)::DECIMAL(20, 2) AS billed
-FROM (SELECT *, (sum(opens::INT) OVER (PARTITION BY patient_id ORDER BY slot_time))::BIGINT AS episode_no
+FROM (SELECT *, (sum(opens::INT) OVER (PARTITION BY patient_id ORDER BY slot_time))::BIGINT
+                 AS episode_no
       FROM visits)
 GROUP BY patient_id, episode_no

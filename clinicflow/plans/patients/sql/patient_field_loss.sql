@@ -11,7 +11,8 @@ WITH pairs AS (
 )
 SELECT from_seq AS seq, field_name, record_ref[4:] AS patient_id,
        CASE WHEN json_type(old) = 'OBJECT' AND len(json_keys(old)) > 1
-            THEN '{' || list_aggregate([to_json(k) || ':' || (old -> k) FOR k IN list_sort(json_keys(old))],
+            THEN '{' || list_aggregate([to_json(k) || ':' || (old -> k)
+                                            FOR k IN list_sort(json_keys(old))],
                                        'string_agg', ',') || '}'
             ELSE old ->> '$' END AS lost_value
 FROM compared

@@ -1,4 +1,5 @@
-SELECT patient_id, count(*) FILTER (amount IS NULL) AS appointment_count, count(amount) AS invoice_count,
+SELECT patient_id, count(*) FILTER (amount IS NULL) AS appointment_count,
+       count(amount) AS invoice_count,
        coalesce(sum(amount), 0)::DECIMAL(20, 2) AS billed,
        (SELECT min(id) FROM patients
         WHERE lower(trim(id, ' ')) = lower(trim(patient_id, ' '))) AS suggested_id

@@ -1,5 +1,6 @@
 WITH leads AS (
-    SELECT doctor_id, floor((epoch_us(slot_time) - epoch_us(min(arrival_ts))) / 60e6)::BIGINT AS wait
+    SELECT doctor_id,
+           floor((epoch_us(slot_time) - epoch_us(min(arrival_ts))) / 60e6)::BIGINT AS wait
     FROM appointments a JOIN (SELECT appointment_id, arrival_ts FROM @created_messages)
       ON appointment_id = a.id::VARCHAR
     WHERE doctor_id <> '' AND slot_time IS NOT NULL

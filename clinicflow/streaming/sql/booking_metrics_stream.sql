@@ -3,7 +3,8 @@ WITH RECURSIVE counted AS MATERIALIZED (
 ), starts(opener, s) AS (
     SELECT n, t FROM counted WHERE n = 1
     UNION ALL
-    SELECT min(n), arg_min(t, n) FROM starts JOIN counted ON n > opener AND t > s + 3600000 GROUP BY opener
+    SELECT min(n), arg_min(t, n) FROM starts
+           JOIN counted ON n > opener AND t > s + 3600000 GROUP BY opener
 )
 SELECT 'AppointmentAnalytics' AS metric_type, n AS total_events,
        (n - opener + 1) / greatest((t - s) / 3600000, 0.001::DOUBLE) AS avg_per_hour,

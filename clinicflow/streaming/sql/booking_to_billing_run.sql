@@ -5,7 +5,8 @@ WITH RECURSIVE booked AS MATERIALIZED (
 ), starts(opener, s) AS (
     SELECT n, t FROM booked WHERE n = 1
     UNION ALL
-    SELECT min(n), arg_min(t, n) FROM starts JOIN booked ON n > opener AND t > s + 3600000 GROUP BY opener
+    SELECT min(n), arg_min(t, n) FROM starts
+           JOIN booked ON n > opener AND t > s + 3600000 GROUP BY opener
 )
 SELECT seq, appointment_id,
        CASE WHEN price IS NOT NULL

@@ -8,6 +8,8 @@ WITH updates AS (
     WHERE (obj ->> 'type') = 'analytics-update'
 )
 SELECT patient_count,
-       coalesce((SELECT arg_max(total, msg_offset) FROM updates), appointment_count) AS appointment_count,
-       total_revenue, coalesce((SELECT arg_max(doctor, msg_offset) FROM updates), 'N/A') AS popular_doctor
+       coalesce((SELECT arg_max(total, msg_offset) FROM updates), appointment_count)
+           AS appointment_count,
+       total_revenue,
+       coalesce((SELECT arg_max(doctor, msg_offset) FROM updates), 'N/A') AS popular_doctor
 FROM @dashboard_summary

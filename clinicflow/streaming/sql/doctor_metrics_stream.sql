@@ -9,6 +9,7 @@ WITH RECURSIVE counted AS MATERIALIZED (
     FROM starts JOIN counted ON doctor_id = doctor AND n > opener AND t > s + 3600000
     GROUP BY doctor
 )
-SELECT msg_offset, doctor_id, n AS total_events, n - opener + 1 AS window_count, s AS window_start_ms,
+SELECT msg_offset, doctor_id, n AS total_events, n - opener + 1 AS window_count,
+       s AS window_start_ms,
        window_count / greatest((t - s) / 3600000, 0.001::DOUBLE) AS avg_per_hour
 FROM counted ASOF JOIN starts ON doctor_id = doctor AND n >= opener
