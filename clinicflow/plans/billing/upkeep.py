@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions import times
 from clinicflow.functions.numbers import MONEY, exact_id
-from clinicflow.functions.text import first_given, first_label, is_given
+from clinicflow.functions.text import is_given
 from clinicflow.operators import ordered, serials
 from clinicflow.operators.joins import lookup
 from clinicflow.plans.billing.drafts import OVERDUE, PAID, PENDING, constraint_violation
@@ -59,7 +59,11 @@ def apply_payments(invoices: Table, payments: DataFrame) -> DataFrame:
     Returns all invoices with a ``changed`` flag. Repeated and unknown payments have no effect.
     """
     paid = payments.select(F.col("invoice_id").alias("id"), F.lit(True).alias("_paid")).distinct()
-    return _set_status(invoices, invoices.read().join(paid, "id", "left"), PAID, F.col("_paid"))
+    stored, is_settled = invoices.read(), F.col("status").eqNullSafe(PAID)
+    # Most invoices were settled long ago, and go through without being shuffled.
+    matched = stored.where(~is_settled).join(paid, "id", "left")
+    rows = matched.unionByName(stored.where(is_settled), allowMissingColumns=True)
+    return _set_status(invoices, rows, PAID, F.col("_paid"))
 
 
 def mark_overdue(invoices: Table, as_of: date, days: int = 30) -> DataFrame:
@@ -74,12 +78,14 @@ def backfill_patients(invoices: Table, appointments: DataFrame) -> DataFrame:
     booked = appointments.where(is_given("patient_id")).select(
         F.col("id").alias("_appointment"), F.col("patient_id").alias("_booked_for")
     )
-    keyed = invoices.read().withColumn("_appointment", exact_id("appointment_id"))
-    outcomes = {"kept": is_given("patient_id"), "filled": is_given("_booked_for")}
+    stored = invoices.read()
+    kept = stored.where(is_given("patient_id")).withColumn("outcome", F.lit("kept"))
+    blank = stored.where(~is_given("patient_id"))
+    keyed = blank.withColumn("_appointment", exact_id("appointment_id"))
     filled = lookup(keyed, booked, ["_appointment"], spread_by=["id"]).withColumns(
         {
-            "patient_id": F.coalesce(first_given("patient_id", "_booked_for"), "patient_id"),
-            "outcome": first_label(outcomes, "unresolved"),
+            "patient_id": F.coalesce("_booked_for", "patient_id"),
+            "outcome": F.when(F.col("_booked_for").isNull(), "unresolved").otherwise("filled"),
         }
     )
-    return invoices.update(filled.select(*invoices.schema.names, "outcome"))
+    return invoices.update(kept.union(filled.select(*kept.columns)))

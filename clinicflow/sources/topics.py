@@ -29,13 +29,14 @@ class Topic(Protocol):
         """The messages as they arrive. ``start`` matters only on a job's first run."""
 
     def publish(self, messages: DataFrame, step: Step) -> None:
-        """Send unkeyed messages, whose offsets continue after those sent before."""
+        """Send unkeyed messages, whose offsets continue after those this writer sent before."""
 
 
 @dataclass(frozen=True)
 class FileTopic:
     """A topic kept as Parquet files. Publishing is atomic, and a repeated step sends nothing.
 
+    Messages keep the offsets that their publisher gave them, so order holds per publisher.
     Set ``files_per_batch`` only if each file's offsets lie above those of all older files.
     """
 
