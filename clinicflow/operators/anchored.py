@@ -47,6 +47,7 @@ def anchored_windows(
 
     Events have their time in ``event_ms`` and are taken per key in the given order; one whose time
     steps back stays in the open window. ``carried`` is the `closing_state` of earlier events.
+    The ``ordering`` must have been made from at least as many rows as there are events.
     """
     if length_ms < 1:
         raise ValueError("A window must last at least a millisecond")
