@@ -10,18 +10,19 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
 from clinicflow import scratch
-from clinicflow.sources import drop_folders, exports, schemas, topics
-from clinicflow.sources.documents import file_place
+from clinicflow.sources import documents, drop_folders, exports, schemas, topics
 from clinicflow.sources.tables import ConcurrentChange, Step, Table
 from clinicflow.streaming.job import Job
 from tests.awkward_rows import USER_ACCOUNTS, at
@@ -116,10 +117,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 @given(st.text(), st.text())
 def test_any_key_gets_its_own_safe_file_name(one, other):
-    for name in file_place(one):
+    for name in documents.file_place(one):
         assert "/" not in name and "\0" not in name and name.strip(".")
         assert len(name.encode()) <= 255
-    assert (file_place(f"s/{one}") == file_place(f"s/{other}")) == (one == other)
+    places = {documents.file_place(f"s/{name}") for name in (one, other)}
+    assert len(places) == len({one, other})
+
+
+def test_a_remote_store_is_opened_by_uri_and_used_from_threads(tmp_path, monkeypatch):
+    buckets = {"s3://bucket/my%20docs": (fs.LocalFileSystem(), str(tmp_path))}
+    stand_in = SimpleNamespace(FileSystem=SimpleNamespace(from_uri=buckets.__getitem__))
+    monkeypatch.setattr(documents, "fs", stand_in)
+    folder, keys = documents._Folder("s3a://bucket/my docs"), [f"s/{n}.pdf" for n in range(200)]
+    contents = [key.encode() for key in keys]
+    folder.for_each(folder.put, keys, contents)
+    assert folder.for_each(folder.get, [*keys, "s/missing.pdf"]) == [*contents, None]
 
 
 def test_kafka_settings_come_from_the_caller_and_hide_the_password(spark):
@@ -157,6 +169,17 @@ def test_a_kafka_topic_is_read_and_written_through_the_connector(spark, tmp_path
         def read(self, partition):
             yield 0, 7, datetime(2024, 5, 1, tzinfo=UTC), self.options["subscribe"].encode()
 
+    class Follower(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.start = options["startingOffsets"]
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            records = [(0, 0, datetime(2024, 5, 1, tzinfo=UTC), self.start.encode())]
+            return iter(records[start["next"] :]), {"next": 1}
+
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.file = tmp_path / options["topic"]
@@ -172,14 +195,19 @@ def test_a_kafka_topic_is_read_and_written_through_the_connector(spark, tmp_path
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return Follower(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
     spark.dataSource.register(Connector)
     monkeypatch.setattr(topics, "KAFKA_CONNECTOR", Connector.name())
-    messages = topics.KafkaTopic(spark, "host:1", "bookings").read()
-    topics.KafkaTopic(spark, "host:1", "results").publish(messages, Step("job", 0))
+    bookings = topics.KafkaTopic(spark, "host:1", "bookings")
+    topics.KafkaTopic(spark, "host:1", "results").publish(bookings.read(), Step("job", 0))
     assert (tmp_path / "results").read_text() == "bookings"
+    followed = _drain(bookings.stream(f"{tmp_path}/job", "latest"), tmp_path)
+    assert rows_of(followed["msg_offset", "payload"]) == [(0, "latest")]
 
 
 def test_a_database_is_read_in_parallel_ranges_of_id(spark, monkeypatch):
