@@ -9,15 +9,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import clinicflow
+from clinicflow import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of the ``queries`` modules, by name."""
-    packages = pkgutil.walk_packages(clinicflow.__path__, f"{clinicflow.__name__}.")
-    modules = [importlib.import_module(p.name) for p in packages if p.name.endswith(".queries")]
+    """Every public function of the batch and streaming ``queries`` modules, by name."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if found.name.endswith(".queries")
+    ]
     return {
         name: function
         for module in modules

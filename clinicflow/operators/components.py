@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators.joins import hot_keys, lookup
-from clinicflow.scratch import stage
+from clinicflow.scratch import materialized, release, stage
 from clinicflow.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 _EDGES_PER_TASK = 1_000_000
 
 
+@materialized
 def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """For ``a, b`` edges, each linked ``node`` with its ``component``, the least node in it."""
     edges = stage(_tidy(edges))
@@ -45,7 +46,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
         passes.append(merged)
         # A node that several tasks saw links the groups which they put it in.
         seen = local.toDF("node", "a")
+        release(edges)
         edges = stage(_tidy(lookup(seen, merged.toDF("node", "b"), ["node"], spread_by=["a"])))
+        release(local)
 
     labels = passes.pop()
     for earlier in reversed(passes):

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.sources.locations import Location
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_staged_in: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -24,16 +29,24 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder that lasts until the enclosing `scope`, or else the application, ends."""
-    folder = Location(spark, _shared_root(spark)) / f"clinicflow-{label}-{uuid.uuid4().hex}"
-    folder.fs.mkdirs(folder.path)
+def _own(folder: Location) -> None:
     made = _made_in_scope.get()
     if made is None:
         folder.fs.deleteOnExit(folder.path)
     else:
         made.append(folder)
-    return folder.uri
+
+
+def _make_folder(spark: SparkSession, label: str) -> Location:
+    folder = Location(spark, _shared_root(spark)) / f"clinicflow-{label}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    _own(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Make a folder that lasts until the enclosing `scope`, or else the application, ends."""
+    return _make_folder(spark, label).uri
 
 
 @contextmanager
@@ -56,9 +69,50 @@ def stage(rows: DataFrame) -> DataFrame:
     size when it decides on a broadcast.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _make_folder(spark, "stage")
+    rows.write.parquet(f"{folder.uri}/rows", compression="zstd")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    _staged_in[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files of `stage` results that nothing will read again. Other frames are left."""
+    for rows in staged:
+        if folder := _staged_in.pop(rows, None):
+            folder.fs.delete(folder.path, True)
+
+
+def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of several passes run at once and leave only its staged result behind.
+
+    The shuffle files of each pass go when it ends, so disks hold the largest pass, not their sum.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with scope(), _freeing_shuffles(rows.sparkSession):
+            made = _made_in_scope.get()
+            result = operator(rows, *arguments, **options)
+            if _staged_in.get(result) not in made:
+                result = stage(result)
+            made.remove(_staged_in[result])
+        _own(_staged_in[result])
+        return result
+
+    return run
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 @contextmanager
