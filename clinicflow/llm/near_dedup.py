@@ -1,9 +1,9 @@
 """Near-duplicate detection by a MinHash LSH forest.
 
 1. Documents with equal shingle sets are one point, however many there are.
-2. Each tree of the forest is one sorted order of the signatures. A point's candidates are its
-   neighbours there that share its region's prefix, which is longer where points are dense, and the
-   most central point under its shortest prefix. Candidates are confirmed on their full sets.
+2. Each tree of the forest is one sorted order of the signatures. A point's neighbours there must
+   share its region's prefix, which is longer where points are dense. Its candidates are its deepest
+   neighbour and the most central point under each shortest prefix. Full sets confirm them.
 3. That links most of a group with linear work. The points around one centre that are still in
    different components are compared exactly, in tiles of bounded size, so that no link between
    points that share a shortest prefix is lost.
@@ -106,7 +106,9 @@ def _components(points: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
     circles = stage(_circles(places))
     sets = _linkable_sets(texts, circles, forest)
     candidates = stage(
-        places.select("node", "neighbour")
+        places.dropna()
+        .groupBy("node")
+        .agg(F.max_by("neighbour", F.struct("depth", "neighbour")).alias("neighbour"))
         .union(circles.select("node", "centre"))
         .where("node != neighbour")
         .select(F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b"))
