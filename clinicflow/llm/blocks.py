@@ -23,6 +23,7 @@ SCHEMA = "bucket long, records long, block binary"
 
 # Buckets are hashed to tasks, and it takes several per task for the loads to even out.
 _BUCKETS_PER_TASK = 6
+_GATHERED_BYTES = 8 << 20
 
 
 def bucket_count(spark: SparkSession, load: float, load_per_bucket: int) -> int:
@@ -72,12 +73,19 @@ def deal(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatc
 
 
 def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    """The records of each block that `deal` made."""
+    """The records in the blocks that `deal` made, some blocks at a time."""
     codec = pa.Codec("zstd")
     for batch in batches:
-        for count, block in zip(batch["records"].to_pylist(), batch["block"]):
-            data = codec.decompress(block.as_buffer(), count * dtype.itemsize)
-            records = np.empty(count, dtype)
+        counts, blocks = batch["records"].to_numpy(), batch["block"].to_numpy(False)
+        sizes = counts * dtype.itemsize
+        for first, stop in pairwise(arrays.run_bounds(np.cumsum(sizes) // _GATHERED_BYTES)):
+            opened = [
+                (count, codec.decompress(block, count * dtype.itemsize, asbytes=True))
+                for count, block in zip(counts[first:stop].tolist(), blocks[first:stop])
+            ]
+            records = np.empty(counts[first:stop].sum(), dtype)
             for name, (kind, offset) in dtype.fields.items():
-                records[name] = np.frombuffer(data, kind, count, count * offset)
+                end = offset + kind.itemsize
+                field = b"".join(data[count * offset : count * end] for count, data in opened)
+                records[name] = np.frombuffer(field, kind)
             yield records

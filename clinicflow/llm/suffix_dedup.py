@@ -3,12 +3,11 @@
 Suffixes are ordered by their first ``window`` bytes only, most significant digit first; the groups
 that are still equal at that depth are the repeated windows. To sort them in independent buckets,
 each suffix goes by its anchor: the half-window inside it with the least hash. Equal windows have
-equal anchors, and neighbouring suffixes mostly share theirs, so they travel as one short segment.
-A suffix whose anchor is in no other document cannot repeat and stays at home. Hashes only route
-suffixes; bytes decide.
+equal anchors, so a suffix whose anchor is in no other document cannot repeat and stays at home. The
+others meet in the bucket of the zone of text where their anchor first occurs, which lets a copied
+stretch travel as a few segments. Hashes only route suffixes; bytes decide.
 
-The suffixes of a crowded anchor are first sorted where they are. Only the leader of each equal
-group travels on, by the hash of its whole window.
+A crowded anchor is spread over many buckets, and the leaders of their equal groups are then merged.
 """
 
 from __future__ import annotations
@@ -24,16 +23,18 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm import arrays, blocks
 from clinicflow.llm.corpus import identified_texts, total_bytes
-from clinicflow.llm.occurrences import OCCURRENCE, shared_occurrences
+from clinicflow.llm.occurrences import CROWD, OCCURRENCE, shared_occurrences
+from clinicflow.operators.joins import lookup
 from clinicflow.scratch import materialized, stage
 from clinicflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _ANCHOR_STRIDE = 1 << 15
+_ZONE_BYTES = 128
 _SUFFIXES_PER_BUCKET = 150_000
-_SUFFIXES_AT_ONCE = 1_000_000
-_SEGMENT_BYTES_AT_ONCE = 8 << 20
+_SEGMENTS_AT_ONCE = 100_000
+_RUN = ["doc_id", "start", "length", "recurs"]
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -87,23 +88,57 @@ def equal_windows(
 @materialized
 def _repeats(texts: DataFrame, window: int) -> DataFrame:
     """Per document that has any, the ``runs`` of starts of windows that are to go."""
-    anchors = 2 * total_bytes(texts) / (_anchor_choices(window) + 1)
-    shared = shared_occurrences(texts, partial(_anchored_runs, window=window), anchors)
-    route = F.when(F.col("first_id").isNotNull(), F.hash("key").bitwiseAND(0x7FFFFFFF)).otherwise(-1)
-    runs = stage(shared.select("doc_id", "start", "length", route.alias("route")))
-    suffixes = runs.agg(F.sum("length")).first()[0] or 0
-    buckets = blocks.bucket_count(texts.sparkSession, suffixes, _SUFFIXES_PER_BUCKET)
+    verdicts = _sorted_suffixes(texts, window)
+    leaders = verdicts.where("bytes IS NOT NULL")
+    contested = (
+        leaders.groupBy("bytes")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("first_id < last_id")
+    )
+    rivals = lookup(leaders, stage(contested), ["bytes"], spread_by=["doc_id"], how="inner")
+    beaten = rivals.where("doc_id > first_id").select(_RUN)
+    return _per_document(verdicts.where("bytes IS NULL").select(_RUN).union(beaten))
 
-    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sort_bucket(batches, window)
 
-    repeats = (
-        texts.join(_per_document(runs), "doc_id")
-        .mapInArrow(partial(_send_segments, window=window, buckets=buckets), blocks.SCHEMA)
+@materialized
+def _sorted_suffixes(texts: DataFrame, window: int) -> DataFrame:
+    """Runs of repeated windows; and the leaders under crowded anchors, with their ``bytes``.
+
+    A leader that ``recurs`` also stands for equal windows of its own document.
+    """
+    runs = _shared_runs(texts, window)
+    suffixes = runs.agg(F.sum("length")).first()[0] or 0
+    buckets = blocks.bucket_count(texts.sparkSession, suffixes, _SUFFIXES_PER_BUCKET)
+    crowded = runs.where("crowded")
+    counted = lookup(crowded, crowded.groupBy("route").count(), ["route"], ["doc_id", "start"])
+    salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / (8 * CROWD)))
+    spread = counted.withColumn("route", F.hash("route", salt)).select(runs.columns)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segments in blocks.heaped(_segments(batches, window), _SEGMENTS_AT_ONCE):
+            yield blocks.deal(segments, segments["route"], buckets)
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = np.concatenate(list(blocks.gather(batches, _segment_type(window))))
+        return _sort_bucket(segments, window)
+
+    return (
+        texts.join(_per_document(runs.where("NOT crowded").union(spread)), "doc_id")
+        .mapInArrow(send, blocks.SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(sort_bucket, "doc_id long, start int, length int, recurs boolean")
+        .applyInArrow(sort, "doc_id long, start int, length int, recurs boolean, bytes binary")
     )
-    return _per_document(repeats)
+
+
+def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
+    """The runs of suffixes that may repeat, each with the ``route`` that its anchor gives it."""
+    anchors = 2 * total_bytes(texts) / (_anchor_choices(window) + 1)
+    shared = shared_occurrences(texts, partial(_anchored_runs, window=window), anchors)
+    is_crowded = F.isnull("first_id")
+    zone = F.hash("first_id", F.floor(F.col("first_start") / _ZONE_BYTES))
+    route = F.when(is_crowded, F.hash("key")).otherwise(zone)
+    routed = shared.withColumns({"route": route, "crowded": is_crowded})
+    return stage(routed.select("doc_id", "start", "length", "route", "crowded"))
 
 
 def _per_document(runs: DataFrame) -> DataFrame:
@@ -116,14 +151,10 @@ def _anchor_choices(window: int) -> int:
 
 
 def _segment_type(window: int) -> np.dtype:
-    """``length`` consecutive suffixes of a document, with the bytes of their windows.
-
-    ``settled`` ones are known repeats and carry no bytes. One that ``recurs`` also stands for the
-    equal windows of its own document.
-    """
+    """``length`` consecutive suffixes of a document, with the bytes of their windows."""
     place = [("doc_id", "i8"), ("start", "i4"), ("length", "i4")]
-    size = window + _anchor_choices(window) - 1
-    return np.dtype([*place, ("recurs", "?"), ("settled", "?"), ("bytes", "u1", size)])
+    size = _ZONE_BYTES + _anchor_choices(window) + window - 1
+    return np.dtype([*place, ("route", "i4"), ("crowded", "?"), ("bytes", "u1", size)])
 
 
 def _anchored_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
@@ -148,98 +179,65 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[n
             ).compress(lengths > 0)
 
 
-def _routed_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
-    """The segment of each of the documents' runs, with its route, which is -1 if crowded."""
+def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
+    """The documents' runs with their bytes. Adjacent runs that take one route are fused."""
     kind = _segment_type(window)
     size = kind["bytes"].itemsize
+    most = size - window + 1
     for batch in arrays.slices(batches):
         data, bounds = arrays.unpacked(batch["text"])
-        stretches = sliding_window_view(np.concatenate([data, np.zeros(size, np.uint8)]), size)
-        start, length, route = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-        text = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
-        step = _SUFFIXES_PER_BUCKET // _anchor_choices(window) + 1
-        for first in range(0, len(start), step):
-            some = slice(first, first + step)
-            segments = blocks.records_of(
-                kind,
-                doc_id=batch["doc_id"].to_numpy()[text[some]],
-                start=start[some],
-                length=length[some],
-                bytes=stretches[bounds[text[some]] + start[some]],
-            )
-            routed = np.dtype([("segment", kind), ("route", "i4")])
-            yield blocks.records_of(routed, segment=segments, route=route[some])
-
-
-def _send_segments(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    at_once = _SEGMENT_BYTES_AT_ONCE // _segment_type(window).itemsize
-    weights = arrays.mix(np.arange(1, window + 1))
-    for heap in blocks.heaped(_routed_segments(batches, window), at_once):
-        is_crowded = heap["route"] < 0
-        yield blocks.deal(heap["segment"][~is_crowded], heap["route"][~is_crowded], buckets)
-        crowded = heap["segment"][is_crowded]
-        for part in np.array_split(crowded, crowded["length"].sum() // _SUFFIXES_PER_BUCKET + 1):
-            repeats, leaders = _sort_segments(part, window, with_leaders=True)
-            whole_windows = np.einsum("ij,j->i", leaders["bytes"][:, :window], weights)
-            yield blocks.deal(repeats, arrays.mix(repeats["doc_id"]), buckets)
-            yield blocks.deal(leaders, arrays.mix(whole_windows), buckets)
-
-
-def _sort_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The repeats of one bucket. One that overflows is thinned to its leaders on the way."""
-    kind = _segment_type(window)
-    held = np.zeros(0, kind)
-
-    def rows(repeats: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({name: repeats[name] for name in kind.names[:4]})
-
-    for arrived in blocks.heaped(blocks.gather(batches, kind), _SUFFIXES_PER_BUCKET):
-        yield rows(arrived.compress(arrived["settled"]))
-        held = np.concatenate([held, arrived.compress(~arrived["settled"])])
-        if held["length"].sum() > _SUFFIXES_AT_ONCE:
-            repeats, held = _sort_segments(held, window, with_leaders=True)
-            yield rows(repeats)
-    yield rows(_sort_segments(held, window, with_leaders=False)[0])
-
-
-def _sort_segments(
-    segments: np.ndarray, window: int, with_leaders: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The settled runs of suffixes that an earlier document has, and one leader per window."""
-    size = segments.dtype["bytes"].itemsize
-    data = np.concatenate([segments["bytes"].ravel(), np.zeros(size, np.uint8)])
+        start, *others = map(np.asarray, batch["runs"].flatten().flatten())
+        at = start + np.repeat(bounds[:-1], batch["runs"].value_lengths())
+        order = np.argsort(at)
+        at, length, route, crowded = (values[order] for values in (at, *others))
+
+        fused = arrays.run_bounds(route, crowded, at - arrays.bounds_of(length)[:-1])[:-1]
+        total = np.add.reduceat(length, fused)
+        pieces = -(-total // most)
+        run, skipped = np.repeat(fused, pieces), most * arrays.ranges(0, pieces)
+        at, length = at[run] + skipped, np.minimum(np.repeat(total, pieces) - skipped, most)
+
+        text = np.searchsorted(bounds, at, "right") - 1
+        stretches = sliding_window_view(np.pad(data, (0, size)), size)[at]
+        yield blocks.records_of(
+            kind,
+            doc_id=batch["doc_id"].to_numpy()[text],
+            start=at - bounds[text],
+            length=length,
+            route=route[run],
+            crowded=crowded[run],
+            bytes=stretches * (np.arange(size) < length[:, None] + window - 1),
+        )
+
+
+def _sort_bucket(segments: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
+    size, data = segments.dtype["bytes"].itemsize, segments["bytes"].ravel()
     starts = arrays.ranges(size * np.arange(len(segments)), segments["length"])
     equal, groups = equal_windows(data, starts, window)
     doc_id = np.repeat(segments["doc_id"], segments["length"])[equal]
     is_later = doc_id > np.repeat(np.minimum.reduceat(doc_id, groups[:-1]), np.diff(groups))
 
-    def suffixes(at: np.ndarray, **fields: np.ndarray | int) -> np.ndarray:
+    def rows(at: np.ndarray, length: np.ndarray, recurs: np.ndarray, windows: pa.Array):
         segment, skipped = np.divmod(at, size)
-        inherited = {name: segments[name][segment] for name in ("doc_id", "recurs")}
-        start = segments["start"][segment] + skipped
-        return blocks.records_of(segments.dtype, start=start, **inherited, **fields)
+        place = segments["doc_id"][segment], np.int32(segments["start"][segment] + skipped)
+        return pa.record_batch([*place, np.int32(length), recurs, windows], [*_RUN, "bytes"])
 
-    is_repeat = np.zeros(len(starts), bool)
-    is_repeat[equal[is_later]] = True
-    later = starts[is_repeat]
+    later = starts[np.sort(equal[is_later])]
     runs = arrays.run_bounds(later - np.arange(len(later)))
-    repeats = suffixes(later[runs[:-1]], length=np.diff(runs), settled=True)
-    if not with_leaders:
-        return repeats, None
+    count = len(runs) - 1
+    yield rows(later[runs[:-1]], np.diff(runs), np.zeros(count, bool), pa.nulls(count, pa.binary()))
 
-    # Of the equal windows in a group's first document, one stands for all.
+    # Of the equal windows in a group's first document, one leads.
     earliest = equal[~is_later]
     twins = arrays.run_bounds(arrays.owners(groups)[~is_later])
     leads, recurs = np.ones(len(starts), bool), np.zeros(len(starts), bool)
     leads[equal] = False
     leads[earliest[twins[:-1]]] = True
     recurs[earliest[twins[:-1]]] = np.diff(twins) > 1
-    leaders = suffixes(starts[leads], length=1)
-    leaders["bytes"][:, :window] = sliding_window_view(data, window)[starts[leads]]
-    leaders["recurs"] |= recurs[leads]
-    return repeats, leaders
+    leads &= np.repeat(segments["crowded"], segments["length"])
+    windows = sliding_window_view(data, window)[starts[leads]]
+    as_bytes = arrays.packed(windows.ravel(), window * np.arange(len(windows) + 1))
+    yield rows(starts[leads], np.ones(len(windows)), recurs[leads], as_bytes)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

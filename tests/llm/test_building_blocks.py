@@ -47,6 +47,7 @@ def test_sliding_windows(values, size):
 
 def test_shared_keys_are_found_however_crowded_and_spread(spark, monkeypatch):
     monkeypatch.setattr(occurrences, "_RECORDS_AT_ONCE", 300)
+    monkeypatch.setattr(blocks, "_GATHERED_BYTES", 1_000)
     keys = np.random.default_rng(0).zipf(1.3, 6_000).astype(np.uint64)
 
     def find(batches):
