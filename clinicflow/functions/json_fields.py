@@ -6,14 +6,17 @@ treat those differently. Single quotes, a repeated key or trailing text make a v
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import with_computed
 
 # The parser stops after the first value and ignores what follows. Parsing "[<text>,<mark>]" and
-# finding the mark in second place shows that the text was one whole value.
-_END_MARK = "end-of-text"
+# finding the mark in second place shows that the text was one whole value. The mark is drawn at
+# random, so that no text can supply it.
+_END_MARK = uuid.uuid4().hex
 
 
 def with_json(rows: DataFrame, source: Column) -> DataFrame:
@@ -75,12 +78,25 @@ def text(key: str) -> Column:
     A variant sorts keys and drops trailing zeros, so the rare values that this would alter are
     taken from the source text.
     """
-    return F.expr(
-        f"IF({_type(key)} NOT IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID'), "
-        f"get_json_object(json_source, '$.{key}'), {_get(key, 'string')})"
+    kind, parsed = F.expr(_type(key)), F.expr(_get(key, "string"))
+    from_source = F.get_json_object("json_source", f"$.{key}")
+    return (
+        F.when(kind.isin("STRING", "BIGINT", "BOOLEAN", "VOID"), parsed)
+        .when(kind.startswith("DECIMAL"), exact_number(parsed, from_source))
+        .when(kind.isNotNull(), from_source)
     )
 
 
+def exact_number(parsed: Column, from_source: Column) -> Column:
+    """A number with its variant's exact digits, and a point if its source had one.
+
+    Spark's other JSON readers keep the point, but pass a fraction through a double.
+    """
+    lost_point = from_source.contains(".") & ~parsed.contains(".")
+    whole = F.when(from_source == "-0.0", "-0").otherwise(parsed)
+    return F.when(lost_point, F.concat(whole, F.lit(".0"))).otherwise(parsed)
+
+
 def string(key: str) -> Column:
     """The value if it is a JSON string, else null."""
     return F.expr(f"IF({_type(key)} = 'STRING', {_get(key, 'string')}, NULL)")
