@@ -78,18 +78,17 @@ def join_pieces(lines: DataFrame, like: DataFrame) -> DataFrame:
             "_is_repeat": F.lag("line_no").over(backwards).eqNullSafe(F.col("line_no")),
         }
     )
-    # These partitions lie within those above, so the second window needs no further shuffle.
-    entry = (
-        Window.partitionBy("_entry", *stream)
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # These groups lie within the partitions above, so they need no further shuffle.
+    piece = F.struct("line_no", *[name for name in lines.columns if name not in ("line_no", *stream)])
+    entries = (
+        assigned.where("NOT _is_repeat")
+        .groupBy("_entry", *stream)
+        .agg(F.sort_array(F.collect_list(piece)).alias("_pieces"))
+        .withColumn("_last", F.element_at("_pieces", -1))
+        .select("*", "_last.*")
     )
-    whole = {
-        "message": F.array_join(F.collect_list("message").over(entry), ""),
-        "pieces": F.count("*").over(entry),
-    }
-    joined = assigned.where("NOT _is_repeat").withColumns(whole)
-    return joined.where("line_no = _entry").select(*lines.columns, "pieces")
+    whole = entries.withColumn("message", F.array_join("_pieces.message", ""))
+    return whole.select(*lines.columns, F.size("_pieces").cast("bigint").alias("pieces"))
 
 
 def _in_block_of_finish(lines: DataFrame, ordering: Ordering) -> DataFrame:

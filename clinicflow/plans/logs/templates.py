@@ -1,28 +1,31 @@
 """Learning each service's message templates.
 
-Values with a recognisable form, such as numbers and ids, are masked by pattern. The remaining
-parameters are learned: a word is one if many messages differ in that word and in nothing else.
+Values with a recognisable form, such as numbers and ids, are masked by pattern. The rest is
+learned, over and over until nothing merges. A word is a parameter if many messages differ in it and
+in nothing else, and a tail is a payload if messages with one beginning go on in ever new ways.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json_fields, times
 from clinicflow.operators.joins import lookup
 from clinicflow.plans.logs.reports import is_error
-from clinicflow.scratch import stage
+from clinicflow.scratch import materialized, release, stage
 
-WILDCARD = "<*>"
+WILDCARD, TAIL = "<*>", "<...>"
 
-# The values masked by their form, most specific first. Long prose is a payload, not a template.
+# One word in common, such as a log level, does not make messages alike.
+_MIN_WORDS_BEFORE_TAIL = 2
+
+# The values masked by their form, most specific first.
 _MASKS = {
     "<time>": times.RFC_3339,
     "<id>": r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
     "<ip>": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
     "<n>": r"\d+(?:\.\d+)?",
-    "<text>": r"(?<![\p{L} ])[\p{L} ]{200,}+",
 }
 
 
@@ -40,24 +43,11 @@ def mine_templates(
 ) -> DataFrame:
     """One row per app and template, with its use, an example and whether it is ``rare``.
 
-    Of a structured entry only the ``msg`` or ``message`` field counts. A word becomes `WILDCARD`
-    where at least ``min_variants`` messages differ only in it. A template is rare if it was seen
-    once, or in less than ``rare_share`` of the app's entries.
+    A word becomes `WILDCARD`, or an ending `TAIL`, where it takes at least ``min_variants`` forms.
+    A template is rare if it was seen once, or in less than ``rare_share`` of the app's entries.
     """
-    shapes = _shapes(entries)
-    words = F.transform(
-        "words", lambda word, at: F.when(at == F.col("parameter_at"), WILDCARD).otherwise(word)
-    )
-    templates = (
-        shapes.join(_parameters(shapes, min_variants), "shape_id", "left")
-        .groupBy("app", F.array_join(words, " ").alias("template"))
-        .agg(
-            F.sum("entries").alias("entries"),
-            F.sum("error_entries").alias("error_entries"),
-            F.min("first").alias("first"),
-            F.max("last_at").alias("last_at"),
-        )
-    )
+    shapes = _generalised(entries, min_variants)
+    templates = shapes.withColumnRenamed("shape", "template")
     totals = shapes.groupBy("app").agg(F.sum("entries").alias("app_entries"))
     share = F.col("entries") / F.col("app_entries")
     return lookup(templates, totals, ["app"], spread_by=["template"], like=shapes).select(
@@ -73,40 +63,89 @@ def mine_templates(
     )
 
 
-def _shapes(entries: DataFrame) -> DataFrame:
-    """The distinct masked messages of each app. All further work is on these, not on entries."""
-    text = F.coalesce(json_fields.string("msg"), json_fields.string("message"), "message")
-    sighting = F.struct("logged_at", "pod_uid", "container", "line_no", "message")
-    shapes = (
-        json_fields.with_object(entries, "message")
-        .groupBy(F.coalesce("app", F.lit("")).alias("app"), masked(text).alias("shape"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.count_if(is_error()).alias("error_entries"),
-            F.min(sighting).alias("first"),
-            F.max("logged_at").alias("last_at"),
+@materialized
+def _generalised(entries: DataFrame, min_variants: int) -> DataFrame:
+    """The shapes once no rule changes any. Each change replaces words, so this comes to an end."""
+    shapes = _merged(_sightings(entries))
+    while True:
+        worded = shapes.withColumns(
+            {"shape_id": F.md5(F.to_json(F.array("app", "shape"))), "words": F.split("shape", " ")}
         )
+        rules = (stage(rule(worded, min_variants)) for rule in (_parameters, _tails))
+        changes = next((found for found in rules if not found.isEmpty()), None)
+        if changes is None:
+            return shapes
+        at, mark = F.col("at"), F.col("mark")
+        kept_after = F.when(mark == TAIL, 0).otherwise(F.size("words"))
+        words = F.concat(F.slice("words", 1, at), F.array(mark), F.slice("words", at + 2, kept_after))
+        shape = F.coalesce(F.array_join(words, " "), "shape")
+        merged = _merged(worded.join(changes, "shape_id", "left").withColumn("shape", shape))
+        release(shapes, changes)
+        shapes = merged
+
+
+def _sightings(entries: DataFrame) -> DataFrame:
+    """Each entry's masked ``shape``. A structured one is its message, then its other fields."""
+    message = F.concat_ws(" ", json_fields.text("msg"), json_fields.text("message"))
+    others = F.array_except(F.map_keys(json_fields.members("variant")), F.lit(["msg", "message"]))
+    fields = F.array_join(F.transform(others, lambda key: F.concat(key, F.lit("="))), " ")
+    text = F.coalesce(F.concat(message, F.lit(" "), fields), "message")
+    return json_fields.with_object(entries, "message").select(
+        F.coalesce("app", F.lit("")).alias("app"),
+        masked(text).alias("shape"),
+        F.lit(1).alias("entries"),
+        F.when(is_error(), 1).otherwise(0).alias("error_entries"),
+        F.struct("logged_at", "pod_uid", "container", "line_no", "message").alias("first"),
+        F.col("logged_at").alias("last_at"),
     )
-    return stage(shapes).withColumns(
-        {"shape_id": F.md5(F.to_json(F.array("app", "shape"))), "words": F.split("shape", " ")}
+
+
+def _merged(shapes: DataFrame) -> DataFrame:
+    """One row per app and shape. All learning is on these, not on entries."""
+    merged = shapes.groupBy("app", "shape").agg(
+        F.sum("entries").alias("entries"),
+        F.sum("error_entries").alias("error_entries"),
+        F.min("first").alias("first"),
+        F.max("last_at").alias("last_at"),
     )
+    return stage(merged)
 
 
 def _parameters(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The place of the word that varies most, for each shape in which one varies enough."""
     # A shape's fingerprint is the XOR of its placed words, so leaving one out takes one more XOR.
     hashes = F.transform("words", lambda word, at: F.xxhash64(at, word))
-    fingerprint = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    fingerprint = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    places = (
+        shapes.withColumn("fingerprint", fingerprint)
+        .select("app", "shape_id", "fingerprint", F.posexplode("words").alias("at", "word"))
+        .withColumn("other_words", F.col("fingerprint").bitwiseXOR(F.xxhash64("at", "word")))
+    )
+    context, word = ["app", "at", "other_words"], F.col("word")
+    # A wildcard stands for enough variants already.
+    variants = F.sum(F.when(word == WILDCARD, min_variants).otherwise(1)).alias("variants")
+    varying = places.groupBy(*context).agg(variants).where(F.col("variants") >= min_variants)
+    return (
+        lookup(places.where(~word.isin(WILDCARD, TAIL)), varying, context, ["shape_id"], "inner")
+        .groupBy("shape_id")
+        .agg(F.max(F.struct("variants", "at"))["at"].alias("at"), F.lit(WILDCARD).alias("mark"))
+    )
+
+
+def _tails(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """The first place from which a shape's peers differ in word and length, and seldom recur."""
+    earlier = Window.partitionBy("shape_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     places = (
-        shapes.withColumn("hashes", hashes)
-        .withColumn("fingerprint", fingerprint)
-        .select("app", "shape_id", "fingerprint", F.posexplode("hashes").alias("at", "word"))
-        .select("app", "shape_id", "at", F.expr("fingerprint ^ word").alias("other_words"))
+        shapes.withColumn("length", F.size("words"))
+        .select("app", "shape_id", "entries", "length", F.posexplode("words").alias("at", "word"))
+        .withColumn("beginning", F.bit_xor(F.xxhash64("at", "word")).over(earlier))
+        .where(F.col("at") >= _MIN_WORDS_BEFORE_TAIL)
     )
-    context = ["app", "at", "other_words"]
-    varying = places.groupBy(*context).count().where(F.col("count") >= min_variants)
+    variants = F.least(F.count_distinct("word"), F.count_distinct("length"))
+    is_open = (variants >= min_variants) & (F.avg("entries") < 2)
+    open_ends = places.groupBy("app", "beginning").agg(is_open.alias("is_open")).where("is_open")
     return (
-        lookup(places, varying, context, spread_by=["shape_id"], how="inner")
+        lookup(places, open_ends, ["app", "beginning"], spread_by=["shape_id"], how="inner")
         .groupBy("shape_id")
-        .agg(F.max(F.struct("count", "at"))["at"].alias("parameter_at"))
+        .agg(F.min("at").alias("at"), F.lit(TAIL).alias("mark"))
     )
