@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clinicflow.functions import times
@@ -12,10 +12,11 @@ from clinicflow.functions.numbers import floor_div, or_zero
 from clinicflow.operators import calendar
 from clinicflow.plans.bookings.trends import bookings_per_hour
 
-# A trend is fitted only to this much history or more; on less it would chase the weekly cycle.
-_MIN_HOURS_FOR_TREND = 4 * times.WEEK_HOURS
-# An hour is a rush beyond this multiple of its usual count, plus this many standard deviations.
-_RUSH_FACTOR, _RUSH_DEVIATIONS = 1.5, 4
+# The slope is shrunk as if this spread of time had shown none, or it would chase the weekly cycle.
+_TREND_PRIOR_HOURS = times.WEEK_HOURS
+# An hour this many typical deviations from the fit counts half in the next fit.
+_HALF_TRUST_DEVIATIONS = 4
+_REFITS = 2
 
 
 def forecast_demand(messages: DataFrame, cut_off: datetime, hours: int = 336) -> DataFrame:
@@ -32,14 +33,12 @@ def forecast_demand(messages: DataFrame, cut_off: datetime, hours: int = 336) ->
     series = calendar.fill_gaps(counts.join(ahead, "hour", "full"), "hour").fillna(0)
 
     is_history = F.col("hour") < first_hour
-    # Rushes do not recur, so they are capped by the median of the same hour of the other weeks.
-    peers = Window.partitionBy(F.pmod("hour", F.lit(times.WEEK_HOURS)))
-    usual = F.median(F.when(is_history, F.col("bookings"))).over(peers)
-    ceiling = _RUSH_FACTOR * usual + _RUSH_DEVIATIONS * F.sqrt(usual + 1)
-    calmed = series.withColumn("seen", F.when(is_history, F.least("bookings", ceiling)))
+    seen = F.when(is_history, F.col("bookings"))
+    fitted = _fit(series.withColumns({"seen": seen, "trust": F.when(is_history, 1.0)}))
+    for _ in range(_REFITS):
+        fitted = _fit(_reweighted(fitted))
     return (
-        _fit(calmed)
-        .where(~is_history)
+        fitted.where(~is_history)
         .select(
             times.hour_start(F.col("hour")).alias("hour_start"),
             F.col("bookings").alias("actual"),
@@ -48,29 +47,33 @@ def forecast_demand(messages: DataFrame, cut_off: datetime, hours: int = 336) ->
     )
 
 
+def _reweighted(fitted: DataFrame) -> DataFrame:
+    """Cauchy weights: rushes and outages do not recur, so they count the less the odder they are."""
+    error = F.abs(F.col("seen") - F.col("forecast")) / F.sqrt(F.col("forecast") + 1)
+    typical = F.hypot(F.median("error").over(calendar.whole_series()), F.lit(1.0))
+    oddness = F.col("error") / (_HALF_TRUST_DEVIATIONS * typical)
+    return fitted.withColumn("error", error).withColumn("trust", 1 / (1 + oddness**2))
+
+
 def _fit(series: DataFrame) -> DataFrame:
-    """Set ``forecast`` for all hours from those whose ``seen`` count is not null."""
+    """Set ``forecast`` for all hours from the ``seen`` counts, each weighted by its ``trust``."""
     overall = calendar.whole_series()
+    hour, season, trust = F.col("hour"), F.col("season"), F.col("trust")
+    seen = trust * F.col("seen")
+
+    def ratio(numerator: Column, denominator: Column, over: WindowSpec = overall) -> Column:
+        return F.try_divide(F.sum(numerator).over(over), F.sum(denominator).over(over))
 
     def factor(group: Column) -> Column:
-        in_group = F.avg("seen").over(Window.partitionBy(group))
-        return F.coalesce(F.try_divide(in_group, F.avg("seen").over(overall)), F.lit(1.0))
+        in_group = ratio(seen, trust, Window.partitionBy(group))
+        return F.coalesce(F.try_divide(in_group, ratio(seen, trust)), F.lit(1.0))
 
-    hour, season = F.col("hour"), F.col("season")
     weekday, hour_of_day = F.pmod(floor_div(hour, 24), F.lit(7)), F.pmod(hour, F.lit(24))
     seasonal = series.withColumn("season", factor(weekday) * factor(hour_of_day))
 
     # Least squares on seen / season, weighted by season: busy hours say most about the level.
-    weight = F.when(F.col("seen").isNotNull(), season)
-
-    def ratio(numerator: Column, denominator: Column) -> Column:
-        sums = F.sum(numerator).over(overall), F.sum(denominator).over(overall)
-        return or_zero(F.try_divide(*sums))
-
+    weight, time = trust * season, F.col("time")
     centred = seasonal.withColumn("time", hour - ratio(weight * hour, weight))
-    time = F.col("time")
-    level = ratio(F.col("seen"), weight)
-    slope = ratio(F.col("seen") * time, weight * time * time)
-    has_trend = F.count("seen").over(overall) >= _MIN_HOURS_FOR_TREND
-    trend = level + F.when(has_trend, slope * time).otherwise(0.0)
+    slope = ratio(seen * time, weight * (time * time + _TREND_PRIOR_HOURS**2))
+    trend = or_zero(ratio(seen, weight) + slope * time)
     return centred.withColumn("forecast", season * F.greatest(trend, F.lit(0.0)))
