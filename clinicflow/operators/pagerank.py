@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
-from clinicflow.scratch import stage
+from clinicflow.scratch import materialized, release, stage
 
 # Steps planned as one query before the scores are written out and compared.
 _STEPS_PER_CHECK = 5
 
 
+@materialized
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
@@ -41,9 +42,11 @@ def pagerank(
     scores = from_pool.select(F.col("target").alias("source"), F.col("share").alias("score"))
     # Every step shrinks the error by the damping factor at least, which bounds their number.
     for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), _STEPS_PER_CHECK):
+        earlier = scores
         for _ in range(_STEPS_PER_CHECK):
             scores = step(scores)
         scores = stage(scores)
+        release(earlier)
         if scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tolerance:
             break
 

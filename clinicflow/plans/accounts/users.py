@@ -41,23 +41,27 @@ def register(accounts: Table, requests: DataFrame, refused: Table) -> DataFrame:
     accounts.ensure(schemas.USER_ACCOUNTS)
     pending = accounts.unseen(requests, _WRITER, "seq")
     is_registered = F.col("outcome") == "registered"
-    with cached(_with_outcome(pending, accounts.read())) as judged:
-        last_id = serials.last_id(accounts)
-        with cached(serials.with_serials(judged, "id", "seq", last_id, is_registered)) as decided:
-            outcomes = stage(decided.selectExpr("seq", "email", "outcome", "id AS user_id"))
-            last_seq = outcomes.agg(F.max("seq")).first()[0]
-            if last_seq is not None:
-                step = Step(_WRITER, last_seq)
-                turned_down = refused.unseen(outcomes, _WRITER, "seq").where(~is_registered)
-                refused.append(turned_down.drop("user_id"), step)
-                accounts.append(decided.where(is_registered).drop("seq", "outcome"), step)
+    last_id = serials.last_id(accounts)
+    with (
+        cached(_submitted(pending, schemas.REGISTER_ROUTE)) as submitted,
+        cached(_with_outcome(submitted, accounts.read())) as judged,
+        cached(serials.with_serials(judged, "id", "seq", last_id, is_registered)) as decided,
+    ):
+        outcomes = stage(decided.selectExpr("seq", "email", "outcome", "id AS user_id"))
+        last_seq, highest_id = outcomes.agg(F.max("seq"), F.max("user_id")).first()
+        if last_seq is not None:
+            step = Step(_WRITER, last_seq)
+            turned_down = refused.unseen(outcomes, _WRITER, "seq").where(~is_registered)
+            refused.append(turned_down.drop("user_id"), step)
+            added = decided.where(is_registered).drop("seq", "outcome")
+            accounts.append(added, step, last_id=highest_id or last_id)
     return outcomes
 
 
-def _with_outcome(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+def _with_outcome(submitted: DataFrame, accounts: DataFrame) -> DataFrame:
     longest = F.greatest(F.length("email"), F.length("password_hash"))
     flaws = {**_incomplete(), "too_long": longest > schemas.MAX_TEXT_LENGTH}
-    checked = _submitted(requests, schemas.REGISTER_ROUTE).withColumn("flaw", first_label(flaws))
+    checked = submitted.withColumn("flaw", first_label(flaws))
     winners = (
         checked.where("flaw IS NULL")
         .groupBy("email")

@@ -13,7 +13,7 @@ from clinicflow.functions.times import HOUR_MS
 from clinicflow.operators import ordered
 from clinicflow.operators.anchored import anchored_windows
 from clinicflow.plans.bookings.events import valid_messages
-from clinicflow.scratch import scope
+from clinicflow.scratch import scope, stage
 from clinicflow.sources.tables import Table
 
 # The type of a metrics message, and the least elapsed time that a rate is divided by.
@@ -42,8 +42,8 @@ def with_metrics(
 
 def metrics_history(messages: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     """The metrics after every valid message of an archive, taken by time and then offset."""
-    events = valid_messages(messages).select("msg_offset", "arrival_ts")
-    by_clock = ordered.Ordering(messages, ["arrival_ts", "msg_offset"])
+    events = stage(valid_messages(messages).select("msg_offset", "arrival_ts"))
+    by_clock = ordered.Ordering(events, ["arrival_ts", "msg_offset"])
     return with_metrics(events, by_clock, window_ms=window_ms).select(
         "msg_offset",
         "total_events",

@@ -12,6 +12,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicflow.session import setting
 from clinicflow.sources.locations import Location
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
@@ -91,7 +92,7 @@ def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        with scope(), _freeing_shuffles(rows.sparkSession):
+        with scope(), setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
             made = _made_in_scope.get()
             result = operator(rows, *arguments, **options)
             if _staged_in.get(result) not in made:
@@ -103,18 +104,6 @@ def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(_FREE_SHUFFLES) == "true":
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, "false")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""
