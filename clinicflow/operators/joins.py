@@ -20,6 +20,7 @@ _MIN_SIGHTINGS = 5
 # Any key beyond the thousand largest holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
+_MAX_LISTED_KEYS = 1_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -75,6 +76,20 @@ def lookup(
     return salted_join(rows, table, on, spread_by, how, hot)
 
 
+def among(batch: DataFrame, column: str) -> Column:
+    """A filter that keeps at least the rows whose ``column`` has one of the batch's values.
+
+    It goes before a join of a small batch to a long history. Parquet answers it from statistics, so
+    of a table that is sorted by the column, or grew in its order, only the pages asked for are read.
+    """
+    key = F.col(column)
+    values = [value for (value,) in batch.select(key).distinct().take(_MAX_LISTED_KEYS + 1)]
+    if len(values) > _MAX_LISTED_KEYS:
+        return key.between(*batch.agg(F.min(key), F.max(key)).first()) | key.isNull()
+    listed = key.isin([value for value in values if value is not None])
+    return listed | key.isNull() if None in values else listed
+
+
 def expand(
     parents: DataFrame, children: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:

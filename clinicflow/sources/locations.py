@@ -40,6 +40,10 @@ class Location:
     def names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self.fs.listStatus(self.path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self.fs.getContentSummary(self.path).getLength()
+
     def rename(self, target: Location) -> None:
         """Make a finished file or folder visible in one step; never replaces ``target``."""
         if target.exists():

@@ -2,7 +2,7 @@
 
 Spark cannot update Parquet in place, and a plain append is neither atomic nor safe to repeat. So
 every write goes to a new folder, and a small numbered file then names the folders that make up the
-table. Readers see a write whole or not at all, and nothing is overwritten or deleted.
+table. Readers see a write whole or not at all, and no stored row is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from clinicflow.sources.locations import Location
 from clinicflow.sources.schemas import SchemaMismatch, as_struct, no_rows
 
 _WRITE_COLUMN = "table_write"
-# A keyed table is folded into one folder once reading it means merging this many.
+# Beyond this many writes, the recent small ones are folded into one.
 _MAX_UNMERGED_WRITES = 32
+# A Parquet file without rows holds just its schema, so a larger write need not be asked for any.
+_MAX_BYTES_PER_EMPTY_COLUMN, _MAX_EMPTY_FILE_BYTES = 200, 400
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,7 @@ class _Version:
     key: Sequence[str] = ()
     adopted: Sequence[str] = ()
     folders: Sequence[str] = ()
+    write_bytes: dict[str, int] = field(default_factory=dict)
     positions: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -124,8 +127,8 @@ class Table:
             return
         schema = self._widened(rows.schema)
         self._commit(step, notes, schema=schema, folders=[*self._version.folders, *self._put(rows)])
-        if self._version.key and len(self._writes()) > _MAX_UNMERGED_WRITES:
-            self.compact()
+        if len(self._writes()) > _MAX_UNMERGED_WRITES:
+            self._merge_recent()
 
     def replace(self, rows: DataFrame, step: Step | None = None, **notes: object) -> None:
         """Make ``rows``, which may be derived from `read`, the whole content."""
@@ -152,14 +155,14 @@ class Table:
         kept = [f for f in self._version.folders if f.partition("/")[2] not in replaced]
         self._commit(schema=schema, folders=kept + written)
 
-    def mark(self, step: Step) -> None:
+    def mark(self, step: Step, **notes: object) -> None:
         """Record a completed step without adding rows."""
         if not self.has(step):
-            self._commit(step, schema=self.schema.jsonValue())
+            self._commit(step, notes, schema=self._widened(StructType()))
 
-    def compact(self) -> None:
-        """Rewrite the many small files of a long-running writer as few large ones."""
-        self.replace(self.read().hint("rebalance"), **self.notes)
+    def compact(self, sort_by: str | None = None) -> None:
+        """Rewrite the table as few large files, sorted if streams look rows up by a column."""
+        self.replace(_laid_out(self.read(), [sort_by] if sort_by else self._version.key), **self.notes)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which can go once no reader is on an old version."""
@@ -171,21 +174,36 @@ class Table:
             if name.startswith(_WRITE_COLUMN) and name < first_open_write and name not in in_use
         ]
 
+    def _merge_recent(self) -> None:
+        """Fold the newest writes into one, as far back as the first that outweighs them all.
+
+        So a row is rewritten only as often as its write can double in size.
+        """
+        sizes, older = self._version.write_bytes, sorted(self._writes())
+        recent = [older.pop(), older.pop()]
+        while older and sizes[older[-1]] <= sum(map(sizes.get, recent)):
+            recent.append(older.pop())
+        folded = [f for f in self._version.folders if _write_of(f) in recent]
+        read = self._read_newest if self._version.key else self._scan
+        rows = _laid_out(read(self.schema, folded).select(*self.schema.names), self._version.key)
+        kept = [f for f in self._version.folders if _write_of(f) in older]
+        self._commit(notes=self.notes, folders=kept + self._put(rows))
+
     def _read(self, schema: StructType) -> DataFrame:
         version = self._version
         if version.key and len(self._writes()) > 1:
-            return self._read_newest(schema)
+            return self._read_newest(schema, version.folders)
         parts = [self._scan(schema, version.folders)] if version.folders else []
         if version.adopted:
             parts.append(self.spark.read.schema(schema).parquet(*version.adopted))
         parts = [part.select(*schema.names) for part in parts]
         return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema)
 
-    def _read_newest(self, schema: StructType) -> DataFrame:
+    def _read_newest(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         """Only the changes are ranked, so the large first write need not be shuffled."""
-        key, first = list(self._version.key), min(self._writes())
-        rows = self._scan(schema, self._version.folders)
-        is_change = F.col(_WRITE_COLUMN) != first
+        key, first = list(self._version.key), min(map(_write_of, folders))
+        rows = self._scan(schema, folders)
+        is_change = F.col(_WRITE_COLUMN) != first.partition("=")[2]
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE_COLUMN)))
         changes = rows.where(is_change).withColumn("_age", age).where("_age = 1").drop("_age")
         changed = rows.where(is_change).select(F.struct(*key).alias("_key"))
@@ -199,7 +217,7 @@ class Table:
         return reader.option("basePath", self.path).parquet(*paths)
 
     def _writes(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self._version.folders}
+        return set(map(_write_of, self._version.folders))
 
     def _widened(self, columns: StructType) -> dict:
         """The schema with any new ``columns`` added. Every change starts here."""
@@ -221,12 +239,21 @@ class Table:
     def _put(self, rows: DataFrame) -> list[str]:
         name = f"{_WRITE_COLUMN}={self._version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         target, partition = self._root / name, self._version.partition_by
-        if not partition:
+        if partition:
+            # Rebalancing gives few files per partition, yet splits a large one over many tasks.
+            rows.hint("rebalance", partition).write.partitionBy(partition).parquet(target.uri)
+            folders = [f"{name}/{f}" for f in target.names() if f.startswith(f"{partition}=")]
+        else:
             rows.write.parquet(target.uri)
-            return [name]
-        # Rebalancing gives few files per partition, yet splits a large one over many tasks.
-        rows.hint("rebalance", partition).write.partitionBy(partition).parquet(target.uri)
-        return [f"{name}/{child}" for child in target.names() if child.startswith(f"{partition}=")]
+            folders = [name] if self._holds_rows(target, rows.schema) else []
+        if not folders:
+            target.fs.delete(target.path, True)
+        return folders
+
+    def _holds_rows(self, written: Location, schema: StructType) -> bool:
+        if written.size() > _MAX_EMPTY_FILE_BYTES + _MAX_BYTES_PER_EMPTY_COLUMN * len(schema):
+            return True
+        return not self.spark.read.schema(schema).parquet(written.uri).isEmpty()
 
     def _commit(self, step: Step | None = None, notes: dict | None = None, **changes) -> None:
         progress = {step.writer: step.position} if step else {}
@@ -237,6 +264,10 @@ class Table:
             notes=notes or {},
             **changes,
         )
+        known = version.write_bytes
+        writes = set(map(_write_of, version.folders))
+        sizes = {write: known.get(write) or (self._root / write).size() for write in writes}
+        version = dataclasses.replace(version, write_bytes=sizes)
         try:
             (self._root / "_versions").create_file(
                 f"{version.number:010d}.json", json.dumps(dataclasses.asdict(version))
@@ -258,3 +289,11 @@ class Table:
             else:
                 stride //= 2
         return _Version(**json.loads(file(latest).read_text())) if latest else None
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _laid_out(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    return rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance")
