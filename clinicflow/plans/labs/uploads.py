@@ -16,6 +16,10 @@ def _key_piece(number: int) -> Column:
     return first_given(F.regexp_extract("object_key", _REPORT_KEY, number))
 
 
+def patient_in_key() -> Column:
+    return _key_piece(1)
+
+
 def is_pdf() -> Column:
     return F.startswith("file_bytes", F.lit(PDF_SIGNATURE))
 
@@ -39,7 +43,7 @@ def current_uploads(uploads: DataFrame, *carried: str) -> DataFrame:
 
 def check_uploads(current: DataFrame, patients: DataFrame) -> DataFrame:
     """Add the patient and file name in each key, and the ``outcome``: attached, or why not."""
-    named = current.withColumns({"patient_id": _key_piece(1), "file_name": _key_piece(2)})
+    named = current.withColumns({"patient_id": patient_in_key(), "file_name": _key_piece(2)})
     known = patients.select(F.col("id").alias("patient_id"), F.lit(True).alias("_is_known"))
     problems = {
         "bad_path": F.col("patient_id").isNull(),

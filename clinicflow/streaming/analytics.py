@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clinicflow.functions.numbers import floor_div
 from clinicflow.operators.anchored import STATE_COLUMNS, closing_state
+from clinicflow.operators.joins import among
 from clinicflow.operators.ordered import Ordering
 from clinicflow.plans.bookings import events, metrics, trends
 from clinicflow.plans.bookings.audits import MAX_DISORDER_MS
 from clinicflow.scratch import cached
+from clinicflow.sources.schemas import no_rows
 from clinicflow.sources.tables import Step, Table
 from clinicflow.sources.topics import Start, Topic
 from clinicflow.streaming.job import Job
 
+_MINUTE_MS = 60_000
+_MINUTE_COUNTS = "window_start timestamp, window_end timestamp, bookings bigint"
 _DOCTOR_METRICS = (
     "msg_offset bigint, doctor_id string, total_events bigint, window_count bigint, "
     "window_start_ms bigint, avg_per_hour double"
@@ -45,19 +50,28 @@ def start_booking_metrics(
     """
 
     def publish(batch: DataFrame, step: Step) -> None:
-        state = job.table("counters").ensure(STATE_COLUMNS)
+        state = job.table("counters")
         if state.has(step):
             return
-        carried = state.read()
+        carried = _noted_counters(state)
         with cached(batch):
             job.quarantine().append(events.set_aside(batch), step)
             rows = metrics.with_metrics(_counted(batch), Ordering(batch, ["msg_offset"]), carried)
         results.publish(metrics.metric_messages(rows), step)
-        state.replace(closing_state(rows.select(*carried.columns).union(carried)), step)
+        closing = closing_state(rows.select(*carried.columns).union(carried)).first()
+        state.mark(step, **(closing.asDict() if closing else {}))
 
     return job.start(_judged(bookings.stream(job.folder, start)), publish)
 
 
+def _noted_counters(state: Table) -> DataFrame:
+    """The counters that the last batch noted, or else stored; no row before the first event."""
+    if state.notes:
+        counters = {name: F.lit(value).cast("bigint") for name, value in state.notes.items()}
+        return state.spark.sql("VALUES (0)").withColumns(counters).select(*counters)
+    return state.read() if state.exists and state.schema else no_rows(state.spark, STATE_COLUMNS)
+
+
 def start_doctor_metrics(
     bookings: Topic, table_path: str, job: Job, start: Start = "earliest"
 ) -> StreamingQuery:
@@ -72,7 +86,8 @@ def start_doctor_metrics(
         with cached(batch):
             job.quarantine().append(events.set_aside(batch), step)
             counted = _counted(batch)
-            carried = state.read().join(counted.select(*keys).distinct(), keys, "left_semi")
+            known = state.read().where(among(counted, "doctor_id"))
+            carried = known.join(counted.select(*keys).distinct(), keys, "left_semi")
             rows = metrics.with_metrics(counted, Ordering(counted, ["msg_offset"], keys), carried)
         Table(job.spark, table_path).append(rows.select(*columns), step)
         state.append(closing_state(rows, keys), step)
@@ -104,13 +119,31 @@ def start_sliding_rate(
 
 
 def start_final_minute_counts(
-    bookings: Topic, folder: str, job: Job, max_disorder_ms: int = MAX_DISORDER_MS
+    bookings: Topic, table_path: str, job: Job, max_disorder_ms: int = MAX_DISORDER_MS
 ) -> StreamingQuery:
     """Append each minute's count once, when the declared bound on disorder says it is complete.
 
-    This suits readers that cannot take corrections, and needs constant state. The price is that a
-    message behind the watermark is not counted; `start_minute_counts` counts them all.
+    This suits readers that cannot take corrections, and keeps only the open minutes. A message for
+    a minute that has closed goes to the quarantine as ``late``, beside the invalid ones. Spark's own
+    watermark would drop it unseen. `start_minute_counts` counts them all.
     """
-    delay = f"{max_disorder_ms} milliseconds"
-    on_time = _arrivals(bookings, job).withWatermark("arrival_ts", delay)
-    return job.writer(trends.count_per_window(on_time, "1 minute")).format("parquet").start(folder)
+    Table(job.spark, table_path).ensure(_MINUTE_COUNTS)
+
+    def close_minutes(batch: DataFrame, step: Step) -> None:
+        state = job.table("open-minutes").ensure(_MINUTE_COUNTS)
+        if state.has(step):
+            return
+        watermark = F.lit(state.notes.get("watermark_ms")).cast("bigint")
+        arrival = F.unix_millis("arrival_ts")
+        is_late = (floor_div(arrival, _MINUTE_MS) + 1) * _MINUTE_MS <= watermark
+        with cached(batch.withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))) as judged:
+            job.quarantine().append(events.set_aside(judged), step)
+            on_time = _counted(judged)
+            reached = on_time.agg(F.greatest(F.max(arrival) - max_disorder_ms, watermark)).first()[0]
+            so_far = trends.count_per_window(on_time, "1 minute").union(state.read())
+            counts = so_far.groupBy("window_start", "window_end").agg(F.sum("bookings").alias("bookings"))
+            is_closed = F.unix_millis("window_end") <= F.lit(reached)
+            Table(job.spark, table_path).append(counts.where(is_closed), step)
+            state.replace(counts.where(~is_closed), step, watermark_ms=reached)
+
+    return job.start(_judged(bookings.stream(job.folder)), close_minutes)

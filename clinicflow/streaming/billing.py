@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicflow.functions.numbers import money_sum
-from clinicflow.operators.joins import lookup
+from clinicflow.operators.joins import among, lookup
 from clinicflow.plans.billing import documents, drafts, upkeep
 from clinicflow.scratch import cached, stage
 from clinicflow.sources.documents import DocumentStore
@@ -52,6 +52,7 @@ def _skip_billed(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Give a reason to every draft but the first of each appointment that has no invoice."""
     key = ["appointment_id"]
     firsts = drafts.accepted(batch).groupBy(*key).agg(F.min("msg_offset").alias("msg_offset"))
+    stored = stored.where(among(firsts, "appointment_id"))
     # Probing the table with the batch, not the reverse, spares the table a shuffle per batch.
     billed = lookup(stored, firsts, key, spread_by=["id"], how="left_semi").select(*key).distinct()
     due = firsts.join(billed, key, "left_anti").select("msg_offset", F.lit(True).alias("_is_due"))
@@ -70,7 +71,7 @@ def start_live_totals(
     opening = job.table("opening")
     if not opening.exists:
         status_class = drafts.status_class().alias("status_class")
-        opening.replace(invoices.select("id", status_class, "amount"))
+        opening.replace(invoices.select("id", status_class, "amount").orderBy("id"))
     classed = opening.read()
     totals = Table(job.spark, totals_path)
     if not totals.exists:
@@ -82,9 +83,10 @@ def start_live_totals(
         settled = job.table("settled").ensure("id bigint")
         if settled.has(step):
             return
-        paid = batch.select(F.col("invoice_id").alias("id")).distinct()
-        again = settled.read().join(paid, "id", "left_semi")
-        unpaid = classed.where(F.col("status_class") != drafts.PAID)
+        paid = stage(batch.select(F.col("invoice_id").alias("id")).dropna().distinct())
+        is_near = among(paid, "id")
+        again = settled.read().where(is_near).join(paid, "id", "left_semi")
+        unpaid = classed.where(is_near & (F.col("status_class") != drafts.PAID))
         with cached(unpaid.join(paid, "id", "left_semi").join(again, "id", "left_anti")) as moving:
             current = Table(job.spark, totals_path)
             leaving = moving.select("status_class", F.lit(-1), -F.col("amount"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from clinicflow.functions import json_fields
 from clinicflow.functions.numbers import or_zero
 from clinicflow.functions.text import first_given, is_given
 from clinicflow.operators import frequent, ordered
+from clinicflow.operators.joins import among
 from clinicflow.plans.bookings.events import created_messages
 from clinicflow.plans.dashboard import figures
 from clinicflow.scratch import cached, stage
@@ -50,7 +51,8 @@ def start_updates(bookings: Topic, results: Topic, job: Job) -> StreamingQuery:
     """Publish the number of bookings and the leading doctor after every created event.
 
     Counts only rise, so the leader at any point holds the best count that any message has reached
-    so far. That turns a sequential race into two parallel scans. Ties go to the lowest id.
+    so far. That turns a sequential race into two parallel scans. Ties go to the lowest id. A batch
+    needs only the total and leader before it, and the counts of its own doctors.
     """
 
     def publish(batch: DataFrame, step: Step) -> None:
@@ -59,15 +61,14 @@ def start_updates(bookings: Topic, results: Topic, job: Job) -> StreamingQuery:
             return
         with cached(batch):
             # Each doctor's count so far goes in as one row, whose null offset sorts first.
-            rows = batch.unionByName(state.read(), allowMissingColumns=True)
+            known = state.read().where(among(batch, "doctor_id"))
+            rows = batch.unionByName(known, allowMissingColumns=True)
             per_doctor = ordered.Ordering(batch, ["msg_offset"], ["doctor_id"])
-            counted = stage(per_doctor.scan(rows, reached=ordered.total("bookings")))
-        standing = F.struct((-F.col("reached")).alias("deficit"), "doctor_id")
-        standings = ordered.scan(
-            counted,
-            ["msg_offset", "doctor_id"],
-            total=ordered.total("bookings"),
-            leader=ordered.lowest(F.when(F.col("doctor_id").isNotNull(), standing)),
+            reached = per_doctor.scan(rows, reached=ordered.total("bookings"))
+            counted = stage(reached.where("msg_offset IS NOT NULL"))
+        with_earlier = counted.unionByName(_standing_so_far(state), allowMissingColumns=True)
+        standings = ordered.Ordering(counted, ["msg_offset"]).scan(
+            with_earlier, total=ordered.total("bookings"), leader=ordered.lowest(_standing())
         )
         payload = json_fields.json_object(
             type=F.lit(figures.UPDATE_TYPE),
@@ -85,8 +86,8 @@ def start_updates(bookings: Topic, results: Topic, job: Job) -> StreamingQuery:
                 ),
                 step,
             )
-        changed = counted.where("msg_offset IS NOT NULL").groupBy("doctor_id")
-        state.append(changed.agg(F.max("reached").alias("bookings")), step)
+        changed = counted.groupBy("doctor_id").agg(F.max("reached").alias("bookings"))
+        state.append(changed, step, standing=list(_overall(with_earlier).first()))
 
     created = created_messages(bookings.stream(job.folder)).select(
         "msg_offset",
@@ -97,6 +98,27 @@ def start_updates(bookings: Topic, results: Topic, job: Job) -> StreamingQuery:
     return job.start(created, publish)
 
 
+def _standing() -> Column:
+    """Sorts the leader first. Bookings without a doctor do not compete."""
+    standing = F.struct((-F.col("reached")).alias("deficit"), "doctor_id")
+    return F.when(F.col("doctor_id").isNotNull(), standing)
+
+
+def _overall(counts: DataFrame) -> DataFrame:
+    """One row with all ``bookings``, the leading ``doctor_id`` and the count that they ``reached``."""
+    best = counts.agg(F.sum("bookings").alias("bookings"), F.min(_standing()).alias("leader"))
+    return best.select("bookings", "leader.doctor_id", (-F.col("leader.deficit")).alias("reached"))
+
+
+def _standing_so_far(state: Table) -> DataFrame:
+    """`_overall` of the stored counts, as the last batch noted it if it did."""
+    overall = _overall(state.read().withColumn("reached", F.col("bookings")))
+    if "standing" not in state.notes:
+        return overall
+    noted = zip(state.notes["standing"], overall.dtypes)
+    return state.spark.range(1).select([F.lit(v).cast(kind).alias(name) for v, (name, kind) in noted])
+
+
 def sent_updates(job: Job) -> DataFrame:
     """What `start_updates` has published, with the leader's count that the messages omit."""
     columns = (

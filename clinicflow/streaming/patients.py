@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicflow.functions import json_fields
-from clinicflow.operators.joins import lookup
+from clinicflow.operators.joins import among, lookup
 from clinicflow.plans.bookings.events import created_messages
-from clinicflow.plans.labs.uploads import check_uploads, current_uploads
+from clinicflow.plans.labs.uploads import check_uploads, current_uploads, patient_in_key
 from clinicflow.scratch import cached, stage
+from clinicflow.session import setting
 from clinicflow.sources.tables import Step, Table
 from clinicflow.sources.topics import Topic
 from clinicflow.streaming.job import Job
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ENRICHED = (
     "msg_offset bigint, patient_id string, doctor_id string, known_patient boolean, "
     "patient_name string, gender string, patient_condition string"
@@ -39,7 +42,8 @@ def start_booking_enrichment(
         patients = Table(job.spark, patients_path).read().withColumnRenamed("id", "patient_id")
         with cached(batch):
             # Parse only the documents that this batch needs, and each of them once.
-            needed = patients.join(batch.select("patient_id").distinct(), "patient_id", "left_semi")
+            wanted = batch.select("patient_id").distinct()
+            needed = patients.where(among(wanted, "patient_id")).join(wanted, "patient_id", "semi")
             details = json_fields.with_object(needed, "doc").select(
                 "patient_id",
                 F.lit(True).alias("known_patient"),
@@ -66,15 +70,19 @@ def start_lab_ingest(
     Table(job.spark, attachments_path, key=["patient_id", "file_name"]).ensure(_ATTACHMENTS)
 
     def upsert(changed: DataFrame, _: Step) -> None:
-        patients = Table(job.spark, patients_path).read()
-        with cached(check_uploads(stage(changed), patients)) as reports:
+        changed = stage(changed)
+        is_named = among(changed.select(patient_in_key().alias("id")), "id")
+        patients = Table(job.spark, patients_path).read().where(is_named)
+        with cached(check_uploads(changed, patients)) as reports:
             Table(job.spark, reports_path).append(reports)
             filed = reports.where("patient_id IS NOT NULL")
             attachments = Table(job.spark, attachments_path)
             listed = filed.withColumn("is_attached", F.col("outcome") == "attached")
             attachments.append(listed.select(*attachments.schema.names))
 
-    return job.start(current_uploads(uploads), upsert, "update")
+    # Any key may be uploaded again, so the state never shrinks and must not live on the heap.
+    with setting(uploads.sparkSession, _STATE_STORE, _ON_DISK):
+        return job.start(current_uploads(uploads), upsert, "update")
 
 
 def attached_reports(attachments: Table) -> DataFrame:

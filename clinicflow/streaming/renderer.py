@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinicflow.operators.joins import lookup
+from clinicflow.operators.joins import among, lookup
 from clinicflow.plans.billing.replies import pair_replies
 from clinicflow.plans.bookings.events import created_messages
 from clinicflow.scratch import cached
@@ -38,9 +38,7 @@ def start_timeout_watch(
             return
         with cached(batch):
             touched = batch.select("msg_offset").distinct()
-            # The lower bound lets Parquet skip the files of all older batches.
-            lowest = batch.agg(F.min("msg_offset")).first()[0]
-            recent = seen.read().where(F.col("msg_offset") >= F.lit(lowest))
+            recent = seen.read().where(among(touched, "msg_offset"))
             earlier = lookup(recent, touched, ["msg_offset"], ["reply_id"], how="left_semi")
             Table(job.spark, table_path).append(paired(batch.unionByName(earlier)), step)
             seen.append(batch, step)
