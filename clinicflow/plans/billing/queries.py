@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinicflow.plans.billing import audits, documents, drafts, replies, reports, upkeep
-from clinicflow.plans.workbench import new_document_store, table_from_export
+from clinicflow.plans.billing import audits, documents, drafts, replies, reports, store_checks, upkeep
+from clinicflow.plans.workbench import new_document_store, new_table, table_from_export
 from clinicflow.sources.exports import read_export, read_exports
 
 DEFAULT_AS_OF = date(2024, 5, 1)
+DEFAULT_LOAD_TIME = datetime(2024, 7, 1, tzinfo=UTC)
+# Where the exported document store is served.
+ARCHIVE_URL = "https://archive-store.example/"
 
 
 def invoice_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,36 @@ def missing_document_backfill(
     return documents.backfill_documents(invoices, new_document_store(spark), as_of)
 
 
+def invoice_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link and each unlinked PDF, and whether the document shows what was billed."""
+    uploads, invoices = read_exports(spark, data_dir, "invoice_documents", "invoices")
+    return store_checks.audit_documents(uploads, invoices, ARCHIVE_URL)
+
+
+def stale_document_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Restore the exported store, and render again the PDFs that call a paid invoice pending."""
+    uploads, invoices = read_exports(spark, data_dir, "invoice_documents", "invoices")
+    store = new_document_store(spark, ARCHIVE_URL)
+    store.upload(store_checks.current_documents(uploads))
+    return store_checks.refresh_stale(invoices, store, new_table(spark, "unreadable"), as_of)
+
+
+def invoice_table_load(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Load the exported invoices, then the drafted ones, into a new table; one row per row offered."""
+    invoices, refused = new_table(spark, "invoices"), new_table(spark, "refused")
+    exported = read_export(spark, data_dir, "invoices")
+    upkeep.load_invoices(invoices, exported, "id", "export", loaded_at, refused)
+    drafted = invoice_drafts(spark, data_dir)
+    upkeep.load_invoices(invoices, drafted, "msg_offset", "draft", loaded_at, refused)
+    fate = ["origin", "origin_key", "outcome"]
+    stored = invoices.read().withColumn("outcome", F.lit("stored")).select(*fate, *exported.columns)
+    return stored.unionByName(refused.read().select(*fate), allowMissingColumns=True)
+
+
 def pay_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice table after all payments are applied."""
     invoices = table_from_export(spark, data_dir, "invoices")

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import times
-from clinicflow.functions.numbers import MONEY, exact_id
+from clinicflow.functions.numbers import exact_id
 from clinicflow.functions.text import is_given
 from clinicflow.operators import ordered, serials
 from clinicflow.operators.joins import lookup
 from clinicflow.plans.billing.drafts import OVERDUE, PAID, PENDING, constraint_violation
+from clinicflow.scratch import cached
 from clinicflow.sources import schemas
 from clinicflow.sources.tables import Step, Table
 
@@ -23,18 +24,46 @@ def prepare_table(invoices: Table) -> Table:
 
 
 def enforce_constraints(rows: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
-    """Split invoice rows from elsewhere into storable ones and rejected ones with a ``reason``.
+    """Split invoice rows from elsewhere into storable ones and refused ones.
 
-    Amounts are brought to the table's precision, and a missing ``created_at`` becomes ``now``.
+    Values are brought to the table's types. Of the columns not offered, ``created_at`` becomes
+    ``now`` and the others null. A refused row has its kind of ``outcome`` and the exact ``reason``.
     """
-    normalised = rows.withColumns(
+    given = {"created_at": F.lit(now), **{name: F.col(name) for name in rows.columns}}
+    complete = rows.withColumns(
         {
-            "amount": F.col("amount").try_cast(MONEY),
-            "created_at": F.coalesce("created_at", F.lit(now)),
+            column.name: given.get(column.name, F.lit(None)).try_cast(column.dataType)
+            for column in schemas.as_struct(schemas.INVOICES)
         }
     )
-    judged = normalised.withColumn("reason", constraint_violation())
-    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+    judged = complete.withColumn("reason", constraint_violation())
+    lacks_value = F.isnull("appointment_id") | F.isnull("amount") | F.isnull("status")
+    outcome = F.when(lacks_value, "null_value").otherwise("too_long")
+    refused = judged.where("reason IS NOT NULL").withColumn("outcome", outcome)
+    return judged.where("reason IS NULL").drop("reason"), refused
+
+
+def load_invoices(
+    invoices: Table, rows: DataFrame, key: str, origin: str, loaded_at: datetime, refused: Table
+) -> None:
+    """Bulk-load rows that have any of the invoice columns, under `enforce_constraints`.
+
+    Every row, stored or ``refused``, records the load's name ``origin`` and its unique, numeric
+    ``key`` as ``origin_key``. If no ids are offered, stored rows take the next ones in key order. A
+    load that is repeated under the same name stores nothing again.
+    """
+    step = Step(f"load-{origin}", 0)
+    if prepare_table(invoices).has(step):
+        return
+    offered = [name for name in schemas.as_struct(schemas.INVOICES).names if name in rows.columns]
+    traced = F.lit(origin).alias("origin"), F.col(key).cast("bigint").alias("origin_key")
+    with cached(rows.select(*offered, *traced)) as load:
+        storable, turned_down = enforce_constraints(load, loaded_at)
+        if "id" not in offered:
+            next_ids = ordered.position(after=serials.last_id(invoices))
+            storable = ordered.scan(storable.drop("id"), ["origin_key"], id=next_ids)
+        refused.append(turned_down, step)
+        invoices.append(storable, step)
 
 
 def insert_invoices(invoices: Table, drafts: DataFrame, step: Step) -> None:

@@ -26,5 +26,5 @@ def new_topic(spark: SparkSession, label: str) -> FileTopic:
     return FileTopic(spark, new_folder(spark, label))
 
 
-def new_document_store(spark: SparkSession) -> DocumentStore:
-    return DocumentStore(spark, new_folder(spark, "documents"), DOCUMENT_BASE_URL)
+def new_document_store(spark: SparkSession, base_url: str = DOCUMENT_BASE_URL) -> DocumentStore:
+    return DocumentStore(spark, new_folder(spark, "documents"), base_url)

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import os
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.functions.pdf import page_title, text_page
+from clinicflow.functions.pdf import PDF_CONTENT_TYPE, page_title, text_page
 from clinicflow.session import ship_with_tasks
 from clinicflow.sources.locations import Location
+from clinicflow.sources.task_files import open_file_system
 
 ship_with_tasks(__name__)
 
 _MAX_NAME_BYTES = 255
 _REQUESTS_IN_FLIGHT = 16
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class DocumentStore:
         """Render each row's ``lines`` at the ``(x, y, size)`` places and store them under its key.
 
         Keys must be distinct. The bytes depend only on the row, so a retried task is harmless.
+        A document appears whole or not at all, and carries its content type.
         """
         root = Location(self.spark, self.path).uri
 
@@ -55,6 +60,31 @@ class DocumentStore:
         written = pages.select("object_key", "lines").mapInArrow(write_files, "written bigint")
         written.write.format("noop").mode("append").save()
 
+    def upload(self, files: DataFrame) -> None:
+        """Store each row's ``file_bytes`` as they are, under its distinct ``object_key``."""
+        root = Location(self.spark, self.path).uri
+
+        def put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = _Folder(root)
+            for batch in batches:
+                folder.for_each(folder.put, *batch.to_pydict().values())
+                yield pa.record_batch({"written": [batch.num_rows]})
+
+        written = files.select("object_key", "file_bytes").mapInArrow(put_files, "written bigint")
+        written.write.format("noop").mode("append").save()
+
+    def with_files(self, rows: DataFrame) -> DataFrame:
+        """Add the ``file_bytes`` stored under each row's ``object_key``; null if there are none."""
+        root = Location(self.spark, self.path).uri
+
+        def get_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = _Folder(root)
+            for batch in batches:
+                contents = folder.for_each(folder.get, batch["object_key"].to_pylist())
+                yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
+
+        return rows.mapInArrow(get_files, f"{rows.schema.toDDL()}, file_bytes binary")
+
     def read_back(self, keys: DataFrame) -> DataFrame:
         """Open the file of each ``object_key`` and report the key and size found in it.
 
@@ -92,13 +122,8 @@ class _Folder:
     """One task's access to the store."""
 
     def __init__(self, root: str):
-        scheme, _, rest = root.partition(":")
-        self._is_local = scheme == "file"
-        if self._is_local:
-            self._files, self._path = fs.LocalFileSystem(), rest
-        else:
-            uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
-            self._files, self._path = fs.FileSystem.from_uri(uri)
+        self._is_local = root.startswith("file:")
+        self._files, self._path = open_file_system(root)
         self._sections: set[str] = set()
 
     def for_each(self, action: Callable, *columns: list) -> list:
@@ -113,8 +138,19 @@ class _Folder:
         if section not in self._sections:
             self._files.create_dir(f"{self._path}/{section}")
             self._sections.add(section)
-        with self._files.open_output_stream(f"{self._path}/{section}/{name}", None) as file:
+        target = f"{self._path}/{section}/{name}"
+        # An object appears only once it is whole. A file has to be written aside and renamed.
+        is_object = self._files.type_name in _OBJECT_STORES
+        draft = target if is_object else f"{self._path}/{section}/.draft+{uuid.uuid4().hex}"
+        metadata = {"Content-Type": PDF_CONTENT_TYPE}
+        with self._files.open_output_stream(draft, None, metadata=metadata) as file:
             file.write(content)
+        if self._is_local:
+            # Not every system has extended attributes; there the name's ending tells the type.
+            with contextlib.suppress(OSError, AttributeError):
+                os.setxattr(draft, "user.mime_type", PDF_CONTENT_TYPE.encode())
+        if not is_object:
+            self._files.move(draft, target)
 
     def get(self, key: str) -> bytes | None:
         try:

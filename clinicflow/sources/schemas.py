@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MESSAGES = "msg_offset bigint, arrival_ts timestamp, payload string"
+DELIVERIES = f"writer string, sequence_no bigint, delivery_no bigint, {MESSAGES}"
 APPOINTMENTS = "id bigint, patient_id string, doctor_id string, slot_time timestamp_ntz"
 INVOICES = (
     "id bigint, appointment_id string, amount decimal(10,2), status string, pdf_url string, "
@@ -24,11 +25,13 @@ LOG_LINES = (
 )
 PODS = "pod_uid string, container string, pod_namespace string, pod string, node string, app string"
 LAB_UPLOADS = "object_key string, uploaded_at timestamp, file_bytes binary"
+INVOICE_DOCUMENTS = "upload_id bigint, object_key string, file_bytes binary"
 
 BY_TABLE = {
     "api_requests": API_REQUESTS,
     "appointments": APPOINTMENTS,
     "booking_messages": MESSAGES,
+    "invoice_documents": INVOICE_DOCUMENTS,
     "invoices": INVOICES,
     "lab_uploads": LAB_UPLOADS,
     "log_lines": LOG_LINES,

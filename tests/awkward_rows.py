@@ -307,6 +307,7 @@ TABLES = {
     "api_requests": API_REQUESTS,
     "appointments": APPOINTMENTS,
     "booking_messages": BOOKING_MESSAGES,
+    "invoice_documents": [],
     "invoices": INVOICES,
     "lab_uploads": LAB_UPLOADS,
     "log_lines": LOG_LINES,

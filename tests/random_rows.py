@@ -80,6 +80,9 @@ class RandomClinic:
         for id_ in self._ids(self.size):
             yield id_, *map(self._or_null, (self._patient(), self._doctor(), self._time(200)))
 
+    def invoice_documents(self) -> Iterator[tuple]:
+        yield 1, "invoices/invoice_1.pdf", b""
+
     def invoices(self) -> Iterator[tuple]:
         for id_ in self._ids(self.size):
             yield (
