@@ -18,5 +18,6 @@ def lab_report_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy lab measurements into the patients' documents; one row per measurement found."""
     measurements = new_table(spark, "lab-results")
     patients = table_from_export(spark, data_dir, "patients")
-    results.record_results(read_export(spark, data_dir, "lab_uploads"), patients, measurements)
+    reports = read_export(spark, data_dir, "lab_uploads")
+    results.record_results(reports, patients, measurements, new_table(spark, "unread"))
     return measurements.read()

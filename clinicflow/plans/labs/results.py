@@ -2,81 +2,99 @@
 
 from __future__ import annotations
 
-import re
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions import json_fields
-from clinicflow.functions.pdf import shown_lines
+from clinicflow.functions import json_fields, pdf
+from clinicflow.functions.text import first_given
 from clinicflow.plans.labs import uploads as lab_uploads
 from clinicflow.scratch import scope, stage
-from clinicflow.session import ship_with_tasks
 from clinicflow.sources.tables import Table
 
-ship_with_tasks(__name__)
-
 RESULTS_FIELD = "labResults"
 
-# A report's heading, "blood panel 17", and its measurements, "marker A: 7.5" or "iron: 9 umol/L".
-_HEADING = re.compile(r"\s*(\S.*?) panel\b", re.IGNORECASE)
-_MEASUREMENT = re.compile(r"([^:]+): *([+-]?[0-9]+(?:\.[0-9]+)?)(?: +([^\s0-9]\S*))? *")
-_REPORT = "panel string, measurements array<struct<marker:string, value:double, unit:string>>"
+# A report's heading, "blood panel 17"; a result, "HIV: positive"; and the comparator, number, unit
+# and remark of a measured one, as in "<0.01 ng/mL LOW".
+_HEADING = r"(?i)\A\s*(\S.*?) panel\b"
+_RESULT = r"(?s)\A\s*([^:]*[^:\s])\s*:\s*(.*\S)"
+_MEASURED = r"(?s)\A([<>]=?|)\s*([+-]?[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?)(?:\s+(\S+)\s*(.*))?\z"
+_REPORT = ("patient_id", "object_key", "uploaded_at")
 
 
-def _read_reports(files: pa.Array) -> pa.Array:
-    measurement = pa.struct({"marker": pa.string(), "value": pa.float64(), "unit": pa.string()})
-    report = pa.struct({"panel": pa.string(), "measurements": pa.list_(measurement)})
-    return pa.array([_read_report(content.as_py() or b"") for content in files], report)
+def read_reports(uploads: DataFrame, patients: DataFrame) -> DataFrame:
+    """The current upload of each report with its ``outcome``, text ``lines`` and any ``flaw``.
 
+    Files are parsed where they are read, so that their bytes are never shuffled.
+    """
+    content = F.col("file_bytes")
+    parsed = uploads.withColumns(
+        {"lines": pdf.lines_of(F.when(lab_uploads.is_pdf(), content)), "flaw": pdf.flaw_of(content)}
+    )
+    current = stage(lab_uploads.current_uploads(parsed, "lines", "flaw"))
+    return lab_uploads.check_uploads(current, patients)
 
-def _read_report(content: bytes) -> tuple[str, list[tuple[str, float, str | None]]]:
-    panel, measurements = None, []
-    for line in shown_lines(content):
-        if match := _MEASUREMENT.fullmatch(line):
-            measurements.append((match[1].strip(), float(match[2]), match[3]))
-        elif panel is None and (match := _HEADING.match(line)):
-            panel = match[1].lower()
-    return panel or "other", measurements
 
+def extract_results(reports: DataFrame) -> DataFrame:
+    """One row per ``marker: raw_value`` line of the attached reports, taken apart if it is a number."""
+    headings = F.filter("lines", lambda line: line.rlike(_HEADING) & ~line.rlike(_RESULT))
+    panel = F.coalesce(F.lower(F.regexp_extract(F.get(headings, 0), _HEADING, 1)), F.lit("other"))
+    results = F.posexplode(F.filter("lines", lambda line: line.rlike(_RESULT))).alias("at", "line")
+    comparator, number, unit, remark = (
+        first_given(F.regexp_extract("raw_value", _MEASURED, group)) for group in range(1, 5)
+    )
+    return (
+        reports.where("outcome = 'attached'")
+        .withColumn("panel", panel)
+        .select(*_REPORT, "panel", results)
+        .withColumn("raw_value", F.regexp_extract("line", _RESULT, 2))
+        .select(
+            *_REPORT,
+            "panel",
+            (F.col("at") + 1).alias("result_no"),
+            F.regexp_extract("line", _RESULT, 1).alias("marker"),
+            number.try_cast("double").alias("value"),
+            unit.alias("unit"),
+            comparator.alias("comparator"),
+            remark.alias("remark"),
+            "raw_value",
+        )
+    )
 
-def extract_results(uploads: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per measurement in the current upload of each attached report.
 
-    Files are parsed where they are read, so that their bytes are never shuffled.
-    """
-    read_reports = F.arrow_udf(_read_reports, _REPORT)
-    pdf_bytes = F.when(lab_uploads.is_pdf(), F.col("file_bytes"))
-    parsed = uploads.withColumn("report", read_reports(pdf_bytes))
-    current = stage(lab_uploads.current_uploads(parsed, "report"))
-    attached = lab_uploads.check_uploads(current, patients).where("outcome = 'attached'")
-    return attached.select("*", F.posexplode("report.measurements").alias("at", "result")).select(
-        "patient_id",
-        "object_key",
-        "uploaded_at",
-        "report.panel",
-        (F.col("at") + 1).alias("result_no"),
-        "result.*",
+def unread_parts(reports: DataFrame) -> DataFrame:
+    """With a ``reason``: reports that are unattached, cut or without text, and each unread ``line``."""
+    is_attached = F.col("outcome") == "attached"
+    no_text = F.when(F.size("lines") == 0, "no_text")
+    reason = F.coalesce(F.when(~is_attached, F.col("outcome")), "flaw", no_text)
+    whole = reports.select(*_REPORT, reason.alias("reason")).where("reason IS NOT NULL")
+    line = F.col("line")
+    lines = (
+        reports.where(is_attached)
+        .select(*_REPORT, F.lit("unread_line").alias("reason"), F.explode("lines").alias("line"))
+        .where(line.rlike(r"\S") & ~line.rlike(_RESULT) & ~line.rlike(_HEADING))
     )
+    return whole.unionByName(lines, allowMissingColumns=True)
 
 
-def record_results(uploads: DataFrame, patients: Table, results: Table) -> None:
+def record_results(uploads: DataFrame, patients: Table, results: Table, unread: Table) -> None:
     """Store all measurements in ``results``, and the latest ones in the patients' documents.
 
     A document gets one entry per panel and marker under `RESULTS_FIELD`, so it does not grow with
-    the number of reports. Its other fields keep their values.
+    the number of reports. Its other fields keep their values. What gave no result is in ``unread``.
     """
     stored = patients.read()
     with scope():
-        results.replace(extract_results(uploads, stored))
+        reports = stage(read_reports(uploads, stored))
+        results.replace(extract_results(reports))
+        unread.replace(unread_parts(reports))
 
-    reading = F.struct("uploaded_at", "object_key", "result_no", "value", "unit")
+    reading = F.struct("uploaded_at", "object_key", "result_no", "value", "unit", "raw_value")
     entry = F.struct(
         "panel",
         "marker",
         "latest.value",
         "latest.unit",
+        F.col("latest.raw_value").alias("text"),
         F.col("latest.object_key").alias("report"),
         F.unix_millis("latest.uploaded_at").alias("uploadedAt"),
     )
