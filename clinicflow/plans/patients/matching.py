@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json_fields
@@ -26,18 +26,46 @@ def similar_pairs(patients: DataFrame) -> DataFrame:
     return pairs_within_one_edit(records.where(F.col("block").isNotNull() & is_given("text")))
 
 
+def _contacts() -> Column:
+    """One row per kind of contact of a parsed document; null where it has none."""
+    contacts = [
+        F.concat(F.lit(f"{kind}:"), first_given(folded(json_fields.string(kind))))
+        for kind in CONTACT_FIELDS
+    ]
+    return F.explode(F.array(*contacts))
+
+
+def same_person(patients: DataFrame) -> DataFrame:
+    """``node, component``: records joined by `similar_pairs` that also share a phone or email.
+
+    Records that agree in age, contact and name are linked to the lowest of them, and only those
+    are compared by spelling, so many copies of one record make no more links than copies.
+    """
+    records = stage(
+        json_fields.with_object(patients, "doc")
+        .select(
+            "id",
+            (json_fields.number("age") + 0.0).alias("age"),
+            first_given(folded(json_fields.string("name"))).alias("text"),
+            _contacts().alias("contact"),
+        )
+        .dropna()
+        .select("id", F.concat_ws(" ", "age", "contact").alias("block"), "text")
+    )
+    lowest = stage(records.groupBy("block", "text").agg(F.min("id").alias("lowest")))
+    equal = lookup(records, lowest, ["block", "text"], spread_by=["id"]).select("id", "lowest")
+    similar = pairs_within_one_edit(lowest.withColumnRenamed("lowest", "id")).drop("edits")
+    return connected_components(equal.union(similar).toDF("a", "b"))
+
+
 def master_index(patients: DataFrame) -> DataFrame:
     """Group patients who share a phone or an email, directly or through others.
 
     Everyone with a contact is linked to its lowest holder only, never pair by pair, so a widely
     shared desk phone costs one link per patient. ``master_id`` is the lowest id of the group.
     """
-    contacts = [
-        F.concat(F.lit(f"{kind}:"), first_given(folded(json_fields.string(kind))))
-        for kind in CONTACT_FIELDS
-    ]
     parsed = json_fields.with_object(patients, "doc")
-    held = parsed.select("id", F.explode(F.array(*contacts)).alias("contact"))
+    held = parsed.select("id", _contacts().alias("contact"))
     held = stage(held.where("contact IS NOT NULL"))
     shared = (
         held.groupBy("contact")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans.patients import care, directory, matching, records
+from clinicflow.plans.patients import care, directory, matching, merging, records
 from clinicflow.plans.workbench import new_table, table_from_export
 from clinicflow.sources.exports import read_export, read_exports
 
@@ -18,6 +18,14 @@ def patient_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patient_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the records of one person; each earlier record with its survivor and what it gave up."""
+    tables = [table_from_export(spark, data_dir, t) for t in ("patients", "appointments", "invoices")]
+    merges = new_table(spark, "merges")
+    merging.merge_patients(*tables, merges)
+    return merging.merge_report(read_export(spark, data_dir, "patients"), merges.read())
+
+
 def patient_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every patient document, with the requests that opened and closed it."""
     history = new_table(spark, "history")
