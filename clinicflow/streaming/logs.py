@@ -14,7 +14,6 @@ from clinicflow.plans.logs import entries, reports
 from clinicflow.plans.logs.entries import CONTAINER, MAX_AGE
 from clinicflow.scratch import cached, stage
 from clinicflow.sources import schemas
-from clinicflow.sources.drop_folders import stream_log_files
 from clinicflow.sources.exports import stream_parquet
 from clinicflow.sources.tables import Step, Table
 from clinicflow.streaming.job import Job
@@ -30,12 +29,11 @@ def start_log_ingest(
     store_path: str,
     job: Job,
     max_age: timedelta = MAX_AGE,
-    raw_files: bool = False,
 ) -> StreamingQuery:
     """Append the labelled entries of known containers to a store with one folder per day.
 
-    ``log_folder`` holds collected lines as Parquet or, with ``raw_files``, the runtime's own log
-    files. Entries older than ``max_age`` when first read go to the job's quarantine.
+    ``log_folder`` holds collected lines as Parquet, such as `collect_logs` delivers. Entries
+    older than ``max_age`` when first read go to the job's quarantine.
     """
     Table(job.spark, store_path, partition_by="log_date").ensure(entries.STORE_COLUMNS)
 
@@ -44,7 +42,7 @@ def start_log_ingest(
         job.quarantine().append(too_old, step)
         Table(job.spark, store_path).append(entries.as_stored(labelled), step)
 
-    return _follow_entries(log_folder, raw_files, pods, max_age, job, store)
+    return _follow_entries(log_folder, pods, max_age, job, store)
 
 
 def start_error_rates(
@@ -53,7 +51,6 @@ def start_error_rates(
     table_path: str,
     job: Job,
     max_age: timedelta = MAX_AGE,
-    raw_files: bool = False,
 ) -> StreamingQuery:
     """Keep each app's entries, errors and error share per hour, however late entries come."""
     key, counts = ["app", "hour_start"], ["entries", "error_entries"]
@@ -67,12 +64,11 @@ def start_error_rates(
         share = F.col("error_entries") / F.col("entries")
         rates.append(summed.withColumn("error_share", share), step)
 
-    return _follow_entries(log_folder, raw_files, pods, max_age, job, add)
+    return _follow_entries(log_folder, pods, max_age, job, add)
 
 
 def _follow_entries(
     log_folder: str,
-    raw_files: bool,
     pods: DataFrame,
     max_age: timedelta,
     job: Job,
@@ -81,7 +77,8 @@ def _follow_entries(
     """Hand each batch's finished entries to ``deliver``.
 
     The state is the pieces still waiting for their end, plus one marker row per container with the
-    last line read, by which lines that the collector sends again are recognised.
+    last line read, by which lines that the collector sends again are recognised. Such a line cannot be
+    told from one that comes late, so both go to the quarantine as ``out_of_order``.
     """
 
     def assemble(batch: DataFrame, step: Step) -> None:
@@ -92,11 +89,13 @@ def _follow_entries(
         markers = state.read().where("is_partial IS NULL").select(*CONTAINER, "line_no")
         with cached(batch):
             last_read = markers.withColumnRenamed("line_no", "_last_read")
-            fresh = (
-                lookup(batch, last_read, CONTAINER, spread_by=["line_no"])
-                .where("_last_read IS NULL OR line_no > _last_read")
-                .drop("_last_read")
+            placed = lookup(batch, last_read, CONTAINER, spread_by=["line_no"])
+            behind = placed.where("line_no <= _last_read").drop("_last_read")
+            job.quarantine().append(
+                behind.withColumn("reason", F.lit("out_of_order")),
+                Step(f"{step.writer}-lines", step.position),
             )
+            fresh = placed.where("_last_read IS NULL OR line_no > _last_read").drop("_last_read")
             joined = stage(entries.join_pieces(fresh.unionByName(waiting), like=batch))
         deliver(entries.finished_entries(entries.with_labels(joined, pods, joined, max_age)), step)
 
@@ -105,8 +104,5 @@ def _follow_entries(
         unfinished = joined.where("is_partial").drop("pieces")
         state.replace(unfinished.unionByName(new_markers, allowMissingColumns=True), step)
 
-    if raw_files:
-        lines = stream_log_files(job.spark, log_folder)
-    else:
-        lines = stream_parquet(job.spark, log_folder, schemas.LOG_LINES)
+    lines = stream_parquet(job.spark, log_folder, schemas.LOG_LINES)
     return job.start(entries.split_lines(lines), assemble)
