@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.operators import ordered
+from clinicflow.scratch import cached
+from clinicflow.session import shuffle_partitions
 from clinicflow.sources import schemas
 from clinicflow.sources.exports import export_path, stream_parquet
 from clinicflow.sources.locations import Location
-from clinicflow.sources.tables import Step
+from clinicflow.sources.tables import Step, Table
 
 Start = Literal["earliest", "latest"]
 KAFKA_CONNECTOR = "kafka"
@@ -62,13 +66,14 @@ class FileTopic:
         after = json.loads((folder / "start.json").read_text())["after_offset"]
         return messages if after is None else messages.where(F.col("msg_offset") > after)
 
-    def publish(self, messages: DataFrame, step: Step) -> None:
+    def publish(self, messages: DataFrame, step: Step, beside: Sequence[str] = ()) -> None:
+        """Send the messages. The columns ``beside`` are stored too, but readers ignore them."""
         root = Location(self.spark, self.path)
         target = root / f"{step.writer}-{step.position:020d}"
         if not target.exists():
             # Spark's readers skip names that start with an underscore.
             draft = root / f"_draft-{uuid.uuid4().hex}"
-            messages.select("msg_offset", "arrival_ts", "payload").write.parquet(draft.uri)
+            messages.select("msg_offset", "arrival_ts", "payload", *beside).write.parquet(draft.uri)
             draft.rename(target)
 
 
@@ -100,8 +105,10 @@ class Credentials:
 class KafkaTopic:
     """A single-partition Kafka topic. Needs the ``spark-sql-kafka-0-10`` package.
 
-    Spark's Kafka sink delivers at least once, and sends a large batch from several tasks. Each
-    record therefore has ``writer`` and ``sequence`` headers to restore order and drop repeats by.
+    Spark's Kafka sink delivers at least once, and sends a large batch from several tasks. So each
+    record has headers with its writer and a gapless sequence number, which a publisher counts in the
+    table at ``ledger``. To follow such records, pass `deliveries` through the ordered-delivery job;
+    `stream` is for topics that other producers fill.
     """
 
     spark: SparkSession
@@ -109,44 +116,85 @@ class KafkaTopic:
     name: str
     credentials: Credentials | None = None
     messages_per_batch: int | None = None
+    ledger: str | None = None
 
     def connection_options(self) -> dict[str, str]:
         login = self.credentials.kafka_options() if self.credentials else {}
         return {"kafka.bootstrap.servers": self.servers, **login}
 
     def reader_options(self, start: Start = "earliest") -> dict[str, str]:
-        options = {"subscribe": self.name, "startingOffsets": _checked(start)}
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": _checked(start),
+            "includeHeaders": "true",
+            # Ranges of offsets, so that the one partition is not read and parsed by one task.
+            "minPartitions": str(shuffle_partitions(self.spark)),
+        }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return {**self.connection_options(), **options}
 
     def read(self) -> DataFrame:
+        """Each retained message once, under the offset that its publisher gave it."""
         reader = self.spark.read.format(KAFKA_CONNECTOR)
-        return from_kafka_records(reader.options(**self.reader_options()).load())
+        deliveries = from_kafka_records(reader.options(**self.reader_options()).load())
+        return first_deliveries(deliveries).select("msg_offset", "arrival_ts", "payload")
 
-    def stream(self, job_folder: str, start: Start = "earliest") -> DataFrame:
+    def deliveries(self, start: Start = "earliest") -> DataFrame:
+        """The records as they arrive, repeats and all, laid out as `schemas.DELIVERIES`."""
         reader = self.spark.readStream.format(KAFKA_CONNECTOR)
         return from_kafka_records(reader.options(**self.reader_options(start)).load())
 
+    def stream(self, job_folder: str, start: Start = "earliest") -> DataFrame:
+        unsafe = F.raise_error(F.lit("Numbered records must pass the ordered-delivery job first"))
+        offset = F.when(F.isnull("sequence_no"), F.col("msg_offset")).otherwise(unsafe)
+        return self.deliveries(start).select(offset.alias("msg_offset"), "arrival_ts", "payload")
+
     def publish(self, messages: DataFrame, step: Step) -> None:
-        writer = to_kafka_records(messages, step).write.format(KAFKA_CONNECTOR).mode("append")
-        writer.options(**self.connection_options(), topic=self.name).save()
+        """A finished step is not sent again, and an interrupted one repeats its own numbers."""
+        if self.ledger is None:
+            raise ValueError("Publishing needs a ledger, the folder in which records are counted")
+        ledger = Table(self.spark, f"{self.ledger}/{self.name}/{step.writer}")
+        if ledger.has(step):
+            return
+        sent = ledger.notes.get("sent", 0)
+        with cached(messages.select("msg_offset", "payload")) as rows:
+            by_offset = ordered.Ordering(rows, ["msg_offset"])
+            numbered = by_offset.scan(rows, sequence_no=ordered.position(after=sent))
+            writer = to_kafka_records(numbered, step).write.format(KAFKA_CONNECTOR).mode("append")
+            writer.options(**self.connection_options(), topic=self.name).save()
+        ledger.mark(step, sent=sent + by_offset.row_count)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Offsets order messages only within a partition, so a second partition is an error."""
+    """Records as `schemas.DELIVERIES`. Those without headers have writer '' and no number.
+
+    Offsets order messages only within a partition, so a second partition is an error.
+    """
+
+    def header(key: str) -> Column:
+        return F.get(F.filter("headers", lambda h: h["key"] == key), 0)["value"].cast("string")
+
     unordered = F.raise_error(F.lit("The topic must have a single partition"))
+    offset = F.when(F.col("partition") == 0, F.col("offset")).otherwise(unordered)
     return records.select(
-        F.when(F.col("partition") == 0, F.col("offset")).otherwise(unordered).alias("msg_offset"),
+        F.coalesce(header("writer"), F.lit("")).alias("writer"),
+        header("sequence").try_cast("bigint").alias("sequence_no"),
+        offset.alias("delivery_no"),
+        F.coalesce(header("offset").try_cast("bigint"), offset).alias("msg_offset"),
         F.col("timestamp").alias("arrival_ts"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
 
 
 def to_kafka_records(messages: DataFrame, step: Step) -> DataFrame:
-    headers = {"writer": F.lit(step.writer), "sequence": F.col("msg_offset").cast("string")}
+    headers = {
+        "writer": F.lit(step.writer),
+        "sequence": F.col("sequence_no"),
+        "offset": F.col("msg_offset"),
+    }
     entries = [
-        F.struct(F.lit(key).alias("key"), value.cast("binary").alias("value"))
+        F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
         for key, value in headers.items()
     ]
     return messages.orderBy("msg_offset").select(
@@ -154,6 +202,13 @@ def to_kafka_records(messages: DataFrame, step: Step) -> DataFrame:
     )
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each message as it was first delivered. Those without a number differ by their offset."""
+    first = F.min(F.struct("delivery_no", "arrival_ts", "payload")).alias("first")
+    messages = deliveries.groupBy("writer", "sequence_no", "msg_offset").agg(first)
+    return messages.select("*", "first.*").select(*deliveries.columns)
+
+
 def _checked(start: str) -> str:
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
