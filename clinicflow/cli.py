@@ -1,7 +1,8 @@
 """Run a job against your own tables and topics, or a named query over a folder of exports.
 
 A TOPIC is a folder or kafka://<servers>/<name>; a Kafka login is taken from the variables
-CLINICFLOW_KAFKA_USERNAME and CLINICFLOW_KAFKA_PASSWORD. A TABLE is a folder that these jobs keep.
+CLINICFLOW_KAFKA_USERNAME and CLINICFLOW_KAFKA_PASSWORD, and publishers count their records in the
+folder that CLINICFLOW_KAFKA_LEDGER names. A TABLE is a folder that these jobs keep.
 ROWS are a TABLE, Parquet files or, for patients, *.jsonl files. A FEED is a folder in which Parquet
 files keep appearing.
 """
@@ -13,19 +14,20 @@ import inspect
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicflow.catalog import named_queries
 from clinicflow.plans.accounts import users, validation
-from clinicflow.plans.billing import documents, upkeep
+from clinicflow.plans.billing import documents, store_checks, upkeep
 from clinicflow.plans.bookings import booking, events, metrics
 from clinicflow.plans.dashboard import figures
 from clinicflow.plans.labs import results
 from clinicflow.plans.logs import reports as log_reports
-from clinicflow.plans.patients import records
+from clinicflow.plans.logs.collecting import collect_logs
+from clinicflow.plans.patients import merging, records
 from clinicflow.plans.warehouse.export import export_tables
 from clinicflow.session import build_session
 from clinicflow.sources import schemas
@@ -35,6 +37,7 @@ from clinicflow.sources.exports import Database, ExportFolder, read_patient_line
 from clinicflow.sources.tables import Table
 from clinicflow.sources.topics import Credentials, FileTopic, KafkaTopic, Topic
 from clinicflow.streaming import analytics, billing, dashboard, flow, logs, patients, renderer
+from clinicflow.streaming.delivery import start_ordered_delivery
 from clinicflow.streaming.job import Job
 
 
@@ -52,7 +55,14 @@ def _topic(spark: SparkSession, given: argparse.Namespace, text: str) -> Topic:
     servers, _, name = text.removeprefix("kafka://").partition("/")
     username = os.environ.get("CLINICFLOW_KAFKA_USERNAME")
     login = Credentials(username, os.environ["CLINICFLOW_KAFKA_PASSWORD"]) if username else None
-    return KafkaTopic(spark, servers, name, login, getattr(given, "batch_size", None))
+    ledger = os.environ.get("CLINICFLOW_KAFKA_LEDGER")
+    return KafkaTopic(spark, servers, name, login, getattr(given, "batch_size", None), ledger)
+
+
+def _deliveries(spark: SparkSession, given: argparse.Namespace, text: str) -> DataFrame:
+    if text.startswith("kafka://"):
+        return _topic(spark, given, text).deliveries()
+    return stream_parquet(spark, text, schemas.DELIVERIES)
 
 
 def _rows(spark: SparkSession, _: argparse.Namespace, path: str) -> DataFrame:
@@ -104,17 +114,20 @@ def _job(function: Callable, **options: Option) -> tuple[Callable, dict[str, Opt
 
 _FROM_BOOKINGS = {"bookings": TOPIC, "job": JOB}
 _FROM_RESULTS = {"results": TOPIC, "job": JOB}
-_FROM_LOGS = {"log_folder": FOLDER, "pods": ROWS, "job": JOB, "max_age": HOURS, "raw_files": SWITCH}
+_FROM_LOGS = {"log_folder": FOLDER, "pods": ROWS, "job": JOB, "max_age": HOURS}
 
 JOBS = {
     "adopt": _job(Table.adopt, self=TABLE, parquet_path=_value("FILES")),
-    "compact": _job(Table.compact, self=TABLE),
+    "compact": _job(Table.compact, self=TABLE, sort_by=_value("COLUMN")),
     "read": _job(Table.read, self=TABLE),
     "flow": _job(flow.run_flow, requests=ROWS, folder=FOLDER, base_url=_value("URL")),
     "book": _job(
         booking.run_booking, requests=ROWS, appointments=TABLE, events=TOPIC, job_folder=FOLDER
     ),
     "republish": _job(events.republish, appointments=ROWS, topic=TOPIC),
+    "deliver": _job(
+        start_ordered_delivery, deliveries=Option("FEED|TOPIC", _deliveries), sink=TOPIC, job=JOB
+    ),
     "decode-events": _job(events.store_typed_events, messages=ARCHIVE, events=TABLE, invalid=TABLE),
     "backfill-metrics": _job(metrics.backfill_metrics, messages=ARCHIVE, history=TABLE),
     "metrics": _job(analytics.start_booking_metrics, **_FROM_BOOKINGS, results=TOPIC, start=START),
@@ -122,7 +135,9 @@ JOBS = {
         analytics.start_doctor_metrics, **_FROM_BOOKINGS, table_path=TABLE_PATH, start=START
     ),
     "minute-counts": _job(analytics.start_minute_counts, **_FROM_BOOKINGS, table_path=TABLE_PATH),
-    "final-minutes": _job(analytics.start_final_minute_counts, **_FROM_BOOKINGS, folder=FOLDER),
+    "final-minutes": _job(
+        analytics.start_final_minute_counts, **_FROM_BOOKINGS, table_path=TABLE_PATH
+    ),
     "sliding-rate": _job(analytics.start_sliding_rate, **_FROM_BOOKINGS, table_path=TABLE_PATH),
     "invoice": _job(
         billing.start_invoicing,
@@ -132,12 +147,24 @@ JOBS = {
         once_per_appointment=SWITCH,
     ),
     "migrate-invoices": _job(upkeep.prepare_table, invoices=TABLE),
+    "load-invoices": _job(
+        upkeep.load_invoices,
+        invoices=TABLE,
+        rows=ROWS,
+        key=_value("COLUMN"),
+        origin=_value("NAME"),
+        loaded_at=_value("TIME", datetime.fromisoformat),
+        refused=TABLE,
+    ),
     "pay": _job(upkeep.apply_payments, invoices=TABLE, payments=ROWS),
     "mark-overdue": _job(upkeep.mark_overdue, invoices=TABLE, as_of=DATE, days=DAYS),
     "backfill-patients": _job(upkeep.backfill_patients, invoices=TABLE, appointments=ROWS),
     "backfill-documents": _job(
         documents.backfill_documents, invoices=TABLE, store=STORE, as_of=DATE
     ),
+    "refresh-documents": _job(
+        store_checks.refresh_stale, invoices=ROWS, store=STORE, unreadable=TABLE, as_of=DATE
+    ),
     "render": _job(documents.render_documents, messages=ARCHIVE, store=STORE),
     "live-totals": _job(
         billing.start_live_totals,
@@ -161,6 +188,9 @@ JOBS = {
     "validate": _job(validation.sort_requests, requests=ROWS, accepted=TABLE, refused=TABLE),
     "register": _job(users.register, accounts=TABLE, requests=ROWS, refused=TABLE),
     "update-patients": _job(records.apply_writes, patients=TABLE, requests=ROWS, rejected=TABLE),
+    "merge-patients": _job(
+        merging.merge_patients, patients=TABLE, appointments=TABLE, invoices=TABLE, merges=TABLE
+    ),
     "start-history": _job(records.start_history, history=TABLE, patients=ROWS),
     "extend-history": _job(records.extend_history, history=TABLE, requests=ROWS),
     "enrich": _job(
@@ -177,7 +207,10 @@ JOBS = {
         attachments_path=TABLE_PATH,
         job=JOB,
     ),
-    "lab-results": _job(results.record_results, uploads=ROWS, patients=TABLE, results=TABLE),
+    "lab-results": _job(
+        results.record_results, uploads=ROWS, patients=TABLE, results=TABLE, unread=TABLE
+    ),
+    "collect-logs": _job(collect_logs, log_folder=FOLDER, lines_folder=FOLDER, unread=TABLE),
     "ingest-logs": _job(logs.start_log_ingest, **_FROM_LOGS, store_path=TABLE_PATH),
     "error-rates": _job(logs.start_error_rates, **_FROM_LOGS, table_path=TABLE_PATH),
     "select-logs": _job(
