@@ -176,6 +176,21 @@ def test_busiest_doctors_stay_within_bounds_when_the_summary_overflows(spark, tm
             assert count < 0.08 * total
 
 
+def test_busiest_doctors_meet_the_default_bounds_among_many_more_doctors(spark, tmp_path):
+    truth = {f"busy{n}": n for n in range(5, 120)} | {f"rare{n}": 1 + n % 3 for n in range(9_000)}
+    doctors = np.random.default_rng(0).permutation(list(Counter(truth).elements())).tolist()
+    messages = [(n, None, event(doctorId=doctor)) for n, doctor in enumerate(doctors)]
+    frame(spark, messages, "booking_messages").repartition(3).write.parquet(f"{tmp_path}/topic")
+    topic, job = FileTopic(spark, f"{tmp_path}/topic", 1), Job(spark, f"{tmp_path}/job")
+    start_busiest_doctors(topic, f"{tmp_path}/summary", job).awaitTermination()
+
+    summary, thousandth = Table(spark, f"{tmp_path}/summary"), len(doctors) / 1_000
+    reported = {doctor: n for doctor, n, _ in rows_of(busiest_doctors(summary))}
+    assert summary.read().count() <= 2_000
+    assert {doctor for doctor, n in truth.items() if n >= 2 * thousandth} <= reported.keys()
+    assert all(0 <= truth[d] - n <= thousandth <= truth[d] for d, n in reported.items())
+
+
 def test_referral_rank_equals_the_solved_system(spark, data_dir):
     in_order = """
         SELECT patient_id, doctor_id FROM appointments

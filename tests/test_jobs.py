@@ -23,6 +23,7 @@ from clinicflow.plans.dashboard import figures
 from clinicflow.plans.labs import results
 from clinicflow.plans.labs.queries import lab_report_values
 from clinicflow.plans.logs import entries, reports, templates
+from clinicflow.plans.logs.collecting import collect_logs
 from clinicflow.plans.patients import directory, records
 from clinicflow.plans.warehouse.export import export_tables
 from clinicflow.sources import schemas
@@ -163,12 +164,13 @@ def test_metrics_from_the_latest_offset_are_published_as_json(spark, topic, job,
     assert rows_of(job.quarantine().read().drop("arrival_ts")) == [(3, "{", "malformed")]
 
 
-def test_watermarked_counts_are_final_and_skip_what_is_too_late(spark, topic, job, tmp_path):
+def test_watermarked_counts_are_final_and_set_aside_what_is_late(spark, topic, job, tmp_path):
     for position, seconds in enumerate([(1, 63), (58, 70), (30, 200)]):
         new = [(10 * position + i, at(1000 * second), event()) for i, second in enumerate(seconds)]
         topic.publish(frame(spark, new, "booking_messages"), Step("test", position))
         analytics.start_final_minute_counts(topic, f"{tmp_path}/out", job).awaitTermination()
-    assert [n for *_, n in rows_of(spark.read.parquet(f"{tmp_path}/out"))] == [2, 2]
+    assert [n for *_, n in rows_of(Table(spark, f"{tmp_path}/out").read())] == [2, 2]
+    assert rows_of(job.quarantine().read()["msg_offset", "reason"]) == [(20, "late")]
 
 
 def test_published_updates_reach_a_running_dashboard(spark, read, bookings, topic, job, tmp_path):
@@ -270,10 +272,10 @@ def test_invoice_updates_change_nothing_the_second_time(read, table):
 def test_constraints_split_rows_and_default_the_date(spark):
     given = [("1", "1.005", "PAID"), (None, "1", "PAID"), ("3", "1e9", "PAID"), ("4", "1", None)]
     columns = "appointment_id string, amount string, status string, patient_id string"
-    rows = frame(spark, [(*row, None, None) for row in given], f"{columns}, created_at timestamp")
+    rows = frame(spark, [(*row, None) for row in given], columns)
     now = datetime(2024, 5, 1, tzinfo=UTC)
     valid, rejected = upkeep.enforce_constraints(rows, now)
-    assert [(str(row[1]), row[4]) for row in rows_of(valid)] == [("1.01", now)]
+    assert [(str(a), time) for a, time in rows_of(valid["amount", "created_at"])] == [("1.01", now)]
     assert set(counts(rejected, "reason")) == {"no_appointment_id", "amount_overflow", "no_status"}
 
 
@@ -307,10 +309,11 @@ def test_an_entry_is_joined_across_two_rotated_files(spark, read, job, tmp_path)
     container = tmp_path / "pods" / "default_billing-1_u1" / "billing"
     container.mkdir(parents=True)
     now, store = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", f"{tmp_path}/store"
-    for number, text in enumerate([f"{now} stdout F one\n{now} stdout P t", f"{now} stdout F wo"]):
-        (container / f"{number}.log").write_text(text)
-        ingest = logs.start_log_ingest(f"{tmp_path}/pods", read("pods"), store, job, raw_files=True)
-        ingest.awaitTermination()
+    for text in (f"{now} stdout F one\n{now} stdout P t\n", f"{now} stdout F wo\n"):
+        (container / "0.log").write_text(text)
+        collect_logs(spark, f"{tmp_path}/pods", f"{tmp_path}/lines", job.table("unread"))
+        logs.start_log_ingest(f"{tmp_path}/lines", read("pods"), store, job).awaitTermination()
+        (container / "0.log").rename(container / "0.log.20240420-101010")
     stored = Table(spark, store).read()["message", "app"]
     assert rows_of(stored) == [("one", "billing-service"), ("two", "billing-service")]
 
@@ -341,7 +344,8 @@ def test_templates_mask_values_learn_word_parameters_and_flag_rare_lines(spark):
     assert rows_of(mined["template", "entries", "rare"]) == [
         ("", 2, False),
         ("cache cold", 2, False),
-        ("cache warm", 2, False),
+        ("cache warm", 1, True),
+        ("cache warm level=<*>", 1, True),
         ("disk on fire", 1, True),
         ("sent <n> bytes to <ip> for <id>", 30, False),
         ("user <*> signed in", 6, False),
@@ -363,7 +367,7 @@ def test_each_patient_lists_only_the_reports_now_attached(spark, table, awkward_
 
 def test_lab_results_go_into_the_patients_document_once(read, table):
     for _ in range(2):
-        results.record_results(read("lab_uploads"), table("patients"), table("results"))
+        results.record_results(read("lab_uploads"), *map(table, ("patients", "results", "unread")))
     assert rows_of(table("results").read()["patient_id", "panel", "marker", "value", "unit"]) == [
         ("p1", "blood", "iron", 9.0, "umol/L"),
         ("p1", "blood", "marker A", -2.5, None),

@@ -13,9 +13,10 @@ from clinicflow.catalog import named_queries
 from clinicflow.plans import workbench
 from clinicflow.plans.bookings import queries as booking_queries
 from clinicflow.sources.locations import Location
+from clinicflow.sources.tables import Table
 from clinicflow.streaming import queries as streaming_queries
 from tests.awkward_rows import TABLES
-from tests.support import arrow_table, assert_same, run_ahead, run_sql
+from tests.support import arrow_table, assert_same, rows_of, run_ahead, run_sql
 
 PARTS = 3
 # Each resumable query and the tables that it consumes bit by bit.
@@ -31,6 +32,7 @@ GROWING = {
     "doctor_metrics_stream": ["booking_messages"],
     "invoice_once_stream": ["booking_messages"],
     "invoice_stream": ["booking_messages"],
+    "invoice_table_load": [],
     "lab_report_ingest": ["lab_uploads"],
     "latest_metrics_panel": ["metric_messages"],
     "live_billing_totals_stream": ["payments"],
@@ -39,9 +41,13 @@ GROWING = {
     "log_ingest_stream": ["log_lines"],
     "patient_records_upsert": ["api_requests"],
     "patient_version_history": ["api_requests"],
+    "register_users": ["api_requests"],
     "render_timeouts_stream": ["booking_messages", "render_replies"],
     "sliding_hourly_rate_stream": ["booking_messages"],
 }
+# Jobs crash in the middle part, unless they write nothing there.
+CRASHING_PART = {"invoice_table_load": 0, "register_users": 2}
+REGISTRATION_TABLES = ("user_accounts", "refused")
 STATEMENTS = {
     "busiest_doctors_approx_stream": "bookings_per_doctor",
     "patient_records_upsert": "current_patient_records",
@@ -95,12 +101,18 @@ def results(request, harsh_spark, tmp_path_factory):
         current.name = name
         for part in range(PARTS):
             _deliver(base / name / "data", GROWING[name], part)
-            if part == 1:
+            crashes_now = part == CRASHING_PART.get(name, 1)
+            if crashes_now:
                 crashed_at[name] = set()
             result = run_to_end(name)
-            if part == 1:
+            if crashes_now:
                 crashes = crashed_at.pop(name)
-        return result, crashes
+        return stored_outcomes(name) if name == "register_users" else result, crashes
+
+    def stored_outcomes(name):
+        """A run of the registration returns only its own requests, so its tables are read."""
+        accounts, refused = (Table(harsh_spark, base / name / t).read() for t in REGISTRATION_TABLES)
+        return accounts.toArrow(), refused.toArrow()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "rename", rename_then_crash)
@@ -125,6 +137,11 @@ def _deliver(data_dir, growing, part):
 def test_parts_and_crashes_change_nothing(results, awkward_dir, name):
     result, crashes = results[name,].result()
     expected = run_sql(sql_text.statement(STATEMENTS.get(name, name)), awkward_dir)
+    if name == "register_users":
+        accounts, result = result
+        added = [(id_, email) for _, email, _, id_ in rows_of(expected) if id_]
+        assert [row[:2] for row in rows_of(accounts)][len(TABLES["user_accounts"]) :] == added
+        expected = expected.filter(expected["user_id"].is_null()).drop("user_id")
     assert_same(result.select(expected.schema.names), expected)
     # The relay writes through Spark's own file sink, so it has no commit of ours to crash after.
     assert crashes or name == "live_metrics_relay"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
-from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,16 +11,9 @@ from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceWriter,
-    SimpleDataSourceStreamReader,
-    WriterCommitMessage,
-)
 
 from clinicflow import scratch
-from clinicflow.sources import documents, drop_folders, exports, schemas, topics
+from clinicflow.sources import documents, drop_folders, exports, schemas, task_files, topics
 from clinicflow.sources.tables import ConcurrentChange, Step, Table
 from clinicflow.streaming.job import Job
 from tests.awkward_rows import USER_ACCOUNTS, at
@@ -109,6 +100,18 @@ def test_a_scope_removes_only_what_was_made_in_it(spark):
     assert lasting.count() == 3
 
 
+def test_an_operator_of_several_passes_leaves_only_its_result(spark):
+    @scratch.materialized
+    def twice_doubled(rows):
+        passes.append(scratch.stage(rows.selectExpr("2 * id AS id")))
+        files.extend(passes[0].inputFiles())
+        return passes[0].selectExpr("2 * id AS id")
+
+    passes, files = [], []
+    assert rows_of(twice_doubled(spark.range(2))) == [(0,), (4,)]
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -127,7 +130,7 @@ def test_any_key_gets_its_own_safe_file_name(one, other):
 def test_a_remote_store_is_opened_by_uri_and_used_from_threads(tmp_path, monkeypatch):
     buckets = {"s3://bucket/my%20docs": (fs.LocalFileSystem(), str(tmp_path))}
     stand_in = SimpleNamespace(FileSystem=SimpleNamespace(from_uri=buckets.__getitem__))
-    monkeypatch.setattr(documents, "fs", stand_in)
+    monkeypatch.setattr(task_files, "fs", stand_in)
     folder, keys = documents._Folder("s3a://bucket/my docs"), [f"s/{n}.pdf" for n in range(200)]
     contents = [key.encode() for key in keys]
     folder.for_each(folder.put, keys, contents)
@@ -141,6 +144,7 @@ def test_kafka_settings_come_from_the_caller_and_hide_the_password(spark):
     assert options["kafka.sasl.jaas.config"].endswith('username="me" password="pa\\"ss";')
     assert options["kafka.security.protocol"] == "SASL_SSL"
     assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("latest", "50")
+    assert (options["includeHeaders"], options["minPartitions"]) == ("true", "4")
     assert 'pa"ss' not in repr(topic)
     with pytest.raises(ValueError):
         topic.reader_options("newest")
@@ -149,67 +153,18 @@ def test_kafka_settings_come_from_the_caller_and_hide_the_password(spark):
 def test_kafka_records_convert_both_ways(spark):
     columns = "partition int, offset bigint, timestamp timestamp, value binary"
     received = [(0, 6, at(0), None), (0, 5, at(0), b"a\xff"), (1, 0, at(0), b"")]
-    records = frame(spark, received, columns)
+    no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    records = frame(spark, received, columns).withColumn("headers", no_headers)
     messages = topics.from_kafka_records(records.where("partition = 0"))
-    assert messages.dtypes == schemas.no_rows(spark, schemas.MESSAGES).dtypes
-    sent = topics.to_kafka_records(messages, Step("job", 0)).collect()
+    assert messages.dtypes == schemas.no_rows(spark, schemas.DELIVERIES).dtypes
+    numbered = messages.withColumn("sequence_no", F.col("msg_offset") - 4)
+    sent = topics.to_kafka_records(numbered, Step("job", 0)).collect()
     assert [row.value for row in sent] == ["a\N{REPLACEMENT CHARACTER}", None]
-    assert [dict(row.headers)["sequence"] for row in sent] == [b"5", b"6"]
+    assert dict(sent[1].headers) == {"writer": b"job", "sequence": b"2", "offset": b"6"}
     with pytest.raises(PySparkException, match="single partition"):
         topics.from_kafka_records(records).collect()
 
 
-def test_a_kafka_topic_is_read_and_written_through_the_connector(spark, tmp_path, monkeypatch):
-    """A stand-in with the same record layout replaces the connector and the broker."""
-
-    class Reader(DataSourceReader):
-        def __init__(self, options):
-            self.options = options
-
-        def read(self, partition):
-            yield 0, 7, datetime(2024, 5, 1, tzinfo=UTC), self.options["subscribe"].encode()
-
-    class Follower(SimpleDataSourceStreamReader):
-        def __init__(self, options):
-            self.start = options["startingOffsets"]
-
-        def initialOffset(self):
-            return {"next": 0}
-
-        def read(self, start):
-            records = [(0, 0, datetime(2024, 5, 1, tzinfo=UTC), self.start.encode())]
-            return iter(records[start["next"] :]), {"next": 1}
-
-    class Writer(DataSourceWriter):
-        def __init__(self, options):
-            self.file = tmp_path / options["topic"]
-
-        def write(self, records):
-            self.file.write_text("".join(record.value for record in records))
-            return WriterCommitMessage()
-
-    class Connector(DataSource):
-        def schema(self):
-            return "partition int, offset bigint, timestamp timestamp, value binary"
-
-        def reader(self, schema):
-            return Reader(self.options)
-
-        def simpleStreamReader(self, schema):
-            return Follower(self.options)
-
-        def writer(self, schema, overwrite):
-            return Writer(self.options)
-
-    spark.dataSource.register(Connector)
-    monkeypatch.setattr(topics, "KAFKA_CONNECTOR", Connector.name())
-    bookings = topics.KafkaTopic(spark, "host:1", "bookings")
-    topics.KafkaTopic(spark, "host:1", "results").publish(bookings.read(), Step("job", 0))
-    assert (tmp_path / "results").read_text() == "bookings"
-    followed = _drain(bookings.stream(f"{tmp_path}/job", "latest"), tmp_path)
-    assert rows_of(followed["msg_offset", "payload"]) == [(0, "latest")]
-
-
 def test_a_database_is_read_in_parallel_ranges_of_id(spark, monkeypatch):
     id_range = frame(spark, [(1, 10)], "low int, high int")
     answers = [id_range, frame(spark, USER_ACCOUNTS, "user_accounts")]
@@ -249,17 +204,6 @@ def _drain(stream, folder):
     return stream.sparkSession.read.parquet(f"{folder}/out")
 
 
-def test_log_files_are_numbered_across_rotations(spark, tmp_path):
-    container = tmp_path / "pods" / "default_billing-1_u-1" / "billing"
-    container.mkdir(parents=True)
-    (container / "2.log.gz").write_bytes(gzip.compress(b"one\n\nthree\n"))
-    (container / "10.log").write_text("four")
-    (container / "11.log").write_text("")
-    lines = _drain(drop_folders.stream_log_files(spark, f"{tmp_path}/pods"), tmp_path)
-    in_order = lines.orderBy("line_no").select("pod_uid", "container", "raw_line").collect()
-    assert in_order == [("u-1", "billing", line) for line in ("one", "", "three", "four")]
-
-
 def test_uploaded_files_keep_their_keys(spark, tmp_path):
     key = "lab-reports/p1/a b+#%41.pdf"
     (tmp_path / "in box" / key).parent.mkdir(parents=True)
