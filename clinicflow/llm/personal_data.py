@@ -49,11 +49,17 @@ KINDS = {
 }
 
 
+def may_hold_personal_data(text: Column) -> Column:
+    """A quick test that every text with personal data passes, and few others."""
+    long_number = r"[0-9](?:(?:\.[0-9]++){3}|(?:[ -]?[0-9]){15})"
+    return text.contains("@") | text.contains("+") | text.rlike(long_number)
+
+
 def has_personal_data(text: Column) -> Column:
     def has(kind: Kind) -> Column:
         return F.exists(F.regexp_extract_all(text, F.lit(kind.pattern), 0), kind.is_valid)
 
-    return reduce(or_, map(has, KINDS.values()))
+    return may_hold_personal_data(text) & reduce(or_, map(has, KINDS.values()))
 
 
 def personal_data(texts: DataFrame) -> DataFrame:

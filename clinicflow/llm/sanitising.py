@@ -17,10 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm.corpus import identified_texts, one_per_id
+from clinicflow.llm.corpus import identified_texts, one_per_id, text_of
 from clinicflow.llm.personal_data import (
     has_personal_data,
     located,
+    may_hold_personal_data,
     personal_data,
     with_replacements,
 )
@@ -91,10 +92,14 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
-    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(edits, "doc_id", "left")
+    docs, is_suspect = one_per_id(docs), may_hold_personal_data(text_of())
+    suspects = docs.where(is_suspect).select("doc_id", F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
     rewritten = F.when(F.isnull("edits"), text).otherwise(with_replacements(text, F.col("edits")))
-    return rows.withColumn("row", F.col("row").withField("text", rewritten)).select("row.*")
+    row = F.col("row").withField("text", rewritten)
+    changed = suspects.join(edits, "doc_id", "left").withColumn("row", row).select("row.*")
+    # The other texts cannot have spans, and go through without being shuffled.
+    return changed.union(docs.where(~is_suspect))
 
 
 def _entity() -> Column:
