@@ -49,6 +49,10 @@ class Disclosure:
         stem = F.concat(F.substring(term, 1, self.stem_chars), F.lit("*"))
         return F.when(F.length(term) > self.stem_chars, stem)
 
+    def forms(self, term: Column) -> Column:
+        """One row for the term, and one for its stem if it has one."""
+        return F.explode(F.array_compact(F.array(term, self.stem(term))))
+
 
 @materialized
 def sensitive_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -137,7 +141,7 @@ def _marks(terms: DataFrame, entities: DataFrame, texts: DataFrame, rule: Disclo
     meetings = stage(
         terms.select("doc_id", "term", F.explode("near").alias("entity"))
         .distinct()
-        .withColumn("form", F.explode(F.array_compact(F.array(term, rule.stem(term)))))
+        .withColumn("form", rule.forms(term))
     )
     disclosing = stage(_disclosing_forms(meetings, entities, texts, rule))
     stem = F.when(F.bool_and(form == term), rule.stem(term))
@@ -157,16 +161,17 @@ def _disclosing_forms(
     documents = F.count_distinct("doc_id")
     pairs = stage(meetings.groupBy("entity", "form").agg(documents.alias("with_both")))
     per_entity = entities.groupBy(_entity()).agg(documents.alias("with_entity"))
-    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM_PATTERN), 0))
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM_PATTERN), 0))
+    per_term = texts.select(F.explode(terms).alias("term")).groupBy("term").count()
+    # A stem is in at least as many documents as its commonest term, which errs on the safe side.
     per_form = (
-        texts.select(F.transform(spellings, lambda spelling: F.lower(spelling)).alias("terms"))
-        .select(F.explode(F.array_union("terms", F.transform("terms", rule.stem))).alias("form"))
+        per_term.withColumn("form", rule.forms(F.col("term")))
         .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
+        .agg(F.max("count").alias("with_form"))
     )
     counted = lookup(pairs, stage(per_entity), ["entity"], spread_by=["form"])
     counted = lookup(counted, stage(per_form), ["form"], spread_by=["entity"], like=pairs)
     information = -F.log(F.try_divide("with_entity", F.lit(texts.count())))
-    mutual = F.log(F.col("with_both") / F.col("with_form")) + information
+    mutual = F.log(F.col("with_both") / F.greatest("with_form", "with_both")) + information
     discloses = (information > 0) & (mutual >= rule.threshold * information)
     return counted.where(discloses).select("entity", "form")
