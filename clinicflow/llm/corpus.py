@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.scratch import stage
+
 
 def text_of(column: Column | str = "text") -> Column:
     """The column as text, with null as the empty text."""
@@ -35,5 +37,6 @@ def total_bytes(texts: DataFrame) -> int:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    # Staged, the ids have a known size, and spare the texts a shuffle whenever they are few enough.
+    ids = stage(unwanted.select(F.col("doc_id").alias("unwanted_id")))
     return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "left_anti")

@@ -66,7 +66,7 @@ def page_languages(pages: DataFrame, model: LanguageModel, fusion: Fusion = Fusi
 def keep_identified(docs: DataFrame, model: LanguageModel, fusion: Fusion = Fusion()) -> DataFrame:
     """The rows of `one_per_id` that `document_languages` accepts, with all their columns."""
     docs = one_per_id(docs)
-    return without(docs, stage(document_languages(docs, model, fusion).where("NOT accepted")))
+    return without(docs, document_languages(docs, model, fusion).where("NOT accepted"))
 
 
 @materialized

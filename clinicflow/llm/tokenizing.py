@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 2_000
 
 
