@@ -66,12 +66,16 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 
 def _merge_in_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    dealt = edges.coalesce(1) if tasks == 1 else _dealt_out(edges, tasks, seed)
+    return stage(dealt.mapInArrow(_local_components, edges.toDF("node", "component").schema))
+
+
+def _dealt_out(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     a, b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
     hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
     # The edges of a hub are dealt out singly. Each task still merges its share into one node.
     at_hub = F.xxhash64("a").isin(hubs) | F.xxhash64("b").isin(hubs)
-    dealt = edges.repartition(tasks, F.when(at_hub, a.bitwiseXOR(b)).otherwise(F.least(a, b)))
-    return stage(dealt.mapInArrow(_local_components, edges.toDF("node", "component").schema))
+    return edges.repartition(tasks, F.when(at_hub, a.bitwiseXOR(b)).otherwise(F.least(a, b)))
 
 
 def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
