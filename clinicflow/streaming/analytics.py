@@ -136,12 +136,16 @@ def start_final_minute_counts(
         watermark = F.lit(state.notes.get("watermark_ms")).cast("bigint")
         arrival = F.unix_millis("arrival_ts")
         is_late = (floor_div(arrival, _MINUTE_MS) + 1) * _MINUTE_MS <= watermark
-        with cached(batch.withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))) as judged:
+        with cached(
+            batch.withColumn("reason", F.coalesce("reason", F.when(is_late, "late")))
+        ) as judged:
             job.quarantine().append(events.set_aside(judged), step)
             on_time = _counted(judged)
             reached = on_time.agg(F.greatest(F.max(arrival) - max_disorder_ms, watermark)).first()[0]
             so_far = trends.count_per_window(on_time, "1 minute").union(state.read())
-            counts = so_far.groupBy("window_start", "window_end").agg(F.sum("bookings").alias("bookings"))
+            counts = so_far.groupBy("window_start", "window_end").agg(
+                F.sum("bookings").alias("bookings")
+            )
             is_closed = F.unix_millis("window_end") <= F.lit(reached)
             Table(job.spark, table_path).append(counts.where(is_closed), step)
             state.replace(counts.where(~is_closed), step, watermark_ms=reached)

@@ -32,7 +32,11 @@ from tests.support import frame, rows_of
 @pytest.fixture
 def kafka(spark, tmp_path, monkeypatch):
     def records(options):
-        sent = [r for f in sorted(tmp_path.glob(f"{options['subscribe']}.*")) for r in pickle.loads(f.read_bytes())]
+        sent = [
+            r
+            for f in sorted(tmp_path.glob(f"{options['subscribe']}.*"))
+            for r in pickle.loads(f.read_bytes())
+        ]
         random.Random(0).shuffle(sent)
         return [(0, n, datetime(2024, 5, 1, tzinfo=UTC), *record) for n, record in enumerate(sent)]
 
@@ -117,7 +121,11 @@ def test_a_repeated_and_shuffled_step_is_billed_and_counted_once(spark, kafka, t
 
 
 def test_early_messages_wait_across_batches_and_writers_do_not(spark, tmp_path):
-    batches = [[("a", 2), ("b", 1), ("a", 4), ("a", 2)], [("b", 1), ("a", 1), ("", None)], [("a", 3), ("a", 1)]]
+    batches = [
+        [("a", 2), ("b", 1), ("a", 4), ("a", 2)],
+        [("b", 1), ("a", 1), ("", None)],
+        [("a", 3), ("a", 1)],
+    ]
     sink, job = topics.FileTopic(spark, f"{tmp_path}/sink"), Job(spark, f"{tmp_path}/job")
     numbers, released = iter(range(1, 100)), []
     for batch in batches:
