@@ -31,7 +31,9 @@ class Archive:
         all come back, other columns are ignored, and no rows give an empty archive.
         """
         records = records.select(*[F.coalesce(c, F.lit(b"")).alias(c) for c in ("head", "payload")])
-        declared = F.regexp_extract(F.lower(field("WARC-Payload-Digest")), "^sha-?256:([0-9a-f]{64})$", 1)
+        declared = F.regexp_extract(
+            F.lower(field("WARC-Payload-Digest")), "^sha-?256:([0-9a-f]{64})$", 1
+        )
         described = records.withColumns(
             {"declared": F.nullif(declared, F.lit("")), "type": field("WARC-Type")}
         )
@@ -40,7 +42,9 @@ class Archive:
         digest = F.sha2("payload", 256)
         heads = described.withColumn("actual", F.when(is_carried, digest)).select(
             "head",
-            _verified(F.coalesce("actual", "declared"), F.col("actual"), F.col("declared")).alias("digest"),
+            _verified(F.coalesce("actual", "declared"), F.col("actual"), F.col("declared")).alias(
+                "digest"
+            ),
             is_carried.alias("is_carried"),
         )
         payloads = records.select(digest.alias("digest"), F.col("payload").alias("content"))

@@ -23,7 +23,9 @@ def _digits(value: Column) -> Column:
 
 
 def _is_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: F.ifnull(part.try_cast("int"), F.lit(256)) < 256)
+    return F.forall(
+        F.split(value, r"\."), lambda part: F.ifnull(part.try_cast("int"), F.lit(256)) < 256
+    )
 
 
 def _is_card_number(value: Column) -> Column:
@@ -65,7 +67,9 @@ def has_personal_data(text: Column) -> Column:
 def personal_data(texts: DataFrame) -> DataFrame:
     """``doc_id, start, end, value, kind`` of the valid matches of each of the `KINDS`."""
     found = [
-        located(texts, kind.pattern).where(kind.is_valid(F.col("value"))).withColumn("kind", F.lit(name))
+        located(texts, kind.pattern)
+        .where(kind.is_valid(F.col("value")))
+        .withColumn("kind", F.lit(name))
         for name, kind in KINDS.items()
     ]
     return reduce(DataFrame.union, found)
@@ -101,7 +105,9 @@ def with_replacements(text: Column, edits: Column) -> Column:
             length = edit["start"] - edit["kept_from"]
             first, count = ((at / _PAGE_CHARS).cast("int") for at in (edit["kept_from"], length))
             around = F.array_join(F.slice(pages, first + 1, count + 2), "")
-            return F.concat(F.substring(around, edit["kept_from"] % _PAGE_CHARS + 1, length), edit["mark"])
+            return F.concat(
+                F.substring(around, edit["kept_from"] % _PAGE_CHARS + 1, length), edit["mark"]
+            )
 
         return F.array_join(F.transform(edits, piece), "")
 

@@ -39,7 +39,9 @@ def brute_force(pages):
 def test_records_come_back_byte_for_byte_from_files_and_archive(harsh_spark, tmp_path):
     pages = frame(harsh_spark, ODD_PAGES, PAGES).withColumns({name: F.lit(0) for name in CLASHING})
     binary = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 256\r\n\r\n", bytes(range(256))
-    records = warc.page_records(pages, queries.CRAWLED_AT).union(frame(harsh_spark, [binary] * 2, RECORDS))
+    records = warc.page_records(pages, queries.CRAWLED_AT).union(
+        frame(harsh_spark, [binary] * 2, RECORDS)
+    )
     given = sorted(records.collect())
 
     warc.write_warc_files(records, str(tmp_path / "crawl"), records_per_file=300)

@@ -30,7 +30,9 @@ def test_containment_sees_a_page_in_a_book_where_resemblance_does_not(spark):
     page = " ".join(LONG_TEXT.split()[5_000:7_000])
     texts = [page, f"{page} {prose(1, 2_000)}", prose(2, 2_000), None]
     pairs = [*((text, LONG_TEXT) for text in texts), ("", None)]
-    sketches = frame(spark, pairs, "a string, b string").select(sketch("a").alias("a"), sketch("b").alias("b"))
+    sketches = frame(spark, pairs, "a string, b string").select(
+        sketch("a").alias("a"), sketch("b").alias("b")
+    )
     within, alike = zip(*sketches.select(containment("a", "b"), resemblance("a", "b")).collect())
     assert within == (1, pytest.approx(0.5, abs=0.07), 0, 0, 1)
     assert alike == pytest.approx((0.01, 0.01, 0, 0, 1), abs=0.003)

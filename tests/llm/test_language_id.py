@@ -39,7 +39,10 @@ def verdicts(harsh_spark, model):
         ("no address", None),
     ]
     rows = [(i, *row) for i, row in enumerate(asked + known)]
-    return by_id(page_languages(frame(harsh_spark, rows, "page_id long, url string, html string"), model), "page_id")
+    return by_id(
+        page_languages(frame(harsh_spark, rows, "page_id long, url string, html string"), model),
+        "page_id",
+    )
 
 
 def test_suffix_host_and_declaration_each_settle_an_ambiguous_text(verdicts):

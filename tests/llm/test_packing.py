@@ -55,7 +55,9 @@ def test_odd_rows_are_packed_and_assembled(spark, vocabulary):
     stream = b"".join(piece[-1] for piece in expected)
     padding = (9).to_bytes(4, "little") * (-len(stream) // 4 % 1_000)
     assert b"".join(row.ids for row in sequences) == stream + padding
-    assert [(b.doc_id, b.start) for row in sequences for b in row.boundaries] == [p[:2] for p in expected]
+    assert [(b.doc_id, b.start) for row in sequences for b in row.boundaries] == [
+        p[:2] for p in expected
+    ]
 
 
 def test_a_sequence_of_a_power_of_two_is_not_padded(spark, encoders):

@@ -119,7 +119,10 @@ def test_no_rows(spark):
 
 
 def test_the_query_finds_all_exact_repeats_and_only_true_passages(spark):
-    words = {i: text.encode().lower().split() for i, text in texts_by_id(supplied_rows("documents")).items()}
+    words = {
+        i: text.encode().lower().split()
+        for i, text in texts_by_id(supplied_rows("documents")).items()
+    }
     found = by_id(queries.repeated_passages(spark, supplied("sf0.01")))
     seen = set()
     for doc_id, own in words.items():

@@ -43,7 +43,13 @@ def places(found):
 def test_leaves_reach_the_target_despite_a_hot_source_and_null_metadata(harsh_spark):
     dice = random.Random(0)
     rows = [
-        (i, "é" * dice.randrange(50), dice.choice(["de", "en", None]), "hot" if i % 3 else f"s{i % 7}", dice.choice([None, i % 90]))
+        (
+            i,
+            "é" * dice.randrange(50),
+            dice.choice(["de", "en", None]),
+            "hot" if i % 3 else f"s{i % 7}",
+            dice.choice([None, i % 90]),
+        )
         for i in range(3_000)
     ]
     found = by_id(assign_shards(documents(harsh_spark, rows), DIMENSIONS, target_bytes=32_000))

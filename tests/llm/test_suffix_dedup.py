@@ -66,7 +66,10 @@ def test_odd_rows_and_the_edges_of_a_window(spark):
 def test_crowded_passages_and_texts_that_repeat_themselves(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_SUFFIXES_PER_BUCKET", 5_000)
     passage = prose(4, 30)
-    rows = [(i, f"{prose(i, 9)} {passage} {prose(i + 1, 9)} {passage * (i % 2)}") for i in range(600, 1800)]
+    rows = [
+        (i, f"{prose(i, 9)} {passage} {prose(i + 1, 9)} {passage * (i % 2)}")
+        for i in range(600, 1800)
+    ]
     rows += [(500, "=" * 49), (501, "=" * 30_000), (502, "x" + "=" * 20_000), (503, "ab" * 900)]
     assert_exact(spark, rows, 50)
 
