@@ -115,12 +115,8 @@ def sanitised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(F.when(wanted, entry)))["span"], ",")
 
     counts = {f"n_{name}": F.count_if(kind == name) for name in KINDS}
-    found = spans.groupBy("doc_id").agg(
-        *[count.alias(name) for name, count in counts.items()],
-        listed(kind != TERM).alias("base"),
-        listed(F.lit(True)).alias("spans"),
-    )
-    rows = sanitise(docs, spans).join(found, "doc_id", "left")
+    lists = {"base": listed(kind != TERM), "all_spans": listed(F.lit(True))}
+    rows = sanitise(docs, spans, **counts, **lists).withColumnRenamed("all_spans", "spans")
     return rows.fillna({**dict.fromkeys(counts, 0), "base": "", "spans": ""}).select(
         "doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans", "text"
     )

@@ -77,10 +77,11 @@ def sensitive_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
     return masked.select(columns).union(disclosing.select(columns))
 
 
-def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def sanitise(docs: DataFrame, spans: DataFrame, **summaries: Column) -> DataFrame:
     """The rows of `one_per_id`, with all their columns, and marks in place of `sensitive_spans`.
 
     Overlapping spans are replaced together, by the mark of the first. A null text stays null.
+    Each of the ``summaries`` adds a column: an aggregate over the row's spans, or null if it has none.
     """
     in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     hidden = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -91,19 +92,21 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
         "end",
         F.when(overlaps, "").otherwise(F.col("mark")).alias("mark"),
     )
+    named_summaries = [summary.alias(name) for name, summary in summaries.items()]
     edits = (
         spans.withColumn("kept_from", F.coalesce(hidden, F.lit(0)))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+        .agg(F.sort_array(F.collect_list(edit)).alias("edits"), *named_summaries)
     )
     docs, is_suspect = one_per_id(docs), may_hold_personal_data(text_of())
     suspects = docs.where(is_suspect).select("doc_id", F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
     rewritten = F.when(F.isnull("edits"), text).otherwise(with_replacements(text, F.col("edits")))
     row = F.col("row").withField("text", rewritten)
-    changed = suspects.join(edits, "doc_id", "left").withColumn("row", row).select("row.*")
+    changed = suspects.join(edits, "doc_id", "left").withColumn("row", row)
     # The other texts cannot have spans, and go through without being shuffled.
-    return changed.union(docs.where(~is_suspect))
+    others = docs.where(~is_suspect)
+    return changed.select("row.*", *summaries).unionByName(others, allowMissingColumns=True)
 
 
 def _entity() -> Column:
