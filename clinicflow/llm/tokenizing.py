@@ -18,8 +18,10 @@ ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 750_000
+_WORDS_PER_CALL = 200
+# A rare word of one token. Where other words hold that token too, they are encoded singly.
+_MARK = "^"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -66,20 +68,27 @@ class Encoder:
         ids = list(map(known.get, words))
         missing = [index for index, found in enumerate(ids) if found is None]
         new_words = [words[index] for index in missing]
-        new_ids = self._ids(new_words)
+        new_ids = [
+            found
+            for first in range(0, len(new_words), _WORDS_PER_CALL)
+            for found in self._word_ids(new_words[first : first + _WORDS_PER_CALL])
+        ]
         for index, found in zip(missing, new_ids):
             ids[index] = found
         # Frequent words are met early, so a full memory is simply kept as it is.
         known.update(islice(zip(new_words, new_ids), _REMEMBERED_WORDS - len(known)))
         return pa.array(ids, pa.large_binary())
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Encode the words as one text with a mark after each, which spares a call per word."""
+        mark, joined = self._ids([_MARK, f" {_MARK} ".join([*words, ""])])
+        parts = joined.split(mark)[:-1] if mark else []
+        is_clear = len(parts) == len(words) and not any(len(p) % ID_TYPE.itemsize for p in parts)
+        return parts if is_clear and len(mark) == ID_TYPE.itemsize else self._ids(words)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer().encode_batch_fast
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for first in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in encode(texts[first : first + _WORDS_PER_CALL], add_special_tokens=False)
-        ]
+        encodings = self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -15,7 +15,7 @@ from clinicflow.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.corpora import ODD_ROWS, documents, supplied_rows, texts_by_id
 from tests.support import supplied
 
-AWKWARD = [*"aZ.,' \n\t\r1é́  Σİ😀\0", "'s", "<|endoftext|>", "..."]
+AWKWARD = [*"aZ.,' \n\t\r1é́  Σİ😀\0", "'s", "<|endoftext|>", "...", "^"]
 
 
 def brute_force(rows, vocabulary, end_id, length):
