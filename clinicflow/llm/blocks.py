@@ -2,33 +2,41 @@
 
 Seeds and suffixes are a few bytes each and outnumber documents by hundreds to one. As rows of
 their own they would take more room in a shuffle than the texts that they come from.
+
+A task holds too few records to fill blocks for millions of buckets. Records then travel in hops:
+first to a relay for their range of buckets, which packs them anew for the narrower ranges in it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from clinicflow.llm import arrays
 from clinicflow.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-SCHEMA = "bucket long, records long, block binary"
+_SCHEMA = "bucket long, records long, block binary"
 
 # Buckets are hashed to tasks, and it takes several per task for the loads to even out.
-_BUCKETS_PER_TASK = 6
-_GATHERED_BYTES = 8 << 20
+_MIN_BUCKETS_PER_TASK, _MAX_BUCKETS_PER_TASK = 6, 64
+_BUCKETS_PER_RELAY = 8
+_MAX_FAN_OUT = 16_384
+_GATHERED_BYTES, _RELAYED_BYTES = 8 << 20, 32 << 20
+
+Finder = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
 
 def bucket_count(spark: SparkSession, load: float, load_per_bucket: int) -> int:
     """Enough buckets that each gets a bounded load, however large the input is."""
-    return max(_BUCKETS_PER_TASK * shuffle_partitions(spark), math.ceil(load / load_per_bucket))
+    return max(_MIN_BUCKETS_PER_TASK * shuffle_partitions(spark), math.ceil(load / load_per_bucket))
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -52,9 +60,66 @@ def heaped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def deal(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """`SCHEMA` rows that hold the records, field by field and compressed, by their hashes."""
-    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+def by_bucket(
+    rows: DataFrame,
+    send: Finder,
+    receive: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
+    schema: str,
+    dtype: np.dtype,
+    route: Callable[[np.ndarray], np.ndarray],
+    buckets: int,
+) -> DataFrame:
+    """The ``schema`` rows that ``receive`` makes of each bucket's records.
+
+    ``send`` turns a task's rows into large arrays of ``dtype`` records. Records to which ``route``
+    gives the same hash meet in one bucket.
+    """
+
+    def dealt(heaps: Iterable[np.ndarray], width: int, sender: int) -> Iterator[pa.RecordBatch]:
+        # The relay follows from the sender alone, so a task that runs again sends the same way.
+        relay = sender % math.ceil(width / _BUCKETS_PER_RELAY)
+        for records in heaps:
+            yield _deal(records, route(records) % buckets // width * width + relay)
+
+    def forwarded(blocks: DataFrame, width: int) -> DataFrame:
+        def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = next(batches)
+            heaps = heaped(_gather(chain([first], batches), dtype), _RELAYED_BYTES // dtype.itemsize)
+            return dealt(heaps, width, first["bucket"][0].as_py())
+
+        return _grouped(blocks, buckets).applyInArrow(forward, _SCHEMA)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return dealt(send(batches), widest, TaskContext.get().partitionId())
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return receive(_gather(batches, dtype))
+
+    widest, *narrower = _range_widths(buckets)
+    blocks = rows.mapInArrow(start, _SCHEMA)
+    for width in narrower:
+        blocks = forwarded(blocks, width)
+    return _grouped(blocks, buckets).applyInArrow(finish, schema)
+
+
+def _range_widths(buckets: int) -> list[int]:
+    """For each of the fewest hops that will do, how many buckets lie behind one destination."""
+    hops = max(1, math.ceil(math.log(buckets, _MAX_FAN_OUT)))
+    fan_out = math.ceil(buckets ** (1 / hops))
+    return [fan_out**left for left in reversed(range(hops))]
+
+
+def _grouped(blocks: DataFrame, buckets: int) -> GroupedData:
+    """The blocks by bucket, in more tasks than the session asks for if those would be too large."""
+    tasks = math.ceil(buckets / _MAX_BUCKETS_PER_TASK)
+    if tasks > shuffle_partitions(blocks.sparkSession):
+        blocks = blocks.repartition(tasks, "bucket")
+    return blocks.groupBy("bucket")
+
+
+def _deal(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket that holds its records, field by field and compressed."""
+    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
     order = np.argsort(bucket, kind="stable")
     fields = [records[name].take(order, axis=0) for name in records.dtype.names]
     bounds = arrays.run_bounds(bucket[order])
@@ -72,8 +137,8 @@ def deal(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatc
     )
 
 
-def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    """The records in the blocks that `deal` made, some blocks at a time."""
+def _gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    """The records in the blocks that `_deal` made, some blocks at a time."""
     codec = pa.Codec("zstd")
     for batch in batches:
         counts, blocks = batch["records"].to_numpy(), batch["block"].to_numpy(False)

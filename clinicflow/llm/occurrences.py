@@ -7,7 +7,7 @@ one stand-in tells the rest of the bucket. So no task holds many occurrences of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,8 @@ _OPEN, _CROWDED, _STAND_IN = range(3)
 _RECORDS_AT_ONCE = 500_000
 _SCHEMA = "doc_id long, start int, length int, key long, first_id long, first_start int"
 
-Finder = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
-
-def shared_occurrences(rows: DataFrame, find: Finder, expected: float) -> DataFrame:
+def shared_occurrences(rows: DataFrame, find: blocks.Finder, expected: float) -> DataFrame:
     """Of the about ``expected`` `OCCURRENCE` records that ``find`` makes, those of shared keys.
 
     ``first_id`` and ``first_start`` tell where the key first occurs. They are null for a crowded
@@ -37,13 +35,15 @@ def shared_occurrences(rows: DataFrame, find: Finder, expected: float) -> DataFr
     """
     buckets = blocks.bucket_count(rows.sparkSession, expected, _RECORDS_AT_ONCE // 2)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for found in blocks.heaped(find(batches), _RECORDS_AT_ONCE):
-            crowded, held = _thin(found)
-            yield blocks.deal(crowded, arrays.mix(crowded["doc_id"]), buckets)
-            yield blocks.deal(held, held["key"], buckets)
+            yield from _thin(found)
+
+    return blocks.by_bucket(rows, send, _judge, _SCHEMA, OCCURRENCE, _route, buckets)
+
 
-    return rows.mapInArrow(send, blocks.SCHEMA).groupBy("bucket").applyInArrow(_judge, _SCHEMA)
+def _route(records: np.ndarray) -> np.ndarray:
+    return np.where(records["state"] == _CROWDED, arrays.mix(records["doc_id"]), records["key"])
 
 
 def _thin(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +60,9 @@ def _thin(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return crowded, records.compress(~leaves)
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held = np.zeros(0, OCCURRENCE)
-    for arrived in blocks.heaped(blocks.gather(batches, OCCURRENCE), _RECORDS_AT_ONCE):
+    for arrived in blocks.heaped(parts, _RECORDS_AT_ONCE):
         crowded, held = _thin(np.concatenate([held, arrived]))
         yield _rows(crowded, pa.nulls(len(crowded), pa.int64()), pa.nulls(len(crowded), pa.int32()))
 

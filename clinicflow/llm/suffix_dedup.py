@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -114,20 +115,16 @@ def _sorted_suffixes(texts: DataFrame, window: int) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("count") / (8 * CROWD)))
     spread = counted.withColumn("route", F.hash("route", salt)).select(runs.columns)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in blocks.heaped(_segments(batches, window), _SEGMENTS_AT_ONCE):
-            yield blocks.deal(segments, segments["route"], buckets)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return blocks.heaped(_segments(batches, window), _SEGMENTS_AT_ONCE)
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = np.concatenate(list(blocks.gather(batches, _segment_type(window))))
-        return _sort_bucket(segments, window)
+    def sort(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        return _sort_bucket(np.concatenate(list(parts)), window)
 
-    return (
-        texts.join(_per_document(runs.where("NOT crowded").union(spread)), "doc_id")
-        .mapInArrow(send, blocks.SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(sort, "doc_id long, start int, length int, recurs boolean, bytes binary")
-    )
+    marked = texts.join(_per_document(runs.where("NOT crowded").union(spread)), "doc_id")
+    schema = "doc_id long, start int, length int, recurs boolean, bytes binary"
+    kind = _segment_type(window)
+    return blocks.by_bucket(marked, send, sort, schema, kind, itemgetter("route"), buckets)
 
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:

@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clinicflow.llm import arrays, blocks, occurrences
 from clinicflow.llm.occurrences import CROWD, OCCURRENCE, shared_occurrences
 from clinicflow.llm.words import bare_words, spaced_words
+from tests.support import plan_of
 
 
 def assert_numbered_alike(hashes, values):
@@ -45,7 +48,28 @@ def test_sliding_windows(values, size):
     assert arrays.sliding_min(numbers, size).tolist() == list(map(min, windows))
 
 
-def test_shared_keys_are_found_however_crowded_and_spread(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out, hops", [(1_000, 1), (20, 2), (7, 3)])
+def test_records_reach_their_bucket_in_any_number_of_hops(spark, monkeypatch, fan_out, hops):
+    monkeypatch.setattr(blocks, "_MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(blocks, "_RELAYED_BYTES", 500)
+    kind, buckets, count = np.dtype([("number", "i8")]), 300, 5_000
+
+    def send(batches):
+        return (blocks.records_of(kind, number=batch["id"].to_numpy()) for batch in batches)
+
+    def receive(parts):
+        yield pa.record_batch({"numbers": [np.sort(np.concatenate(list(parts))["number"])]})
+
+    rows, schema = spark.range(0, count, 1, 5), "numbers array<long>"
+    met = blocks.by_bucket(rows, send, receive, schema, kind, itemgetter("number"), buckets)
+    assert plan_of(met).count("Exchange") == hops
+    expected = [list(range(bucket, count, buckets)) for bucket in range(buckets)]
+    assert sorted(row.numbers for row in met.collect()) == expected
+
+
+@pytest.mark.parametrize("fan_out", [1_000, 5], ids=["direct", "relayed"])
+def test_shared_keys_are_found_however_crowded_and_spread(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks, "_MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(occurrences, "_RECORDS_AT_ONCE", 300)
     monkeypatch.setattr(blocks, "_GATHERED_BYTES", 1_000)
     keys = np.random.default_rng(0).zipf(1.3, 6_000).astype(np.uint64)
