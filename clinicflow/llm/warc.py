@@ -9,12 +9,15 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.llm import arrays
 from clinicflow.llm.corpus import one_per_id, text_of
 from clinicflow.operators.joins import lookup
 from clinicflow.scratch import materialized, stage
@@ -90,9 +93,17 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """``head, payload`` of all records in plain or gzipped WARC files. A damaged file is an error."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_parse_files, "head binary, payload binary")
+    """``head, payload`` of all records in plain or gzipped WARC files. A damaged file is an error.
+
+    Files named ``*.gz`` are streamed, so they may have any size. Others are each read at once.
+    """
+    name = F.col("_metadata.file_path")
+    # Gzip cannot be split, so all lines of such a file reach one task, in order.
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.gz")
+    streamed = lines.select(name, F.concat(F.col("value").cast("binary"), F.lit(b"\n")))
+    files = spark.read.format("binaryFile").load(path).where(~name.endswith(".gz"))
+    pieces = files.select(name, "content").union(streamed)
+    return pieces.mapInArrow(_parse_files, "head binary, payload binary")
 
 
 def _record_id(page_id: str) -> Column:
@@ -119,19 +130,42 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     return copies.where("page_id != original").select("page_id", "original")
 
 
+class _Joined(io.RawIOBase):
+    """Consecutive pieces of a file, read as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._current.readinto(buffer):
+            return count
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        data, bounds = arrays.unpacked(batch["content"])
+        paths = batch["file_path"].dictionary_encode()
+        for first, stop in pairwise(arrays.run_bounds(paths.indices.to_numpy())):
+            yield paths[first].as_py(), data[bounds[first] : bounds[stop]].tobytes()
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     record = pa.struct([("head", pa.binary()), ("payload", pa.binary())])
     held, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            data = content.as_py()
-            stream = io.BytesIO(data)
-            for head, payload in _parse(gzip.open(stream) if data[:2] == _GZIP_MAGIC else stream, path):
-                held.append((head, payload))
-                size += len(head) + len(payload)
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(held, record))
-                    held, size = [], 0
+    for path, pieces in groupby(_pieces(batches), itemgetter(0)):
+        stream = io.BufferedReader(_Joined(piece for _, piece in pieces))
+        is_packed = stream.peek().startswith(_GZIP_MAGIC)
+        for head, payload in _parse(gzip.open(stream) if is_packed else stream, path):
+            held.append((head, payload))
+            size += len(head) + len(payload)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, record))
+                held, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(held, record))
 
 

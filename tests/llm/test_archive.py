@@ -53,6 +53,18 @@ def test_records_come_back_byte_for_byte_from_files_and_archive(harsh_spark, tmp
     assert archive.payloads().count() == len({bytes(payload) for _, payload in given})
 
 
+def test_gzip_members_are_streamed_across_batches_beside_other_files(spark, tmp_path):
+    payloads = [bytes(range(256)), b"line\r\n" * 30_000, b"", b"\xef\xbb\xbf\r", FORGED.encode()]
+    given = [(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % len(data), data) for data in payloads]
+    stored = [head + payload + b"\r\n\r\n" for head, payload in given]
+    for name in ("a.warc.gz", "b.warc.gz", "packed-without-suffix"):
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, stored)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(stored))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    assert sorted(warc.read_warc_files(spark, str(tmp_path)).collect()) == sorted(4 * given)
+    assert warc.read_warc_files(spark, str(tmp_path / "a.warc.gz")).collect() == given
+
+
 def test_null_records_and_revisits_of_other_archives(spark, tmp_path):
     head = f"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha256:{'0' * 64}\r\n\r\n".encode()
     archive = Archive(spark, str(tmp_path))
