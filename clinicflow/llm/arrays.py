@@ -77,6 +77,14 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[is_break[:-1]], ends[is_break[1:]]
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, whether it lies in one of these half-open spans."""
+    starts, ends = merged_spans(starts, ends)
+    inside = np.zeros(size, bool)
+    inside[ranges(starts, ends - starts)] = True
+    return inside
+
+
 def cut_out(data: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     """What is left of ``data`` without these ordered, disjoint spans."""
     return b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))

@@ -64,8 +64,11 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int | None
     return scores, previous
 
 
-def best_chains(matches: Sequence[Match], min_words: int) -> Iterator[list[Match]]:
-    """Disjoint chains, best first, each reaching ``min_words`` words that no better one spans."""
+def best_chains(matches: Sequence[Match], min_words: int, wide_gap: int) -> Iterator[list[Match]]:
+    """Disjoint chains, best first, each reaching ``min_words`` words that no better one spans.
+
+    A chain does not span its gaps of ``wide_gap`` words, where a moved passage may stand.
+    """
     scores, previous = chain_scores(matches)
     used = [False] * len(matches)
     origin = min(match.x for match in matches)
@@ -76,10 +79,13 @@ def best_chains(matches: Sequence[Match], min_words: int) -> Iterator[list[Match
             chain.append(matches[index])
             used[index], index = True, previous[index]
         if sum(match.length for match in chain) >= min_words:
-            first, stop = chain[-1].x - origin, chain[0].x_end - origin
-            if spanned.count(0, first, stop) >= min_words:
-                spanned[first:stop] = b"\1" * (stop - first)
-                yield chain[::-1]
+            chain.reverse()
+            stops = [b.x if b.x - a.x_end < wide_gap else a.x_end for a, b in pairwise(chain)]
+            spans = [(a.x - origin, stop - origin) for a, stop in zip(chain, [*stops, chain[-1].x_end])]
+            if sum(spanned.count(0, first, stop) for first, stop in spans) >= min_words:
+                for first, stop in spans:
+                    spanned[first:stop] = b"\1" * (stop - first)
+                yield chain
 
 
 def aligned_passages(

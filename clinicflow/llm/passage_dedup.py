@@ -5,6 +5,8 @@
 2. The matches of a document and a source are chained in order, paying for gaps.
 3. Each chain fetches the pages of words around it from both texts and is aligned there, so the work
    for a pair follows what it shares, however long the texts are.
+4. Seeds can lead past a repeat, to documents that hold only its parts. So all passage-long windows
+   around the shared long seeds are matched too, and those that no alignment covers are added.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +28,7 @@ from clinicflow.llm.corpus import identified_texts, total_bytes
 from clinicflow.llm.occurrences import OCCURRENCE, shared_occurrences
 from clinicflow.llm.words import spaced_words
 from clinicflow.operators.joins import lookup
-from clinicflow.scratch import materialized, stage
+from clinicflow.scratch import materialized, release, stage
 from clinicflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,14 +53,15 @@ class PassageRule:
     seed_words: int = 5
 
     @property
-    def seeds(self) -> list[tuple[int, int]]:
-        """Seed lengths and spacings.
+    def anchor_words(self) -> int:
+        """The length of the long seeds. Equal windows of ``min_words`` choose the same one."""
+        return max(self.min_words - _LONG_SPACING + 1, 1)
 
-        Short seeds survive edits, but may all occur first in other documents than the passage does.
-        Whichever document first has a long seed has a whole passage, so an exact repeat is certain
-        to be found once it is long enough to hold one.
-        """
-        return [(self.seed_words, _SHORT_SPACING), (self.min_words, _LONG_SPACING)]
+    @property
+    def seeds(self) -> list[tuple[int, int]]:
+        """Seed lengths and spacings. Short seeds survive edits; long ones rarely meet by chance."""
+        anchor_spacing = self.min_words - self.anchor_words + 1
+        return [(self.seed_words, _SHORT_SPACING), (self.anchor_words, anchor_spacing)]
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -66,7 +69,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` (words), the remaining ``text`` and the
     ``passages``: ``start, end, source_id, source_start, source_end, identity``, counted in words,
-    ends exclusive. Words stand between ASCII white space and compare with A-Z lowered.
+    ends exclusive. Words stand between ASCII white space and compare with A-Z lowered. Every exact
+    repeat goes; an edited one goes if enough of its seeds first occur in one document that has it.
 
     A null text is empty, and texts shorter than a passage stay whole, as does the first of equal
     texts. Rows without a ``doc_id`` are left out; of rows that share one, the greatest text counts.
@@ -86,7 +90,53 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 @materialized
 def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    chains = _chains(texts, rule)
+    seeds_per_word = sum(2 / (spacing + 1) for _, spacing in rule.seeds)
+    expected = seeds_per_word * total_bytes(texts) / _BYTES_PER_WORD
+    is_anchor = F.col("length") == rule.anchor_words
+    seeds = _shared(texts, partial(_seeds, rule=rule), expected, _is_later() | is_anchor)
+    chains = _chains(seeds, rule)
+    aligned = _aligned(texts, chains, rule)
+    marks = _marks(seeds.where(is_anchor), aligned)
+    release(seeds, chains)
+    return aligned.union(_exact_remainder(texts, marks, rule))
+
+
+def _is_later() -> Column:
+    return F.col("doc_id") != F.col("first_id")
+
+
+@materialized
+def _shared(rows: DataFrame, find: blocks.Finder, expected: float, wanted: Column) -> DataFrame:
+    """The `shared_occurrences` that are ``wanted`` or crowded. Only the latter need their key."""
+    is_crowded = F.isnull("first_id")
+    shared = shared_occurrences(rows, find, expected).where(is_crowded | wanted)
+    return shared.withColumn("key", F.when(is_crowded, F.col("key")))
+
+
+def _matches(shared: DataFrame) -> DataFrame:
+    """The `_shared` occurrences that have a length and an earlier document, with its place."""
+    crowded = shared.where("first_id IS NULL").drop("first_id", "first_start")
+    place = F.struct(F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
+    firsts = crowded.groupBy("key").agg(F.min(place).alias("place")).select("key", "place.*")
+    placed = lookup(crowded.where("length > 0"), firsts, ["key"], spread_by=["doc_id"], how="inner")
+    return shared.unionByName(placed).where(_is_later())
+
+
+@materialized
+def _chains(seeds: DataFrame, rule: PassageRule) -> DataFrame:
+    match = F.struct((F.col("start") - F.col("first_start")).alias("diagonal"), "start", "length")
+    least = 2 * rule.seed_words
+    return (
+        _matches(seeds)
+        .groupBy("doc_id", F.col("first_id").alias("source_id"))
+        .agg(F.collect_list(match).alias("matches"), F.sum("length").alias("matched"))
+        .where(F.col("matched") >= least)
+        .mapInArrow(partial(_chain, least=least, rule=rule), from_arrow_schema(_CHAINS))
+    )
+
+
+@materialized
+def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFrame:
     name = ["doc_id", "source_id", "start", "source_start"]
 
     def pages_around(owner: str, start: str, end: str) -> DataFrame:
@@ -109,30 +159,27 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-@materialized
-def _chains(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    seeds_per_word = sum(2 / (spacing + 1) for _, spacing in rule.seeds)
-    expected = seeds_per_word * total_bytes(texts) / _BYTES_PER_WORD
-    shared = shared_occurrences(texts, partial(_seeds, rule=rule), expected)
-    is_crowded = F.col("first_id").isNull()
-    later = shared.where(is_crowded | (F.col("doc_id") != F.col("first_id")))
-    seeds = stage(later.withColumn("key", F.when(is_crowded, F.col("key"))))
+def _marks(anchors: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Per document with shared long seeds, where these ``anchors`` start, and its ``passages``."""
+    passage = F.struct("start", "end", "identity")
+    passages = aligned.groupBy("doc_id").agg(F.collect_list(passage).alias("passages"))
+    starts = anchors.groupBy("doc_id").agg(F.collect_list("start").alias("anchors"))
+    marks = starts.join(passages, "doc_id", "left")
+    return stage(marks.withColumn("passages", F.coalesce("passages", F.array())))
 
-    crowded = seeds.where(is_crowded).drop("first_id", "first_start")
-    place = F.struct(F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
-    firsts = crowded.groupBy("key").agg(F.min(place).alias("place")).select("key", "place.*")
-    matches = (
-        seeds.where(~is_crowded)
-        .unionByName(lookup(crowded, firsts, ["key"], spread_by=["doc_id"], how="inner"))
-        .where("doc_id != first_id")
-    )
-    match = F.struct((F.col("start") - F.col("first_start")).alias("diagonal"), "start", "length")
-    least = 2 * rule.seed_words
+
+def _exact_remainder(texts: DataFrame, marks: DataFrame, rule: PassageRule) -> DataFrame:
+    """Passages for the windows that an earlier document has and that are not wholly removed yet."""
+    anchors = marks.agg(F.sum(F.size("anchors"))).first()[0] or 0
+    expected = anchors * (_LONG_SPACING + 1) / 2
+    wanted = _is_later() & (F.col("length") > 0)
+    windows = _shared(texts.join(marks, "doc_id"), partial(_windows, rule=rule), expected, wanted)
+    window = F.struct("start", "length", "first_id", "first_start")
     return (
-        matches.groupBy("doc_id", F.col("first_id").alias("source_id"))
-        .agg(F.collect_list(match).alias("matches"), F.sum("length").alias("matched"))
-        .where(F.col("matched") >= least)
-        .mapInArrow(partial(_chain, least=least), from_arrow_schema(_CHAINS))
+        _matches(windows)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(window)).alias("windows"))
+        .mapInArrow(_fuse_windows, from_arrow_schema(_PASSAGES))
     )
 
 
@@ -154,14 +201,73 @@ def _seeds(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[np.
             )
 
 
-def _chain(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[np.ndarray]:
+    """The windows that hold an anchor and are not known to be copies.
+
+    Those that are wholly removed can still be the first of their kind. They get no length.
+    """
+    size = rule.min_words
+    for batch in arrays.slices(batches):
+        words = spaced_words(batch["text"])
+        covered = partial(arrays.covered, size=len(words.hashes))
+        anchor = np.repeat(words.bounds[:-1], batch["anchors"].value_lengths())
+        anchor += batch["anchors"].flatten().to_numpy()
+        start, end, identity = map(np.asarray, batch["passages"].flatten().flatten())
+        base = np.repeat(words.bounds[:-1], batch["passages"].value_lengths())
+        start, end, is_exact = base + start, base + end, identity == 1
+
+        holds_anchor = covered(np.maximum(anchor + rule.anchor_words - size, 0), anchor + 1)
+        is_copy = covered(start[is_exact], end[is_exact] - size + 1)
+        at = words.window_starts(size)
+        at = at[holds_anchor[at] & ~is_copy[at]]
+        kept_before = arrays.bounds_of(~covered(start, end))
+        text = arrays.owners(words.bounds)[at]
+        yield blocks.records_of(
+            OCCURRENCE,
+            key=arrays.gram_hashes(words.hashes, size)[at],
+            doc_id=batch["doc_id"].to_numpy()[text],
+            start=at - words.bounds[text],
+            length=size * (kept_before[at + size] > kept_before[at]),
+        )
+
+
+def _fuse_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        windows = np.column_stack(batch["windows"].flatten().flatten())
+        bounds = arrays.bounds_of(batch["windows"].value_lengths().to_numpy())
+        rows = [
+            (doc_id, source_id, *_extent(run, run), 1.0)
+            for doc_id, (first, stop) in zip(batch["doc_id"].to_pylist(), pairwise(bounds))
+            for source_id, run in _covering_runs(windows[first:stop].tolist())
+        ]
+        yield _batch(rows, _PASSAGES)
+
+
+def _covering_runs(windows: list[list[int]]) -> list[tuple[int, Match]]:
+    """Ordered windows fused along their sources, without the runs that their neighbours cover."""
+    runs: list[tuple[int, Match]] = []
+    for x, length, source_id, y in windows:
+        last_id, last = runs[-1] if runs else (None, None)
+        if last_id == source_id and x <= last.x_end and x - last.x == y - last.y:
+            runs[-1] = source_id, last._replace(length=x + length - last.x)
+            continue
+        if len(runs) > 1 and x <= runs[-2][1].x_end:
+            runs.pop()
+        runs.append((source_id, Match(x, y, length)))
+    return runs
+
+
+def _chain(
+    batches: Iterator[pa.RecordBatch], least: int, rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seeds = np.column_stack(batch["matches"].flatten().flatten())
         bounds = arrays.bounds_of(batch["matches"].value_lengths().to_numpy())
         pairs = zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist())
         rows = []
         for pair, (first, stop) in zip(pairs, pairwise(bounds)):
-            for chain in best_chains(_maximal_matches(seeds[first:stop].tolist()), least):
+            matches = _maximal_matches(seeds[first:stop].tolist())
+            for chain in best_chains(matches, least, wide_gap=rule.min_words):
                 rows.append((*pair, *_extent(chain[0], chain[-1]), np.int32(chain).tobytes()))
         yield _batch(rows, _CHAINS)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from clinicflow.llm import queries
 from clinicflow.llm.chaining import Match, chain_scores
-from clinicflow.llm.passage_dedup import remove_repeated_passages
+from clinicflow.llm.passage_dedup import PassageRule, remove_repeated_passages
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_ROWS,
@@ -70,6 +71,8 @@ def cleaned(spark):
         (13, " ".join(mosaic)),
         (14, "again " * 3_000),
         (15, "again " * 2_000),
+        (16, f"{prose(16, 300)} {prose(17, 300)} {prose(18, 90)}"),
+        (17, f"{prose(16, 300)} {edited(prose(18, 90), 2, 5)} {prose(17, 300)}"),
         *[(i, f"{prose(i, 20)} {prose(4, 60)} {prose(i + 400, 20)}") for i in range(100, 400)],
         (2000, f"opening {' '.join(LONG_TEXT.split()[150_000:153_000])}"),
     ]
@@ -101,9 +104,40 @@ def test_a_repeat_is_found_though_its_parts_came_earlier_elsewhere(cleaned):
     assert [found[i].n_removed for i in (10, 11, 12, 13)] == [0, 0, 0, 70]
 
 
+def test_an_edited_passage_is_found_in_the_gap_of_a_longer_chain(cleaned):
+    _, found = cleaned
+    _, moved, _ = found[17].passages
+    assert moved.source_start >= 600 and moved.end - moved.start >= 80 and moved.identity < 1
+
+
+@pytest.mark.parametrize("size", [50, 12])
+def test_every_exact_repeat_goes_among_overlapping_excerpts_and_stutters(harsh_spark, size):
+    dice, common = random.Random(size), prose(5, 8 * size).split()
+
+    def stretch():
+        start, length = dice.randrange(len(common)), dice.randint(size - 6, size + 12)
+        stutter = dice.choices(common[:4], k=dice.randint(1, 3)) * length
+        return dice.choice([common[start:], stutter])[:length]
+
+    words = {i: [*stretch(), f"own{i}", *stretch(), *stretch()] for i in range(300)}
+    docs = documents(harsh_spark, [(i, " ".join(own)) for i, own in words.items()])
+    found = by_id(remove_repeated_passages(docs, PassageRule(min_words=size, min_identity=1)))
+    seen = set()
+    for doc_id, own in words.items():
+        windows = [tuple(own[i : i + size]) for i in range(len(own) - size + 1)]
+        repeated = {i + n for i, window in enumerate(windows) if window in seen for n in range(size)}
+        passages = found[doc_id].passages
+        assert {at for p in passages for at in range(p.start, p.end)} == repeated
+        for p in passages:
+            assert own[p.start : p.end] == words[p.source_id][p.source_start : p.source_end]
+        seen.update(windows)
+
+
 def test_crowded_passages_stay_once(cleaned):
     _, found = cleaned
-    assert [found[i].n_removed for i in range(100, 400)] == [0] + [60] * 299
+    # By chance, 251 shares a word beside the passage with 112, and 341 one with 219.
+    expected = dict.fromkeys(range(100, 400), 60) | {100: 0, 251: 61, 341: 61}
+    assert {i: found[i].n_removed for i in expected} == expected
     assert found[14].n_removed == 0 and found[15].n_removed == 2_000
 
 
