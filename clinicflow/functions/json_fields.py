@@ -7,6 +7,7 @@ treat those differently. Single quotes, a repeated key or trailing text make a v
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ from clinicflow.functions.columns import with_computed
 # random, so that no text can supply it.
 _END_MARK = uuid.uuid4().hex
 
+_FRACTION_MARK = uuid.uuid4().hex
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OTHER_NUMBER = r"-?[0-9]++(?:(?:\.[0-9]++)?+[eE][+-]?[0-9]++|(?!\.))"
+# All tokens up to the next plain fraction, and that fraction without its trailing zeros.
+_NEXT_FRACTION = (
+    rf'\G((?:{_STRING}|{_OTHER_NUMBER}|[^"0-9-]++)*+)(-?[0-9]++\.[0-9]+?)0*+(?![0-9])'
+)
+
 
 def with_json(rows: DataFrame, source: Column) -> DataFrame:
     """Add ``json``, which is ``source`` parsed as a variant; null where it is not strict JSON.
@@ -79,22 +88,18 @@ def text(key: str) -> Column:
     taken from the source text.
     """
     kind, parsed = F.expr(_type(key)), F.expr(_get(key, "string"))
-    from_source = F.get_json_object("json_source", f"$.{key}")
-    return (
-        F.when(kind.isin("STRING", "BIGINT", "BOOLEAN", "VOID"), parsed)
-        .when(kind.startswith("DECIMAL"), exact_number(parsed, from_source))
-        .when(kind.isNotNull(), from_source)
-    )
+    from_source = read_exactly("json_source", lambda json: F.get_json_object(json, f"$.{key}"))
+    is_plain = kind.isin("STRING", "BIGINT", "BOOLEAN", "VOID")
+    return F.when(is_plain, parsed).when(kind.isNotNull(), from_source)
 
 
-def exact_number(parsed: Column, from_source: Column) -> Column:
-    """A number with its variant's exact digits, and a point if its source had one.
+def read_exactly(source: str, read: Callable[[Column], Column]) -> Column:
+    """The text that ``read`` takes from valid JSON, with all digits of its fractions at any depth.
 
-    Spark's other JSON readers keep the point, but pass a fraction through a double.
+    Spark's text readers pass a fraction through a double, so they are given it as a marked string.
     """
-    lost_point = from_source.contains(".") & ~parsed.contains(".")
-    whole = F.when(from_source == "-0.0", "-0").otherwise(parsed)
-    return F.when(lost_point, F.concat(whole, F.lit(".0"))).otherwise(parsed)
+    quoted = F.regexp_replace(source, _NEXT_FRACTION, f'$1"{_FRACTION_MARK}$2"')
+    return F.regexp_replace(read(quoted), f'"?{_FRACTION_MARK}([-.0-9]++)"?', "$1")
 
 
 def string(key: str) -> Column:

@@ -149,13 +149,11 @@ def lost_fields(patients: DataFrame, requests: DataFrame) -> DataFrame:
     replacing = json_fields.with_object(versions.where("earlier IS NOT NULL"), "doc")
     kept = replacing.withColumn("kept", json_fields.members("string"))
     # Objects are shown with sorted keys, so that equal ones look equal; all else as it was written.
-    as_written = F.try_element_at(F.from_json("earlier", "map<string,string>"), "field_name")
-    value = F.col("value")
-    lost_value = (
-        F.when(value.rlike(r"\A-?[0-9.]+\z"), json_fields.exact_number(value, as_written))
-        .when(value.rlike(r"\A[-0-9]"), as_written)
-        .otherwise(value)
+    as_written = json_fields.read_exactly(
+        "earlier", lambda doc: F.try_element_at(F.from_json(doc, "map<string,string>"), "field_name")
     )
+    value = F.col("value")
+    lost_value = F.when(value.rlike(r"\A[-0-9]"), as_written).otherwise(value)
     return (
         json_fields.with_object(kept, "earlier")
         .select("*", F.explode(json_fields.members("string")).alias("field_name", "value"))

@@ -50,6 +50,19 @@ def test_fractions_keep_their_digits_in_events(spark, tmp_path):
     assert cut == [1, 1, 12345678, 123456789012345678, 12345678]
 
 
+def test_fractions_keep_their_digits_at_any_depth_and_length(spark):
+    endless = "0." + "1234567891" * 5
+    texts = {
+        '[0.0005, {"b": 12345678.50, "a": -0.0}, 7, -3]': '[0.0005,{"b":12345678.5,"a":-0.0},7,-3]',
+        r'["1.50 \" 2.50\\", 1.5e1, 100.00, true]': r'["1.50 \" 2.50\\",15.0,100.0,true]',
+        f"[{'1,' * 50_000}0.0005]": f"[{'1,' * 50_000}0.0005]",
+        endless: endless,
+    }
+    payloads = [with_number("appointmentId", value) for value in texts]
+    drafted = drafts.dry_run(frame(spark, as_messages(*payloads), "booking_messages"))
+    assert [id_ for _, id_ in rows_of(drafted["msg_offset", "appointment_id"])] == [*texts.values()]
+
+
 def test_fractions_keep_their_digits_in_patient_documents(spark, tmp_path):
     update = (1, at(0), schemas.REPLACE_PATIENT_ROUTE, "p", "{}")
     data_dir = write_tables(tmp_path, patients=[("p", '{"age":0.0005}')], api_requests=[update])
