@@ -21,6 +21,11 @@ from clinicflow.streaming.job import Job
 _ERROR_RATES = (
     "app string, hour_start timestamp, entries bigint, error_entries bigint, error_share double"
 )
+_STREAM = [*CONTAINER, "log_stream"]
+_PROGRESS = (
+    "pod_uid string, container string, log_stream string, line_no bigint, "
+    "waiting struct<line_no: bigint, batch: bigint>"
+)
 
 
 def start_log_ingest(
@@ -76,19 +81,19 @@ def _follow_entries(
 ) -> StreamingQuery:
     """Hand each batch's finished entries to ``deliver``.
 
-    The state is the pieces still waiting for their end, plus one marker row per container with the
-    last line read, by which lines that the collector sends again are recognised. Such a line cannot be
-    told from one that comes late, so both go to the quarantine as ``out_of_order``.
+    The state has one row per container and stream: its last line, and where its first unfinished piece
+    is stored. Such pieces are written once, and read again only by the batch that finishes them. A line
+    that the collector sends again cannot be told from one that comes late, so both go to the quarantine
+    as ``out_of_order``.
     """
 
     def assemble(batch: DataFrame, step: Step) -> None:
-        state = job.table("open-lines").ensure(entries.LINE_COLUMNS)
+        state, pieces = job.table("progress").ensure(_PROGRESS), job.table("pieces")
         if state.has(step):
             return
-        waiting = state.read().where("is_partial")
-        markers = state.read().where("is_partial IS NULL").select(*CONTAINER, "line_no")
+        progress, number = state.read(), state.notes.get("batches", 0)
         with cached(batch):
-            last_read = markers.withColumnRenamed("line_no", "_last_read")
+            last_read = progress.groupBy(*CONTAINER).agg(F.max("line_no").alias("_last_read"))
             placed = lookup(batch, last_read, CONTAINER, spread_by=["line_no"])
             behind = placed.where("line_no <= _last_read").drop("_last_read")
             job.quarantine().append(
@@ -96,13 +101,38 @@ def _follow_entries(
                 Step(f"{step.writer}-lines", step.position),
             )
             fresh = placed.where("_last_read IS NULL OR line_no > _last_read").drop("_last_read")
-            joined = stage(entries.join_pieces(fresh.unionByName(waiting), like=batch))
+            if number:
+                fresh = _with_waiting(fresh, pieces.read().where(F.col("batch") < number), progress)
+            joined = stage(entries.join_pieces(fresh, like=batch))
         deliver(entries.finished_entries(entries.with_labels(joined, pods, joined, max_age)), step)
 
-        read = joined.select(*markers.columns).union(markers)
-        new_markers = read.groupBy(*CONTAINER).agg(F.max("line_no").alias("line_no"))
-        unfinished = joined.where("is_partial").drop("pieces")
-        state.replace(unfinished.unionByName(new_markers, allowMissingColumns=True), step)
+        read = joined.drop("pieces").withColumn("batch", F.lit(number).cast("bigint"))
+        pieces.append(read.where("is_partial"), step)
+        state.replace(_advanced(progress, read), step, batches=number + 1)
 
     lines = stream_parquet(job.spark, log_folder, schemas.LOG_LINES)
     return job.start(entries.split_lines(lines), assemble)
+
+
+def _with_waiting(fresh: DataFrame, pieces: DataFrame, progress: DataFrame) -> DataFrame:
+    """The ``fresh`` lines, and the stored ``pieces`` that they finish."""
+    finishing = fresh.where("NOT is_partial").select(_STREAM).distinct()
+    due = progress.where("waiting IS NOT NULL").join(finishing, _STREAM).drop("line_no")
+    oldest = due.agg(F.min("waiting.batch")).first()[0]
+    if oldest is None:
+        return fresh
+    recent = lookup(pieces.where(F.col("batch") >= oldest), stage(due), _STREAM, ["line_no"], "inner")
+    return fresh.union(recent.where("line_no >= waiting.line_no").select(fresh.columns))
+
+
+def _advanced(progress: DataFrame, read: DataFrame) -> DataFrame:
+    """Each stream's ``progress`` after the entries and unfinished pieces that a batch has ``read``."""
+    is_partial = F.col("is_partial")
+    still_waiting = F.when(F.count_if(~is_partial) == 0, F.min("waiting"))
+    newly_waiting = F.min(F.when(is_partial, F.struct("line_no", "batch")))
+    waiting = F.coalesce(still_waiting, newly_waiting)
+    return (
+        progress.unionByName(read, allowMissingColumns=True)
+        .groupBy(_STREAM)
+        .agg(F.max("line_no").alias("line_no"), waiting.alias("waiting"))
+    )

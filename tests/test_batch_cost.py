@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 
 from clinicflow.operators.joins import among
 from clinicflow.sources.tables import Step, Table
+from clinicflow.streaming.job import Job
+from clinicflow.streaming.logs import start_log_ingest
+from tests.support import arrow_table, frame, rows_of
 
 HISTORY = 1_000_000
 
@@ -47,6 +53,28 @@ def test_an_empty_batch_counts_but_adds_no_folder(spark, tmp_path):
     assert not list(tmp_path.glob("table_write=*"))
 
 
+def test_a_waiting_log_piece_is_written_once_however_long_it_waits(spark, tmp_path):
+    pods = frame(spark, [("u", "c", "default", "pod", "node", "app")], "pods")
+    job, lines = Job(spark, f"{tmp_path}/job"), tmp_path / "lines"
+    now = datetime(2024, 5, 1, tzinfo=UTC)
+    batches = [
+        ["stdout P a", "stderr P x"],
+        ["stdout P b", "stderr F y", "stderr P z"],
+        ["stdout P c"],
+        ["stdout F d", "stderr F !", "stdout P e"],
+    ]
+    lines.mkdir()
+    for number, texts in enumerate(batches):
+        rows = [("u", "c", n, now, f"{now:%FT%TZ} {text}") for n, text in enumerate(texts, 10 * number)]
+        pq.write_table(arrow_table(rows, "log_lines"), lines / f"{number}.parquet")
+        start_log_ingest(str(lines), pods, f"{tmp_path}/store", job).awaitTermination()
+
+    stored = Table(spark, tmp_path / "store").read()["line_no", "message"]
+    assert rows_of(stored) == [(11, "xy"), (30, "abcd"), (31, "z!")]
+    writes = (tmp_path / "job" / "pieces").glob("table_write=*")
+    assert sum(ds.dataset(folder).count_rows() for folder in writes) == len("axbzce")
+
+
 def test_a_batch_reads_only_the_pages_of_its_keys(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.append(spark.range(HISTORY).selectExpr("md5(string(id)) AS patient"))
