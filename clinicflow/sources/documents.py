@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.pdf import PDF_CONTENT_TYPE, page_title, text_page
-from clinicflow.session import ship_with_tasks
+from clinicflow.session import setting, ship_with_tasks
 from clinicflow.sources.locations import Location
 from clinicflow.sources.task_files import open_file_system
 
@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 _MAX_NAME_BYTES = 255
 _REQUESTS_IN_FLIGHT = 16
 _OBJECT_STORES = ("s3", "gcs", "abfs")
+_MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @dataclass(frozen=True)
@@ -44,34 +45,32 @@ class DocumentStore:
         Keys must be distinct. The bytes depend only on the row, so a retried task is harmless.
         A document appears whole or not at all, and carries its content type.
         """
-        root = Location(self.spark, self.path).uri
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = _Folder(root)
 
-            def write_one(key: str, lines: list[str]) -> None:
-                placed = [(text, *place) for text, place in zip(lines, layout, strict=True)]
-                folder.put(key, text_page(key, placed))
-
-            for batch in batches:
-                folder.for_each(write_one, *batch.to_pydict().values())
-                yield pa.record_batch({"written": [batch.num_rows]})
+        def render(key: str, lines: list[str]) -> bytes:
+            return text_page(key, [(text, *place) for text, place in zip(lines, layout, strict=True)])
 
-        written = pages.select("object_key", "lines").mapInArrow(write_files, "written bigint")
-        written.write.format("noop").mode("append").save()
+        self._store(pages.select("object_key", "lines"), render)
 
     def upload(self, files: DataFrame) -> None:
         """Store each row's ``file_bytes`` as they are, under its distinct ``object_key``."""
+        self._store(files.select("object_key", "file_bytes"), lambda _, content: content)
+
+    def _store(self, rows: DataFrame, content: Callable[..., bytes]) -> None:
+        """Store the ``content`` of each row of a key and a value."""
         root = Location(self.spark, self.path).uri
 
         def put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = _Folder(root)
-            for batch in batches:
-                folder.for_each(folder.put, *batch.to_pydict().values())
-                yield pa.record_batch({"written": [batch.num_rows]})
+            def put(key: str, value: object) -> None:
+                folder.put(key, content(key, value))
 
-        written = files.select("object_key", "file_bytes").mapInArrow(put_files, "written bigint")
-        written.write.format("noop").mode("append").save()
+            with contextlib.closing(_Folder(root)) as folder:
+                for batch in batches:
+                    folder.for_each(put, *batch.to_pydict().values())
+                    yield pa.record_batch({"written": [batch.num_rows]})
+
+        # The cost is per file, so tasks must not be merged for holding few bytes.
+        with setting(rows.sparkSession, _MERGE_SMALL_TASKS, "false"):
+            rows.mapInArrow(put_files, "written bigint").write.format("noop").mode("append").save()
 
     def with_files(self, rows: DataFrame) -> DataFrame:
         """Add the ``file_bytes`` stored under each row's ``object_key``; null if there are none."""
@@ -125,6 +124,7 @@ class _Folder:
         self._is_local = root.startswith("file:")
         self._files, self._path = open_file_system(root)
         self._sections: set[str] = set()
+        self._drafts = f".drafts+{uuid.uuid4().hex}"
 
     def for_each(self, action: Callable, *columns: list) -> list:
         """A remote file costs a network request, so many of those are kept in flight."""
@@ -135,13 +135,11 @@ class _Folder:
 
     def put(self, key: str, content: bytes) -> None:
         section, name = file_place(key)
-        if section not in self._sections:
-            self._files.create_dir(f"{self._path}/{section}")
-            self._sections.add(section)
-        target = f"{self._path}/{section}/{name}"
-        # An object appears only once it is whole. A file has to be written aside and renamed.
+        target = f"{self._section(section)}/{name}"
+        # An object appears only once it is whole. A file has to be written aside and renamed,
+        # and a folder of the task's own spares it waiting for other tasks meanwhile.
         is_object = self._files.type_name in _OBJECT_STORES
-        draft = target if is_object else f"{self._path}/{section}/.draft+{uuid.uuid4().hex}"
+        draft = target if is_object else f"{self._section(self._drafts)}/{uuid.uuid4().hex}"
         metadata = {"Content-Type": PDF_CONTENT_TYPE}
         with self._files.open_output_stream(draft, None, metadata=metadata) as file:
             file.write(content)
@@ -158,3 +156,15 @@ class _Folder:
                 return file.read()
         except FileNotFoundError:
             return None
+
+    def close(self) -> None:
+        """Remove the folder that this task made for its drafts."""
+        if self._drafts in self._sections:
+            self._files.delete_dir(f"{self._path}/{self._drafts}")
+
+    def _section(self, name: str) -> str:
+        path = f"{self._path}/{name}"
+        if name not in self._sections:
+            self._files.create_dir(path)
+            self._sections.add(name)
+        return path

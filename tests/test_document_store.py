@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import zlib
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from clinicflow.functions.pdf import shown_lines
 from clinicflow.plans.billing import store_checks
+from clinicflow.session import shuffle_partitions
 from clinicflow.sources import documents
 from clinicflow.sources.tables import Table
 from tests.support import frame, rows_of
@@ -111,3 +114,20 @@ def test_a_document_has_its_type_and_appears_in_one_step(monkeypatch, kind):
     [(path, metadata)] = opened
     assert metadata == {"Content-Type": "application/pdf"}
     assert moved.get(path, path) == "root/invoices/1.pdf" and bool(moved) == (kind == "hdfs")
+
+
+def test_a_failed_write_leaves_the_old_document_and_no_draft(tmp_path):
+    with pytest.raises(TypeError), closing(documents._Folder(f"file:{tmp_path}")) as folder:
+        folder.put("invoices/1.pdf", b"%PDF-old")
+        folder.put("invoices/1.pdf", object())
+    assert sorted(tmp_path.rglob("*")) == [tmp_path / "invoices", tmp_path / "invoices/1.pdf"]
+    assert (tmp_path / "invoices/1.pdf").read_bytes() == b"%PDF-old"
+
+
+def test_small_rows_are_still_stored_by_all_tasks(spark, tmp_path):
+    keys = spark.range(200).selectExpr("concat('invoices/', id) AS object_key")
+    store = documents.DocumentStore(spark, str(tmp_path), URL)
+    store._store(keys.groupBy("object_key").count(), lambda *_: b"%d" % TaskContext.get().partitionId())
+    writers = [file.read_bytes() for file in (tmp_path / "invoices").iterdir()]
+    assert (len(writers), len(set(writers))) == (200, shuffle_partitions(spark))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["invoices"]
