@@ -21,6 +21,7 @@ from clinicflow.operators.joins import lookup
 from clinicflow.scratch import materialized, release, stage
 
 _PLACE = ["number", "label", "doc_id"]
+_FOLDERS = ["shard", "shard_part"]
 
 
 @materialized
@@ -65,12 +66,22 @@ def assign_shards(
     return ordered.scan(leaves, ["doc_id"], ["shard"], slot=ordered.position(after=-1))
 
 
-def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write one ``shard=<n>`` folder per shard, in slot order. Columns of those names are replaced."""
-    rows = one_per_id(docs).drop("shard", "slot")
-    placed = rows.join(assignment.select("doc_id", "shard", "slot"), "doc_id")
-    in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+def write_shards(
+    docs: DataFrame, assignment: DataFrame, folder: str, part_bytes: int = 1 << 28
+) -> None:
+    """Write the rows in slot order into folders ``shard=<n>/shard_part=<k>`` of one file each.
+
+    Part ``k`` holds the texts that begin in the shard's ``k``-th stretch of ``part_bytes``, so a shard
+    of any size is spread over tasks. Columns named like the folders, or ``slot``, are replaced.
+    """
+    if part_bytes < 1:
+        raise ValueError("A part must hold at least one byte.")
+    summed = ordered.scan(assignment, ["slot"], ["shard"], reached=ordered.total("size"))
+    part = F.floor((F.col("reached") - F.col("size")) / part_bytes)
+    places = summed.withColumn("shard_part", part).select("doc_id", *_FOLDERS, "slot")
+    placed = one_per_id(docs).drop(*_FOLDERS, "slot").join(places, "doc_id")
+    in_order = placed.repartition(*_FOLDERS).sortWithinPartitions(*_FOLDERS, "slot")
+    in_order.write.partitionBy(*_FOLDERS).parquet(folder)
 
 
 def _coordinate(name: str, is_numeric: bool) -> Column:

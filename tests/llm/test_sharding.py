@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 
 from clinicflow.llm import queries
@@ -71,6 +72,14 @@ def test_odd_rows_are_all_written(spark, tmp_path):
     assert {i: row.text or "" for i, row in written.items()} == texts
 
 
+def test_a_large_shard_is_written_in_ordered_parts_of_bounded_size(spark, tmp_path):
+    docs = documents(spark, [(i, "x" * 99) for i in range(100)]).selectExpr("*", "7 AS shard_part")
+    write_shards(docs, assign_shards(docs, ["lang"], shards=1), str(tmp_path / "out"), part_bytes=2_000)
+    files = sorted(tmp_path.glob("out/shard=0/shard_part=*/*.parquet"))
+    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
+    assert slots == [list(range(first, first + 20)) for first in range(0, 100, 20)]
+
+
 def test_no_rows_and_no_dimensions(spark):
     assert assign_shards(documents(spark, []), DIMENSIONS, shards=2).count() == 0
     with pytest.raises(ValueError):
