@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from clinicflow.session import ship_with_tasks
@@ -112,6 +112,29 @@ def aligned_passages(
             pending += [(worst + 1, last), (first, worst)]
 
 
+def passage_around(
+    text: list[int], source: list[int], chain: Sequence[Match], min_words: int, min_identity: float
+) -> Iterator[tuple[Match, Match, float]]:
+    """Like `aligned_passages` for a chain of one match: the longest passage that holds it, if any."""
+    [match] = _grown(text, source, chain)
+    blocks = _equal_blocks(text, source, [match])
+    if blocks[-1].x_end - blocks[0].x < min_words:
+        return
+    gaps = [(text[a.x_end : b.x], source[a.y_end : b.y]) for a, b in pairwise(blocks)]
+    edits = [0, *accumulate(_edits(*gap) for gap in gaps)]
+    columns = [0, *accumulate(block.length + max(map(len, gap)) for block, gap in zip(blocks, gaps))]
+    middle, passages = blocks.index(match), []
+    for first in range(middle + 1):
+        for last in range(middle, len(blocks)):
+            words = blocks[last].x_end - blocks[first].x
+            compared = columns[last] + blocks[last].length - columns[first]
+            identity = (compared - edits[last] + edits[first]) / compared
+            if words >= min_words and identity >= min_identity:
+                passages.append((words, blocks[first], blocks[last], identity))
+    if passages:
+        yield max(passages)[1:]
+
+
 def _grown(text: list[int], source: list[int], chain: Sequence[Match]) -> list[Match]:
     """The matches extended while words agree, longest first, without those that they run over.
 

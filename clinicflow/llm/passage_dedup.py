@@ -7,24 +7,26 @@
    for a pair follows what it shares, however long the texts are.
 4. Seeds can lead past a repeat, to documents that hold only its parts. So all passage-long windows
    around the shared long seeds are matched too, and those that no alignment covers are added.
+5. Each shared seed that is still left is tried against all the earlier documents that hold it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinicflow.llm import arrays, blocks
-from clinicflow.llm.chaining import Match, aligned_passages, best_chains
+from clinicflow.llm.chaining import Match, aligned_passages, best_chains, passage_around
 from clinicflow.llm.corpus import identified_texts, total_bytes
+from clinicflow.llm.holders import CHAINS, promising_matches
 from clinicflow.llm.occurrences import OCCURRENCE, shared_occurrences
 from clinicflow.llm.words import spaced_words
 from clinicflow.operators.joins import lookup
@@ -40,7 +42,7 @@ _SHORT_SPACING, _LONG_SPACING = 5, 15
 
 _PAIR = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
-_CHAINS = pa.schema([*_PAIR, *_EXTENT, ("matches", pa.binary())])
+_RUNS = "doc_id long, start int, length int, first_id long, first_start int, seed_words int"
 _PASSAGES = pa.schema([*_PAIR, *_EXTENT, ("identity", pa.float64())])
 
 
@@ -57,6 +59,11 @@ class PassageRule:
         """The length of the long seeds. Equal windows of ``min_words`` choose the same one."""
         return max(self.min_words - _LONG_SPACING + 1, 1)
 
+    @property
+    def reach(self) -> int:
+        """How far around a seed to look for a passage. One that is longer can be halved into two."""
+        return 2 * self.min_words
+
     @property
     def seeds(self) -> list[tuple[int, int]]:
         """Seed lengths and spacings. Short seeds survive edits; long ones rarely meet by chance."""
@@ -70,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     Returns ``doc_id``, ``n_words``, ``n_removed`` (words), the remaining ``text`` and the
     ``passages``: ``start, end, source_id, source_start, source_end, identity``, counted in words,
     ends exclusive. Words stand between ASCII white space and compare with A-Z lowered. Every exact
-    repeat goes; an edited one goes if enough of its seeds first occur in one document that has it.
+    repeat goes; an edited one is sought in every earlier document with which it shares a seed.
 
     A null text is empty, and texts shorter than a passage stay whole, as does the first of equal
     texts. Rows without a ``doc_id`` are left out; of rows that share one, the greatest text counts.
@@ -93,18 +100,24 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     seeds_per_word = sum(2 / (spacing + 1) for _, spacing in rule.seeds)
     expected = seeds_per_word * total_bytes(texts) / _BYTES_PER_WORD
     is_anchor = F.col("length") == rule.anchor_words
-    seeds = _shared(texts, partial(_seeds, rule=rule), expected, _is_later() | is_anchor)
-    chains = _chains(seeds, rule)
-    aligned = _aligned(texts, chains, rule)
+    seeds = _shared(texts, partial(_seeds, rule=rule), expected, _is_repeat() | is_anchor)
+    runs = _runs(seeds)
+    chains = _chains(runs, rule)
+    aligned = _aligned(texts, chains, rule, aligned_passages)
     marks = _marks(seeds.where(is_anchor), aligned)
     release(seeds, chains)
-    return aligned.union(_exact_remainder(texts, marks, rule))
+    removed = aligned.union(_exact_remainder(texts, marks, rule))
+    return removed.union(_edited_remainder(texts, runs, removed, rule))
 
 
 def _is_later() -> Column:
     return F.col("doc_id") != F.col("first_id")
 
 
+def _is_repeat() -> Column:
+    return _is_later() | (F.col("start") != F.col("first_start"))
+
+
 @materialized
 def _shared(rows: DataFrame, find: blocks.Finder, expected: float, wanted: Column) -> DataFrame:
     """The `shared_occurrences` that are ``wanted`` or crowded. Only the latter need their key."""
@@ -114,29 +127,38 @@ def _shared(rows: DataFrame, find: blocks.Finder, expected: float, wanted: Colum
 
 
 def _matches(shared: DataFrame) -> DataFrame:
-    """The `_shared` occurrences that have a length and an earlier document, with its place."""
+    """The `_shared` occurrences that have a length and are not the first, with the first's place."""
     crowded = shared.where("first_id IS NULL").drop("first_id", "first_start")
     place = F.struct(F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
     firsts = crowded.groupBy("key").agg(F.min(place).alias("place")).select("key", "place.*")
     placed = lookup(crowded.where("length > 0"), firsts, ["key"], spread_by=["doc_id"], how="inner")
-    return shared.unionByName(placed).where(_is_later())
+    return shared.unionByName(placed).where(_is_repeat())
 
 
 @materialized
-def _chains(seeds: DataFrame, rule: PassageRule) -> DataFrame:
+def _runs(seeds: DataFrame) -> DataFrame:
+    """The `_matches`, fused where they follow each other word by word in both places."""
+    seed = F.struct("start", "length", "first_id", "first_start")
+    per_text = _matches(seeds).groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
+    return per_text.mapInArrow(_fuse_seeds, _RUNS)
+
+
+@materialized
+def _chains(runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Chains for the pairs that share much. `_edited_remainder` sees to the others more cheaply."""
     match = F.struct((F.col("start") - F.col("first_start")).alias("diagonal"), "start", "length")
     least = 2 * rule.seed_words
     return (
-        _matches(seeds)
+        runs.where(_is_later())
         .groupBy("doc_id", F.col("first_id").alias("source_id"))
         .agg(F.collect_list(match).alias("matches"), F.sum("length").alias("matched"))
-        .where(F.col("matched") >= least)
-        .mapInArrow(partial(_chain, least=least, rule=rule), from_arrow_schema(_CHAINS))
+        .where(F.col("matched") >= rule.min_words)
+        .mapInArrow(partial(_chain, least=least, rule=rule), from_arrow_schema(CHAINS))
     )
 
 
 @materialized
-def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFrame:
+def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule, aligner: Callable) -> DataFrame:
     name = ["doc_id", "source_id", "start", "source_start"]
 
     def pages_around(owner: str, start: str, end: str) -> DataFrame:
@@ -155,7 +177,7 @@ def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFram
         .agg(F.sort_array(F.collect_list(F.struct("page", "owner", "words"))).alias("pages"))
     )
     return chains.join(excerpts, name).mapInArrow(
-        partial(_align, rule=rule), from_arrow_schema(_PASSAGES)
+        partial(_align, rule=rule, aligner=aligner), from_arrow_schema(_PASSAGES)
     )
 
 
@@ -168,6 +190,7 @@ def _marks(anchors: DataFrame, aligned: DataFrame) -> DataFrame:
     return stage(marks.withColumn("passages", F.coalesce("passages", F.array())))
 
 
+@materialized
 def _exact_remainder(texts: DataFrame, marks: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages for the windows that an earlier document has and that are not wholly removed yet."""
     anchors = marks.agg(F.sum(F.size("anchors"))).first()[0] or 0
@@ -177,12 +200,25 @@ def _exact_remainder(texts: DataFrame, marks: DataFrame, rule: PassageRule) -> D
     window = F.struct("start", "length", "first_id", "first_start")
     return (
         _matches(windows)
+        .where(_is_later())
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(window)).alias("windows"))
         .mapInArrow(_fuse_windows, from_arrow_schema(_PASSAGES))
     )
 
 
+def _edited_remainder(
+    texts: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Passages around the short seeds that are not ``removed`` yet, except those within another."""
+    short = runs.where(F.col("seed_words") == rule.seed_words)
+    found = _aligned(texts, promising_matches(texts, short, removed, rule), rule, passage_around)
+    order = ["start", F.desc("end"), F.desc("identity"), "source_id", "source_start", "source_end"]
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(before), F.lit(0))
+    return found.withColumn("is_new", F.col("end") > reached).where("is_new").drop("is_new")
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[np.ndarray]:
     for batch in arrays.slices(batches):
         words = spaced_words(batch["text"])
@@ -201,6 +237,26 @@ def _seeds(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[np.
             )
 
 
+def _fuse_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row = np.repeat(np.arange(len(batch)), batch["seeds"].value_lengths())
+        start, size, *_ = columns = list(map(np.asarray, batch["seeds"].flatten().flatten()))
+        order = np.lexsort((row << 32 | start, size))
+        row, start, size, first_id, first_start = (values[order] for values in (row, *columns))
+        bounds = arrays.run_bounds(row, size, first_id, start - first_start, start - np.arange(len(row)))
+        first, last = bounds[:-1], bounds[1:] - 1
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].to_numpy()[row[first]],
+                "start": start[first],
+                "length": start[last] + size[last] - start[first],
+                "first_id": first_id[first],
+                "first_start": first_start[first],
+                "seed_words": size[first],
+            }
+        )
+
+
 def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[np.ndarray]:
     """The windows that hold an anchor and are not known to be copies.
 
@@ -269,7 +325,7 @@ def _chain(
             matches = _maximal_matches(seeds[first:stop].tolist())
             for chain in best_chains(matches, least, wide_gap=rule.min_words):
                 rows.append((*pair, *_extent(chain[0], chain[-1]), np.int32(chain).tobytes()))
-        yield _batch(rows, _CHAINS)
+        yield _batch(rows, CHAINS)
 
 
 def _maximal_matches(seeds: list[list[int]]) -> list[Match]:
@@ -295,7 +351,9 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"owner": owner, "page": page, "words": hashes})
 
 
-def _align(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _align(
+    batches: Iterator[pa.RecordBatch], rule: PassageRule, aligner: Callable
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for row in batch.select(["doc_id", "source_id", "matches", "pages"]).to_struct_array():
@@ -303,7 +361,7 @@ def _align(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.
             (x, text), (y, source) = _excerpt(pages, doc_id), _excerpt(pages, source_id)
             in_excerpts = np.frombuffer(matches, np.int32).reshape(-1, 3) - (x, y, 0)
             chain = [Match(*match) for match in in_excerpts.tolist()]
-            found = aligned_passages(text, source, chain, rule.min_words, rule.min_identity)
+            found = aligner(text, source, chain, rule.min_words, rule.min_identity)
             rows += [(doc_id, source_id, *_extent(a, b, x, y), identity) for a, b, identity in found]
         yield _batch(rows, _PASSAGES)
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clinicflow.llm import queries
+from clinicflow.llm import holders, queries
 from clinicflow.llm.chaining import Match, chain_scores
 from clinicflow.llm.passage_dedup import PassageRule, remove_repeated_passages
 from tests.llm.corpora import (
@@ -133,6 +133,31 @@ def test_every_exact_repeat_goes_among_overlapping_excerpts_and_stutters(harsh_s
         seen.update(windows)
 
 
+def changed(words, places, tag="changed"):
+    return [f"{tag}{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def without_passages(spark, words):
+    rows = [(i, " ".join(own)) for i, own in enumerate(words)]
+    return by_id(remove_repeated_passages(documents(spark, rows)))
+
+
+def test_an_edited_copy_is_found_among_all_holders_of_its_parts(harsh_spark, monkeypatch):
+    monkeypatch.setattr(holders, "_BAND_STRETCHES", 16)
+    words, expected = [], []
+    for case, crowd in enumerate([1, 1, 3, 80]):
+        whole = prose(30 + case, 70).split()
+        group = [whole[:40], whole[30:]] * crowd + [whole]
+        group += [changed(whole, {35}), changed(whole, range(3 + case, 66, 7), "other")]
+        group.append(changed(whole, range(8, 70, 3), "unlike"))
+        for i, own in enumerate(group):
+            is_copy = len(own) >= 50 and any(edit_distance(own, e) <= 14 for e in group[:i])
+            expected.append(70 * is_copy)
+        words += group
+    found = without_passages(harsh_spark, words)
+    assert [found[i].n_removed for i in range(len(words))] == expected and sum(expected) == 8 * 70
+
+
 def test_crowded_passages_stay_once(cleaned):
     _, found = cleaned
     # By chance, 251 shares a word beside the passage with 112, and 341 one with 219.
