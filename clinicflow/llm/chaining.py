@@ -14,7 +14,7 @@ ship_with_tasks(__name__)
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.1
 # An alignment ends where this many words pass without two in a row that agree.
-_MAX_GAP = 12
+MAX_GAP = 12
 
 
 class Match(NamedTuple):
@@ -105,7 +105,7 @@ def aligned_passages(
             continue
         equal = sum(block.length for block in blocks[first : last + 1])
         identity = equal / (equal + sum(edits[first:last]))
-        if identity >= min_identity and max(edits[first:last], default=0) <= _MAX_GAP:
+        if identity >= min_identity and max(edits[first:last], default=0) <= MAX_GAP:
             yield blocks[first], blocks[last], identity
         else:
             worst = max(range(first, last), key=lambda i: (edits[i], -abs(2 * i - first - last)))
@@ -182,9 +182,9 @@ def _walk(a: list[int], b: list[int]) -> Iterator[Match]:
             yield Match(x, y, length)
         x, y = x + length, y + length
         pairs_ahead: dict[tuple[int, int], int] = {}
-        for j, pair in enumerate(pairwise(b[y : y + _MAX_GAP + 2])):
+        for j, pair in enumerate(pairwise(b[y : y + MAX_GAP + 2])):
             pairs_ahead.setdefault(pair, j)
-        own_pairs = enumerate(pairwise(a[x : x + _MAX_GAP + 2]))
+        own_pairs = enumerate(pairwise(a[x : x + MAX_GAP + 2]))
         skips = [(i, pairs_ahead[pair]) for i, pair in own_pairs if pair in pairs_ahead]
         if not skips:
             return
@@ -194,7 +194,7 @@ def _walk(a: list[int], b: list[int]) -> Iterator[Match]:
 
 def _edits(a: list[int], b: list[int]) -> int:
     """The edit distance in words, or just the longer length for a gap too wide to bridge."""
-    if max(len(a), len(b)) > _MAX_GAP:
+    if max(len(a), len(b)) > MAX_GAP:
         return max(len(a), len(b))
     row = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinicflow.llm import arrays
-from clinicflow.llm.chaining import Match, passage_around
+from clinicflow.llm.chaining import MAX_GAP, Match, passage_around
 from clinicflow.llm.words import spaced_words
 from clinicflow.operators.joins import lookup
 from clinicflow.scratch import materialized, stage
@@ -33,15 +33,20 @@ ship_with_tasks(__name__)
 
 _PAGE_SEEDS = 128
 _BAND_STRETCHES = 4_096
-_STRETCHES_PER_TASK = 100_000
+_STRETCHES_PER_TASK = 50_000
+# Askers are padded to one size, so each that is longer than this is searched on its own.
+_MAX_PADDED_WORDS = 512
 # A bigram that this share of a band holds is taken as shared by all, until few pairs are left.
 _COMMON_SHARE = 1 / 32
 _ROUNDING = 1e-3
 
 _MEETING = ["first_id", "page"]
-_STRETCH = ["doc_id", "start", "seeds", "first_start", "is_open"]
-_STRETCHES = "first_id long, page long, doc_id long, start long, seeds long, first_start long, "
-_STRETCHES += "is_open boolean"
+# A stutter, one word over and over, is a stretch of one seed and its further ``repeats``.
+_STRETCH = ["doc_id", "start", "seeds", "repeats", "first_start", "is_open"]
+_STRETCHES = (
+    "first_id long, page long, doc_id long, start long, seeds long, repeats long, first_start long, "
+    "is_open boolean"
+)
 _PLACES = ("start", "end", "source_start", "source_end")
 CHAINS = pa.schema(
     [("doc_id", pa.int64()), ("source_id", pa.int64())]
@@ -97,7 +102,7 @@ def _wanted_stretches(runs: DataFrame, removed: DataFrame, rule: PassageRule) ->
         .groupBy(*_MEETING)
         .agg(F.min(first).alias("low"), F.max(stop).alias("high"), F.max("doc_id").alias("last_id"))
     )
-    firsts = asked.select(*_MEETING, "first_id", "low", F.expr("high - low"), "low", F.lit(False))
+    firsts = asked.selectExpr(*_MEETING, "first_id", "low", "high - low", "0", "low", "false")
     wanted = stage(
         lookup(stretches, asked, _MEETING, spread_by=["doc_id"], how="inner")
         .where((first < F.col("high")) & (stop > F.col("low")) & (F.col("doc_id") <= F.col("last_id")))
@@ -129,12 +134,19 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         doc_id, seeds = batch["doc_id"].to_numpy()[row], length - size + 1
         run, step = np.repeat(np.arange(len(row)), seeds), arrays.ranges(0, seeds)
         place = (base[row] + start)[run] + step
+        order = np.argsort(place, kind="stable")
+        run, step, place = run[order], step[order], place[order]
         is_open = gone_to[np.searchsorted(gone_from, place, "right") - 1] < place + size
         is_open &= (doc_id != first_id)[run]
-        page = (first_start[run] + step) // _PAGE_SEEDS
-        bounds = arrays.run_bounds(run, page, is_open)
-        run, step, page, is_open = (values[bounds[:-1]] for values in (run, step, page, is_open))
-        columns = [doc_id[run], start[run] + step, np.diff(bounds), first_start[run] + step, is_open]
+        first = first_start[run] + step
+        alike = np.diff(arrays.run_bounds(first_id[run], first, place - np.arange(len(place))))
+        stutter = np.repeat((alike > 1) * np.arange(1, len(alike) + 1), alike)
+        is_plain, page = stutter == 0, first // _PAGE_SEEDS
+        bounds = arrays.run_bounds(stutter, run * is_plain, page, is_open & is_plain)
+        run, step, page, first = (values[bounds[:-1]] for values in (run, step, page, first))
+        seeds = np.where(is_plain[bounds[:-1]], np.diff(bounds), 1)
+        is_open = np.diff(arrays.bounds_of(is_open)[bounds]) > 0
+        columns = [doc_id[run], start[run] + step, seeds, np.diff(bounds) - seeds, first, is_open]
         yield pa.record_batch([first_id[run], page, *columns], [*_MEETING, *_STRETCH])
 
 
@@ -144,7 +156,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Itera
         stretches = pa.RecordBatch.from_struct_array(batch["stretches"].flatten())
         text = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths())
         start = words.bounds[text] + stretches["start"].to_numpy()
-        end = start + stretches["seeds"].to_numpy() + rule.seed_words - 1
+        end = start + np.add(stretches["seeds"], stretches["repeats"]) + rule.seed_words - 1
         first = np.maximum(start - rule.reach, words.bounds[text])
         lengths = np.minimum(end + rule.reach, words.bounds[text + 1]) - first
         around = words.hashes.astype(np.uint16)[arrays.ranges(first, lengths)]
@@ -165,8 +177,9 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Itera
             for own, other in {(low, high), (high, low)}:
                 askers = tile[tile["is_open"] & (tile["band"] == own)]
                 sources = tile[tile["band"] == other]
-                if len(askers) and len(sources):
-                    for asker, partners in _candidates(askers, sources, words, rule):
+                is_long = askers["size"] > _MAX_PADDED_WORDS
+                for some in [askers[~is_long], *askers[is_long, None]]:
+                    for asker, partners in _candidates(some, sources, words, rule):
                         rows += _covering_matches(asker, partners, words, rule)
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(CHAINS)))
 
@@ -180,9 +193,13 @@ def _candidates(
         left, right = (words.take(place, mode="clip").astype(np.int64) for place in (at, at + 1))
         return left << 47 | right << 31
 
+    if not len(askers) or not len(sources):
+        return
     # An entry of the index is a bigram, with the number of a source in its low bits.
     owner = np.repeat(np.arange(len(sources)), sources["size"] - 1)
     index = np.sort(bigrams(arrays.ranges(sources["offset"], sources["size"] - 1)) | owner)
+    distinct = arrays.run_bounds(index)
+    index, times = index[distinct[:-1]], np.diff(distinct)
     holder = index & (1 << 31) - 1
     place = np.arange(askers["size"].max() - 1)
     own = bigrams(askers["offset"][:, None] + place)
@@ -206,6 +223,12 @@ def _candidates(
     for i in hopeful:
         holders = holder[arrays.ranges(firsts[i], rare_counts[i])]
         is_kept = np.bincount(holders, minlength=earlier[i, 0]) >= lacking[i]
+        if lacking[i] <= 1:
+            # A text that repeats one line flags many bigrams, but a source must hold as many.
+            _, once, own_times = np.unique(own[i], return_index=True, return_counts=True)
+            held = arrays.ranges(firsts[i, once], counts[i, once])
+            both = np.minimum(times[held], np.repeat(own_times, counts[i, once]))
+            is_kept &= np.bincount(holder[held], both, earlier[i, 0]) >= least
         kept = np.flatnonzero(is_kept)
         if not len(kept):
             continue
@@ -247,22 +270,47 @@ def _covering_matches(
     asker: np.void, partners: np.ndarray, words: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple]:
     """Align with one partner after the other, until passages cover all the asker's seeds."""
-    doc_id, start, seeds, first_start, _, _, offset, size = asker.item()
+    doc_id, start, seeds, repeats, _, _, _, offset, size = asker.item()
     text, x = words[offset : offset + size].tolist(), max(start - rule.reach, 0)
-    is_open, tried = np.ones(seeds, bool), set()
-    for source_id, source_start, source_seeds, source_first, _, _, offset, size in partners.tolist():
-        shift, y = source_first - first_start, max(source_start - rule.reach, 0)
-        first, stop = max(shift, 0), min(shift + source_seeds, seeds)
-        length = stop - first + rule.seed_words - 1
-        match = Match(start + first - x, source_start + first - shift - y, length)
-        source = words[offset : offset + size]
-        if not is_open[first:stop].any() or (match, source.tobytes()) in tried:
+    is_open, tried = np.zeros(size, bool), set()
+    is_open[start - x : start - x + seeds + repeats] = True
+    for source_id, y, offset, size, *place in _extensible(asker, partners, words, rule).tolist():
+        match, source = Match(*place), words[offset : offset + size]
+        attempt = match, source.tobytes()
+        if attempt in tried or not is_open[match.x : match.x_end - rule.seed_words + 1].any():
             continue
-        tried.add((match, source.tobytes()))
+        tried.add(attempt)
         found = passage_around(text, source.tolist(), [match], rule.min_words, rule.min_identity)
         for a, b, _ in found:
-            in_texts = np.int32([x + match.x, y + match.y, length]).tobytes()
+            in_texts = np.int32([x + match.x, y + match.y, match.length]).tobytes()
             yield doc_id, source_id, x + a.x, x + b.x_end, y + a.y, y + b.y_end, in_texts
-            is_open[max(x + a.x - start, 0) : x + b.x_end - rule.seed_words + 1 - start] = False
+            is_open[a.x : b.x_end - rule.seed_words + 1] = False
         if not is_open.any():
             return
+
+
+def _extensible(asker: np.void, partners: np.ndarray, words: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The matches with the partners that are a passage already, or from which an alignment goes on.
+
+    A row has the partner's id, the number of its first word, its offset and size, and the `Match`.
+    Stutters of unequal length are matched twice: flush left and flush right.
+    """
+    shift = partners["first_start"] - asker["first_start"]
+    first = np.maximum(shift, 0)
+    repeats = np.minimum(asker["repeats"], partners["repeats"])
+    length = np.minimum(shift + partners["seeds"], asker["seeds"]) - first + repeats + rule.seed_words - 1
+    x = min(asker["start"], rule.reach) + first
+    origin = np.maximum(partners["start"] - rule.reach, 0)
+    y = partners["start"] - origin + first - shift
+    partner = [partners["doc_id"], origin, partners["offset"], partners["size"]]
+    flush_right = x + asker["repeats"] - repeats, y + partners["repeats"] - repeats
+    others = np.column_stack([*partner, *flush_right, length])[asker["repeats"] != partners["repeats"]]
+    matches = np.concatenate([np.column_stack([*partner, x, y, length]), others])
+
+    _, _, offset, _, x, y, length = matches.T
+    steps = np.arange(MAX_GAP + 2)[:, None]
+    beyond = np.stack(np.broadcast_arrays(-1 - steps, length + steps), axis=1)
+    own, other = (words.take(at + beyond, mode="clip") for at in (asker["offset"] + x, offset + y))
+    equal = own[:, None] == other
+    goes_on = equal[0, 0] | (equal[:-1, :-1] & equal[1:, 1:]).any(axis=(0, 1))
+    return matches[goes_on.any(axis=0) | (length >= rule.min_words)]

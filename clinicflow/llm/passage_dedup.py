@@ -1,7 +1,7 @@
 """Fuzzy substring deduplication by collinear chaining.
 
-1. Word k-mers, thinned to minimizers, are the seeds. Each occurrence of a shared seed is joined to
-   the seed's first occurrence only, so a passage in n documents makes n - 1 pairs.
+1. All short word k-mers, and the minimizers of long ones, are the seeds. Each occurrence of a shared
+   seed is joined to the seed's first occurrence, so a passage in n documents makes n - 1 pairs.
 2. The matches of a document and a source are chained in order, paying for gaps.
 3. Each chain fetches the pages of words around it from both texts and is aligned there, so the work
    for a pair follows what it shares, however long the texts are.
@@ -37,8 +37,8 @@ ship_with_tasks(__name__)
 
 _PAGE_WORDS = 128
 _BYTES_PER_WORD = 6
-# One seed is taken from every so many consecutive short and long k-mers.
-_SHORT_SPACING, _LONG_SPACING = 5, 15
+# One seed is taken from every so many consecutive long k-mers.
+_LONG_SPACING = 15
 
 _PAIR = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
@@ -68,7 +68,7 @@ class PassageRule:
     def seeds(self) -> list[tuple[int, int]]:
         """Seed lengths and spacings. Short seeds survive edits; long ones rarely meet by chance."""
         anchor_spacing = self.min_words - self.anchor_words + 1
-        return [(self.seed_words, _SHORT_SPACING), (self.anchor_words, anchor_spacing)]
+        return [(self.seed_words, 1), (self.anchor_words, anchor_spacing)]
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

@@ -158,6 +158,24 @@ def test_an_edited_copy_is_found_among_all_holders_of_its_parts(harsh_spark, mon
     assert [found[i].n_removed for i in range(len(words))] == expected and sum(expected) == 8 * 70
 
 
+def test_short_passages_go_down_to_the_least_identity(spark):
+    dice, words = random.Random(0), []
+    cases = [(size, range(3, size - 2, 6)) for size in (60, 100)] * 30
+    # The first five words of these are their only shared seed.
+    cases += [(55, range(5, 55, 5))] * 30
+    for size in [*range(50, 101)] * 4:
+        edits = dice.randint(-(-size * 15 // 100), size // 5)
+        cases.append((size, dice.sample(range(2, size - 2), edits)))
+    for case, (size, places) in enumerate(cases):
+        passage = prose(5_000 + case, size).split()
+        words.append([*prose(6_000 + case, 20).split(), *passage, "first"])
+        words.append(["second", *changed(passage, places), *prose(7_000 + case, 20).split()])
+    found = without_passages(spark, words)
+    whole = sum(found[2 * case + 1].n_removed == size for case, (size, _) in enumerate(cases))
+    assert whole == len(cases)
+    assert not any(found[i].n_removed for i in range(0, len(words), 2))
+
+
 def test_crowded_passages_stay_once(cleaned):
     _, found = cleaned
     # By chance, 251 shares a word beside the passage with 112, and 341 one with 219.
