@@ -7,7 +7,7 @@ are the values that `personal_data` finds. A term discloses an entity to the deg
 
 which is the share of the entity's information that the term carries: 0 if they are independent, 1 if
 the term identifies it. Probabilities are document counts over the whole corpus, and a term occurs
-with an entity where it stands near it.
+with an entity where it stands near it, or anywhere in its document if several distinct texts hold both.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
 
 @dataclass(frozen=True)
 class Disclosure:
-    """A term within ``reach`` characters of an entity must stay below ``threshold``.
+    """Terms within ``reach`` characters of an entity, or recurring with it, stay below ``threshold``.
 
     One that does not is generalised to its first ``stem_chars`` characters if all terms that begin
     so stay below the threshold together, and is otherwise removed.
@@ -70,7 +70,7 @@ def sensitive_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
     holders = stage(texts.where(has_personal_data(F.col("text"))))
     entities = stage(personal_data(holders))
     terms = stage(_terms(holders, entities, rule))
-    marks = _marks(terms, entities, texts, rule)
+    marks = _marks(_meetings(terms, entities, holders, rule), entities, texts, rule)
     disclosing = terms.join(marks, ["doc_id", "term"]).withColumn("kind", F.lit(TERM))
     masked = entities.withColumn("mark", F.format_string("[%s]", F.upper("kind")))
     columns = ["doc_id", "kind", "start", "end", "mark"]
@@ -138,14 +138,30 @@ def _terms(holders: DataFrame, entities: DataFrame, rule: Disclosure) -> DataFra
 
 
 @materialized
-def _marks(terms: DataFrame, entities: DataFrame, texts: DataFrame, rule: Disclosure) -> DataFrame:
-    """``doc_id, term, mark`` for each term that discloses an entity near it in that document."""
+def _meetings(terms: DataFrame, entities: DataFrame, holders: DataFrame, rule: Disclosure) -> DataFrame:
+    """``doc_id, term, entity, form`` wherever a term or its stem occurs with an entity.
+
+    One text, however often copied, does not tie its distant words to an entity.
+    """
+
+    def recurring(rows: DataFrame, *keys: str) -> DataFrame:
+        recurs = (F.min("digest") != F.max("digest")).alias("recurs")
+        found = stage(rows.groupBy(*keys).agg(recurs).where("recurs").select(*keys))
+        return lookup(rows, found, keys, spread_by=["doc_id"], how="inner")
+
+    form = rule.forms(F.col("term"))
+    near = terms.select("doc_id", "term", F.explode("near").alias("entity")).withColumn("form", form)
+    digests = holders.select("doc_id", F.xxhash64("text").alias("digest"))
+    held = stage(entities.select("doc_id", _entity()).distinct().join(digests, "doc_id"))
+    together = stage(recurring(held, "entity")).join(terms.select("doc_id", "term").distinct(), "doc_id")
+    anywhere = recurring(stage(together.withColumn("form", form)), "entity", "form")
+    return near.union(anywhere.select(near.columns)).distinct()
+
+
+@materialized
+def _marks(meetings: DataFrame, entities: DataFrame, texts: DataFrame, rule: Disclosure) -> DataFrame:
+    """``doc_id, term, mark`` for each term that discloses an entity that it meets in that document."""
     term, form = F.col("term"), F.col("form")
-    meetings = stage(
-        terms.select("doc_id", "term", F.explode("near").alias("entity"))
-        .distinct()
-        .withColumn("form", rule.forms(term))
-    )
     disclosing = stage(_disclosing_forms(meetings, entities, texts, rule))
     stem = F.when(F.bool_and(form == term), rule.stem(term))
     return (

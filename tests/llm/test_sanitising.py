@@ -6,7 +6,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from clinicflow.llm import queries
 from clinicflow.llm.sanitising import sanitise, sensitive_spans
@@ -53,6 +53,16 @@ def brute_force(rows):
         }
         with_term.update({word for word, _, _ in words})
         with_entity.update({(kind, text[a:b].lower()) for kind, a, b in spans[i]})
+    together = {
+        i: {((kind, text[a:b].lower()), term) for kind, a, b in spans[i] for term, _, _ in terms[i]}
+        for i, text in texts.items()
+    }
+    holding = defaultdict(set)
+    for i, pairs in together.items():
+        for pair in pairs:
+            holding[pair].add(texts[i])
+    for i, pairs in together.items():
+        meetings[i] |= {pair for pair in pairs if len(holding[pair]) > 1}
     with_both = Counter(pair for pairs in meetings.values() for pair in pairs)
 
     def discloses(entity, term):
@@ -102,6 +112,17 @@ def test_disclosing_terms_are_generalised_or_removed_and_the_rest_stays(spark):
     assert only_there[1].startswith("Write to mar* [REMOVED] at [EMAIL]")
 
 
+def test_a_distant_name_goes_if_it_recurs_with_an_entity_in_distinct_texts(spark):
+    body = "thanks for the letter " * 9
+    rows = [(i, f"Dear all {body} again") for i in range(10, 30)]
+    rows += [(1, f"Dear Qwÿx {body} q@example.org"), (2, f"Dear Qwÿx {body} again q@example.org")]
+    rows += [(i, f"Dear Zorvath {body} z@example.org") for i in (3, 4)]
+    found = sanitised(spark, rows)
+    assert found[1] == f"Dear [REMOVED] {body} [EMAIL]"
+    assert found[2] == f"Dear [REMOVED] {body} again [EMAIL]"
+    assert found[3] == found[4] == f"Dear Zorvath {body} [EMAIL]"
+
+
 def test_long_runs_and_many_matches_take_linear_time(spark):
     runs = f"{'a' * 500_000} {'1' * 500_000} {'1 ' * 100_000}"
     rows = [(1, f"{runs}x@{'y.' * 100_000}z"), (2, "é 10.0.0.1 " * 20_000), (3, runs), (4, "é")]
