@@ -30,7 +30,8 @@ from clinicflow.scratch import materialized, stage
 
 TERM = "term"
 
-_TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
+_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+_TERM_PATTERN = f"{_TERM_CHARACTER}++"
 
 
 @dataclass(frozen=True)
@@ -173,6 +174,13 @@ def _marks(meetings: DataFrame, entities: DataFrame, texts: DataFrame, rule: Dis
     )
 
 
+def _document_counts(texts: DataFrame, pattern: str) -> DataFrame:
+    """Each ``form`` that the pattern's group captures, and the number of documents ``with_form``."""
+    forms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(pattern), 1))
+    found = texts.select(F.explode(forms).alias("form"))
+    return found.groupBy("form").agg(F.count("*").alias("with_form"))
+
+
 def _disclosing_forms(
     meetings: DataFrame, entities: DataFrame, texts: DataFrame, rule: Disclosure
 ) -> DataFrame:
@@ -180,14 +188,9 @@ def _disclosing_forms(
     documents = F.count_distinct("doc_id")
     pairs = stage(meetings.groupBy("entity", "form").agg(documents.alias("with_both")))
     per_entity = entities.groupBy(_entity()).agg(documents.alias("with_entity"))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM_PATTERN), 0))
-    per_term = texts.select(F.explode(terms).alias("term")).groupBy("term").count()
-    # A stem is in at least as many documents as its commonest term, which errs on the safe side.
-    per_form = (
-        per_term.withColumn("form", rule.forms(F.col("term")))
-        .groupBy("form")
-        .agg(F.max("count").alias("with_form"))
-    )
+    per_term = _document_counts(texts, f"({_TERM_PATTERN})")
+    per_stem = _document_counts(texts, f"({_TERM_CHARACTER}{{{rule.stem_chars}}}){_TERM_PATTERN}")
+    per_form = per_term.union(per_stem.withColumn("form", F.concat("form", F.lit("*"))))
     counted = lookup(pairs, stage(per_entity), ["entity"], spread_by=["form"])
     counted = lookup(counted, stage(per_form), ["form"], spread_by=["entity"], like=pairs)
     information = -F.log(F.try_divide("with_entity", F.lit(texts.count())))

@@ -123,6 +123,11 @@ def test_a_distant_name_goes_if_it_recurs_with_an_entity_in_distinct_texts(spark
     assert found[3] == found[4] == f"Dear Zorvath {body} [EMAIL]"
 
 
+def test_a_stem_counts_the_documents_of_all_its_terms(spark):
+    rows = [(i, f"at mar{i}") for i in range(10, 30)] + [(1, "Marzipanella at mq@example.org")]
+    assert sanitised(spark, rows)[1] == "mar* at [EMAIL]"
+
+
 def test_long_runs_and_many_matches_take_linear_time(spark):
     runs = f"{'a' * 500_000} {'1' * 500_000} {'1 ' * 100_000}"
     rows = [(1, f"{runs}x@{'y.' * 100_000}z"), (2, "é 10.0.0.1 " * 20_000), (3, runs), (4, "é")]
