@@ -68,10 +68,28 @@ def as_text(hashes: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ","))
 
 
+def comparable(
+    first: str, second: str, first_text: str, second_text: str, shingle_words: int = 5
+) -> tuple[Column, Column]:
+    """Two sketches to compare; or, if the first is empty, all hashes of their texts.
+
+    An empty sketch says nothing about its text, so `containment` and `resemblance` are exact then.
+    """
+    is_empty = F.size(first) == 0
+
+    def hashes(kept: str, text: str) -> Column:
+        # Spark runs the function on every row, so the texts that it need not read are blanked.
+        everything = sketch(F.when(is_empty, F.col(text)), 1, shingle_words)
+        return F.when(is_empty, everything).otherwise(F.col(kept))
+
+    return hashes(first, first_text), hashes(second, second_text)
+
+
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of one text's shingles that another has too.
 
-    An empty sketch shows nothing, so it gives 0, unless both are empty and hence equal.
+    An empty sketch shows nothing, so it gives 0, or 1 if both are empty. Where the texts are at hand,
+    pass the sketches through `comparable`, or unrelated short texts will look like copies.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
