@@ -52,13 +52,11 @@ def language_code(tag: Column) -> Column:
     return F.when(~code.isin("", *_NOT_A_LANGUAGE), code)
 
 
-def train_language_model(
-    docs: DataFrame, label: str = "lang", max_languages: int = 200
-) -> LanguageModel:
-    """Learn from every ``text`` whose label is one of the ``max_languages`` most frequent."""
+def train_language_model(docs: DataFrame, label: str = "lang") -> LanguageModel:
+    """Learn from every ``text`` whose label names a language, however rare that is."""
     labelled = docs.select(language_code(F.col(label)).alias("code"), text_of().alias("text"))
-    frequent = labelled.dropna().groupBy("code").count().orderBy(F.desc("count"), "code")
-    languages = tuple(sorted(code for code, _ in frequent.take(max_languages)))
+    # Codes have two or three letters, which bounds their number whatever the corpus.
+    languages = tuple(sorted(code for (code,) in labelled.select("code").dropna().distinct().collect()))
     counts = np.full((len(languages), _BINS), _PSEUDO_COUNT)
     if languages:
         number = F.array_position(F.lit(list(languages)), F.col("code")) - 1

@@ -92,3 +92,11 @@ def test_the_query_covers_documents_and_pages(spark):
         ids = sorted(row[key] for row in found if row[key] is not None)
         assert ids == sorted(row[0] for row in supplied_rows(table, "sf0.001"))
     assert np.mean([row.accepted for row in found]) >= 0.98
+
+
+def test_the_rarest_of_many_languages_is_learned(spark):
+    codes = [f"a{first}{second}" for first in "abcdefghij" for second in "abcdefghijklmnopqrst"]
+    rows = [(i, FRENCH, code) for i, code in enumerate(codes * 2)] + [(999, f"{GERMAN} " * 50, "zu")]
+    model = train_language_model(documents(spark, rows))
+    [scores] = spark.range(1).select(model.scores(spark, F.lit(GERMAN))).first()
+    assert len(model.languages) == 201 and model.languages[np.argmax(scores.log_odds)] == "zu"
