@@ -47,6 +47,12 @@ def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Records of one type in one array. As plain bytes they are copied faster than field by field."""
+    dtype = parts[0].dtype
+    return np.concatenate([part.view(f"V{dtype.itemsize}") for part in parts]).view(dtype)
+
+
 def heaped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """The parts joined into arrays of about ``size`` records."""
     held, count = [], 0
@@ -54,10 +60,10 @@ def heaped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         held.append(part)
         count += len(part)
         if count >= size:
-            heap, held, count = np.concatenate(held), [], 0
+            heap, held, count = joined(held), [], 0
             yield heap
     if count:
-        yield np.concatenate(held)
+        yield joined(held)
 
 
 def by_bucket(

@@ -8,6 +8,7 @@ too few word pairs (bigrams) for any passage are spared the alignment.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -34,6 +35,8 @@ ship_with_tasks(__name__)
 _PAGE_SEEDS = 128
 _BAND_STRETCHES = 4_096
 _STRETCHES_PER_TASK = 50_000
+# What a stretch takes in a shuffle, and each word that it brings.
+_STRETCH_BYTES, _WORD_BYTES = 48, 2
 # Askers are padded to one size, so each that is longer than this is searched on its own.
 _MAX_PADDED_WORDS = 512
 # A bigram that this share of a band holds is taken as shared by all, until few pairs are left.
@@ -57,28 +60,39 @@ CHAINS = pa.schema(
 
 @materialized
 def promising_matches(
-    texts: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule
+    texts: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule, room: float
 ) -> DataFrame:
     """`CHAINS` of one match each, whose passages cover the seeds of ``runs`` that any passage can.
 
     Seeds within a ``removed`` passage serve as sources only. Words compare as 16-bit hashes here,
-    so the passages remain to be confirmed.
+    so the passages remain to be confirmed. Tiles grow with the square of a meeting, so they are
+    searched in passes that each shuffle about ``room`` bytes at most.
     """
     stretches = _wanted_stretches(runs, removed, rule)
-    copies = stretches.agg(F.sum("bands")).first()[0] or 0
-    tasks = max(shuffle_partitions(texts.sparkSession), copies // _STRETCHES_PER_TASK)
+    words = F.col("seeds") + F.col("repeats") + rule.seed_words + 2 * rule.reach
+    size = F.col("bands") * (_STRETCH_BYTES + _WORD_BYTES * words)
+    copies, load = (total or 0 for total in stretches.agg(F.sum("bands"), F.sum(size)).first())
+    passes = max(1, math.ceil(load / room))
+    tasks = max(shuffle_partitions(texts.sparkSession), copies // passes // _STRETCHES_PER_TASK)
     tile = [*_MEETING, "low", "high"]
     member = F.struct(*_STRETCH, "band", "words")
-    found = (
+    members = (
         _with_words(stretches, texts, rule)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
         .withColumn("band", F.pmod(F.xxhash64("doc_id", "start"), "bands"))
         .withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
-        .repartition(tasks, *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(member).alias("members"))
-        .mapInArrow(partial(_search_tiles, rule=rule), from_arrow_schema(CHAINS))
     )
+
+    def of_pass(number: int) -> DataFrame:
+        return (
+            members.where(F.pmod(F.xxhash64(*tile), passes) == number)
+            .repartition(tasks, *tile)
+            .groupBy(*tile)
+            .agg(F.collect_list(member).alias("members"))
+            .mapInArrow(partial(_search_tiles, rule=rule), from_arrow_schema(CHAINS))
+        )
+
+    found = stage(*map(of_pass, range(passes)))
     name = ["doc_id", "source_id", "start", "source_start"]
     longest = F.max(F.struct("end", "source_end", "matches")).alias("longest")
     return found.groupBy(*name).agg(longest).select(*name, "longest.*")

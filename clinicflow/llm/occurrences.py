@@ -63,7 +63,7 @@ def _thin(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _judge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held = np.zeros(0, OCCURRENCE)
     for arrived in blocks.heaped(parts, _RECORDS_AT_ONCE):
-        crowded, held = _thin(np.concatenate([held, arrived]))
+        crowded, held = _thin(blocks.joined([held, arrived]))
         yield _rows(crowded, pa.nulls(len(crowded), pa.int64()), pa.nulls(len(crowded), pa.int32()))
 
     bounds = arrays.run_bounds(held["key"])

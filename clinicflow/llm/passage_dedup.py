@@ -8,10 +8,13 @@
 4. Seeds can lead past a repeat, to documents that hold only its parts. So all passage-long windows
    around the shared long seeds are matched too, and those that no alignment covers are added.
 5. Each shared seed that is still left is tried against all the earlier documents that hold it.
+
+Seeds, their matches and the tiles of step 5 outweigh the texts, so each is shuffled in several passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -39,6 +42,9 @@ _PAGE_WORDS = 128
 _BYTES_PER_WORD = 6
 # One seed is taken from every so many consecutive long k-mers.
 _LONG_SPACING = 15
+# A pass shuffles about this share of the texts' bytes. Less than the minimum is not worth parting.
+_PASS_SHARE, _MIN_PASS_BYTES = 0.8, 256 << 20
+_SEED_BYTES, _MATCH_BYTES = 12, 48
 
 _PAIR = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
@@ -98,16 +104,18 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 @materialized
 def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     seeds_per_word = sum(2 / (spacing + 1) for _, spacing in rule.seeds)
-    expected = seeds_per_word * total_bytes(texts) / _BYTES_PER_WORD
+    text_bytes = total_bytes(texts)
+    expected = seeds_per_word * text_bytes / _BYTES_PER_WORD
+    room = max(_PASS_SHARE * text_bytes, _MIN_PASS_BYTES)
     is_anchor = F.col("length") == rule.anchor_words
-    seeds = _shared(texts, partial(_seeds, rule=rule), expected, _is_repeat() | is_anchor)
-    runs = _runs(seeds)
+    seeds = _shared(texts, partial(_seeds, rule=rule), expected, _is_repeat() | is_anchor, room)
+    runs = _runs(seeds, room)
     chains = _chains(runs, rule)
     aligned = _aligned(texts, chains, rule, aligned_passages)
     marks = _marks(seeds.where(is_anchor), aligned)
     release(seeds, chains)
-    removed = aligned.union(_exact_remainder(texts, marks, rule))
-    return removed.union(_edited_remainder(texts, runs, removed, rule))
+    removed = aligned.union(_exact_remainder(texts, marks, rule, room))
+    return removed.union(_edited_remainder(texts, runs, removed, rule, room))
 
 
 def _is_later() -> Column:
@@ -119,28 +127,51 @@ def _is_repeat() -> Column:
 
 
 @materialized
-def _shared(rows: DataFrame, find: blocks.Finder, expected: float, wanted: Column) -> DataFrame:
-    """The `shared_occurrences` that are ``wanted`` or crowded. Only the latter need their key."""
+def _shared(
+    rows: DataFrame, find: blocks.Finder, expected: float, wanted: Column, room: float
+) -> DataFrame:
+    """The `shared_occurrences` that are ``wanted`` or crowded. Only the latter need their key.
+
+    The keys are dealt into passes that each shuffle about ``room`` bytes at most.
+    """
+    passes = max(1, math.ceil(expected * _SEED_BYTES / room))
     is_crowded = F.isnull("first_id")
-    shared = shared_occurrences(rows, find, expected).where(is_crowded | wanted)
-    return shared.withColumn("key", F.when(is_crowded, F.col("key")))
+
+    def of_pass(number: int) -> DataFrame:
+        find_some = partial(_in_pass, find=find, number=number, passes=passes)
+        shared = shared_occurrences(rows, find_some, expected / passes).where(is_crowded | wanted)
+        return shared.withColumn("key", F.when(is_crowded, F.col("key")))
+
+    return stage(*map(of_pass, range(passes)))
+
+
+def _crowded_firsts(shared: DataFrame) -> DataFrame:
+    """Where each crowded key of the `_shared` occurrences is first."""
+    place = F.struct(F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
+    crowded = shared.where("first_id IS NULL")
+    return crowded.groupBy("key").agg(F.min(place).alias("place")).select("key", "place.*")
 
 
-def _matches(shared: DataFrame) -> DataFrame:
+def _matches(shared: DataFrame, firsts: DataFrame) -> DataFrame:
     """The `_shared` occurrences that have a length and are not the first, with the first's place."""
     crowded = shared.where("first_id IS NULL").drop("first_id", "first_start")
-    place = F.struct(F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
-    firsts = crowded.groupBy("key").agg(F.min(place).alias("place")).select("key", "place.*")
     placed = lookup(crowded.where("length > 0"), firsts, ["key"], spread_by=["doc_id"], how="inner")
     return shared.unionByName(placed).where(_is_repeat())
 
 
 @materialized
-def _runs(seeds: DataFrame) -> DataFrame:
+def _runs(seeds: DataFrame, room: float) -> DataFrame:
     """The `_matches`, fused where they follow each other word by word in both places."""
+    passes = max(1, math.ceil(seeds.count() * _MATCH_BYTES / room))
+    firsts = stage(_crowded_firsts(seeds))
     seed = F.struct("start", "length", "first_id", "first_start")
-    per_text = _matches(seeds).groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
-    return per_text.mapInArrow(_fuse_seeds, _RUNS)
+
+    def of_pass(number: int) -> DataFrame:
+        matches = _matches(seeds.where(F.pmod(F.xxhash64("doc_id"), passes) == number), firsts)
+        per_text = matches.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
+        return per_text.mapInArrow(_fuse_seeds, _RUNS)
+
+    return stage(*map(of_pass, range(passes)))
 
 
 @materialized
@@ -191,15 +222,16 @@ def _marks(anchors: DataFrame, aligned: DataFrame) -> DataFrame:
 
 
 @materialized
-def _exact_remainder(texts: DataFrame, marks: DataFrame, rule: PassageRule) -> DataFrame:
+def _exact_remainder(texts: DataFrame, marks: DataFrame, rule: PassageRule, room: float) -> DataFrame:
     """Passages for the windows that an earlier document has and that are not wholly removed yet."""
     anchors = marks.agg(F.sum(F.size("anchors"))).first()[0] or 0
     expected = anchors * (_LONG_SPACING + 1) / 2
     wanted = _is_later() & (F.col("length") > 0)
-    windows = _shared(texts.join(marks, "doc_id"), partial(_windows, rule=rule), expected, wanted)
+    marked = texts.join(marks, "doc_id")
+    windows = _shared(marked, partial(_windows, rule=rule), expected, wanted, room)
     window = F.struct("start", "length", "first_id", "first_start")
     return (
-        _matches(windows)
+        _matches(windows, _crowded_firsts(windows))
         .where(_is_later())
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(window)).alias("windows"))
@@ -208,25 +240,35 @@ def _exact_remainder(texts: DataFrame, marks: DataFrame, rule: PassageRule) -> D
 
 
 def _edited_remainder(
-    texts: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule
+    texts: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule, room: float
 ) -> DataFrame:
     """Passages around the short seeds that are not ``removed`` yet, except those within another."""
     short = runs.where(F.col("seed_words") == rule.seed_words)
-    found = _aligned(texts, promising_matches(texts, short, removed, rule), rule, passage_around)
+    found = _aligned(texts, promising_matches(texts, short, removed, rule, room), rule, passage_around)
     order = ["start", F.desc("end"), F.desc("identity"), "source_id", "source_start", "source_end"]
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("end").over(before), F.lit(0))
     return found.withColumn("is_new", F.col("end") > reached).where("is_new").drop("is_new")
 
 
+def _in_pass(
+    batches: Iterator[pa.RecordBatch], find: blocks.Finder, number: int, passes: int
+) -> Iterator[np.ndarray]:
+    # By the high half of the key, so that each pass still fills all buckets.
+    for records in find(batches):
+        yield records.compress((records["key"] >> 32) % passes == number)
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[np.ndarray]:
     for batch in arrays.slices(batches):
         words = spaced_words(batch["text"])
         text_of_word = arrays.owners(words.bounds)
         for length, spacing in rule.seeds:
             hashes = arrays.gram_hashes(words.hashes, length)
-            chosen = arrays.minimizers(hashes, spacing)[words.window_starts(length + spacing - 1)]
-            chosen = chosen[arrays.run_bounds(chosen)[:-1]]
+            chosen = words.window_starts(length + spacing - 1)
+            if spacing > 1:
+                chosen = arrays.minimizers(hashes, spacing)[chosen]
+                chosen = chosen[arrays.run_bounds(chosen)[:-1]]
             text = text_of_word[chosen]
             yield blocks.records_of(
                 OCCURRENCE,

@@ -63,15 +63,17 @@ def scope() -> Iterator[None]:
             folder.fs.delete(folder.path, True)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *more: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet and return them from there.
 
     This cuts the lineage, lets later passes read single columns, and gives the planner the true
-    size when it decides on a broadcast.
+    size when it decides on a broadcast. ``more`` frames of the same columns are added one after the
+    other, so that in a `materialized` operator the disks hold the shuffles of only one at a time.
     """
     spark = rows.sparkSession
     folder = _make_folder(spark, "stage")
-    rows.write.parquet(f"{folder.uri}/rows", compression="zstd")
+    for part in (rows, *more):
+        part.write.parquet(f"{folder.uri}/rows", mode="append", compression="zstd")
     staged = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
     _staged_in[staged] = folder
     return staged

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clinicflow.llm import holders, queries
+from clinicflow.llm import holders, passage_dedup, queries
 from clinicflow.llm.chaining import Match, chain_scores
 from clinicflow.llm.passage_dedup import PassageRule, remove_repeated_passages
+from clinicflow.scratch import stage
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_ROWS,
@@ -158,6 +159,23 @@ def test_an_edited_copy_is_found_among_all_holders_of_its_parts(harsh_spark, mon
     assert [found[i].n_removed for i in range(len(words))] == expected and sum(expected) == 8 * 70
 
 
+def test_seeds_matches_and_tiles_go_in_passes_with_the_same_result(spark, monkeypatch):
+    def counting_stage(*parts):
+        passes.append(len(parts))
+        return stage(*parts)
+
+    whole, passes = prose(40, 70).split(), []
+    words = [whole[:40], whole[30:]] * 80 + [whole, whole, changed(whole, {35})]
+    monkeypatch.setattr(holders, "_BAND_STRETCHES", 48)
+    at_once = without_passages(spark, words)
+    for module in (holders, passage_dedup):
+        monkeypatch.setattr(module, "stage", counting_stage)
+    monkeypatch.setattr(passage_dedup, "_MIN_PASS_BYTES", 60_000)
+    assert without_passages(spark, words) == at_once
+    assert [at_once[i].n_removed for i in (160, 161, 162)] == [0, 70, 70]
+    assert sum(count > 1 for count in passes) == 3
+
+
 def test_short_passages_go_down_to_the_least_identity(spark):
     dice, words = random.Random(0), []
     cases = [(size, range(3, size - 2, 6)) for size in (60, 100)] * 30
