@@ -3,6 +3,9 @@
 Values with a recognisable form, such as numbers and ids, are masked by pattern. The rest is
 learned, over and over until nothing merges. A word is a parameter if many messages differ in it and
 in nothing else, and a tail is a payload if messages with one beginning go on in ever new ways.
+
+The planner takes the shapes' words for as small as the compressed shapes, though they are hundreds
+of times larger. So words stand only on the left of left and semi joins, which is never broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from clinicflow.functions import json_fields, times
 from clinicflow.operators.joins import lookup
 from clinicflow.plans.logs.reports import is_error
 from clinicflow.scratch import materialized, release, stage
+from clinicflow.session import shuffle_partitions
 
 WILDCARD, TAIL = "<*>", "<...>"
 
@@ -70,7 +74,7 @@ def _generalised(entries: DataFrame, min_variants: int) -> DataFrame:
     while True:
         worded = shapes.withColumns(
             {"shape_id": F.md5(F.to_json(F.array("app", "shape"))), "words": F.split("shape", " ")}
-        )
+        ).repartition(shuffle_partitions(entries.sparkSession), "shape_id")
         rules = (stage(rule(worded, min_variants)) for rule in (_parameters, _tails))
         changes = next((found for found in rules if not found.isEmpty()), None)
         if changes is None:
@@ -79,7 +83,8 @@ def _generalised(entries: DataFrame, min_variants: int) -> DataFrame:
         kept_after = F.when(mark == TAIL, 0).otherwise(F.size("words"))
         words = F.concat(F.slice("words", 1, at), F.array(mark), F.slice("words", at + 2, kept_after))
         shape = F.coalesce(F.array_join(words, " "), "shape")
-        merged = _merged(worded.join(changes, "shape_id", "left").withColumn("shape", shape))
+        changed = worded.join(changes.hint("merge"), "shape_id", "left")
+        merged = _merged(changed.withColumn("shape", shape))
         release(shapes, changes)
         shapes = merged
 
@@ -124,11 +129,13 @@ def _parameters(shapes: DataFrame, min_variants: int) -> DataFrame:
     context, word = ["app", "at", "other_words"], F.col("word")
     # A wildcard stands for enough variants already.
     variants = F.sum(F.when(word == WILDCARD, min_variants).otherwise(1)).alias("variants")
-    varying = places.groupBy(*context).agg(variants).where(F.col("variants") >= min_variants)
+    varying = stage(places.groupBy(*context).agg(variants).where(F.col("variants") >= min_variants))
+    most = F.max(F.when(F.isnotnull("variants"), F.struct("variants", "at")))
     return (
-        lookup(places.where(~word.isin(WILDCARD, TAIL)), varying, context, ["shape_id"], "inner")
+        lookup(places.where(~word.isin(WILDCARD, TAIL)), varying, context, spread_by=["shape_id"])
         .groupBy("shape_id")
-        .agg(F.max(F.struct("variants", "at"))["at"].alias("at"), F.lit(WILDCARD).alias("mark"))
+        .agg(most["at"].alias("at"), F.lit(WILDCARD).alias("mark"))
+        .dropna()
     )
 
 
@@ -136,16 +143,34 @@ def _tails(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The first place from which a shape's peers differ in word and length, and seldom recur."""
     earlier = Window.partitionBy("shape_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     places = (
-        shapes.withColumn("length", F.size("words"))
+        shapes.join(_reaches(shapes, min_variants).hint("merge"), "shape_id")
+        .withColumns({"length": F.size("words"), "words": F.slice("words", 1, F.col("reach"))})
         .select("app", "shape_id", "entries", "length", F.posexplode("words").alias("at", "word"))
         .withColumn("beginning", F.bit_xor(F.xxhash64("at", "word")).over(earlier))
         .where(F.col("at") >= _MIN_WORDS_BEFORE_TAIL)
     )
     variants = F.least(F.count_distinct("word"), F.count_distinct("length"))
     is_open = (variants >= min_variants) & (F.avg("entries") < 2)
-    open_ends = places.groupBy("app", "beginning").agg(is_open.alias("is_open")).where("is_open")
+    open_ends = stage(places.groupBy("app", "beginning").agg(is_open.alias("is_open")).where("is_open"))
     return (
-        lookup(places, open_ends, ["app", "beginning"], spread_by=["shape_id"], how="inner")
+        lookup(places, open_ends, ["app", "beginning"], spread_by=["shape_id"], how="left_semi")
         .groupBy("shape_id")
         .agg(F.min("at").alias("at"), F.lit(TAIL).alias("mark"))
     )
+
+
+def _reaches(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """For each shape that may have a tail, a ``reach`` in words within which the tail must start.
+
+    A tail follows a beginning that enough shapes share, so beginnings of doubling size are counted.
+    """
+    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size("words"))))
+    sizes = F.transform(doublings, lambda n: (_MIN_WORDS_BEFORE_TAIL * F.pow(2, n)).cast("int"))
+    beginning = F.xxhash64("app", "size", F.slice("words", 1, F.col("size"))).alias("beginning")
+    beginnings = shapes.withColumn("size", F.explode(sizes)).select("shape_id", "size", beginning)
+    shared = stage(beginnings.groupBy("beginning").count().where(F.col("count") >= min_variants))
+    return (
+        lookup(beginnings, shared, ["beginning"], spread_by=["shape_id"], how="left_semi")
+        .groupBy("shape_id")
+        .agg((2 * F.max("size")).alias("reach"))
+    )

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clinicflow.sources import schemas
@@ -71,6 +71,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().simpleString()
 
 
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the plan of everything that is written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_then_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_then_write)
+    return plans
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

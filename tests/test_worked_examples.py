@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 from datetime import date
 
@@ -15,7 +16,7 @@ from clinicflow.plans.patients.queries import patient_directory, patient_field_l
 from clinicflow.sources import schemas
 from clinicflow.sources.tables import Table
 from tests.awkward_rows import at, event, lab_pdf
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, rows_of, write_tables, written_plans
 
 
 def as_messages(*payloads):
@@ -121,6 +122,18 @@ def test_templates_learn_several_parameters_and_tails_but_keep_long_messages_apa
     ]
 
 
+def test_tails_are_found_at_any_depth_without_broadcasting_words(spark, monkeypatch):
+    openings = [f"{word} " * size for word, size in zip("abcdefg", (2, 3, 4, 7, 8, 31, 100))]
+    tails = [f"{word} " * size for size, word in enumerate("vwxyz", 1)]
+    messages = [opening + tail for opening in openings for tail in tails]
+    columns = "line_no int, message string, logged_at timestamp, app string, log_stream string"
+    rows = frame(spark, [(n, m, at(n), "a", None) for n, m in enumerate(messages)], columns)
+    plans = written_plans(monkeypatch)
+    mined = templates.mine_templates(rows.selectExpr("*", "'u' AS pod_uid", "'c' AS container"))
+    assert rows_of(mined["template", "entries"]) == [(f"{opening}<...>", 5) for opening in openings]
+    assert plans and not any(re.search("BroadcastHashJoin .*(Inner|BuildLeft)", p) for p in plans)
+
+
 def test_every_lab_line_is_returned_or_set_aside(spark):
     lines = ["troponin: <0.01 ng/mL", "HIV: positive", "potassium: 6.9 mmol/L HIGH", "WBC: 5.1 10^9/L"]
     report = lab_pdf("blood panel 1", *lines, "call back", "hex") + b"%%EOF"
