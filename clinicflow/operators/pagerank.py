@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from clinicflow.operators.joins import hot_keys, lookup, salted_join
 from clinicflow.scratch import materialized, release, stage
 
 # Steps planned as one query before the scores are written out and compared.
@@ -29,10 +29,11 @@ def pagerank(
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
     shares = stage(_transitions(nodes, edges, damping, node_count))
-    hot = [] if fits_broadcast(shares) else hot_keys(shares, ["source"])
+    hot = hot_keys(shares, ["source"])
 
     def step(scores: DataFrame) -> DataFrame:
-        passed = salted_join(shares, scores, ["source"], ["target"], "inner", hot)
+        # A broadcast would take the edges or the scores through the driver again for every step.
+        passed = salted_join(shares, scores.hint("shuffle_hash"), ["source"], ["target"], "inner", hot)
         return passed.groupBy(F.col("target").alias("source")).agg(
             F.sum(F.col("score") * F.col("share")).alias("score"),
             F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("before"),

@@ -16,7 +16,7 @@ from clinicflow.operators.anchored import anchored_windows, closing_state
 from clinicflow.operators.components import connected_components
 from clinicflow.operators.near_matches import pairs_within_one_edit
 from clinicflow.operators.pagerank import pagerank
-from tests.support import assert_same, frame, plan_of, rows_of
+from tests.support import assert_same, frame, plan_of, rows_of, written_plans
 
 KEYS = ["hot"] * 6 + [None] * 4 + ["", "a", "é", "😀"]
 
@@ -219,3 +219,15 @@ def test_pagerank_reaches_the_fixed_point_with_dead_ends_and_loners(spark):
         frame(spark, links, "source int, target int, weight int"),
     )
     assert dict(rows_of(scores)) == pytest.approx(solve_pagerank(nodes, edges), abs=1e-9)
+
+
+def test_pagerank_steps_take_nothing_through_the_driver(spark, monkeypatch):
+    nodes, edges = [0, 1, 2], {(0, 1): 2, (0, 2): 1, (1, 0): 1}
+    plans = written_plans(monkeypatch)
+    scores = pagerank(
+        frame(spark, [(node,) for node in nodes], "node int"),
+        frame(spark, [(*pair, n) for pair, n in edges.items()], "source int, target int, weight int"),
+    )
+    assert dict(rows_of(scores)) == pytest.approx(solve_pagerank(nodes, edges), abs=1e-9)
+    steps = [plan for plan in plans if "score#" in plan and "share#" in plan]
+    assert steps and not any("Broadcast" in plan for plan in steps)
