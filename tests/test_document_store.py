@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from contextlib import closing
 from datetime import date
@@ -17,7 +18,7 @@ from clinicflow.plans.billing import store_checks
 from clinicflow.session import shuffle_partitions
 from clinicflow.sources import documents
 from clinicflow.sources.tables import Table
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, written_plans
 
 URL = "https://files.example/"
 
@@ -99,6 +100,28 @@ def test_only_stale_documents_are_rendered_and_only_once(spark, tables, tmp_path
     assert rows_of(unreadable.read().drop("object_key")) == [(4, "cut"), (7, "missing")]
 
 
+def test_a_refresh_parses_each_document_once(spark, tables, tmp_path, monkeypatch):
+    store, plans = documents.DocumentStore(spark, f"{tmp_path}/store", URL), written_plans(monkeypatch)
+    store_checks.refresh_stale(tables[1], store, Table(spark, tmp_path / "faults"), date(2024, 5, 1))
+    assert sum(plan.count("pdf_lines(") for plan in plans) == 1
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_a_new_file_is_renamed_only_on_disks_without_links(tmp_path, monkeypatch, has_links):
+    def refuse(*_):
+        raise PermissionError
+
+    renamed, replace = [], os.replace
+    monkeypatch.setattr(os, "replace", lambda *paths: renamed.append(replace(*paths)))
+    if not has_links:
+        monkeypatch.setattr(os, "link", refuse)
+    with closing(documents._Folder(f"file:{tmp_path}")) as folder:
+        for name, content in [("1", b"%PDF-old"), ("2", b"%PDF-other"), ("1", b"%PDF-new")]:
+            folder.put(f"invoices/{name}.pdf", content)
+        assert [folder.get(f"invoices/{n}.pdf") for n in "123"] == [b"%PDF-new", b"%PDF-other", None]
+    assert len(renamed) == (1 if has_links else 3)
+
+
 @pytest.mark.parametrize("kind", ["s3", "hdfs"])
 def test_a_document_has_its_type_and_appears_in_one_step(monkeypatch, kind):
     def open_output_stream(path, compression, metadata):
