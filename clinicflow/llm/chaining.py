@@ -39,27 +39,29 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int | None
     A sweep along the document enters every match that has ended into a Fenwick tree over its end in
     the source. The gap cost is linear, so the best predecessor is a prefix maximum of that tree.
     """
-    y_ends = sorted({match.y_end for match in matches})
-    tree = [(0.0, -1)] * (len(y_ends) + 1)
+    y_ends = sorted({y + length for _, y, length in matches})
+    size = len(y_ends) + 1
+    tree = [(0.0, -1)] * size
     scores: list[float] = [match.length for match in matches]
     previous: list[int | None] = [None] * len(matches)
-    ends = [(match.x_end, False, index) for index, match in enumerate(matches)]
+    ends = [(x + length, False, index) for index, (x, _, length) in enumerate(matches)]
     starts = [(match.x, True, index) for index, match in enumerate(matches)]
-    for _, is_start, index in sorted(ends + starts):
-        match = matches[index]
+    for x, is_start, index in sorted(ends + starts):
+        _, y, length = matches[index]
         if is_start:
-            best, node = tree[0], bisect_right(y_ends, match.y)
+            best, node = tree[0], bisect_right(y_ends, y)
             while node:
-                best = max(best, tree[node])
+                if tree[node] > best:
+                    best = tree[node]
                 node -= node & -node
-            gain = best[0] - _GAP_COST * (match.x + match.y)
+            gain = best[0] - _GAP_COST * (x + y)
             if gain > 0:
-                scores[index], previous[index] = match.length + gain, best[1]
+                scores[index], previous[index] = length + gain, best[1]
         else:
-            entry = (scores[index] + _GAP_COST * (match.x_end + match.y_end), index)
-            node = bisect_left(y_ends, match.y_end) + 1
-            while node < len(tree):
-                tree[node] = max(tree[node], entry)
+            entry = (scores[index] + _GAP_COST * (x + y + length), index)
+            node = bisect_left(y_ends, y + length) + 1
+            while node < size and entry > tree[node]:
+                tree[node] = entry
                 node += node & -node
     return scores, previous
 
@@ -74,11 +76,12 @@ def best_chains(matches: Sequence[Match], min_words: int, wide_gap: int) -> Iter
     origin = min(match.x for match in matches)
     spanned = bytearray(max(match.x_end for match in matches) - origin)
     for index in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
-        chain = []
+        chain, matched = [], 0
         while index is not None and not used[index]:
             chain.append(matches[index])
+            matched += matches[index].length
             used[index], index = True, previous[index]
-        if sum(match.length for match in chain) >= min_words:
+        if matched >= min_words:
             chain.reverse()
             stops = [b.x if b.x - a.x_end < wide_gap else a.x_end for a, b in pairwise(chain)]
             spans = [(a.x - origin, stop - origin) for a, stop in zip(chain, [*stops, chain[-1].x_end])]
@@ -181,14 +184,11 @@ def _walk(a: list[int], b: list[int]) -> Iterator[Match]:
         if length:
             yield Match(x, y, length)
         x, y = x + length, y + length
-        pairs_ahead: dict[tuple[int, int], int] = {}
-        for j, pair in enumerate(pairwise(b[y : y + MAX_GAP + 2])):
-            pairs_ahead.setdefault(pair, j)
-        own_pairs = enumerate(pairwise(a[x : x + MAX_GAP + 2]))
-        skips = [(i, pairs_ahead[pair]) for i, pair in own_pairs if pair in pairs_ahead]
+        own, other = list(pairwise(a[x : x + MAX_GAP + 2])), list(pairwise(b[y : y + MAX_GAP + 2]))
+        skips = [(own.index(pair), other.index(pair)) for pair in set(own).intersection(other)]
         if not skips:
             return
-        i, j = min(skips, key=sum)
+        i, j = min(sorted(skips), key=sum)
         x, y = x + i, y + j
 
 

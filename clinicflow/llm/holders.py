@@ -3,7 +3,8 @@
 All holders of a seed know its first occurrence, so they meet at the page of that occurrence. Each
 brings its *stretch* of consecutive seeds and the words around it. A crowded meeting is dealt into
 bands, and every two bands form a tile, so all pairs meet and no task holds many. Pairs that share
-too few word pairs (bigrams) for any passage are spared the alignment.
+too few word pairs (bigrams) for any passage are spared the alignment. Most stretches share too few
+even with all their earlier holders together, which one sieve over many tiles finds out first.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ _MAX_PADDED_WORDS = 512
 # A bigram that this share of a band holds is taken as shared by all, until few pairs are left.
 _COMMON_SHARE = 1 / 32
 _ROUNDING = 1e-3
+# The sieve takes tiles of about this many words at a time, into a table with more slots than words.
+_SIEVED_WORDS, _SLOTS_PER_WORD, _MAX_SLOT_BITS = 1 << 15, 8, 24
 
 _MEETING = ["first_id", "page"]
 # A stutter, one word over and over, is a stretch of one seed and its further ``repeats``.
@@ -51,6 +54,10 @@ _STRETCHES = (
     "is_open boolean"
 )
 _PLACES = ("start", "end", "source_start", "source_end")
+# Seeds of one size that follow each other word by word, both here and where they occur first.
+RUN = np.dtype(
+    [("first_id", "i8")] + [(name, "i4") for name in ("first_start", "start", "length", "seed_words")]
+)
 CHAINS = pa.schema(
     [("doc_id", pa.int64()), ("source_id", pa.int64())]
     + [(name, pa.int32()) for name in _PLACES]
@@ -64,6 +71,7 @@ def promising_matches(
 ) -> DataFrame:
     """`CHAINS` of one match each, whose passages cover the seeds of ``runs`` that any passage can.
 
+    ``runs`` has a row per document with its packed `RUN` records; those of short seeds count.
     Seeds within a ``removed`` passage serve as sources only. Words compare as 16-bit hashes here,
     so the passages remain to be confirmed. Tiles grow with the square of a meeting, so they are
     searched in passes that each shuffle about ``room`` bytes at most.
@@ -101,12 +109,9 @@ def promising_matches(
 @materialized
 def _wanted_stretches(runs: DataFrame, removed: DataFrame, rule: PassageRule) -> DataFrame:
     """The open stretches and all that may be their source, with their meeting's count of ``bands``."""
-    run = F.struct("start", "length", "first_id", "first_start")
     spans = removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     stretches = stage(
-        runs.groupBy("doc_id")
-        .agg(F.collect_list(run).alias("runs"))
-        .join(spans, "doc_id", "left")
+        runs.join(spans, "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .mapInArrow(partial(_stretches, size=rule.seed_words), _STRETCHES)
     )
@@ -137,14 +142,16 @@ def _with_words(stretches: DataFrame, texts: DataFrame, rule: PassageRule) -> Da
 
 def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The runs, parted at the pages of their first holder and where removed seeds begin or end."""
-    for batch in batches:
+    for batch in arrays.slices(batches, "runs"):
         # Places count on through the batch, with a range of 32 bits for each document.
         base = np.arange(len(batch)) << 32
         span_base = np.repeat(base, batch["spans"].value_lengths())
         spans = (np.append(-1, span_base + at.to_numpy()) for at in batch["spans"].flatten().flatten())
         gone_from, gone_to = arrays.merged_spans(*spans)
-        start, length, first_id, first_start = map(np.asarray, batch["runs"].flatten().flatten())
-        row = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
+        runs, bounds = arrays.unpacked(batch["runs"], RUN)
+        short = np.flatnonzero(runs["seed_words"] == size)
+        first_id, first_start, start, length, _ = (runs[name][short] for name in RUN.names)
+        row = arrays.owners(bounds)[short]
         doc_id, seeds = batch["doc_id"].to_numpy()[row], length - size + 1
         run, step = np.repeat(np.arange(len(row)), seeds), arrays.ranges(0, seeds)
         place = (base[row] + start)[run] + step
@@ -183,10 +190,16 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Itera
         words, bounds = arrays.unpacked(packed, np.uint16)
         columns = [*map(np.asarray, fields), bounds[:-1], np.diff(bounds)]
         members = np.asarray(np.rec.fromarrays(columns, names=[*_STRETCH, "band", "offset", "size"]))
-        tiles = pairwise(arrays.bounds_of(batch["members"].value_lengths().to_numpy()))
+        tiles = arrays.bounds_of(batch["members"].value_lengths().to_numpy())
+        lows, highs = batch["low"].to_numpy(), batch["high"].to_numpy()
+        number = arrays.owners(tiles)
+        for first, stop in pairwise(tiles[arrays.run_bounds(bounds[tiles[:-1]] // _SIEVED_WORDS)]):
+            some, at = members[first:stop], number[first:stop]
+            side, asked = 2 * at + (some["band"] != lows[at]), 2 * at + (some["band"] != highs[at])
+            some["is_open"] = _is_hopeful(some, side, asked, words, rule)
         rows = []
-        for low, high, (first, stop) in zip(batch["low"].to_pylist(), batch["high"].to_pylist(), tiles):
-            tile = members[first:stop]
+        for at in np.unique(number[members["is_open"]]):
+            tile, low, high = members[tiles[at] : tiles[at + 1]], lows[at], highs[at]
             tile = tile[np.lexsort((tile["first_start"], tile["start"], tile["doc_id"]))]
             for own, other in {(low, high), (high, low)}:
                 askers = tile[tile["is_open"] & (tile["band"] == own)]
@@ -198,6 +211,45 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Itera
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(CHAINS)))
 
 
+def _is_hopeful(
+    members: np.ndarray, side: np.ndarray, asked: np.ndarray, words: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Which open members may align with the earlier members whose ``side`` is their ``asked`` one.
+
+    This is the test of `_may_align` on the bigrams of all those sources together, for members whose
+    words lie in a row. A hash table keeps the earliest holder of each side's bigrams. Those that fall
+    into one slot can only seem to be held earlier than they are, so no passage is lost.
+    """
+    size, offset = members["size"], members["offset"] - members["offset"][0]
+    own = words[members["offset"][0] :][: size.sum()].astype(np.uint32)
+    own[:-1] |= own[1:] << 16
+    bits = min((_SLOTS_PER_WORD * len(own)).bit_length(), _MAX_SLOT_BITS)
+    hashes = own * np.uint32(arrays.GOLDEN >> 32) >> (32 - bits)
+
+    def slots(sides: np.ndarray) -> np.ndarray:
+        return np.repeat((arrays.mix(sides) >> (64 - bits)).view(np.int64), size) ^ hashes
+
+    ids, rank = np.unique(members["doc_id"], return_inverse=True)
+    earliest = np.full(1 << bits, len(ids), np.min_scalar_type(len(ids)))
+    rank = np.repeat(rank.astype(earliest.dtype), size)
+    np.minimum.at(earliest, slots(side), rank)
+    shared = earliest.take(slots(asked)) < rank
+
+    span, slack = max(rule.min_words - 2, 0), 2 * (1 - rule.min_identity)
+    gains = shared + (slack - 1)
+    # Each member starts lower than any before it has been, so the running minimum begins anew.
+    gains[offset[1:]] -= 2 * size[:-1]
+    balance = np.cumsum(gains, out=gains)
+    seed_from = np.minimum(members["start"], rule.reach)
+    starts = (seed_from + members["seeds"]) * members["is_open"]
+    lowest = np.tile([0, np.inf], len(size)).repeat(np.column_stack([starts, size - starts]).ravel())
+    lowest += balance
+    lowest = np.fmin.accumulate(lowest, out=lowest)[: max(len(own) - span, 0)]
+    ends = span + np.flatnonzero((balance[span:] + (2 * slack + _ROUNDING) >= lowest) & shared[span:])
+    has_end = np.searchsorted(ends, offset + seed_from) < np.searchsorted(ends, offset + size)
+    return members["is_open"] & has_end
+
+
 def _candidates(
     askers: np.ndarray, sources: np.ndarray, words: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[np.void, np.ndarray]]:

@@ -7,7 +7,9 @@ one stand-in tells the rest of the bucket. So no task holds many occurrences of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,19 @@ CROWD = 64
 OCCURRENCE = np.dtype(
     [("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("length", "i4"), ("state", "u1")]
 )
+PLACED = np.dtype(
+    [("doc_id", "i8"), ("start", "i4"), ("length", "i4"), ("first_id", "i8"), ("first_start", "i4")]
+)
 _OPEN, _CROWDED, _STAND_IN = range(3)
 _RECORDS_AT_ONCE = 500_000
 _SCHEMA = "doc_id long, start int, length int, key long, first_id long, first_start int"
+_PACKS = "key long, first_id long, first_start int, count long, placed binary"
+# Readers take thousands of rows at a time, so a pack stays at a few kilobytes.
+_PACK_RECORDS = 128
+# Up to this many occurrences of a key are held in its bucket, to be packed with their first place.
+_PLACED_CROWD = 65_536
+# A crowded key is spread over this share of the buckets. Over all, its packs would be nearly empty.
+_CROWD_SPREAD = 1 / 8
 
 
 def shared_occurrences(rows: DataFrame, find: blocks.Finder, expected: float) -> DataFrame:
@@ -34,30 +46,64 @@ def shared_occurrences(rows: DataFrame, find: blocks.Finder, expected: float) ->
     key, which is returned even if all its occurrences are in one document.
     """
     buckets = blocks.bucket_count(rows.sparkSession, expected, _RECORDS_AT_ONCE // 2)
+    return blocks.by_bucket(rows, _thinned(find), _judge, _SCHEMA, OCCURRENCE, _route, buckets)
+
+
+def packed_occurrences(rows: DataFrame, find: blocks.Finder, expected: float) -> DataFrame:
+    """The `shared_occurrences` as rows of ``count`` `PLACED` records, for when they are very many.
+
+    A pack with a ``key`` holds only that crowded key. Its records lack their first place, which is
+    the least ``first_id, first_start`` among the key's packs. Other packs have nulls there.
+    """
+    buckets = blocks.bucket_count(rows.sparkSession, expected, _RECORDS_AT_ONCE // 2)
+    route = partial(_route_for_packs, spread=math.ceil(buckets * _CROWD_SPREAD))
+    return blocks.by_bucket(rows, _thinned(find), _pack, _PACKS, OCCURRENCE, route, buckets)
+
 
+def placed_records(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The records in `packed_occurrences`. Those of a crowded key get the first place of their pack."""
+    for batch in arrays.slices(batches, "placed"):
+        records = arrays.unpacked(batch["placed"])[0].copy().view(PLACED)
+        crowded = batch.drop_null()
+        lacks_place = np.repeat(batch["first_id"].is_valid().to_numpy(False), batch["count"])
+        for name in ("first_id", "first_start"):
+            records[name][lacks_place] = np.repeat(crowded[name].to_numpy(), crowded["count"])
+        yield records
+
+
+def _thinned(find: blocks.Finder) -> blocks.Finder:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for found in blocks.heaped(find(batches), _RECORDS_AT_ONCE):
             yield from _thin(found)
 
-    return blocks.by_bucket(rows, send, _judge, _SCHEMA, OCCURRENCE, _route, buckets)
+    return send
 
 
 def _route(records: np.ndarray) -> np.ndarray:
     return np.where(records["state"] == _CROWDED, arrays.mix(records["doc_id"]), records["key"])
 
 
-def _thin(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _route_for_packs(records: np.ndarray, spread: int) -> np.ndarray:
+    routes, crowded = records["key"].copy(), np.flatnonzero(records["state"] == _CROWDED)
+    routes[crowded] += arrays.mix(records["doc_id"][crowded]) % spread
+    return routes
+
+
+def _thin(records: np.ndarray, crowd: int = CROWD) -> tuple[np.ndarray, np.ndarray]:
     """The occurrences of crowded keys; and, by key, the others and a stand-in per crowded key."""
-    records = records.take(np.argsort(records["key"]))
-    bounds = arrays.run_bounds(records["key"])
-    firsts, sizes = bounds[:-1], np.diff(bounds)
-    is_crowded = (sizes >= CROWD) | (np.maximum.reduceat(records["state"], firsts) != _OPEN)
-    leaves = np.repeat(is_crowded, sizes)
-    crowded = records.compress(leaves & (records["state"] != _STAND_IN))
+    order = np.argsort(records["key"])
+    keys = records["key"].take(order)
+    later = keys[crowd - 1 :]
+    marked = records["key"][records["state"] != _OPEN]
+    crowded_keys = np.union1d(later[later == keys[: len(later)]], marked)
+    firsts = np.searchsorted(keys, crowded_keys)
+    sizes = np.searchsorted(keys, crowded_keys, "right") - firsts
+    crowded = records.take(order[arrays.ranges(firsts, sizes)])
+    crowded = crowded.compress(crowded["state"] != _STAND_IN)
     crowded["state"] = _CROWDED
-    records["state"][firsts[is_crowded]] = _STAND_IN
-    leaves[firsts[is_crowded]] = False
-    return crowded, records.compress(~leaves)
+    others = records.take(np.delete(order, arrays.ranges(firsts + 1, sizes - 1)))
+    others["state"][firsts - arrays.bounds_of(sizes - 1)[:-1]] = _STAND_IN
+    return crowded, others
 
 
 def _judge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -65,17 +111,49 @@ def _judge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for arrived in blocks.heaped(parts, _RECORDS_AT_ONCE):
         crowded, held = _thin(blocks.joined([held, arrived]))
         yield _rows(crowded, pa.nulls(len(crowded), pa.int64()), pa.nulls(len(crowded), pa.int32()))
+    yield _rows(*_with_firsts(held))
 
-    bounds = arrays.run_bounds(held["key"])
 
-    def per_key(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(reduce.reduceat(values, bounds[:-1]), np.diff(bounds))
-
-    first_id = per_key(np.minimum, held["doc_id"])
-    in_first = np.where(held["doc_id"] == first_id, held["start"], np.iinfo(np.int32).max)
-    is_shared = first_id != per_key(np.maximum, held["doc_id"])
-    first_start = per_key(np.minimum, in_first)
-    yield _rows(held.compress(is_shared), first_id[is_shared], first_start[is_shared])
+def _pack(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    held = np.zeros(0, OCCURRENCE)
+    for arrived in blocks.heaped(parts, _RECORDS_AT_ONCE):
+        crowded, held = _thin(blocks.joined([held, arrived]), _PLACED_CROWD)
+        bounds = arrays.run_bounds(crowded["key"], np.arange(len(crowded)) // _PACK_RECORDS)
+        key = crowded["key"][bounds[:-1]].view(np.int64)
+        yield _packs(_placed(crowded, 0, 0), bounds, key, *_first_places(crowded, bounds))
+    placed = _placed(*_with_firsts(held))
+    bounds = np.append(np.arange(0, len(placed), _PACK_RECORDS), len(placed))
+    nulls = [pa.nulls(len(bounds) - 1, kind) for kind in (pa.int64(), pa.int64(), pa.int32())]
+    yield _packs(placed, bounds, *nulls)
+
+
+def _with_firsts(held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of records ordered by key, those of shared or frequent keys, and where their key is first."""
+    sizes = np.diff(arrays.run_bounds(held["key"]))
+    held, sizes = held.compress(np.repeat(sizes > 1, sizes)), sizes[sizes > 1]
+    bounds = arrays.bounds_of(sizes)
+    first_id, first_start = _first_places(held, bounds)
+    is_kept = (first_id != np.maximum.reduceat(held["doc_id"], bounds[:-1])) | (sizes >= CROWD)
+    kept = sizes * is_kept
+    return held.compress(is_kept.repeat(sizes)), first_id.repeat(kept), first_start.repeat(kept)
+
+
+def _first_places(records: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least ``doc_id, start`` between each two bounds."""
+    first_id = np.minimum.reduceat(records["doc_id"], bounds[:-1])
+    in_first = records["doc_id"] == np.repeat(first_id, np.diff(bounds))
+    starts = np.where(in_first, records["start"], np.iinfo(np.int32).max)
+    return first_id, np.minimum.reduceat(starts, bounds[:-1])
+
+
+def _placed(records: np.ndarray, first_id, first_start) -> np.ndarray:
+    fields = {name: records[name] for name in ("doc_id", "start", "length")}
+    return blocks.records_of(PLACED, **fields, first_id=first_id, first_start=first_start)
+
+
+def _packs(placed: np.ndarray, bounds: np.ndarray, key, first_id, first_start) -> pa.RecordBatch:
+    columns = {"key": key, "first_id": first_id, "first_start": first_start, "count": np.diff(bounds)}
+    return pa.record_batch({**columns, "placed": arrays.packed(placed, bounds)})
 
 
 def _rows(records: np.ndarray, first_id, first_start) -> pa.RecordBatch:

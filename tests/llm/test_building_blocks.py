@@ -91,3 +91,28 @@ def test_shared_keys_are_found_however_crowded_and_spread(spark, monkeypatch, fa
     found = shared_occurrences(spark.range(0, len(keys), 1, 4), find, len(keys)).collect()
     assert len(found) == len(expected)
     assert {(r.doc_id, r.start): (r.first_id, r.first_start) for r in found} == expected
+
+
+def test_packs_hold_every_shared_occurrence_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(occurrences, "_PLACED_CROWD", 150)
+    keys = np.random.default_rng(0).zipf(1.3, 6_000).astype(np.uint64)
+
+    def find(batches):
+        for at in (batch["id"].to_numpy() for batch in batches):
+            yield blocks.records_of(OCCURRENCE, key=keys[at], doc_id=at // 40, start=at % 40)
+
+    places = defaultdict(list)
+    for at, key in enumerate(keys.tolist()):
+        places[key].append(divmod(at, 40))
+    shared = [group for group in places.values() if group[0][0] != group[-1][0]]
+    expected = sorted((*place, 0, *group[0]) for group in shared for place in group)
+
+    packs = occurrences.packed_occurrences(spark.range(0, len(keys), 1, 4), find, len(keys)).toArrow()
+    rows, firsts = packs.to_pylist(), {}
+    crowded = [row for row in rows if row["key"] is not None]
+    for row in sorted(crowded, key=itemgetter("first_id", "first_start")):
+        first = firsts.setdefault(row["key"], row)
+        row.update(first_id=first["first_id"], first_start=first["first_start"])
+    found = occurrences.placed_records([pa.RecordBatch.from_pylist(rows, packs.schema)])
+    assert sorted(blocks.joined(list(found)).tolist()) == expected
+    assert 0 < len(crowded) < len(rows) < len(expected) / 10

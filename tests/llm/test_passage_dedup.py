@@ -3,6 +3,8 @@ from __future__ import annotations
 import json
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -176,6 +178,43 @@ def test_seeds_matches_and_tiles_go_in_passes_with_the_same_result(spark, monkey
     assert sum(count > 1 for count in passes) == 3
 
 
+def test_no_step_stages_a_row_for_each_matched_seed(spark, monkeypatch):
+    def counting_stage(*parts):
+        staged = stage(*parts)
+        counts.append(staged.count())
+        return staged
+
+    counts = []
+    monkeypatch.setattr(passage_dedup, "stage", counting_stage)
+    found = without_passages(spark, [prose(41, 1_000).split()] * 20)
+    assert [found[i].n_removed for i in range(20)] == [0] + [1_000] * 19
+    assert max(counts) < 1_000
+
+
+def test_only_holders_with_hope_of_a_passage_are_searched(monkeypatch):
+    def counting_candidates(askers, *arguments):
+        searched.extend(askers["doc_id"].tolist())
+        return candidates(askers, *arguments)
+
+    # In each of 200 tiles three texts share a seed. In every tenth, two share an edited passage.
+    words = np.random.default_rng(0).integers(1 << 16, size=(200, 3, 205), dtype=np.uint16)
+    words[:, :, 100:105] = words[:, :1, 100:105]
+    copied = [at for at in range(100, 150) if at not in range(105, 145, 4)]
+    words[::10, 1, copied] = words[::10, 0, copied]
+    ids = np.arange(600)
+    stretch = {"start": 100, "seeds": 1, "repeats": 0, "first_start": 100, "is_open": True}
+    members = {"doc_id": ids, **{name: [value] * 600 for name, value in stretch.items()}}
+    members |= {"band": ids % 2, "words": [own.tobytes() for own in words.reshape(600, -1)]}
+    members = pa.ListArray.from_arrays(range(0, 601, 3), pa.record_batch(members).to_struct_array())
+    tiles = pa.record_batch({"low": [0] * 200, "high": [1] * 200, "members": members})
+    searched, candidates = [], holders._candidates
+    monkeypatch.setattr(holders, "_candidates", counting_candidates)
+    [found] = holders._search_tiles([tiles], PassageRule())
+    passages = [tuple(row.values())[:4] for row in found.to_pylist()]
+    assert passages == [(i + 1, i, 100, 150) for i in range(0, 600, 30)]
+    assert searched == list(range(1, 600, 30))
+
+
 def test_short_passages_go_down_to_the_least_identity(spark):
     dice, words = random.Random(0), []
     cases = [(size, range(3, size - 2, 6)) for size in (60, 100)] * 30
