@@ -99,10 +99,12 @@ def octets(data: np.ndarray) -> np.ndarray:
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all of them."""
     values = values.view(np.uint64)
-    for shift, multiplier in zip((30, 27), _MIXERS):
-        values = values ^ (values >> shift)
+    shifted = values >> 30
+    values = values ^ shifted
+    for multiplier, shift in zip(_MIXERS, (27, 31)):
         values *= multiplier
-    return values ^ (values >> 31)
+        values ^= np.right_shift(values, shift, out=shifted)
+    return values
 
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:

@@ -49,8 +49,8 @@ def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
 
 def joined(parts: list[np.ndarray]) -> np.ndarray:
     """Records of one type in one array. As plain bytes they are copied faster than field by field."""
-    dtype = parts[0].dtype
-    return np.concatenate([part.view(f"V{dtype.itemsize}") for part in parts]).view(dtype)
+    plain = [np.frombuffer(np.ascontiguousarray(part), np.uint8) for part in parts]
+    return np.concatenate(plain).view(parts[0].dtype)
 
 
 def heaped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -74,23 +74,26 @@ def by_bucket(
     dtype: np.dtype,
     route: Callable[[np.ndarray], np.ndarray],
     buckets: int,
+    bytewise: bool = False,
 ) -> DataFrame:
     """The ``schema`` rows that ``receive`` makes of each bucket's records.
 
     ``send`` turns a task's rows into large arrays of ``dtype`` records. Records to which ``route``
-    gives the same hash meet in one bucket.
+    gives the same hash meet in one bucket. ``bytewise`` suits records of small numbers and of hashes
+    that seldom repeat: their high bytes then lie in long runs, which compress much faster.
     """
+    gather = _gather_bytewise if bytewise else _gather
 
     def dealt(heaps: Iterable[np.ndarray], width: int, sender: int) -> Iterator[pa.RecordBatch]:
         # The relay follows from the sender alone, so a task that runs again sends the same way.
         relay = sender % math.ceil(width / _BUCKETS_PER_RELAY)
         for records in heaps:
-            yield _deal(records, route(records) % buckets // width * width + relay)
+            yield _deal(records, route(records) % buckets // width * width + relay, bytewise)
 
     def forwarded(blocks: DataFrame, width: int) -> DataFrame:
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = next(batches)
-            heaps = heaped(_gather(chain([first], batches), dtype), _RELAYED_BYTES // dtype.itemsize)
+            heaps = heaped(gather(chain([first], batches), dtype), _RELAYED_BYTES // dtype.itemsize)
             return dealt(heaps, width, first["bucket"][0].as_py())
 
         return _grouped(blocks, buckets).applyInArrow(forward, _SCHEMA)
@@ -99,7 +102,7 @@ def by_bucket(
         return dealt(send(batches), widest, TaskContext.get().partitionId())
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return receive(_gather(batches, dtype))
+        return receive(gather(batches, dtype))
 
     widest, *narrower = _range_widths(buckets)
     blocks = rows.mapInArrow(start, _SCHEMA)
@@ -123,17 +126,20 @@ def _grouped(blocks: DataFrame, buckets: int) -> GroupedData:
     return blocks.groupBy("bucket")
 
 
-def _deal(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket that holds its records, field by field and compressed."""
+def _deal(records: np.ndarray, bucket: np.ndarray, bytewise: bool) -> pa.RecordBatch:
+    """One row per bucket that holds its records, field by field or byte by byte, and compressed."""
     bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
     order = np.argsort(bucket, kind="stable")
-    fields = [records[name].take(order, axis=0) for name in records.dtype.names]
     bounds = arrays.run_bounds(bucket[order])
-    codec = pa.Codec("zstd")
-    blocks = [
-        codec.compress(b"".join(field[first:stop] for field in fields), asbytes=True)
-        for first, stop in pairwise(bounds.tolist())
-    ]
+    cuts = pairwise(bounds.tolist())
+    if bytewise:
+        rows = records.view(np.uint8).reshape(-1, records.itemsize)
+        plain = (rows.take(order[first:stop], axis=0).T.ravel() for first, stop in cuts)
+    else:
+        fields = [records[name].take(order, axis=0) for name in records.dtype.names]
+        plain = (b"".join(field[first:stop] for field in fields) for first, stop in cuts)
+    codec = pa.Codec("lz4_raw" if bytewise else "zstd")
+    blocks = [codec.compress(block, asbytes=True) for block in plain]
     return pa.record_batch(
         {
             "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
@@ -160,3 +166,12 @@ def _gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.n
                 field = b"".join(data[count * offset : count * end] for count, data in opened)
                 records[name] = np.frombuffer(field, kind)
             yield records
+
+
+def _gather_bytewise(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    """The records in the blocks that `_deal` made byte by byte, one block at a time."""
+    codec = pa.Codec("lz4_raw")
+    for batch in batches:
+        for count, block in zip(batch["records"].to_numpy().tolist(), batch["block"].to_numpy(False)):
+            data = np.frombuffer(codec.decompress(block, count * dtype.itemsize), np.uint8)
+            yield np.frombuffer(data.reshape(-1, count).T.ravel(), dtype)

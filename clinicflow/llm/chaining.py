@@ -33,7 +33,7 @@ class Match(NamedTuple):
         return self.y + self.length
 
 
-def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int | None]]:
+def chain_scores(matches: Sequence[Sequence[int]]) -> tuple[list[float], list[int | None]]:
     """For each match, the score of the best chain that ends in it, and the match before it there.
 
     A sweep along the document enters every match that has ended into a Fenwick tree over its end in
@@ -42,57 +42,74 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int | None
     y_ends = sorted({y + length for _, y, length in matches})
     size = len(y_ends) + 1
     tree = [(0.0, -1)] * size
-    scores: list[float] = [match.length for match in matches]
+    scores: list[float] = [length for _, _, length in matches]
     previous: list[int | None] = [None] * len(matches)
-    ends = [(x + length, False, index) for index, (x, _, length) in enumerate(matches)]
-    starts = [(match.x, True, index) for index, match in enumerate(matches)]
-    for x, is_start, index in sorted(ends + starts):
-        _, y, length = matches[index]
-        if is_start:
-            best, node = tree[0], bisect_right(y_ends, y)
-            while node:
-                if tree[node] > best:
-                    best = tree[node]
-                node -= node & -node
-            gain = best[0] - _GAP_COST * (x + y)
-            if gain > 0:
-                scores[index], previous[index] = length + gain, best[1]
-        else:
-            entry = (scores[index] + _GAP_COST * (x + y + length), index)
-            node = bisect_left(y_ends, y + length) + 1
+    starts, ends = [x for x, _, _ in matches], [x + length for x, _, length in matches]
+    by_end = iter(sorted(range(len(matches)), key=ends.__getitem__))
+    ended = next(by_end, None)
+    for index in sorted(range(len(matches)), key=starts.__getitem__):
+        x, y, length = matches[index]
+        while ends[ended] <= x:
+            y_end = matches[ended][1] + matches[ended][2]
+            entry = (scores[ended] + _GAP_COST * (ends[ended] + y_end), ended)
+            node = bisect_left(y_ends, y_end) + 1
             while node < size and entry > tree[node]:
                 tree[node] = entry
                 node += node & -node
+            ended = next(by_end)
+        best, node = tree[0], bisect_right(y_ends, y)
+        while node:
+            if tree[node] > best:
+                best = tree[node]
+            node &= node - 1
+        gain = best[0] - _GAP_COST * (x + y)
+        if gain > 0:
+            scores[index], previous[index] = length + gain, best[1]
     return scores, previous
 
 
-def best_chains(matches: Sequence[Match], min_words: int, wide_gap: int) -> Iterator[list[Match]]:
+def best_chains(
+    matches: Sequence[Sequence[int]], min_words: int, wide_gap: int
+) -> Iterator[list[Match]]:
     """Disjoint chains, best first, each reaching ``min_words`` words that no better one spans.
 
     A chain does not span its gaps of ``wide_gap`` words, where a moved passage may stand.
     """
+    if len(matches) == 1 and matches[0][2] >= min_words:
+        yield [Match(*matches[0])]
+        return
     scores, previous = chain_scores(matches)
     used = [False] * len(matches)
-    origin = min(match.x for match in matches)
-    spanned = bytearray(max(match.x_end for match in matches) - origin)
+    origin = min([x for x, _, _ in matches])
+    spanned = bytearray(max([x + length for x, _, length in matches]) - origin)
     for index in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
+        if used[index]:
+            continue
         chain, matched = [], 0
         while index is not None and not used[index]:
             chain.append(matches[index])
-            matched += matches[index].length
+            matched += matches[index][2]
             used[index], index = True, previous[index]
         if matched >= min_words:
             chain.reverse()
-            stops = [b.x if b.x - a.x_end < wide_gap else a.x_end for a, b in pairwise(chain)]
-            spans = [(a.x - origin, stop - origin) for a, stop in zip(chain, [*stops, chain[-1].x_end])]
+            spans: list[list[int]] = []
+            for x, _, length in chain:
+                if spans and x - origin - spans[-1][1] < wide_gap:
+                    spans[-1][1] = x - origin + length
+                else:
+                    spans.append([x - origin, x - origin + length])
             if sum(spanned.count(0, first, stop) for first, stop in spans) >= min_words:
                 for first, stop in spans:
                     spanned[first:stop] = b"\1" * (stop - first)
-                yield chain
+                yield [Match(*match) for match in chain]
 
 
 def aligned_passages(
-    text: list[int], source: list[int], chain: Sequence[Match], min_words: int, min_identity: float
+    text: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Match],
+    min_words: int,
+    min_identity: float,
 ) -> Iterator[tuple[Match, Match, float]]:
     """Align the words along and beyond a chain; yield each passage's end blocks and identity.
 
@@ -116,7 +133,11 @@ def aligned_passages(
 
 
 def passage_around(
-    text: list[int], source: list[int], chain: Sequence[Match], min_words: int, min_identity: float
+    text: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Match],
+    min_words: int,
+    min_identity: float,
 ) -> Iterator[tuple[Match, Match, float]]:
     """Like `aligned_passages` for a chain of one match: the longest passage that holds it, if any."""
     [match] = _grown(text, source, chain)
@@ -138,7 +159,7 @@ def passage_around(
         yield max(passages)[1:]
 
 
-def _grown(text: list[int], source: list[int], chain: Sequence[Match]) -> list[Match]:
+def _grown(text: Sequence[int], source: Sequence[int], chain: Sequence[Match]) -> list[Match]:
     """The matches extended while words agree, longest first, without those that they run over.
 
     In repetitive text a short seed may be matched to the wrong repetition.
@@ -146,35 +167,40 @@ def _grown(text: list[int], source: list[int], chain: Sequence[Match]) -> list[M
     kept = [Match(0, 0, 0), Match(len(text), len(source), 0)]
     for match in sorted(chain, key=lambda match: -match.length):
         place = bisect_right(kept, match)
-        before, after = kept[place - 1], kept[place]
-        room_behind = min(match.x - before.x_end, match.y - before.y_end)
-        room_ahead = min(after.x - match.x_end, after.y - match.y_end)
-        if min(room_behind, room_ahead) < 0:
+        (x_before, y_before, length_before), (x_after, y_after, _) = kept[place - 1], kept[place]
+        x, y, length = match
+        room_behind = min(x - x_before, y - y_before) - length_before
+        room_ahead = min(x_after - x, y_after - y)
+        if room_behind < 0 or room_ahead < length:
             continue
-        back = forth = 0
-        while back < room_behind and text[match.x - back - 1] == source[match.y - back - 1]:
+        back = 0
+        while back < room_behind and text[x - back - 1] == source[y - back - 1]:
             back += 1
-        while forth < room_ahead and text[match.x_end + forth] == source[match.y_end + forth]:
-            forth += 1
-        kept.insert(place, Match(match.x - back, match.y - back, back + match.length + forth))
+        while length < room_ahead and text[x + length] == source[y + length]:
+            length += 1
+        length += back
+        kept.insert(place, match if length == match.length else Match(x - back, y - back, length))
     return kept[1:-1]
 
 
-def _equal_blocks(text: list[int], source: list[int], chain: Sequence[Match]) -> list[Match]:
+def _equal_blocks(text: Sequence[int], source: Sequence[int], chain: Sequence[Match]) -> list[Match]:
     """The chain's matches, with the blocks found by walking out from both ends of each."""
     blocks = []
     x = y = 0
-    for match, following in pairwise([*chain, Match(len(text), len(source), 0)]):
-        behind = list(_walk(text[x : match.x][::-1], source[y : match.y][::-1]))
-        blocks += [Match(match.x - b.x_end, match.y - b.y_end, b.length) for b in behind[::-1]]
+    for match, (x_next, y_next, _) in pairwise([*chain, (len(text), len(source), 0)]):
+        here, there, length = match
+        if x < here and y < there:
+            behind = list(_walk(text[x:here][::-1], source[y:there][::-1]))
+            blocks += [Match(here - i - size, there - j - size, size) for i, j, size in behind[::-1]]
         blocks.append(match)
-        ahead = _walk(text[match.x_end : following.x], source[match.y_end : following.y])
-        blocks += [Match(match.x_end + b.x, match.y_end + b.y, b.length) for b in ahead]
-        x, y = blocks[-1].x_end, blocks[-1].y_end
+        x, y = here + length, there + length
+        if x < x_next and y < y_next and (ahead := list(_walk(text[x:x_next], source[y:y_next]))):
+            blocks += [Match(x + i, y + j, size) for i, j, size in ahead]
+            x, y = blocks[-1].x_end, blocks[-1].y_end
     return blocks
 
 
-def _walk(a: list[int], b: list[int]) -> Iterator[Match]:
+def _walk(a: Sequence[int], b: Sequence[int]) -> Iterator[tuple[int, int, int]]:
     """Equal blocks from the start of both lists on, each the nearest one after the last."""
     x = y = 0
     while True:
@@ -182,20 +208,24 @@ def _walk(a: list[int], b: list[int]) -> Iterator[Match]:
         while length < room and a[x + length] == b[y + length]:
             length += 1
         if length:
-            yield Match(x, y, length)
+            yield x, y, length
+        if room - length < 2:
+            return
         x, y = x + length, y + length
-        own, other = list(pairwise(a[x : x + MAX_GAP + 2])), list(pairwise(b[y : y + MAX_GAP + 2]))
-        skips = [(own.index(pair), other.index(pair)) for pair in set(own).intersection(other)]
-        if not skips:
+        own, other = a[x : x + MAX_GAP + 2], b[y : y + MAX_GAP + 2]
+        shared = set(pairwise(own)).intersection(pairwise(other))
+        if not shared:
             return
-        i, j = min(sorted(skips), key=sum)
+        own, other = list(pairwise(own)), list(pairwise(other))
+        i, j = min(sorted([(own.index(pair), other.index(pair)) for pair in shared]), key=sum)
         x, y = x + i, y + j
 
 
-def _edits(a: list[int], b: list[int]) -> int:
+def _edits(a: Sequence[int], b: Sequence[int]) -> int:
     """The edit distance in words, or just the longer length for a gap too wide to bridge."""
-    if max(len(a), len(b)) > MAX_GAP:
-        return max(len(a), len(b))
+    longer = max(len(a), len(b))
+    if longer > MAX_GAP or set(a).isdisjoint(b):
+        return longer
     row = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):
         diagonal, row[0] = row[0], i

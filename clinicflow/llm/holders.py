@@ -23,9 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinicflow.llm import arrays
 from clinicflow.llm.chaining import MAX_GAP, Match, passage_around
-from clinicflow.llm.words import spaced_words
 from clinicflow.operators.joins import lookup
-from clinicflow.scratch import materialized, stage
+from clinicflow.scratch import materialized, release, stage, stage_as
 from clinicflow.session import ship_with_tasks, shuffle_partitions
 
 if TYPE_CHECKING:
@@ -67,10 +66,11 @@ CHAINS = pa.schema(
 
 @materialized
 def promising_matches(
-    texts: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule, room: float
+    hashed: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule, room: float
 ) -> DataFrame:
     """`CHAINS` of one match each, whose passages cover the seeds of ``runs`` that any passage can.
 
+    ``hashed`` has a row per document with its ``words`` as packed 32-bit hashes.
     ``runs`` has a row per document with its packed `RUN` records; those of short seeds count.
     Seeds within a ``removed`` passage serve as sources only. Words compare as 16-bit hashes here,
     so the passages remain to be confirmed. Tiles grow with the square of a meeting, so they are
@@ -81,11 +81,11 @@ def promising_matches(
     size = F.col("bands") * (_STRETCH_BYTES + _WORD_BYTES * words)
     copies, load = (total or 0 for total in stretches.agg(F.sum("bands"), F.sum(size)).first())
     passes = max(1, math.ceil(load / room))
-    tasks = max(shuffle_partitions(texts.sparkSession), copies // passes // _STRETCHES_PER_TASK)
+    tasks = max(shuffle_partitions(hashed.sparkSession), copies // passes // _STRETCHES_PER_TASK)
     tile = [*_MEETING, "low", "high"]
     member = F.struct(*_STRETCH, "band", "words")
     members = (
-        _with_words(stretches, texts, rule)
+        _with_words(stretches, hashed, rule)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
         .withColumn("band", F.pmod(F.xxhash64("doc_id", "start"), "bands"))
         .withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
@@ -106,7 +106,6 @@ def promising_matches(
     return found.groupBy(*name).agg(longest).select(*name, "longest.*")
 
 
-@materialized
 def _wanted_stretches(runs: DataFrame, removed: DataFrame, rule: PassageRule) -> DataFrame:
     """The open stretches and all that may be their source, with their meeting's count of ``bands``."""
     spans = removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -130,14 +129,16 @@ def _wanted_stretches(runs: DataFrame, removed: DataFrame, rule: PassageRule) ->
     )
     bands = wanted.groupBy(*_MEETING).agg(F.ceil(F.count("*") / _BAND_STRETCHES).alias("bands"))
     crowded = stage(bands.where("bands > 1"))
+    release(stretches, asked)
     return lookup(wanted, crowded, _MEETING, spread_by=["doc_id"]).fillna({"bands": 1})
 
 
 @materialized
-def _with_words(stretches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _with_words(stretches: DataFrame, hashed: DataFrame, rule: PassageRule) -> DataFrame:
     per_text = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("stretches"))
     schema = f"{stretches.schema.toNullable().toDDL()}, words binary"
-    return texts.join(per_text, "doc_id").mapInArrow(partial(_surroundings, rule=rule), schema)
+    around = hashed.join(per_text, "doc_id").mapInArrow(partial(_surroundings, rule=rule), schema)
+    return stage_as("snappy", around)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -172,15 +173,15 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches):
-        words = spaced_words(batch["text"])
+    for batch in arrays.slices(batches, "words"):
+        words, bounds = arrays.unpacked(batch["words"], np.uint32)
         stretches = pa.RecordBatch.from_struct_array(batch["stretches"].flatten())
         text = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths())
-        start = words.bounds[text] + stretches["start"].to_numpy()
+        start = bounds[text] + stretches["start"].to_numpy()
         end = start + np.add(stretches["seeds"], stretches["repeats"]) + rule.seed_words - 1
-        first = np.maximum(start - rule.reach, words.bounds[text])
-        lengths = np.minimum(end + rule.reach, words.bounds[text + 1]) - first
-        around = words.hashes.astype(np.uint16)[arrays.ranges(first, lengths)]
+        first = np.maximum(start - rule.reach, bounds[text])
+        lengths = np.minimum(end + rule.reach, bounds[text + 1]) - first
+        around = words.astype(np.uint16).take(arrays.ranges(first, lengths))
         yield stretches.append_column("words", arrays.packed(around, arrays.bounds_of(lengths)))
 
 
@@ -236,18 +237,29 @@ def _is_hopeful(
     shared = earliest.take(slots(asked)) < rank
 
     span, slack = max(rule.min_words - 2, 0), 2 * (1 - rule.min_identity)
+    # Most members share fewer bigrams in all than the shortest passage needs.
+    least = span * (1 - slack) - 2 * slack - _ROUNDING
+    is_hopeful = members["is_open"] & (np.add.reduceat(shared, offset, dtype=np.int32) >= least)
+    if len(left := np.flatnonzero(is_hopeful)):
+        is_hopeful[left] = _has_room(members.take(left), shared[is_hopeful.repeat(size)], rule)
+    return is_hopeful
+
+
+def _has_room(members: np.ndarray, shared: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Like `_may_align`, for members of any size whose flags lie in a row."""
+    span, slack = max(rule.min_words - 2, 0), 2 * (1 - rule.min_identity)
+    size, offset = members["size"], arrays.bounds_of(members["size"])[:-1]
     gains = shared + (slack - 1)
     # Each member starts lower than any before it has been, so the running minimum begins anew.
     gains[offset[1:]] -= 2 * size[:-1]
     balance = np.cumsum(gains, out=gains)
     seed_from = np.minimum(members["start"], rule.reach)
-    starts = (seed_from + members["seeds"]) * members["is_open"]
+    starts = seed_from + members["seeds"]
     lowest = np.tile([0, np.inf], len(size)).repeat(np.column_stack([starts, size - starts]).ravel())
     lowest += balance
-    lowest = np.fmin.accumulate(lowest, out=lowest)[: max(len(own) - span, 0)]
+    lowest = np.fmin.accumulate(lowest, out=lowest)[: max(len(shared) - span, 0)]
     ends = span + np.flatnonzero((balance[span:] + (2 * slack + _ROUNDING) >= lowest) & shared[span:])
-    has_end = np.searchsorted(ends, offset + seed_from) < np.searchsorted(ends, offset + size)
-    return members["is_open"] & has_end
+    return np.searchsorted(ends, offset + seed_from) < np.searchsorted(ends, offset + size)
 
 
 def _candidates(
@@ -270,7 +282,7 @@ def _candidates(
     place = np.arange(askers["size"].max() - 1)
     own = bigrams(askers["offset"][:, None] + place)
     earlier = np.searchsorted(sources["doc_id"], askers["doc_id"])[:, None]
-    order = np.argsort(own, axis=None)
+    order = np.sort(own.ravel() | np.arange(own.size)) & (1 << 31) - 1
     firsts, stops = np.empty_like(own), np.empty_like(own)
     firsts.ravel()[order] = np.searchsorted(index, own.ravel()[order])
     stops.ravel()[order] = np.searchsorted(index, (own | earlier).ravel()[order])

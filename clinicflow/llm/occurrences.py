@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,8 @@ def packed_occurrences(rows: DataFrame, find: blocks.Finder, expected: float) ->
     """
     buckets = blocks.bucket_count(rows.sparkSession, expected, _RECORDS_AT_ONCE // 2)
     route = partial(_route_for_packs, spread=math.ceil(buckets * _CROWD_SPREAD))
-    return blocks.by_bucket(rows, _thinned(find), _pack, _PACKS, OCCURRENCE, route, buckets)
+    send = _thinned_by_count(find)
+    return blocks.by_bucket(rows, send, _pack, _PACKS, OCCURRENCE, route, buckets, bytewise=True)
 
 
 def placed_records(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -79,6 +81,21 @@ def _thinned(find: blocks.Finder) -> blocks.Finder:
     return send
 
 
+def _thinned_by_count(find: blocks.Finder) -> blocks.Finder:
+    """Like `_thinned`, but sorts only the keys whose low bits are frequent enough for a crowd."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for found in blocks.heaped(find(batches), _RECORDS_AT_ONCE):
+            slot = found["key"].view(np.int64) & 0xFFFF
+            at = np.flatnonzero((np.bincount(slot) >= CROWD).take(slot))
+            thinned = blocks.joined(list(_thin(found.take(at))))
+            found.put(at, thinned[: len(at)])
+            yield found
+            yield thinned[len(at) :]
+
+    return send
+
+
 def _route(records: np.ndarray) -> np.ndarray:
     return np.where(records["state"] == _CROWDED, arrays.mix(records["doc_id"]), records["key"])
 
@@ -89,10 +106,14 @@ def _route_for_packs(records: np.ndarray, spread: int) -> np.ndarray:
     return routes
 
 
-def _thin(records: np.ndarray, crowd: int = CROWD) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences of crowded keys; and, by key, the others and a stand-in per crowded key."""
-    order = np.argsort(records["key"])
-    keys = records["key"].take(order)
+def _thin(
+    records: np.ndarray, crowd: int = CROWD, is_complete: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences of crowded keys; and, by key, the others and a stand-in per crowded key.
+
+    Once a bucket ``is_complete``, stand-ins and keys seen once can meet nothing, and are left out.
+    """
+    order, keys = _ordered(records["key"])
     later = keys[crowd - 1 :]
     marked = records["key"][records["state"] != _OPEN]
     crowded_keys = np.union1d(later[later == keys[: len(later)]], marked)
@@ -101,11 +122,30 @@ def _thin(records: np.ndarray, crowd: int = CROWD) -> tuple[np.ndarray, np.ndarr
     crowded = records.take(order[arrays.ranges(firsts, sizes)])
     crowded = crowded.compress(crowded["state"] != _STAND_IN)
     crowded["state"] = _CROWDED
+    if is_complete:
+        repeats = keys[1:] == keys[:-1]
+        is_shared = np.append(False, repeats) | np.append(repeats, False)
+        is_shared[arrays.ranges(firsts, sizes)] = False
+        return crowded, records.take(order.compress(is_shared))
     others = records.take(np.delete(order, arrays.ranges(firsts + 1, sizes - 1)))
     others["state"][firsts - arrays.bounds_of(sizes - 1)[:-1]] = _STAND_IN
     return crowded, others
 
 
+def _ordered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and the keys in it.
+
+    Sorting their high bits with the position attached is fast, and leaves hashes all but in order.
+    """
+    bits = len(keys).bit_length()
+    order = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = order.view(np.int64) & (1 << bits) - 1
+    keys = keys.take(order)
+    rest = np.argsort(keys, kind="stable")
+    return order.take(rest), keys.take(rest)
+
+
 def _judge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held = np.zeros(0, OCCURRENCE)
     for arrived in blocks.heaped(parts, _RECORDS_AT_ONCE):
@@ -116,8 +156,9 @@ def _judge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def _pack(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held = np.zeros(0, OCCURRENCE)
-    for arrived in blocks.heaped(parts, _RECORDS_AT_ONCE):
-        crowded, held = _thin(blocks.joined([held, arrived]), _PLACED_CROWD)
+    for arrived, following in pairwise(chain(blocks.heaped(parts, _RECORDS_AT_ONCE), [None])):
+        records = blocks.joined([held, arrived]) if len(held) else arrived
+        crowded, held = _thin(records, _PLACED_CROWD, is_complete=following is None)
         bounds = arrays.run_bounds(crowded["key"], np.arange(len(crowded)) // _PACK_RECORDS)
         key = crowded["key"][bounds[:-1]].view(np.int64)
         yield _packs(_placed(crowded, 0, 0), bounds, key, *_first_places(crowded, bounds))

@@ -9,6 +9,7 @@
    around the shared long seeds are matched too, and those that no alignment covers are added.
 5. Each shared seed that is still left is tried against all the earlier documents that hold it.
 
+The texts are split into words once; all five steps read the words' staged 32-bit hashes.
 Seeds, their matches and the tiles of step 5 outweigh the texts, so each is shuffled in several passes.
 Matches number about as many as words, so they stay packed, many to a row, from step to step.
 """
@@ -16,6 +17,7 @@ Matches number about as many as words, so they stay packed, many to a row, from
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,12 +31,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from clinicflow.llm import arrays, blocks
 from clinicflow.llm.chaining import Match, aligned_passages, best_chains, passage_around
-from clinicflow.llm.corpus import identified_texts, total_bytes
+from clinicflow.llm.corpus import identified_texts
 from clinicflow.llm.holders import CHAINS, RUN, promising_matches
 from clinicflow.llm.occurrences import OCCURRENCE, PLACED, packed_occurrences, placed_records
-from clinicflow.llm.words import spaced_words
+from clinicflow.llm.words import spaced_word_places, spaced_words
 from clinicflow.operators.joins import fits_broadcast, lookup
-from clinicflow.scratch import materialized, release, stage
+from clinicflow.scratch import materialized, release, stage, stage_as
 from clinicflow.session import setting, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -47,11 +49,14 @@ _LONG_SPACING = 15
 _PASS_SHARE, _MIN_PASS_BYTES = 0.8, 256 << 20
 _SEED_BYTES, _MATCH_BYTES = 12, 11
 _MATCHES_AT_ONCE = 500_000
+# Words are hashed this many bytes at a time, so that the working arrays stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
 # Rows here take kilobytes, and each batch is held several times over outside the executor's heap.
 _SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 _PAIR = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
+_HASHED = "doc_id long, n_bytes long, words binary, anchor_steps binary"
 _RUNS = "doc_id long, runs binary, anchors array<int>"
 _PASSAGES = pa.schema([*_PAIR, *_EXTENT, ("identity", pa.float64())])
 
@@ -110,19 +115,21 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 @materialized
 def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     seeds_per_word = sum(2 / (spacing + 1) for _, spacing in rule.seeds)
-    text_bytes = total_bytes(texts)
+    hashed = stage_as("none", texts.mapInArrow(partial(_hashed, rule=rule), _HASHED))
+    words = hashed.select("doc_id", "words")
+    text_bytes = hashed.agg(F.sum("n_bytes")).first()[0] or 0
     expected = seeds_per_word * text_bytes / _BYTES_PER_WORD
     room = max(_PASS_SHARE * text_bytes, _MIN_PASS_BYTES)
-    seeds = _shared(texts, partial(_seeds, rule=rule), expected, room)
+    seeds = _shared(hashed, partial(_seeds, rule=rule), expected, room)
     is_wanted = partial(_is_repeat_or_anchor, rule=rule)
     runs = _fused(seeds, is_wanted, partial(_fuse_seeds, rule=rule), _RUNS, room)
     release(seeds)
     chains = _chains(runs, rule)
-    aligned = _aligned(texts, chains, rule, aligned_passages)
+    aligned = _aligned(words, chains, rule, aligned_passages)
     marks = _marks(runs, aligned)
     release(chains)
-    removed = aligned.union(_exact_remainder(texts, marks, rule, room))
-    return removed.union(_edited_remainder(texts, runs, removed, rule, room))
+    removed = aligned.union(_exact_remainder(words, marks, rule, room))
+    return removed.union(_edited_remainder(words, runs, removed, rule, room))
 
 
 @materialized
@@ -165,7 +172,7 @@ def _fused(
             )
             return blocks.heaped(due, _MATCHES_AT_ONCE)
 
-        return blocks.by_bucket(packs, send, fuse, schema, PLACED, _text_key, buckets)
+        return blocks.by_bucket(packs, send, fuse, schema, PLACED, _text_key, buckets, bytewise=True)
 
     return stage(*map(of_pass, range(passes)))
 
@@ -178,7 +185,7 @@ def _chains(runs: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 @materialized
-def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule, aligner: Callable) -> DataFrame:
+def _aligned(words: DataFrame, chains: DataFrame, rule: PassageRule, aligner: Callable) -> DataFrame:
     name = ["doc_id", "source_id", "start", "source_start"]
 
     def pages_around(owner: str, start: str, end: str) -> DataFrame:
@@ -192,8 +199,8 @@ def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule, aligner: Ca
     )
     if fits_broadcast(chains):
         owners = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-        texts = texts.join(owners, "doc_id", "left_semi")
-    pages = texts.mapInArrow(_pages, "owner long, page long, words binary")
+        words = words.join(owners, "doc_id", "left_semi")
+    pages = words.mapInArrow(_pages, "owner long, page long, words binary")
     excerpts = (
         lookup(wanted, pages, ["owner", "page"], spread_by=name, how="inner")
         .groupBy(*name)
@@ -213,20 +220,20 @@ def _marks(runs: DataFrame, aligned: DataFrame) -> DataFrame:
 
 
 @materialized
-def _exact_remainder(texts: DataFrame, marks: DataFrame, rule: PassageRule, room: float) -> DataFrame:
+def _exact_remainder(words: DataFrame, marks: DataFrame, rule: PassageRule, room: float) -> DataFrame:
     """Passages for the windows that an earlier document has and that are not wholly removed yet."""
     anchors = marks.agg(F.sum(F.size("anchors"))).first()[0] or 0
     expected = anchors * (_LONG_SPACING + 1) / 2
-    windows = _shared(texts.join(marks, "doc_id"), partial(_windows, rule=rule), expected, room)
+    windows = _shared(words.join(marks, "doc_id"), partial(_windows, rule=rule), expected, room)
     return _fused(windows, _is_open_copy, _fuse_windows, from_arrow_schema(_PASSAGES).toDDL(), room)
 
 
 def _edited_remainder(
-    texts: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule, room: float
+    words: DataFrame, runs: DataFrame, removed: DataFrame, rule: PassageRule, room: float
 ) -> DataFrame:
     """Passages around the short seeds that are not ``removed`` yet, except those within another."""
-    matches = promising_matches(texts, runs.drop("anchors"), removed, rule, room)
-    found = _aligned(texts, matches, rule, passage_around)
+    matches = promising_matches(words, runs.drop("anchors"), removed, rule, room)
+    found = _aligned(words, matches, rule, passage_around)
     order = ["start", F.desc("end"), F.desc("identity"), "source_id", "source_start", "source_end"]
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("end").over(before), F.lit(0))
@@ -241,22 +248,44 @@ def _in_pass(keys: np.ndarray, number: int, passes: int, taken: float = 0) -> np
     return (half >= low) & (half < high)
 
 
+def _hashed(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """Each text's 32-bit word hashes, and for each long seed the words since the last one began."""
+    _, (_, spacing) = rule.seeds
+    for batch in arrays.slices(batches, size=_CACHED_BYTES):
+        words = spaced_words(batch["text"])
+        hashes = arrays.gram_hashes(words.hashes, rule.anchor_words)
+        chosen = arrays.minimizers(hashes, spacing)[words.window_starts(rule.min_words)]
+        chosen = chosen[arrays.run_bounds(chosen)[:-1]]
+        bounds = np.searchsorted(chosen, words.bounds)
+        starts = chosen - np.repeat(words.bounds[:-1], np.diff(bounds))
+        steps = np.minimum(np.diff(chosen, prepend=0), starts)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_bytes": np.diff(arrays.unpacked(batch["text"])[1]),
+                "words": arrays.packed(words.hashes.astype(np.uint32), words.bounds),
+                "anchor_steps": arrays.packed(steps.astype(np.uint8), bounds),
+            }
+        )
+
+
 def _seeds(
     batches: Iterator[pa.RecordBatch], rule: PassageRule, number: int, passes: int
 ) -> Iterator[np.ndarray]:
     """The seeds of one pass. The long ones are few and dear to find, so they all go in the first."""
     _, (_, spacing) = rule.seeds
     long_share = 2 / (spacing + 3)
-    for batch in arrays.slices(batches):
-        words, doc_id = spaced_words(batch["text"]), batch["doc_id"].to_numpy()
-        hashes = arrays.gram_hashes(words.hashes, rule.seed_words)
+    for batch in arrays.slices(batches, "words", _CACHED_BYTES):
+        (words, bounds), doc_id = arrays.unpacked(batch["words"], np.uint32), batch["doc_id"].to_numpy()
+        hashes = arrays.gram_hashes(words, rule.seed_words)
         chosen = np.flatnonzero(_in_pass(hashes, number, passes, long_share))
-        yield _occurrences(words.bounds, doc_id, hashes, chosen, rule.seed_words)
+        yield _occurrences(bounds, doc_id, hashes, chosen, rule.seed_words)
         if number == 0:
-            hashes = arrays.gram_hashes(words.hashes, rule.anchor_words)
-            chosen = arrays.minimizers(hashes, spacing)[words.window_starts(rule.min_words)]
-            chosen = chosen[arrays.run_bounds(chosen)[:-1]]
-            yield _occurrences(words.bounds, doc_id, hashes, chosen, rule.anchor_words)
+            steps, step_bounds = arrays.unpacked(batch["anchor_steps"])
+            walked = arrays.bounds_of(steps)
+            chosen = walked[1:] + np.repeat((bounds - walked[step_bounds])[:-1], np.diff(step_bounds))
+            hashes = arrays.gram_hashes(words, rule.anchor_words)
+            yield _occurrences(bounds, doc_id, hashes, chosen, rule.anchor_words)
 
 
 def _occurrences(
@@ -334,28 +363,28 @@ def _windows(
     Those that are wholly removed can still be the first of their kind. They get no length.
     """
     size = rule.min_words
-    for batch in arrays.slices(batches):
-        words = spaced_words(batch["text"])
-        covered = partial(arrays.covered, size=len(words.hashes))
-        anchor = np.repeat(words.bounds[:-1], batch["anchors"].value_lengths())
+    for batch in arrays.slices(batches, "words", _CACHED_BYTES):
+        words, bounds = arrays.unpacked(batch["words"], np.uint32)
+        covered = partial(arrays.covered, size=len(words))
+        anchor = np.repeat(bounds[:-1], batch["anchors"].value_lengths())
         anchor += batch["anchors"].flatten().to_numpy()
         start, end, identity = map(np.asarray, batch["passages"].flatten().flatten())
-        base = np.repeat(words.bounds[:-1], batch["passages"].value_lengths())
+        base = np.repeat(bounds[:-1], batch["passages"].value_lengths())
         start, end, is_exact = base + start, base + end, identity == 1
 
         holds_anchor = covered(np.maximum(anchor + rule.anchor_words - size, 0), anchor + 1)
         is_copy = covered(start[is_exact], end[is_exact] - size + 1)
-        at = words.window_starts(size)
+        at = arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - size + 1, 0))
         at = at[holds_anchor[at] & ~is_copy[at]]
-        hashes = arrays.gram_hashes(words.hashes, size)
+        hashes = arrays.gram_hashes(words, size)
         at = at.compress(_in_pass(hashes[at], number, passes))
         kept_before = arrays.bounds_of(~covered(start, end))
-        text = arrays.owners(words.bounds)[at]
+        text = arrays.owners(bounds)[at]
         yield blocks.records_of(
             OCCURRENCE,
             key=hashes[at],
             doc_id=batch["doc_id"].to_numpy()[text],
-            start=at - words.bounds[text],
+            start=at - bounds[text],
             length=size * (kept_before[at + size] > kept_before[at]),
         )
 
@@ -392,38 +421,42 @@ def _chain(
         runs, bounds = arrays.unpacked(batch["runs"], RUN)
         row = arrays.owners(bounds)
         runs = runs.take(np.lexsort((runs["first_id"], row)))
-        seeds = np.column_stack([runs["start"] - runs["first_start"], runs["start"], runs["length"]])
         bounds = arrays.run_bounds(row, runs["first_id"])
         doc_id, source_id = batch["doc_id"].to_numpy()[row[bounds[:-1]]], runs["first_id"][bounds[:-1]]
-        matched = np.diff(arrays.bounds_of(runs["length"])[bounds])
-        pairs = np.column_stack([doc_id, source_id, bounds[:-1], bounds[1:]])
+        matched, sizes = np.diff(arrays.bounds_of(runs["length"])[bounds]), np.diff(bounds)
+        is_due = (doc_id != source_id) & (matched >= rule.min_words)
+        fused, bounds = _maximal_matches(runs.compress(is_due.repeat(sizes)), sizes[is_due])
+        pairs = np.column_stack([doc_id[is_due], source_id[is_due], bounds[:-1], bounds[1:]])
         rows = []
-        for *pair, first, stop in pairs[(doc_id != source_id) & (matched >= rule.min_words)].tolist():
-            matches = _maximal_matches(seeds[first:stop].tolist())
-            for chain in best_chains(matches, least, wide_gap=rule.min_words):
-                rows.append((*pair, *_extent(chain[0], chain[-1]), np.int32(chain).tobytes()))
+        for *pair, first, stop in pairs.tolist():
+            for chain in best_chains(fused[first:stop].tolist(), least, wide_gap=rule.min_words):
+                packed = np.int32([number for match in chain for number in match]).tobytes()
+                rows.append((*pair, *_extent(chain[0], chain[-1]), packed))
         yield _batch(rows, CHAINS)
 
 
-def _maximal_matches(seeds: list[list[int]]) -> list[Match]:
-    """Fuse the seeds that overlap or touch on one diagonal."""
-    runs: list[list[int]] = []
-    for diagonal, start, length in sorted(seeds):
-        if runs and runs[-1][0] == diagonal and start <= runs[-1][2]:
-            runs[-1][2] = max(runs[-1][2], start + length)
-        else:
-            runs.append([diagonal, start, start + length])
-    return [Match(start, start - diagonal, end - start) for diagonal, start, end in runs]
+def _maximal_matches(runs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fuse the runs that overlap or touch on one diagonal, for pairs with ``sizes`` runs each.
+
+    Returns rows with the fields of a `Match`, by pair, diagonal and start, and the pairs' bounds.
+    """
+    pair, diagonal = np.repeat(np.arange(len(sizes)), sizes), runs["start"] - runs["first_start"]
+    _, first, line = np.unique((pair << 32) + diagonal, return_index=True, return_inverse=True)
+    starts = (line << 32) + runs["start"]
+    starts, ends = arrays.merged_spans(starts, starts + runs["length"])
+    run, x = first[starts >> 32], starts & (1 << 32) - 1
+    bounds = np.searchsorted(pair[run], np.arange(len(sizes) + 1))
+    return np.column_stack([x, x - diagonal[run], ends - starts]), bounds
 
 
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as pages of 32-bit word hashes."""
-    for batch in arrays.slices(batches):
-        words = spaced_words(batch["text"])
-        counts = -(-np.diff(words.bounds) // _PAGE_WORDS)
+    for batch in arrays.slices(batches, "words"):
+        words, bounds = arrays.unpacked(batch["words"], np.uint32)
+        counts = -(-np.diff(bounds) // _PAGE_WORDS)
         page = arrays.ranges(0, counts)
-        firsts = np.repeat(words.bounds[:-1], counts) + page * _PAGE_WORDS
-        hashes = arrays.packed(words.hashes.astype(np.uint32), np.append(firsts, len(words.hashes)))
+        firsts = np.repeat(bounds[:-1], counts) + page * _PAGE_WORDS
+        hashes = arrays.packed(words, np.append(firsts, len(words)))
         owner = np.repeat(batch["doc_id"].to_numpy(), counts)
         yield pa.record_batch({"owner": owner, "page": page, "words": hashes})
 
@@ -442,7 +475,7 @@ def _align(
         yield _batch(rows, _PASSAGES)
 
 
-def _excerpts(batch: pa.RecordBatch) -> Iterator[tuple[int, list[int], int, list[int]]]:
+def _excerpts(batch: pa.RecordBatch) -> Iterator[tuple[int, array, int, array]]:
     """For each chain's document and its source, the number of their pages' first word, and the words.
 
     Pages are ordered by owner, so those of the source come first.
@@ -451,9 +484,9 @@ def _excerpts(batch: pa.RecordBatch) -> Iterator[tuple[int, list[int], int, list
     words, word_bounds = arrays.unpacked(packed, np.uint32)
     bounds = arrays.run_bounds(batch["pages"].value_parent_indices().to_numpy(), owner.to_numpy())
     origins = (page.to_numpy()[bounds[:-1]] * _PAGE_WORDS).reshape(-1, 2).tolist()
-    cuts = word_bounds[bounds].tolist()
+    words, cuts = array("I", words.tobytes()), word_bounds[bounds].tolist()
     for (y, x), first, middle, stop in zip(origins, cuts[::2], cuts[1::2], cuts[2::2]):
-        yield x, words[middle:stop].tolist(), y, words[first:middle].tolist()
+        yield x, words[middle:stop], y, words[first:middle]
 
 
 def _extent(first: Match, last: Match, x: int = 0, y: int = 0) -> tuple[int, int, int, int]:
@@ -466,21 +499,21 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
-        words = spaced_words(batch["text"])
+        word_bounds, byte_starts, byte_ends = spaced_word_places(batch["text"])
         _, text_bounds = arrays.unpacked(batch["text"])
         start, end = (batch["passages"].flatten().field(n).to_numpy() for n in ("start", "end"))
         bounds = arrays.bounds_of(batch["passages"].value_lengths().to_numpy())
         texts, removed = batch["text"].cast(pa.binary()).to_pylist(), np.zeros(len(batch), np.int64)
         for row in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[row], bounds[row + 1])
-            firsts, stops = np.add(arrays.merged_spans(start[own], end[own]), words.bounds[row])
+            firsts, stops = np.add(arrays.merged_spans(start[own], end[own]), word_bounds[row])
             removed[row] = (stops - firsts).sum()
-            in_bytes = words.byte_starts[firsts], words.byte_ends[stops - 1]
+            in_bytes = byte_starts[firsts], byte_ends[stops - 1]
             texts[row] = arrays.cut_out(texts[row], *np.subtract(in_bytes, text_bounds[row]))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_words": np.diff(words.bounds),
+                "n_words": np.diff(word_bounds),
                 "n_removed": removed,
                 "passages": batch["passages"],
                 "text": pa.array(texts, pa.binary()).view(pa.string()),

@@ -41,6 +41,11 @@ def spaced_words(texts: pa.Array) -> Words:
     return _split(texts, _AT_WHITE_SPACE)
 
 
+def spaced_word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``bounds``, ``byte_starts`` and ``byte_ends`` of `spaced_words`, without hashing them."""
+    return _places(texts, _AT_WHITE_SPACE)[1:]
+
+
 def bare_words(texts: pa.Array) -> Words:
     """Runs of letters and digits of any script, in lower case; punctuation does not count."""
     return _split(folded(texts), _AT_SYMBOLS)
@@ -52,6 +57,12 @@ def folded(texts: pa.Array) -> pa.Array:
 
 
 def _split(texts: pa.Array, translation: bytes) -> Words:
+    data, bounds, starts, ends = _places(texts, translation)
+    return Words(_hashes(data, starts, ends), bounds, starts, ends)
+
+
+def _places(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, ...]:
+    """The translated bytes, the bounds of the texts in words, and where each word starts and ends."""
     data, text_bounds = arrays.unpacked(texts)
     data = np.frombuffer(data.tobytes().translate(translation), np.uint8)
     inside = data != SPACE
@@ -60,7 +71,7 @@ def _split(texts: pa.Array, translation: bytes) -> Words:
     joins_previous[text_bounds] = False
     starts = np.flatnonzero(inside & ~joins_previous[:-1])
     ends = np.flatnonzero(inside & ~joins_previous[1:]) + 1
-    return Words(_hashes(data, starts, ends), np.searchsorted(starts, text_bounds), starts, ends)
+    return data, np.searchsorted(starts, text_bounds), starts, ends
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -70,10 +70,15 @@ def stage(rows: DataFrame, *more: DataFrame) -> DataFrame:
     size when it decides on a broadcast. ``more`` frames of the same columns are added one after the
     other, so that in a `materialized` operator the disks hold the shuffles of only one at a time.
     """
+    return stage_as("zstd", rows, *more)
+
+
+def stage_as(compression: str, rows: DataFrame, *more: DataFrame) -> DataFrame:
+    """`stage` with this Parquet codec, for rows such as hashes that a strong one hardly shrinks."""
     spark = rows.sparkSession
     folder = _make_folder(spark, "stage")
     for part in (rows, *more):
-        part.write.parquet(f"{folder.uri}/rows", mode="append", compression="zstd")
+        part.write.parquet(f"{folder.uri}/rows", mode="append", compression=compression)
     staged = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
     _staged_in[staged] = folder
     return staged

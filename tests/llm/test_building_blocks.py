@@ -93,6 +93,22 @@ def test_shared_keys_are_found_however_crowded_and_spread(spark, monkeypatch, fa
     assert {(r.doc_id, r.start): (r.first_id, r.first_start) for r in found} == expected
 
 
+def test_packs_lose_nothing_when_relayed_and_judged_in_several_heaps(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MAX_FAN_OUT", 5)
+    monkeypatch.setattr(occurrences, "_RECORDS_AT_ONCE", 100)
+    keys = arrays.mix(np.random.default_rng(1).zipf(1.3, 6_000))
+
+    def find(batches):
+        for at in (batch["id"].to_numpy() for batch in batches):
+            yield blocks.records_of(OCCURRENCE, key=keys[at], doc_id=(at - 3_000) << 40, start=at)
+
+    packs = occurrences.packed_occurrences(spark.range(0, len(keys), 1, 4), find, 100).toArrow()
+    found = blocks.joined(list(occurrences.placed_records(packs.to_batches())))
+    _, key, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    expected = [((at - 3_000) << 40, at) for at in np.flatnonzero(counts[key] > 1).tolist()]
+    assert sorted(found[["doc_id", "start"]].tolist()) == expected
+
+
 def test_packs_hold_every_shared_occurrence_in_few_rows(spark, monkeypatch):
     monkeypatch.setattr(occurrences, "_PLACED_CROWD", 150)
     keys = np.random.default_rng(0).zipf(1.3, 6_000).astype(np.uint64)

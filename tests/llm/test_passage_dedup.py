@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from clinicflow.llm import holders, passage_dedup, queries
 from clinicflow.llm.chaining import Match, chain_scores
 from clinicflow.llm.passage_dedup import PassageRule, remove_repeated_passages
+from clinicflow.llm.words import spaced_words
 from clinicflow.scratch import stage
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -191,6 +192,20 @@ def test_no_step_stages_a_row_for_each_matched_seed(spark, monkeypatch):
     assert max(counts) < 1_000
 
 
+def test_each_text_is_hashed_once_however_many_passes_there_are(spark, monkeypatch):
+    def counting_words(texts):
+        hashed.add(len(texts))
+        return spaced_words(texts)
+
+    hashed, whole = spark.sparkContext.accumulator(0), prose(42, 70).split()
+    words = [whole[:40], whole[30:], [], whole, whole, changed(whole, {35})]
+    monkeypatch.setattr(passage_dedup, "spaced_words", counting_words)
+    monkeypatch.setattr(passage_dedup, "_MIN_PASS_BYTES", 2_500)
+    found = without_passages(spark, words)
+    assert [found[i].n_removed for i in range(len(words))] == [0, 0, 0, 0, 70, 70]
+    assert hashed.value == len(words)
+
+
 def test_only_holders_with_hope_of_a_passage_are_searched(monkeypatch):
     def counting_candidates(askers, *arguments):
         searched.extend(askers["doc_id"].tolist())
